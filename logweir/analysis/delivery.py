@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.json_values import json_type
+from logweir.functions.json_values import json_type, parse_value
 from logweir.functions.times import HOUR, floor_div, seconds_between, shard_date, shifted, time_slot
 from logweir.operators.filters import where_computed
 from logweir.operators.joins import lookup_join
 from logweir.operators.ordered import running
-from logweir.operators.rows import decode_json, format_rows, loadable_rows
+from logweir.operators.rows import format_rows, loadable_rows
 from logweir.operators.sharding import shard_name
 from logweir.schemas import LOADED_KEYS
 from logweir.scratch import materialize
@@ -30,8 +30,9 @@ def shard_status_counts(deliveries: DataFrame) -> DataFrame:
 
 def payload_key_profile(deliveries: DataFrame) -> DataFrame:
     """Schema drift: the top-level keys and JSON types that are sent, since when, and whether they are `loaded`."""
+    parsed = deliveries.withColumn("doc", parse_value(F.col("payload")))
     entries = F.try_variant_get("doc", "$", "map<string, variant>")
-    keys = decode_json(deliveries).select("received_at", F.explode(entries).alias("key_name", "value"))
+    keys = parsed.select("received_at", F.explode(entries).alias("key_name", "value"))
     profile = keys.groupBy("key_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("deliveries"),
         F.min("received_at").alias("first_received"),
@@ -52,11 +53,12 @@ def delivery_lag(deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES
     lag = F.col("lag_ms")
     ranked = running(histogram, ["key"], lag, floor_div(lag, _LAG_BLOCK_MS), "rows", F.sum, "rank")
     sizes = histogram.groupBy("key").agg(F.sum("rows").alias("deliveries"))
-    reaching = (F.min(F.when(100 * F.col("rank") >= p * F.col("deliveries"), lag)).alias(f"p{p}_ms") for p in percentiles)
+    percent_rank = 100 * F.col("rank")
+    quantiles = (F.min(F.when(percent_rank >= p * F.col("deliveries"), lag)).alias(f"p{p}_ms") for p in percentiles)
     return (
         lookup_join(ranked, sizes, ["key"], "inner")
         .groupBy(F.col("key.host").alias("host"), "deliveries")
-        .agg(F.min(lag).alias("min_ms"), *reaching, F.max(lag).alias("max_ms"))
+        .agg(F.min(lag).alias("min_ms"), *quantiles, F.max(lag).alias("max_ms"))
     )
 
 

@@ -1,37 +1,66 @@
-"""Strict JSON parsing that keeps each value's type."""
+"""Strict JSON (RFC 8259) on top of Spark's lenient parsers.
+
+Those stop after the first value and ignore whatever follows. So a text is parsed as the first element of an
+array whose second element is a random seal, which no text can know. Finding the seal in second place proves
+that exactly one value came before it.
+"""
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"s{secrets.token_hex(8)}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+# How Spark writes a boolean, a number, an array or an object that it was asked to read as a string.
+_WRITTEN_VALUE = r'(?s)\A(?:true|false|-?[0-9][-+.0-9eE]*|"?-?Infinity"?|\[.*\]|\{.*\})\z'
 
-def parse_strictly(text: Column) -> Column:
-    """Parse text that is exactly one RFC 8259 value into a variant; anything else gives SQL null.
 
-    Spark's parser stops after the first value and ignores the rest. So the text is parsed as the first
-    element of an array whose second element is the text's own digest, which the text cannot contain: finding
-    the digest in second place proves that nothing else came before it.
-    """
-    digest = F.md5(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    is_whole = F.try_variant_get(pair, "$[1]", "string") == digest
+def parse_value(text: Column) -> Column:
+    """Parse text that is exactly one JSON value into a variant; anything else gives SQL null."""
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    is_whole = F.try_variant_get(pair, "$[1]", "string") == _SEAL
     return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """Parse text that is exactly one JSON object into a struct of `keys`; anything else gives null.
+
+    This takes half the time of `parse_value`, but turns every value into a string; see `typed_value`. Keys
+    are case-sensitive, and the last of repeated keys counts.
+    """
+    fields = ", ".join(f"`{key}`: string" for key in keys)
+    schema = f"{_SEAL} array<struct<{fields}, {_SEAL}: boolean>>, corrupt string"
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed = F.from_json(sealed, schema, _STRICT)
+    is_whole = parsed["corrupt"].isNull() & F.get(parsed[_SEAL], 1)[_SEAL]
+    return F.when(is_whole, F.get(parsed[_SEAL], 0))
+
+
+def typed_value(text: Column, parsed: Column, key: str) -> Column:
+    """The value of `key` as a variant, where `parse_object` leaves any doubt that it was a string.
+
+    It is null otherwise, which spares nearly all texts a second parse.
+    """
+    value = F.try_variant_get(F.try_parse_json(text), f"$['{key}']", "variant")
+    return F.when(parsed[key].rlike(_WRITTEN_VALUE), value)
+
+
 def json_type(value: Column) -> Column:
     """A variant's JSON type: `string`, `number`, `boolean`, `null`, `array` or `object`."""
-    first = F.substring(F.to_json(value), 1, 1)
+    kind = F.substring(F.schema_of_variant(value), 1, 3)
     return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first != "n", "number")
+        F.when(kind == "STR", "string")
+        .when(kind == "OBJ", "object")
+        .when(kind == "ARR", "array")
+        .when(kind == "BOO", "boolean")
+        .when(kind != "VOI", "number")
         .otherwise("null")
     )
-
-
-def has_other_type(value: Column, *variant_types: str) -> Column:
-    """Whether a variant is neither JSON null nor of one of `variant_types`. Null for an absent value."""
-    return ~F.schema_of_variant(value).isin("VOID", *variant_types)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions.json_values import json_type
+
 MICROS_PER_SECOND = 1_000_000
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
@@ -17,18 +19,22 @@ _ISO_TEXT = r"\A\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2
 _FIRST_MICRO, _LAST_MICRO = -62_135_596_800_000_000, 253_402_300_799_999_999
 
 
-def json_instant(value: Column) -> Column:
-    """Read a variant as an instant: a number is epoch seconds, and a string must be ISO 8601.
+def iso_instant(text: Column) -> Column:
+    """Read an ISO 8601 date, or date and time, as UTC unless it has an offset; anything else gives null.
 
-    Anything else gives null, as does a result outside the years 1 to 9999. A plain cast would take `14:02:11`
-    for today and epoch milliseconds for the far future. Digits beyond microseconds are cut off.
+    A plain cast would take `14:02:11` for today and `2016` for New Year. Digits beyond microseconds are cut.
     """
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
-    seconds = value.try_cast("decimal(38, 26)")
-    cut = F.when(seconds < 0, F.ceil(seconds, 6)).otherwise(F.floor(seconds, 6))
-    instant = F.when(kind == "STRING", F.when(text.rlike(_ISO_TEXT), text.try_cast("timestamp"))).when(
-        kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.timestamp_seconds(cut)
-    )
+    return F.when(text.rlike(_ISO_TEXT), text.try_cast("timestamp"))
+
+
+def epoch_instant(value: Column) -> Column:
+    """Read a variant that is a number as epoch seconds. Digits beyond microseconds are cut."""
+    seconds = F.when(json_type(value) == "number", value.try_cast("decimal(38, 26)"))
+    return F.timestamp_seconds(F.when(seconds < 0, F.ceil(seconds, 6)).otherwise(F.floor(seconds, 6)))
+
+
+def within_calendar(instant: Column) -> Column:
+    """`instant` if it lies in the years 1 to 9999. Epoch milliseconds that were read as seconds do not."""
     return F.when(F.unix_micros(instant).between(_FIRST_MICRO, _LAST_MICRO), instant)
 
 

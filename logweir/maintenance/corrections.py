@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.escaping import escape
-from logweir.functions.json_values import has_other_type
+from logweir.functions.json_values import typed_value
 from logweir.operators.enrichment import join_machines
 from logweir.operators.filters import where_computed
 from logweir.operators.rows import decode_json, escape_fields, is_error_row, project_log_row
 from logweir.schemas import LOG_COLUMNS, MACHINE_FIELDS, TEXT_KEYS
 from logweir.sinks.tables import Table
 
-_LARGEST_INTEGER = 10**18 - 1
+_SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
 
 
 def repair_error_rows(table: Table) -> list[str]:
@@ -56,10 +53,11 @@ def _attempt_repair(error_rows: DataFrame) -> DataFrame:
     """Each error row, replaced with its log row where that is possible, which `is_repaired` tells."""
     kept = error_rows.select("shard", F.struct(*LOG_COLUMNS).alias("old"), F.col("message").alias("payload"))
     rows = escape_fields(project_log_row(decode_json(kept)))
-    faults = []
-    for value in (F.col(f"fields.{key}") for key in TEXT_KEYS):
-        integer = F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-        faults += [has_other_type(value, "STRING", "BOOLEAN", "BIGINT"), ~integer.between(-_LARGEST_INTEGER, _LARGEST_INTEGER)]
-    judged = rows.withColumn("is_repaired", F.col("fields").isNotNull() & ~reduce(or_, faults).eqNullSafe(True))
-    columns = (F.when(F.col("is_repaired"), F.col(name)).otherwise(F.col(f"old.{name}")).alias(name) for name in LOG_COLUMNS)
-    return judged.select("shard", "is_repaired", *columns)
+    is_repaired = F.col("doc").isNotNull()
+    for key in TEXT_KEYS:
+        kind = F.schema_of_variant(typed_value(F.col("payload"), F.col("doc"), key))
+        is_integer = F.col(f"doc.{key}").rlike(_SHORT_INTEGER) & (kind == "BIGINT")
+        is_repaired &= F.coalesce(kind, F.lit("STRING")).isin("STRING", "BOOLEAN") | is_integer
+    judged = rows.withColumn("is_repaired", is_repaired)
+    row = F.when(F.col("is_repaired"), F.struct(*LOG_COLUMNS)).otherwise(F.col("old"))
+    return judged.withColumn("row", row).select("shard", "is_repaired", "row.*")

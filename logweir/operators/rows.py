@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import escaping
-from logweir.functions.json_values import has_other_type, parse_strictly
-from logweir.functions.times import ISO_MICROS, json_instant
+from logweir.functions.json_values import parse_object, parse_value, typed_value
+from logweir.functions.times import ISO_MICROS, epoch_instant, iso_instant, within_calendar
 from logweir.operators.filters import where_computed
 from logweir.operators.records import encode_json
 from logweir.schemas import LOADED_KEYS, LOG_COLUMNS, TEXT_COLUMNS, TEXT_KEYS, TIME_KEY
@@ -26,29 +26,25 @@ MALFORMED, NOT_AN_OBJECT = "malformed JSON", "root is not an object"
 ERROR_IDENT = "Exception"
 ERROR_HOSTS = {PARSE_ERROR: "ParseException", TYPE_ERROR: "Exception"}
 
-_FIELDS_TYPE = "struct<" + ", ".join(f"{key}: variant" for key in LOADED_KEYS) + ">"
-
 
 def decode_json(deliveries: DataFrame) -> DataFrame:
-    """Parse and classify each `payload`, adding `doc`, `fields`, `status` and `error`.
+    """Parse and classify each `payload`, adding `doc`, `status` and `error`.
 
-    `doc` is the whole value and `fields` a struct of the keys that the loader reads, all as variants. The
+    `doc` holds the keys that the loader reads, as text, and is null unless the payload is an object. The
     status is `parse_error` unless the payload is exactly one strict JSON value, and `type_error` if that is
     no object or has a text key that is neither a string nor null. `error` gives the first such reason.
     """
     configure(deliveries.sparkSession)
+    payload, doc = F.col("payload"), F.col("doc")
     # Behind a generator, the parse is not copied into the filters that callers put on its results.
-    parsed = deliveries.withColumn("doc", parse_strictly(F.col("payload")))
-    parsed = parsed.withColumn("doc", F.explode(F.array("doc")))
-    error = F.when(F.col("doc").isNull(), MALFORMED).when(F.col("fields").isNull(), NOT_AN_OBJECT)
+    parsed = deliveries.withColumn("doc", parse_object(payload, LOADED_KEYS))
+    parsed = parsed.withColumn("doc", F.explode(F.array(doc)))
+    error = F.when(doc.isNull(), F.when(parse_value(payload).isNull(), MALFORMED).otherwise(NOT_AN_OBJECT))
     for key in TEXT_KEYS:
-        error = error.when(has_other_type(F.col(f"fields.{key}"), "STRING"), f"{key} is not a string")
-    status = F.when(F.col("doc").isNull(), PARSE_ERROR).when(F.col("error").isNull(), OK).otherwise(TYPE_ERROR)
-    return (
-        parsed.withColumn("fields", F.try_variant_get("doc", "$", _FIELDS_TYPE))
-        .withColumn("error", error)
-        .withColumn("status", status)
-    )
+        is_wrong = F.schema_of_variant(typed_value(payload, doc, key)) != "STRING"
+        error = error.when(is_wrong, f"{key} is not a string")
+    status = F.when(F.col("error").isNull(), OK).when(F.col("error") == MALFORMED, PARSE_ERROR)
+    return parsed.withColumn("error", error).withColumn("status", status.otherwise(TYPE_ERROR))
 
 
 def status_counts() -> list[Column]:
@@ -64,13 +60,19 @@ def observe_errors(decoded: DataFrame) -> DataFrame:
 
 
 def coerce_timestamp(decoded: DataFrame) -> DataFrame:
-    """Add `time_stamp` from the message's `parsed_time`. An unreadable one gives null, and the row stays."""
-    return decoded.withColumn("time_stamp", json_instant(F.col(f"fields.{TIME_KEY}")))
+    """Add `time_stamp` from the message's `parsed_time`: ISO 8601 text, or a number of epoch seconds.
+
+    Anything else gives null, and the row stays.
+    """
+    typed = decoded.withColumn("_number", typed_value(F.col("payload"), F.col("doc"), TIME_KEY))
+    instant = F.coalesce(iso_instant(F.col(f"doc.{TIME_KEY}")), epoch_instant(F.col("_number")))
+    timed = typed.withColumn("time_stamp", instant).drop("_number")
+    return timed.withColumn("time_stamp", within_calendar(F.col("time_stamp")))
 
 
 def project_log_row(decoded: DataFrame) -> DataFrame:
     """Add the seven log columns from the message's keys, as plain text. Other keys are not stored."""
-    texts = {column: F.col(f"fields.{key}").try_cast("string") for key, column in TEXT_KEYS.items()}
+    texts = {column: F.col(f"doc.{key}") for key, column in TEXT_KEYS.items()}
     return coerce_timestamp(decoded).withColumns(texts)
 
 
@@ -106,9 +108,11 @@ def format_rows(deliveries: DataFrame, escape: bool = True, keep: Sequence[str]
     return rows.select(*keep, "status", *columns)
 
 
-def loadable_rows(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`keep` and the log columns of just the payloads whose status is `ok`."""
-    return escape_fields(project_log_row(with_status(decode_json(deliveries), OK))).select(*keep, *LOG_COLUMNS)
+def loadable_rows(deliveries: DataFrame, keep: Sequence[str] = (), idents: Sequence[str] = ()) -> DataFrame:
+    """`keep` and the log columns of just the payloads whose status is `ok`, and of `idents` if any are given."""
+    is_wanted = F.col("doc.ident").isin(*idents) if idents else F.lit(True)
+    decoded = with_status(decode_json(deliveries).where(is_wanted), OK)
+    return escape_fields(project_log_row(decoded)).select(*keep, *LOG_COLUMNS)
 
 
 def is_error_row() -> Column:
