@@ -1,0 +1,266 @@
+"""The command line, `python -m logweir COMMAND`. Each command is a thin call of one library job."""
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import logging
+import pkgutil
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from logweir import plans
+from logweir.analysis.volume import search_logs
+from logweir.functions.times import DAILY_SUFFIX
+from logweir.maintenance import backfill, corrections, shards
+from logweir.operators.enrichment import Machines
+from logweir.schemas import INPUT_TABLES, MACHINE_FIELDS
+from logweir.session import build_session
+from logweir.sinks.control import FLUSH_INTERVAL, supervise
+from logweir.sinks.log_tables import LAYOUTS, Shards
+from logweir.sinks.tables import Table, ensure_table
+from logweir.sources.log_files import read_file_copies, system_sources
+from logweir.sources.topic import Topic, read_deliveries
+from logweir.streaming import alerts, attacks, loader, monitors, shipper
+
+MONITORS = {
+    "hourly-volume": monitors.track_hourly_volume,
+    "bad-payloads": monitors.watch_bad_payloads,
+    "hosts": monitors.track_hosts,
+    "attack-sessions": attacks.track_attack_sessions,
+    "ban-evidence": attacks.track_ban_evidence,
+    "error-alerts": alerts.raise_throttled_alerts,
+    "distinct-messages": loader.load_without_redeliveries,
+}
+
+
+def ship(spark: SparkSession, args: Namespace) -> None:
+    """Parse and enrich log files, and publish them to the topic."""
+    sources = {**(system_sources(args.log_root) if args.log_root else {}), **dict(args.source)}
+    options = {"year": args.year, "local_clocks": args.local_clocks, "interval": args.interval}
+    supervise(shipper.ship_logs(spark, sources, _machines(spark, args), _topic(args), args.checkpoint, **options))
+
+
+def load(spark: SparkSession, args: Namespace) -> None:
+    """Load the topic into time-named shards, or into one table."""
+    names = ("catalog", "database", "prefix", "suffix", "split", "layout", "escape", "interval")
+    options = {name: getattr(args, name) for name in names}
+    supervise(loader.load_logs(spark, _topic(args), args.checkpoint, clock=_clock(args), **options))
+
+
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Write the topic's payloads, unparsed, to text files."""
+    options = {"by_day": args.by_day, "clock": _clock(args), "interval": args.interval}
+    supervise(loader.archive_logs(spark, _topic(args), args.output, args.checkpoint, **options))
+
+
+def monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep a live summary of the topic in a table."""
+    supervise(MONITORS[args.name](read_deliveries(spark, _topic(args)), args.table, args.checkpoint, args.interval))
+
+
+def backfill_files(spark: SparkSession, args: Namespace) -> None:
+    """Add rotated and compressed system logs to the sharded table, by event day."""
+    files = read_file_copies(spark, args.log_root)
+    backfill.backfill_rotated_files(files, _machines(spark, args), _sharded_table(spark, args), args.rejects)
+
+
+def replay(spark: SparkSession, args: Namespace) -> None:
+    """Load a text archive into one table."""
+    backfill.replay_archive(args.archive, ensure_table(spark, f"{_database(args)}.{args.prefix}"))
+
+
+def republish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the sharded table's log rows as messages again."""
+    backfill.republish_log_rows(_sharded_table(spark, args).read(), _topic(args))
+
+
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Reload the error rows that merely had a number or a boolean in a text field."""
+    print("rewritten shards:", *corrections.repair_error_rows(_sharded_table(spark, args)))
+
+
+def enrich(spark: SparkSession, args: Namespace) -> None:
+    """Enrich the stored rows of machines that were configured only later."""
+    print("rewritten shards:", *corrections.backfill_enrichment(_sharded_table(spark, args), _machines(spark, args)))
+
+
+def reshard(spark: SparkSession, args: Namespace) -> None:
+    """Copy the sharded table into one that is sharded by event day."""
+    target = ensure_table(spark, args.table, shards.RESHARDED_ROW, "event_shard")
+    shards.reshard_by_event_day(_sharded_table(spark, args).read(), target)
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge each shard's small files."""
+    print("rewritten shards:", *shards.compact_shards(_sharded_table(spark, args), before=args.before))
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Move old shards to cold storage."""
+    cold = ensure_table(spark, f"{_database(args)}.cold_{args.prefix}", partition_by="shard", location=args.cold)
+    print("expired shards:", *shards.expire_shards(_sharded_table(spark, args), cold, args.keep_days))
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the sharded table no longer needs."""
+    print(*_sharded_table(spark, args).unused_folders(), sep="\n")
+
+
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Search a range of shards for a phrase."""
+    _deliver(search_logs(_sharded_table(spark, args).read(), args.phrase, args.first, args.last), args)
+
+
+def run(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made report or job over a folder of input tables."""
+    _deliver(ready_made_runs()[args.name](spark, args.data), args)
+
+
+def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions `(spark, data_dir)` of `logweir.plans`, by name."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "logweir.plans."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="logweir", description="Ship, load, maintain and analyse a fleet's system logs.")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(job: Callable[[SparkSession, Namespace], None], *groups: Callable) -> ArgumentParser:
+        options = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        options.set_defaults(job=job)
+        for add_group in groups:
+            add_group(options)
+        return options
+
+    options = command(ship, _topic_options, _stream_options, _machine_options)
+    options.add_argument("--log-root", help="folder under which copies of the four system logs land")
+    options.add_argument("--source", type=_pair, action="append", default=[], metavar="TAG=FOLDER")
+    options.add_argument("--year", type=int, help="year of the log lines, instead of the one nearest their file's")
+    options.add_argument("--local-clocks", action="store_true", help="read times in each machine's time zone")
+
+    options = command(load, _topic_options, _stream_options, _clock_option, _table_options)
+    options.add_argument("--suffix", default=DAILY_SUFFIX, help="date pattern that names the shards")
+    options.add_argument("--split", action=BooleanOptionalAction, default=True, help="write shards, not one table")
+    options.add_argument("--layout", choices=LAYOUTS, default=LAYOUTS[0], help="what a shard is")
+    options.add_argument("--escape", action=BooleanOptionalAction, default=True, help="store text JSON-escaped")
+
+    options = command(archive, _topic_options, _stream_options, _clock_option)
+    options.add_argument("--output", required=True, help="folder of the archive")
+    options.add_argument("--by-day", action="store_true", help="write one folder per day of receipt")
+
+    options = command(monitor, _topic_options, _stream_options)
+    options.add_argument("name", choices=MONITORS)
+    options.add_argument("--table", required=True, metavar="DATABASE.TABLE")
+
+    options = command(backfill_files, _machine_options, _table_options)
+    options.add_argument("--log-root", required=True, help="folder under which the copies lie")
+    options.add_argument("--rejects", required=True, help="folder in which to list unreadable files")
+
+    command(replay, _table_options).add_argument("--archive", required=True, help="folder of the archive")
+    command(republish, _table_options, _topic_options)
+    command(repair, _table_options)
+    command(enrich, _table_options).add_argument("--machines", required=True, help="Parquet table of machines")
+    command(reshard, _table_options).add_argument("--table", required=True, metavar="DATABASE.TABLE")
+    command(compact, _table_options).add_argument("--before", help="leave this shard and later ones alone")
+    command(unused, _table_options)
+
+    options = command(expire, _table_options)
+    options.add_argument("--cold", required=True, help="folder of the cold storage")
+    options.add_argument("--keep-days", type=int, default=14)
+
+    options = command(search, _table_options, _output_options)
+    options.add_argument("phrase")
+    options.add_argument("--first", required=True, metavar="SHARD")
+    options.add_argument("--last", required=True, metavar="SHARD")
+
+    options = command(run, _output_options)
+    options.add_argument("name", choices=sorted(ready_made_runs()), metavar="NAME", help="one of %(choices)s")
+    options.add_argument("--data", required=True, help="folder of the input tables")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("logweir").setLevel(logging.INFO)
+    args.job(build_session(args.master), args)
+
+
+def _topic_options(options: ArgumentParser) -> None:
+    options.add_argument("--topic", help="folder of the topic")
+    options.add_argument("--topic-format", default="text", help="text, parquet or the name of a Spark connector")
+    options.add_argument("--topic-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+
+
+def _stream_options(options: ArgumentParser) -> None:
+    options.add_argument("--checkpoint", required=True, help="shared folder in which to save the read position")
+    options.add_argument("--interval", default=FLUSH_INTERVAL, help="time between flushes (%(default)s)")
+    options.add_argument("--once", dest="interval", action="store_const", const=None, help="catch up, then stop")
+
+
+def _clock_option(options: ArgumentParser) -> None:
+    options.add_argument("--recorded-clock", action="store_true", help="use a Parquet topic's received_at as the time")
+
+
+def _machine_options(options: ArgumentParser) -> None:
+    options.add_argument("--machines", help="Parquet table of machines, keyed by source_host")
+    for name in MACHINE_FIELDS:
+        options.add_argument(f"--{name}", help=f"a single machine's {name}, instead of --machines")
+
+
+def _table_options(options: ArgumentParser) -> None:
+    options.add_argument("--catalog")
+    options.add_argument("--database", default="logs")
+    options.add_argument("--prefix", default="daily", help="name of the table, or start of the shards' names")
+
+
+def _output_options(options: ArgumentParser) -> None:
+    options.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")
+
+
+def _pair(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
+def _topic(args: Namespace) -> Topic:
+    return Topic(args.topic, args.topic_format, dict(args.topic_option))
+
+
+def _clock(args: Namespace) -> Column | None:
+    return F.col("received_at") if args.recorded_clock else None
+
+
+def _machines(spark: SparkSession, args: Namespace) -> Machines:
+    if args.machines:
+        return spark.read.schema(INPUT_TABLES["machines"]).parquet(args.machines)
+    return {name: getattr(args, name) for name in MACHINE_FIELDS}
+
+
+def _database(args: Namespace) -> str:
+    return f"{args.catalog}.{args.database}" if args.catalog else args.database
+
+
+def _sharded_table(spark: SparkSession, args: Namespace) -> Table:
+    return Shards(spark, _database(args), args.prefix).partitioned_table()
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=False)

@@ -46,6 +46,23 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return reader.text(topic.location, lineSep="\n").toDF("payload")
 
 
+def read_deliveries(spark: SparkSession, topic: Topic) -> DataFrame:
+    """`read_topic` with the `delivery_id`, `message_id` and `received_at` that the monitors need.
+
+    Where the topic did not record them, a delivery gets a random id, counts as a message of its own, and is
+    received now.
+    """
+    stream = read_topic(spark, topic)
+    stand_ins = {
+        "delivery_id": F.xxhash64(F.expr("uuid()")),
+        "message_id": F.col("delivery_id"),
+        "received_at": F.current_timestamp(),
+    }
+    for name, value in stand_ins.items():
+        stream = stream.withColumn(name, F.coalesce(name, value) if name in stream.columns else value)
+    return stream
+
+
 def read_messages(spark: SparkSession, folder: str, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """All that a text topic holds, decoded: one column per key, null where a message lacks it."""
     schema = ", ".join(f"`{key}` STRING" for key in keys)
