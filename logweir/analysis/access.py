@@ -30,12 +30,18 @@ def login_sessions(lines: DataFrame) -> DataFrame:
     records = add_parsed_time(syslog_records(candidates)).withColumns(
         {name: F.regexp_extract("message", _SESSION, group) for group, name in ((1, "action"), (2, "user_name"))}
     )
-    is_event = (F.col("ident") == SSH_IDENT) & (F.col("action") != "") & F.col("pid").isNotNull()
+    is_event = (F.col("ident") == SSH_IDENT) & (F.col("action") != "")
+    is_complete = F.col("pid").isNotNull() & F.col("time_stamp").isNotNull()
     keys = ["source_host", "pid", "user_name"]
-    events = where_computed(records, is_event & F.col("time_stamp").isNotNull()).select("line_id", *keys, "time_stamp", "action")
-    # The finer blocks split up copies of a line, which share their time.
-    blocks = [time_block("time_stamp"), F.struct("time_stamp", F.shiftright("line_id", 16))]
-    paired = with_neighbours(events, keys, ["time_stamp", "line_id"], blocks, F.struct("time_stamp", "action"), {"next": 1})
+    paired = with_neighbours(
+        where_computed(records, is_event & is_complete).select("line_id", *keys, "time_stamp", "action"),
+        keys,
+        order=["time_stamp", "line_id"],
+        # The finer blocks split up copies of a line, which share their time.
+        blocks=[time_block("time_stamp"), F.struct("time_stamp", F.shiftright("line_id", 16))],
+        value=F.struct("time_stamp", "action"),
+        offsets={"next": 1},
+    )
     closed_at = F.when(F.col("next.action") == "closed", F.col("next.time_stamp"))
     return paired.where(F.col("action") == "opened").select(
         "line_id",

@@ -9,6 +9,7 @@ from logweir.analysis.events import KERNEL_IDENT, ban_events, failed_passwords,
 from logweir.functions.times import MINUTE, seconds_between, shard_date, shifted
 from logweir.operators.filters import where_computed, with_values
 from logweir.operators.ordered import running, time_block, trailing_sum, with_neighbours
+from logweir.scratch import materialize
 
 SOURCE_SUMMARY = "shard STRING, failures BIGINT, sources BINARY"
 # 2^15 registers: at most 16 kB per summary, and a standard error of about 0.6%.
@@ -17,7 +18,8 @@ SKETCH_BITS = 15
 
 def failed_logins_by_source(history: DataFrame) -> DataFrame:
     """Password guessing across the fleet, per source address."""
-    return failed_passwords(history).groupBy("source").agg(
+    failures = failed_passwords(history)
+    return failures.groupBy("source").agg(
         F.count("*").alias("failures"),
         F.count_if("is_invalid_user").alias("invalid_user_failures"),
         F.count_distinct("user_name").alias("user_count"),
@@ -65,12 +67,14 @@ def failures_while_banned(history: DataFrame, default_ban_seconds: int = 10 * MI
     ends = F.greatest(starts, F.coalesce("unbanned_at", shifted("banned_at", default_ban_seconds)))
     edges = (F.struct(at.alias("time_stamp"), F.lit(step).alias("step")) for at, step in ((starts, 1), (ends, -1)))
     bans = ban_intervals(history).select("source", F.inline(F.array(*edges)))
-    failures = failed_passwords(with_values(history, "time_stamp")).select("source", "time_stamp", F.lit(0).alias("step"))
-    moments = bans.unionByName(failures).groupBy("source", "time_stamp").agg(
+    failures = failed_passwords(with_values(history, "time_stamp")).withColumn("step", F.lit(0))
+    timeline = bans.union(failures.select(bans.columns))
+    moments = timeline.groupBy("source", "time_stamp").agg(
         F.sum("step").alias("change"),
         F.count_if(F.col("step") == 1).alias("bans"),
         F.count_if(F.col("step") == 0).alias("failures"),
     )
+    moments = materialize(moments)
     swept = running(moments, ["source"], F.col("time_stamp"), time_block("time_stamp"), "change", F.sum, "in_force")
     totals = swept.groupBy("source").agg(
         F.sum("bans").alias("bans"),
@@ -83,7 +87,8 @@ def failures_while_banned(history: DataFrame, default_ban_seconds: int = 10 * MI
 def port_scans(history: DataFrame, min_targets: int = 10) -> DataFrame:
     """The hours in which a source probed at least `min_targets` pairs of host and port, from firewall messages."""
     words = F.concat(F.lit(" "), "message", F.lit(" "))
-    probes = with_values(history, "host", "time_stamp").where(F.col("ident") == KERNEL_IDENT).select(
+    kernel_rows = with_values(history, "host", "time_stamp").where(F.col("ident") == KERNEL_IDENT)
+    probes = kernel_rows.select(
         F.regexp_extract(words, " SRC=([^ ]+)", 1).alias("source"),
         F.date_trunc("hour", "time_stamp").alias("hour_start"),
         "host",

@@ -24,7 +24,9 @@ def reboots(lines: DataFrame) -> DataFrame:
     readings = records.select("source_host", F.col("time_stamp").alias("seen_at"), uptime.alias("uptime_micros"))
     order = ["seen_at", "uptime_micros"]
     readings = where_computed(readings, F.col("seen_at").isNotNull() & F.col("uptime_micros").isNotNull()).distinct()
-    paired = with_neighbours(readings, ["source_host"], order, [time_block("seen_at")], F.struct(*order), {"previous": -1})
+    paired = with_neighbours(
+        readings, ["source_host"], order, [time_block("seen_at")], value=F.struct(*order), offsets={"previous": -1}
+    )
     return paired.where(F.col("uptime_micros") < F.col("previous.uptime_micros")).select(
         "source_host", *order, *(F.col(f"previous.{name}").alias(f"previous_{name}") for name in order)
     )

@@ -27,13 +27,19 @@ def volume_rollup(history: DataFrame) -> DataFrame:
 
     Rows are first reduced to one per host and finest group, so the rollup multiplies those, not the table.
     """
-    per_host = history.groupBy(*ROLLUP_LEVELS, "host").agg(F.count("*").alias("rows"), byte_total("message").alias("bytes"))
-    totals = per_host.rollup(*ROLLUP_LEVELS).agg(
+    per_host = history.groupBy(*ROLLUP_LEVELS, "host").agg(
+        F.count("*").alias("rows"), byte_total("message").alias("bytes")
+    )
+    # A row of zeros gives even an empty table its grand total.
+    zeros = history.sparkSession.sql("SELECT 0 AS rows, 0 AS bytes")
+    groups = per_host.unionByName(zeros, allowMissingColumns=True).rollup(*ROLLUP_LEVELS)
+    totals = groups.agg(
         (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("rows").alias("row_count"),
         F.sum("bytes").alias("message_bytes"),
         F.count_distinct("host").alias("host_count"),
     )
+    totals = totals.where((F.col("row_count") > 0) | (F.col("depth") == 0))
     return totals.select("depth", *ROLLUP_LEVELS, "row_count", "message_bytes", "host_count")
 
 
@@ -41,7 +47,9 @@ def noisiest_hosts(history: DataFrame, places: int = 10) -> DataFrame:
     """Each shard's hosts with the most rows, their `share` of it, and the service that wrote most of them."""
     rows = with_values(history, "host").where(~is_error_row())
     per_ident = rows.groupBy("shard", "host", "ident").agg(F.count("*").alias("rows"))
-    hosts = per_ident.groupBy("shard", "host").agg(F.sum("rows").alias("row_count"), commonest("ident", "rows").alias("top_ident"))
+    hosts = per_ident.groupBy("shard", "host").agg(
+        F.sum("rows").alias("row_count"), commonest("ident", "rows").alias("top_ident")
+    )
     # Spark applies a limit on a rank before the shuffle too, so only each task's leaders meet by shard.
     place = F.row_number().over(Window.partitionBy("shard").orderBy(F.desc("row_count"), "host"))
     leaders = hosts.withColumn("place", place).where(F.col("place") <= places)
@@ -87,5 +95,6 @@ def frequent_messages(history: DataFrame, one_in: int = 1000) -> DataFrame:
     rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("ident", "message"), F.lit(32 * one_in)))
     buckets, total = materialize_summing(rows.groupBy("_bucket").count(), F.col("count"))
     heavy = buckets.where(one_in * F.col("count") >= total).select("_bucket")
-    counts = lookup_join(rows, heavy, ["_bucket"], "semi").groupBy("ident", "message").agg(F.count("*").alias("row_count"))
+    candidates = lookup_join(rows, heavy, ["_bucket"], "semi")
+    counts = candidates.groupBy("ident", "message").agg(F.count("*").alias("row_count"))
     return counts.where(one_in * F.col("row_count") >= total)

@@ -26,7 +26,8 @@ def predict_missing_ident(history: DataFrame, first_scored_shard: str) -> DataFr
 
     feature = F.explode(_features(F.col("shape"))).alias("feature")
     model = NaiveBayes.train(examples.select("label", feature, F.col("count").alias("weight")))
-    answers = materialize(model.predict(questions.select(F.xxhash64("shape").alias("item"), "shape").select("item", feature, F.lit(1).alias("weight"))))
+    items = questions.withColumn("item", F.xxhash64("shape")).select("item", feature, F.lit(1).alias("weight"))
+    answers = materialize(model.predict(items))
     usual_ident = examples.groupBy("label").agg(F.sum("count").alias("count")).agg(commonest("label")).scalar()
 
     scored = rows.where(is_scored).groupBy("message", "ident").agg(F.count("*").alias("row_count"))

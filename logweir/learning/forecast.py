@@ -22,28 +22,39 @@ def forecast_volume(history: DataFrame, first_day: date, training_days: int, for
     on a weekday or at the weekend. A quiet role has too few rows to show its own factors, so they are shrunk
     towards the fleet's.
     """
+    if training_days < 7:
+        raise ValueError("training needs a whole week, to see every season")
     start = (first_day - date(1970, 1, 1)).days * 24
     split, end = start + training_days * 24, start + (training_days + forecast_days) * 24
     in_period = (F.col("time_stamp") >= _instant(F.lit(start))) & (F.col("time_stamp") < _instant(F.lit(end)))
-    rows = with_values(history, "role").where(in_period)
-    counts = materialize(rows.groupBy("role", time_slot("time_stamp", HOUR).alias("hour")).agg(F.count("*").alias("rows")))
+    rows = with_values(history, "role").where(in_period).withColumn("hour", time_slot("time_stamp", HOUR))
+    counts = materialize(rows.groupBy("role", "hour").agg(F.count("*").alias("rows")))
 
-    roles = counts.where(F.col("hour") < split).select("role").distinct()
-    hours = roles.withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(end - 1))))
-    hours = hours.join(counts, ["role", "hour"], "left").fillna(0, "rows").withColumn("season", _season(F.col("hour")))
-
-    seasons = hours.where(F.col("hour") < split).groupBy("role", "season").agg(F.sum("rows").alias("seen"), F.count("*").alias("hours"))
-    level = F.sum("seen").over(Window.partitionBy("role")) / (split - start)
-    seasons = seasons.withColumn("level", level).withColumn("expected", F.col("level") * F.col("hours"))
-    fleet = seasons.groupBy("season").agg((F.sum("seen") / F.sum("expected")).alias("fleet_factor"))
-    factor = (F.col("seen") + PRIOR_ROWS * F.col("fleet_factor")) / (F.col("expected") + PRIOR_ROWS)
-    model = seasons.join(fleet, "season").select("role", "season", (F.col("level") * factor).alias("forecast_rows"))
-
-    return hours.where(F.col("hour") >= split).join(model, ["role", "season"]).select(
+    is_training = F.col("hour") < split
+    roles = counts.where(is_training).select("role").distinct()
+    hours = (
+        roles.withColumn("hour", F.explode(F.sequence(F.lit(start), F.lit(end - 1))))
+        .join(counts, ["role", "hour"], "left")
+        .fillna(0, "rows")
+        .withColumn("season", _season(F.col("hour")))
+    )
+    forecast = hours.where(~is_training).join(_seasonal_means(hours.where(is_training)), ["role", "season"])
+    return forecast.select(
         "role", _instant(F.col("hour")).alias("hour_start"), F.col("rows").alias("actual_rows"), "forecast_rows"
     )
 
 
+def _seasonal_means(hours: DataFrame) -> DataFrame:
+    """`role, season, forecast_rows`, from one row for every role and training hour."""
+    seasons = hours.groupBy("role", "season").agg(F.sum("rows").alias("seen"), F.count("*").alias("hours"))
+    by_role = Window.partitionBy("role")
+    seasons = seasons.withColumn("level", F.sum("seen").over(by_role) / F.sum("hours").over(by_role))
+    expected = F.col("level") * F.col("hours")
+    fleet = seasons.groupBy("season").agg((F.sum("seen") / F.sum(expected)).alias("fleet_factor"))
+    factor = (F.col("seen") + PRIOR_ROWS * F.col("fleet_factor")) / (expected + PRIOR_ROWS)
+    return seasons.join(fleet, "season").select("role", "season", (F.col("level") * factor).alias("forecast_rows"))
+
+
 def _instant(hour: Column) -> Column:
     return F.timestamp_seconds(hour.cast("bigint") * HOUR)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logweir.functions.aggregates import commonest
 from logweir.learning.naive_bayes import NaiveBayes
 from logweir.operators.filters import with_values
+from logweir.operators.joins import lookup_join
 from logweir.scratch import materialize
 
 # Services beyond this many share the coordinates that hosts are clustered in. Distances are always exact.
@@ -28,8 +29,10 @@ def predict_host_role(history: DataFrame, hold_out_one_in: int = 5) -> DataFrame
     teachers = hosts.where(F.col("known_role").isNotNull() & ~F.col("held_out"))
 
     # Services log in bursts, so each further row of the same service says less than the one before.
-    features = counts.groupBy(F.col("host").alias("item"), F.col("ident").alias("feature")).agg(F.log1p(F.sum("count")).alias("weight"))
-    model = NaiveBayes.train(features.join(teachers.select(F.col("host").alias("item"), F.col("known_role").alias("label")), "item"))
+    weights = counts.groupBy("host", "ident").agg(F.log1p(F.sum("count")))
+    features = weights.toDF("item", "feature", "weight")
+    labels = teachers.select("host", "known_role").toDF("item", "label")
+    model = NaiveBayes.train(features.join(labels, "item"))
     usual_role = teachers.groupBy("known_role").count().agg(commonest("known_role")).scalar()
     predicted = hosts.join(model.predict(features).withColumnRenamed("item", "host"), "host", "left")
     return predicted.select(*hosts.columns, F.coalesce("label", usual_role).alias("predicted_role"))
@@ -45,7 +48,8 @@ def cluster_hosts(history: DataFrame, clusters: int = 8, seed: int = 0) -> DataF
     hosts = materialize(_assign_clusters(counts, clusters, seed))
     shares = counts.join(hosts, "host").withColumn("share", F.col("count") / F.col("row_count"))
     sums = shares.groupBy("cluster", "ident").agg(F.sum("share").alias("sum"))
-    means = materialize(sums.join(hosts.groupBy("cluster").count(), "cluster").select("cluster", "ident", (F.col("sum") / F.col("count")).alias("mean")))
+    sizes = hosts.groupBy("cluster").agg(F.count("*").alias("size"))
+    means = materialize(sums.join(sizes, "cluster").withColumn("mean", F.col("sum") / F.col("size")))
     norms = means.groupBy("cluster").agg(F.sum(F.col("mean") ** 2).alias("norm"))
     # |profile - mean|^2 = |mean|^2 + the sum, over the host's own idents, of share * (share - 2 * mean).
     own_terms = F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean"))).alias("own_terms")
@@ -67,7 +71,8 @@ def score_unusual_host_days(history: DataFrame, first_scored_shard: str) -> Data
     vocabulary = seen.select("ident").distinct().count()
 
     counts = rows.where(is_scored).groupBy("shard", "host", "role", "ident").count()
-    modelled = counts.join(seen, ["role", "ident"], "left").join(role_totals, "role", "left").fillna(0, ["seen", "role_total"])
+    modelled = lookup_join(lookup_join(counts, seen, ["role", "ident"]), role_totals, ["role"])
+    modelled = modelled.fillna(0, ["seen", "role_total"])
     probability = (F.col("seen") + 1) / (F.col("role_total") + vocabulary + 1)
     return modelled.groupBy("shard", "host", "role").agg(
         F.sum("count").alias("row_count"),

@@ -43,7 +43,8 @@ def group_incidents(history: DataFrame) -> DataFrame:
         F.max("services").alias("peak_services"),
         F.max("surprise").alias("surprise"),
     )
-    incidents = connected_components(_learned_links(slots)).select(F.col("node").alias("episode"), F.col("component").alias("incident_id"))
+    components = connected_components(_learned_links(slots))
+    incidents = components.select("node", "component").toDF("episode", "incident_id")
     members = episodes.join(incidents, "episode")
     extents = members.groupBy("incident_id").agg(
         F.min("first.time_stamp").alias("started_at"),
@@ -75,11 +76,12 @@ def _unusual_slots(rows: DataFrame) -> DataFrame:
         F.max("time_stamp").alias("last_seen"),
     )
     cells, total = materialize_summing(cells, F.col("hosts"))
-    by_template, by_slot = (cells.groupBy(key).agg(F.sum("hosts").alias(f"{key}_total")) for key in ("template_id", "slot"))
-    seen, expected = F.col("hosts"), F.col("template_id_total") / F.lit(total) * F.col("slot_total")
+    by_template = cells.groupBy("template_id").agg(F.sum("hosts").alias("template_total"))
+    by_slot = cells.groupBy("slot").agg(F.sum("hosts").alias("slot_total"))
+    seen, expected = F.col("hosts"), F.col("template_total") / F.lit(total) * F.col("slot_total")
     surprise = F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
-    scored = cells.join(by_template, "template_id").join(by_slot, "slot").select(*cells.columns, surprise.alias("surprise"))
-    return scored.where(F.col("surprise") >= UNUSUAL)
+    scored = cells.join(by_template, "template_id").join(by_slot, "slot").withColumn("surprise", surprise)
+    return scored.where(F.col("surprise") >= UNUSUAL).select(*cells.columns, "surprise")
 
 
 def _episode_slots(slots: DataFrame) -> DataFrame:
@@ -97,18 +99,20 @@ def _episode_slots(slots: DataFrame) -> DataFrame:
 def _learned_links(slots: DataFrame) -> DataFrame:
     """`src, dst`: each burst with itself, and each episode with the bursts that it belongs to.
 
-    It belongs to a burst if at least half of its template's episodes come with that burst's template. Unless
-    it is a burst itself, this must also have happened more than once.
+    A burst belongs to another if at least half of its template's bursts come with that template. The same goes
+    for a lesser episode, but then this must also have happened more than once.
     """
     # A cause comes before its effects, so a burst also leads the slots just before it.
     led_slots = F.explode(F.sequence(F.col("slot") - GAP_SECONDS // SLOT_SECONDS, F.col("slot")))
-    strongest = F.max(F.struct("surprise", F.col("episode").alias("dst"), F.col("template_id").alias("partner")))
-    bursts = slots.where("is_burst")
+    # Strength is judged over the whole history, so that a recurring incident has the same leader every time.
+    bursts = slots.where("is_burst").withColumn("strength", F.avg("surprise").over(Window.partitionBy("template_id")))
+    strongest = F.max(F.struct("strength", F.col("episode").alias("dst"), F.col("template_id").alias("partner")))
     leaders = bursts.withColumn("slot", led_slots).groupBy("slot").agg(strongest.alias("leader"))
-    pairs = slots.join(leaders, "slot").select(F.col("episode").alias("src"), "template_id", "is_burst", "leader.dst", "leader.partner")
+    kind = ["template_id", "is_burst"]
+    pairs = slots.join(leaders, "slot").select(F.col("episode").alias("src"), *kind, "leader.dst", "leader.partner")
 
-    together = pairs.groupBy("template_id", "partner").agg(F.count_distinct("src").alias("together"))
-    overall = slots.groupBy("template_id").agg(F.count_distinct("episode").alias("overall"))
+    together = pairs.groupBy(*kind, "partner").agg(F.count_distinct("src").alias("together"))
+    overall = slots.groupBy(kind).agg(F.count_distinct("episode").alias("overall"))
     belongs = (2 * F.col("together") >= F.col("overall")) & (F.col("is_burst") | (F.col("together") > 1))
-    links = pairs.join(together, ["template_id", "partner"]).join(overall, "template_id").where(belongs)
-    return links.select("src", "dst").unionByName(bursts.select(F.col("episode").alias("src"), F.col("episode").alias("dst")))
+    links = pairs.join(together, [*kind, "partner"]).join(overall, kind).where(belongs)
+    return links.select("src", "dst").union(bursts.select("episode", "episode"))

@@ -26,18 +26,23 @@ class NaiveBayes:
         """Learn from rows of `label, feature, weight`."""
         pairs = examples.groupBy("label", "feature").agg(F.sum("weight").alias("together"))
         pairs, total = materialize_summing(pairs, F.col("together"))
-        labels, features = (pairs.groupBy(side).agg(F.sum("together").alias(f"{side}_total")) for side in ("label", "feature"))
+        labels = pairs.groupBy("label").agg(F.sum("together").alias("label_total"))
+        features = pairs.groupBy("feature").agg(F.sum("together").alias("feature_total"))
         prior = F.col("label_total") / F.lit(total)
         lift = F.col("together") / F.col("feature_total") / prior
-        evidence = pairs.join(features, "feature").join(labels, "label").select(
-            "feature", "label", F.log1p(lift * (1 - smoothing) / smoothing).alias("gain"), F.log(prior).alias("log_prior")
+        evidence = lookup_join(pairs.join(features, "feature"), labels, ["label"], "inner").select(
+            "feature",
+            "label",
+            F.log1p(lift * (1 - smoothing) / smoothing).alias("gain"),
+            F.log(prior).alias("log_prior"),
         )
         return cls(materialize(evidence))
 
     def predict(self, items: DataFrame) -> DataFrame:
         """`item, label` for rows of `item, feature, weight`. An item without any known feature is left out."""
+        terms = lookup_join(items, self.evidence, ["feature"], "inner")
         score = F.sum(F.col("weight") * F.col("gain")) + F.max("log_prior")
-        scores = lookup_join(items, self.evidence, ["feature"], "inner").groupBy("item", "label").agg(score.alias("score"))
-        # Rounding keeps the order of summation from deciding between equal scores.
+        scores = terms.groupBy("item", "label").agg(score.alias("score"))
+        # Limiting the digits keeps the order of summation from deciding between equal scores.
         best = F.min(F.struct(-F.round("score", 9), "label"))["label"]
         return scores.groupBy("item").agg(best.alias("label"))

@@ -25,12 +25,16 @@ from logweir.scratch import materialize, materialize_counting
 
 REJECTED_PAYLOAD, NO_MESSAGE = "<rejected payload>", "<no message>"
 
-MAX_PASSES = 6
-# A phrase needs this many rows and one in so many of its group. Rarer ones surface in a later pass.
-MIN_ROWS, ONE_IN = 3, 100
+MAX_PASSES = 5
+# A phrase needs this many rows, and one in so many of its group. Rarer ones surface in a later pass.
+MIN_ROWS, PHRASE_ONE_IN = 3, 100
+# Where a group's messages have no word in common, a single word that is this common counts as a phrase too.
+LONE_WORD_ONE_IN = 10
 # A position with no more values than this tells events apart, as `opened` and `closed` do, and is kept.
 MAX_ALTERNATIVES = 2
 
+_SIGNATURE = ("rows", "least_hash", "greatest_hash")
+
 
 @dataclass(frozen=True)
 class Templates:
@@ -41,7 +45,8 @@ class Templates:
 
     @classmethod
     def learn(cls, history: DataFrame) -> Templates:
-        undecided = _in_first_groups(with_values(history, "message").where(~is_error_row()).select("message"))
+        messages = with_values(history, "message").where(~is_error_row()).select("message")
+        undecided = _in_first_groups(messages)
         splits, finished = [], []
         for passes_left in reversed(range(MAX_PASSES)):
             is_split = F.col("_phrases").isNotNull() & F.lit(passes_left > 0)
@@ -51,6 +56,9 @@ class Templates:
                 break
             splits.append(Lookup.measure(groups.where(is_split).select("_group", "_phrases")))
             undecided = _descend(undecided, splits[-1], "inner")
+            # The second pass settles most messages. Setting the rest aside spares later passes the full scan.
+            if len(splits) == 2:
+                undecided = _with_words(materialize(undecided.drop("_words")))
         return cls(splits, Lookup.measure(reduce(DataFrame.unionByName, finished)))
 
     def assign(self, history: DataFrame) -> DataFrame:
@@ -58,8 +66,9 @@ class Templates:
         rows = _in_first_groups(history)
         for splits in self.splits:
             rows = _descend(rows, splits, "left")
-        words = F.zip_with("_words", "_is_fixed", lambda word, is_fixed: F.when(is_fixed, word).otherwise(WILDCARD))
-        template = F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(F.coalesce(F.array_join(words, " "), "message", F.lit(NO_MESSAGE)))
+        masked = F.zip_with("_words", "_is_fixed", lambda word, is_fixed: F.when(is_fixed, word).otherwise(WILDCARD))
+        learned = F.coalesce(F.array_join(masked, " "), "message", F.lit(NO_MESSAGE))
+        template = F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned)
         named = self.masks.join(rows, ["_group"]).withColumn("template", template)
         return named.select(*history.columns, F.xxhash64("template").alias("template_id"), "template")
 
@@ -69,12 +78,17 @@ def mine_templates(history: DataFrame) -> DataFrame:
     return Templates.learn(history).assign(history)
 
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_words", F.array_remove(F.split("message", " "), ""))
+
+
 def _in_first_groups(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_words", F.split("message", " +")).withColumn("_group", F.array_size("_words").cast("bigint"))
+    word_count = F.coalesce(F.array_size("_words"), F.lit(-1))
+    return _with_words(rows).withColumn("_group", word_count.cast("bigint"))
 
 
 def _descend(rows: DataFrame, splits: Lookup, how: str) -> DataFrame:
-    """Move the rows of split groups to the group of their commonest phrase, or to that of those without one."""
+    """Move the rows of split groups to the group of their first phrase, or to that of those without one."""
     held = F.filter("_phrases", lambda phrase: F.get("_words", phrase["position"]) == phrase["word"])
     subgroup = F.when(F.col("_phrases").isNull(), F.col("_group")).otherwise(F.xxhash64("_group", F.get(held, 0)))
     return splits.join(rows, ["_group"], how).withColumn("_group", subgroup).drop("_phrases")
@@ -82,31 +96,44 @@ def _descend(rows: DataFrame, splits: Lookup, how: str) -> DataFrame:
 
 def _describe_groups(rows: DataFrame) -> DataFrame:
     """Per `_group`: which positions are fixed, and the `_phrases` to split it by, null if there are none."""
-    placed = rows.select("_group", F.xxhash64("message").alias("hash"), "_words").select("_group", "hash", F.posexplode("_words").alias("position", "word"))
-    signature = {"rows": F.count("*"), "least": F.min("hash"), "greatest": F.max("hash")}
-    words = materialize(placed.groupBy("_group", "position", "word").agg(*(value.alias(name) for name, value in signature.items())))
-
+    words = materialize(_word_signatures(rows))
     positions = words.groupBy("_group", "position").agg(
         F.sum("rows").alias("group_rows"), F.count("*").alias("values"), F.min("rows").alias("rarest")
     )
     is_constant = F.col("values") == 1
     is_fixed = is_constant | ((F.col("values") <= MAX_ALTERNATIVES) & (F.col("rarest") >= MIN_ROWS))
+    in_order = F.sort_array(F.collect_list(F.struct("position", is_fixed.alias("is_fixed"))))
     groups = positions.groupBy("_group", "group_rows").agg(
-        F.sort_array(F.collect_list(F.struct("position", is_fixed.alias("is_fixed"))))["is_fixed"].alias("_is_fixed"),
-        (2 * F.count_if(is_constant) > F.count("*")).alias("is_settled"),
+        in_order["is_fixed"].alias("_is_fixed"), F.count_if(is_constant).alias("constants")
     )
-
-    # At most ONE_IN words per position can be common enough, which bounds each group's list of phrases.
-    is_common = (ONE_IN * F.col("rows") >= F.col("group_rows")) & (F.col("rows") < F.col("group_rows"))
-    open_groups = groups.where(~F.col("is_settled")).select("_group", "group_rows")
-    phrases = (
-        words.where(F.col("rows") >= MIN_ROWS)
-        .join(open_groups, "_group")
-        .where(is_common)
-        .groupBy("_group", *signature)
-        .agg(F.min(F.struct("rows", "position", "word")).alias("phrase"), F.count("*").alias("length"))
-        .where(F.col("length") > 1)
-        .groupBy("_group")
-        .agg(F.sort_array(F.collect_list("phrase"), asc=False).alias("_phrases"))
+    # A group whose messages agree on most of their words is a template already.
+    mixed = groups.where(2 * F.col("constants") <= F.size("_is_fixed")).drop("_is_fixed")
+    return groups.join(_phrases(words, mixed), "_group", "left").select("_group", "_is_fixed", "_phrases")
+
+
+def _word_signatures(rows: DataFrame) -> DataFrame:
+    """For each word at each position of a group, the `_SIGNATURE` of the messages that have it there."""
+    hashed = rows.withColumn("hash", F.xxhash64("message"))
+    placed = hashed.select("_group", "hash", F.posexplode("_words").alias("position", "word"))
+    counted = placed.groupBy("_group", "position", "word").agg(F.count("*"), F.min("hash"), F.max("hash"))
+    return counted.toDF("_group", "position", "word", *_SIGNATURE)
+
+
+def _phrases(words: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each group's `_phrases`, each given by one of its words: true phrases first, and common ones first.
+
+    At most `PHRASE_ONE_IN` words per position can be common enough, which bounds the list.
+    """
+    rows, group_rows = F.col("rows"), F.col("group_rows")
+    common = words.where(rows >= MIN_ROWS).join(groups, "_group")
+    common = common.where((PHRASE_ONE_IN * rows >= group_rows) & (rows < group_rows))
+    by_length = F.struct(F.length("word"), "word", "position")
+    together = common.groupBy("_group", "group_rows", "constants", *_SIGNATURE).agg(
+        F.count("*").alias("words"), F.min(by_length).alias("shortest"), F.max(by_length).alias("longest")
     )
-    return groups.join(phrases, "_group", "left").select("_group", "_is_fixed", "_phrases")
+    # Two words of which one holds the other, like a user and their home folder, are one variable.
+    is_phrase = (F.col("words") > 2) | ~F.col("longest.word").contains(F.col("shortest.word"))
+    is_lone_word = (F.col("constants") == 0) & (LONE_WORD_ONE_IN * rows >= group_rows)
+    phrase = F.struct(is_phrase.alias("is_phrase"), "rows", "longest.position", "longest.word")
+    listed = F.sort_array(F.collect_list(phrase), asc=False)
+    return together.where(is_phrase | is_lone_word).groupBy("_group").agg(listed.alias("_phrases"))

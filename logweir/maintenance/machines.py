@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.operators.sharding import hash_bucket
 from logweir.schemas import INPUT_TABLES, MACHINE_FIELDS
 from logweir.sinks.tables import Table, ensure_table
 
-BUCKETS = 8
-
 _VALUES = (*MACHINE_FIELDS, "time_zone")
 
 
@@ -30,7 +29,7 @@ def merge_machine_changes(table: Table, changes: DataFrame) -> None:
     A retirement is remembered, so an older edit that arrives later cannot bring the machine back. The outcome
     depends neither on the order of merges nor on their being repeated.
     """
-    placed = changes.withColumn("bucket", F.pmod(F.xxhash64("source_host"), F.lit(BUCKETS)).cast("string"))
+    placed = changes.withColumn("bucket", hash_bucket("source_host"))
     if touched := table.partitions_of(placed):
         deciding = F.max(F.struct("changed_at", "change_id", "retired", *_VALUES)).alias("deciding")
         merged = table.read(touched).unionByName(placed).groupBy("bucket", "source_host").agg(deciding)

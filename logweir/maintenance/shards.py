@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import DAILY_SUFFIX, shard_date
 from logweir.schemas import LOG_ROW
+from logweir.session import default_settings
 from logweir.sinks.tables import ConcurrentWriteError, Table
 
 RESHARDED_ROW = f"shard STRING, {LOG_ROW}"
@@ -64,20 +65,24 @@ def shard_files(table: Table) -> DataFrame:
     return files.groupBy("shard").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact_shards(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact_shards(table: Table, target_bytes: int = TARGET_FILE_BYTES, before: str | None = None) -> list[str]:
     """Merge each shard's small files into files of about `target_bytes`, and return the shards rewritten.
 
-    Files are concatenated without a shuffle, by as many tasks as a shard needs files.
+    Files are concatenated without a shuffle, by as many tasks as a shard needs files. While a loader runs, pass
+    its current shard as `before`, to compact only those that are closed.
     """
     wanted = {}
     for shard, files, size in sorted(shard_files(table).collect()):
-        if files > (needed := math.ceil(size / target_bytes)):
+        needed = math.ceil(size / target_bytes)
+        if files > needed and (before is None or shard < before):
             wanted[shard] = needed
     shards = list(wanted)
     for first in range(0, len(shards), SHARDS_PER_COMPACTION):
         group = shards[first : first + SHARDS_PER_COMPACTION]
         merged = (table.read([shard]).coalesce(wanted[shard]) for shard in group)
-        table.replace(reduce(DataFrame.union, merged), group)
+        # Otherwise Spark would fuse the shards that need one file each into a single task.
+        with default_settings(table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
+            table.replace(reduce(DataFrame.union, merged), group)
     return shards
 
 

@@ -6,8 +6,6 @@ adaptive execution splits a hub's share of a join. Intermediate results are writ
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,19 +19,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and its neighbours hashes lowest. The graph shrinks by a constant factor each time, so even a long path
     takes logarithmically many steps.
     """
-    merges = []
+    merges: list[DataFrame] = []
     links, remaining = materialize_counting(_undirected(edges))
-    for step in count():
-        ends = links.select(F.explode(F.array("src", "dst")).alias("node"), "src", "dst")
-        ranked = (F.struct(F.xxhash64(F.lit(step), end).alias("rank"), F.col(end).alias("node")) for end in ("src", "dst"))
-        merged_into = materialize(ends.groupBy("node").agg(F.min(F.least(*ranked))["node"].alias("leader")))
-        merges.append(merged_into)
+    while remaining or not merges:
+        merges.append(materialize(_choose_leaders(links, seed=len(merges))))
         for end in ("src", "dst"):
-            links = links.join(merged_into.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+            links = links.join(merges[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         links, remaining = materialize_counting(_undirected(links.where(F.col("src") != F.col("dst"))))
-        if not remaining:
-            break
 
+    # Composing from the last, smallest merge backwards joins the full list of nodes only once.
     leaders = merges.pop()
     for earlier in reversed(merges):
         followed = earlier.join(leaders.toDF("leader", "final"), "leader", "left")
@@ -71,7 +65,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     weights = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
     totals = weights.groupBy("src").agg(F.sum("weight").alias("total"))
-    shares = weights.join(totals, "src").select("src", "dst", (damping * F.col("weight") / F.col("total")).alias("share"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = weights.join(totals, "src").select("src", "dst", share)
     nodes = weights.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     received, node_count = materialize_counting(nodes.withColumn("received", F.lit(0.0)))
     # An empty edge from each node to itself keeps those that nothing points at in the result.
@@ -90,3 +85,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
 def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """`node, leader`: the one among a node and its neighbours that hashes lowest."""
+    ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
+    ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("lower"))
+    return ends.groupBy("node").agg(F.min("lower")["id"].alias("leader"))

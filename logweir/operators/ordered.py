@@ -93,11 +93,8 @@ def trailing_sum(
     placed = rows.withColumn("_micros", F.unix_micros(instant))
     micros, block, amount = F.col("_micros"), floor_div(F.col("_micros"), span), F.col(weight)
 
-    def entry(in_block: Column, at: Column, change: Column, is_row: bool) -> Column:
-        return F.struct(in_block.alias("_block"), at.alias("_at"), change.alias("_change"), F.lit(is_row).alias("_is_row"))
-
-    own = entry(block, micros, amount, True)
-    carried = [entry(block + 1, micros, amount, False), entry(block + 1, micros + span, -amount, False)]
+    own = _entry(block, micros, amount, is_row=True)
+    carried = [_entry(block + 1, micros, amount), _entry(block + 1, micros + span, -amount)]
     entries = F.when(amount != 0, F.array(own, *carried)).otherwise(F.array(own))
     total = F.sum("_change").over(Window.partitionBy(*keys, "_block").orderBy("_at"))
     summed = placed.select("*", F.inline(entries)).withColumn(name, total)
@@ -115,3 +112,8 @@ def chain_slots(slots: DataFrame, keys: Sequence[str], start: str, end: str, gap
     continues = F.coalesce(F.col(start) <= shifted(reached, gap_seconds), F.lit(False))
     marked = slots.withColumn("session_start", F.when(~continues, F.col(start)))
     return marked.withColumn("session_start", F.max("session_start").over(in_order))
+
+
+def _entry(block: Column, at: Column, change: Column, is_row: bool = False) -> Column:
+    """A change to the trailing sum within one block."""
+    return F.struct(block.alias("_block"), at.alias("_at"), change.alias("_change"), F.lit(is_row).alias("_is_row"))

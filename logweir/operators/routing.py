@@ -15,6 +15,8 @@ from logweir.functions.tags import tag_matches
 
 MAX_RULES = 10_000
 
+_FIT_TYPE = "struct<rule_id: bigint, route: string>"
+
 
 class Rule(NamedTuple):
     rule_id: int
@@ -48,14 +50,14 @@ def retag(rows: DataFrame, prefix: str | None = None, tag: str | None = None, on
 
 def route_by_tag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the `rule_id` and `route` of the fitting rule with the lowest id; both are null if none fits."""
-    return rows.withColumn("_rule", _first_fit(rules)).select("*", "_rule.*").drop("_rule")
+    return rows.withColumn("_fit", _first_fit(rules)).select("*", "_fit.*").drop("_fit")
 
 
 def route_by_rule_sets(rows: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
     """`route_by_tag` under every rule set in one pass: one row per input row and `rule_set`."""
-    fits = (F.struct(F.lit(name).alias("rule_set"), _first_fit(rules).alias("_rule")) for name, rules in rule_sets.items())
-    typed = F.array(*fits).cast(f"array<struct<rule_set: string, _rule: {_FIT_TYPE}>>")
-    return rows.select("*", F.inline(typed)).select("*", "_rule.*").drop("_rule")
+    fits = F.array(*(F.struct(F.lit(name), _first_fit(rules)) for name, rules in rule_sets.items()))
+    named = fits.cast(f"array<struct<rule_set: string, _fit: {_FIT_TYPE}>>")
+    return rows.select("*", F.inline(named)).select("*", "_fit.*").drop("_fit")
 
 
 def trace_shipper_passes(tags: DataFrame) -> DataFrame:
@@ -63,26 +65,26 @@ def trace_shipper_passes(tags: DataFrame) -> DataFrame:
 
     Gives one row per pass, with `source_tag, pass_no, tag_in, action, tag_out` in place of the tag.
     """
-    others = [column for column in tags.columns if column != "tag"]
     traced = tags.withColumn("source_tag", F.col("tag"))
-    passes = [f"_pass_{number}" for number in range(1, len(SHIPPER_RULES) + 1)]
-    for number, name in enumerate(passes, start=1):
-        traced = route_by_tag(traced.withColumn("tag_in", F.col("tag")), SHIPPER_RULES)
-        traced = retag(traced, prefix=ENRICH_PREFIX, only=F.col("route") == "parse_time")
-        traced = retag(traced, tag=SHIP_TAG, only=F.col("route") == "enrich")
-        traced = traced.withColumn("tag", F.when(F.col("route") != "publish", F.col("tag")))
-        step = F.struct(F.lit(number).alias("pass_no"), "tag_in", F.col("route").alias("action"), F.col("tag").alias("tag_out"))
-        traced = traced.withColumn(name, step).drop("rule_id", "route")
-    unrolled = traced.select("source_tag", F.inline(F.array(*passes)), *others)
+    passes = {f"_pass_{number}": number for number in range(1, len(SHIPPER_RULES) + 1)}
+    for column, number in passes.items():
+        step = F.struct(F.lit(number).alias("pass_no"), "tag_in", "action", F.col("tag").alias("tag_out"))
+        traced = _shipper_pass(traced).withColumn(column, step).drop("tag_in", "action")
+    unrolled = traced.select("source_tag", F.inline(F.array(*passes)), *tags.drop("tag").columns)
     return unrolled.where(F.col("tag_in").isNotNull())
 
 
-_FIT_TYPE = "struct<rule_id: bigint, route: string>"
+def _shipper_pass(rows: DataFrame) -> DataFrame:
+    """Add `tag_in` and its `action`, and set `tag` to what that hands on: nothing, once it is published."""
+    action = F.col("action")
+    rows = route_by_tag(rows.withColumn("tag_in", F.col("tag")), SHIPPER_RULES).withColumnRenamed("route", "action")
+    rows = retag(rows, prefix=ENRICH_PREFIX, only=action == "parse_time")
+    rows = retag(rows, tag=SHIP_TAG, only=action == "enrich")
+    return rows.withColumn("tag", F.when(action != "publish", F.col("tag"))).drop("rule_id")
 
 
 def _first_fit(rules: Sequence[Rule]) -> Column:
-    fit = F.when(F.lit(False), F.lit(None).cast(_FIT_TYPE))
+    fit = F.when(F.col("tag").isNull(), None)
     for rule in sorted(rules):
-        choice = F.struct(F.lit(rule.rule_id).cast("bigint").alias("rule_id"), F.lit(rule.route).alias("route"))
-        fit = fit.when(tag_matches(F.col("tag"), rule.tag_pattern), choice)
-    return fit
+        fit = fit.when(tag_matches(F.col("tag"), rule.tag_pattern), F.struct(F.lit(rule.rule_id), F.lit(rule.route)))
+    return fit.cast(_FIT_TYPE)

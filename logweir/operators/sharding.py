@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import DAILY_SUFFIX, DAY, time_slot
 
+HASH_BUCKETS = 8
+
 
 def stamp_arrival(rows: DataFrame, clock: Column | None = None) -> DataFrame:
     """Set `received_at` to the processing time, or to `clock` wherever that is not null.
@@ -47,6 +49,11 @@ def shard_name(
     return named.withColumn("table_name", table_name(prefix, F.col("shard")))
 
 
+def hash_bucket(key: str) -> Column:
+    """The partition of a row in a table that has one row per machine, where time plays no part."""
+    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)).cast("string")
+
+
 def check_suffix(spark: SparkSession, suffix: str) -> None:
     """Reject a date pattern that Spark cannot use, or whose output cannot be part of a table name."""
     try:

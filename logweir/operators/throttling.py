@@ -30,29 +30,35 @@ def throttle(moments: DataFrame, keys: Sequence[str], instant: str, period_secon
 def _links(moments: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
     """Give each moment `_next`, the first that is a period or more later, and mark those certain to pass.
 
-    Time is cut into slots of one period, so `_next` is sought in the following slot only. If it lies beyond
-    that, it is the first moment of a later slot, which is found among one row per slot.
+    Time is cut into slots of one period. Each moment sends a probe into the following slot to find `_next`.
+    If that comes back empty, `_next` is the first moment beyond that slot.
     """
-    at = F.col("_at")
-    slots_in_order = Window.partitionBy(*keys).orderBy("_slot")
-    slots = (
-        moments.groupBy(*keys, floor_div(at, period).alias("_slot"))
-        .agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
-        .select(
-            *keys,
-            "_slot",
-            F.when(F.coalesce(F.col("_first") - F.lag("_last").over(slots_in_order) >= period, F.lit(True)), F.col("_first")).alias("_after_pause"),
-            F.when(F.lead("_slot").over(slots_in_order) > F.col("_slot") + 1, F.lead("_first").over(slots_in_order))
-            .otherwise(F.lead("_first", 2).over(slots_in_order))
-            .alias("_beyond"),
-        )
-    )
-    probed = moments.withColumn("_when", F.explode(F.array(at, at + period)))
+    at, is_probe = F.col("_at"), F.col("_when") != F.col("_at")
     from_the_end = Window.partitionBy(*keys, floor_div(F.col("_when"), period)).orderBy(F.desc("_when"))
-    found = probed.withColumn("_next", F.min(F.when(F.col("_when") == at, at)).over(from_the_end))
-    linked = found.where(F.col("_when") != at).withColumn("_slot", floor_div(at, period)).join(slots, [*keys, "_slot"])
-    return linked.select(
-        *keys, at, F.coalesce("_next", "_beyond").alias("_next"), at.eqNullSafe(F.col("_after_pause")).alias("_passes")
+    return (
+        moments.withColumn("_when", F.explode(F.array(at, at + period)))
+        .withColumn("_found", F.min(F.when(~is_probe, at)).over(from_the_end))
+        .where(is_probe)
+        .withColumn("_slot", floor_div(at, period))
+        .join(_slot_outlook(moments, keys, period), [*keys, "_slot"])
+        .withColumns({"_next": F.coalesce("_found", "_beyond"), "_passes": at.eqNullSafe(F.col("_after_pause"))})
+        .select(*keys, "_at", "_next", "_passes")
+    )
+
+
+def _slot_outlook(moments: DataFrame, keys: Sequence[str], period: int) -> DataFrame:
+    """Per slot: its first moment if that comes `_after_pause` of a period, and the first `_beyond` the next slot."""
+    slots = moments.groupBy(*keys, floor_div(F.col("_at"), period).alias("_slot"))
+    slots = slots.agg(F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+    in_order = Window.partitionBy(*keys).orderBy("_slot")
+    pause = F.col("_first") - F.lag("_last").over(in_order)
+    following, one_further = (F.lead("_first", step).over(in_order) for step in (1, 2))
+    is_adjacent = floor_div(following, period) == F.col("_slot") + 1
+    return slots.select(
+        *keys,
+        "_slot",
+        F.when(pause.isNull() | (pause >= period), F.col("_first")).alias("_after_pause"),
+        F.when(is_adjacent, one_further).otherwise(following).alias("_beyond"),
     )
 
 

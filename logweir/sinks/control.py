@@ -55,6 +55,9 @@ def each_batch(rows: DataFrame, write: BatchWriter) -> DataStreamWriter:
         if not query_id:
             raise RuntimeError("Spark did not say which query this batch belongs to")
         receipt = write(batch, f"{query_id}-{batch_id}")
+        if receipt is not None and not isinstance(receipt, OwnFolder):
+            # An earlier attempt wrote the rows. The batch must still run, to save its state and report its counts.
+            batch.write.format("noop").mode("append").save()
 
     return rows.writeStream.foreachBatch(write_batch)
 

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.folders import SharedPath
+from logweir.session import default_settings
 from logweir.sinks.control import FLUSH_INTERVAL, start
 
 ARCHIVE_PAYLOADS_PER_FILE = 100_000
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def write_output(
     rows: DataFrame,
@@ -31,7 +34,10 @@ def write_output(
         _check_owner(rows, folder, checkpoint)
         writer = writer.option("path", folder)
     if rows.isStreaming:
-        return start(writer, checkpoint, interval)
+        # Spark would look up a batch's input files with one task per file, which dwarfs reading small ones.
+        lookups = str(4 * rows.sparkSession.sparkContext.defaultParallelism)
+        with default_settings(rows.sparkSession, {_LISTING_TASKS: lookups}):
+            return start(writer, checkpoint, interval)
     writer.mode("append").save()
     return None
 

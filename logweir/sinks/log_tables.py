@@ -91,6 +91,9 @@ def write_sharded(
     """
     placed = rows.select(shard.alias("shard"), *LOG_COLUMNS)
     if rows.isStreaming:
+        if shards.layout == "partitions":
+            # A table of the wrong shape is reported now rather than by the first batch.
+            shards.partitioned_table()
         return start(each_batch(placed, shards.append), checkpoint, interval)
     shards.append(placed)
     return None

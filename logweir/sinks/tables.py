@@ -109,6 +109,13 @@ class Table:
         """The partition values that occur in `rows`."""
         return sorted(row[0] for row in rows.select(self.partition_by).distinct().collect())
 
+    def files_of(self, partitions: Sequence[str]) -> set[str]:
+        """The data files that `partitions` have right now."""
+        if not partitions:
+            return set()
+        self._refresh()
+        return set(self.read(partitions).inputFiles())
+
     def append(self, rows: DataFrame, write_id: str | None = None) -> SharedPath:
         """Add rows, creating partitions on demand. Repeating a `write_id` only finishes its first attempt.
 
@@ -143,6 +150,10 @@ class Table:
         `rows` may be computed from `partitions`: if these change meanwhile, nothing is replaced. Repeating a
         `write_id` only finishes its first attempt.
         """
+        if self.partition_by is None:
+            raise ValueError(f"{self.name} has no partitions to rewrite")
+        if not self._is_external:
+            raise ValueError(f"{self.name} is a managed table, whose files Spark would delete on a rewrite")
         files_before = self.files_of(partitions)
 
         def complete(version: SharedPath) -> None:
@@ -151,8 +162,6 @@ class Table:
             for emptied in set(partitions) - self._partition_folders(version).keys():
                 (version / f"{self.partition_by}={emptied}").make_folder()
 
-        if not self._is_external:
-            raise ValueError(f"{self.name} is a managed table, whose files Spark would delete on a rewrite")
         parent, rows = self.location / "_versions", rows.select(self.schema.names)
         version = stage_once(rows, parent, write_id or uuid.uuid4().hex, self.partition_by, complete)
         folders = self._partition_folders(version)
@@ -182,9 +191,10 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders whose files were superseded or released. The table no longer needs them."""
-        current = {str(folder) for folder in self._stored_partitions().values()}
+        # After an interrupted rewrite, the catalog may still point at a folder that is not the newest.
+        needed = [*self._stored_partitions().values(), *map(self._location_of, self.partitions())]
         folders = (folder for root in self._generations() for folder in self._partition_folders(root).values())
-        return [str(folder) for folder in folders if str(folder) not in current]
+        return sorted(set(map(str, folders)) - set(map(str, needed)))
 
     def _generations(self) -> list[SharedPath]:
         return [self.location, *complete_writes(self.location / "_versions")]
@@ -221,12 +231,6 @@ class Table:
         while len(self._superseded) > SUPERSEDED_VERSIONS_KEPT:
             self._superseded.popleft().discard()
 
-    def files_of(self, partitions: Sequence[str]) -> set[str]:
-        if not partitions:
-            return set()
-        self._refresh()
-        return set(self.read(partitions).inputFiles())
-
     def _location_of(self, value: str) -> SharedPath:
         return SharedPath.of(self.spark, self._describe(self._spec(value))["location"])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,7 +12,7 @@ from logweir.operators.rows import loadable_rows
 from logweir.operators.throttling import throttle
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
-from logweir.streaming.state import day_bucket, each_reduced_batch, summary_table
+from logweir.streaming.state import each_cached_batch, in_day_buckets, summary_table, time_span
 
 _ALERT = "delivery_id BIGINT, host STRING, ident STRING, alert_at TIMESTAMP, suppressed BIGINT"
 
@@ -33,30 +33,41 @@ def raise_throttled_alerts(
     the latest alert is suppressed by that alert.
     """
     alerts = summary_table(deliveries.sparkSession, table, _ALERT)
-    # As a struct the key is never null, so null hosts and idents join like any other.
-    service = F.struct("host", "ident").alias("service")
-
-    def per_moment(errors: DataFrame) -> DataFrame:
-        return errors.groupBy(service, "received_at").agg(F.min("delivery_id").alias("delivery_id"), F.count("*").alias("rows"))
-
-    def update(arrived: DataFrame, write_id: str) -> None:
-        earliest = arrived.agg(F.unix_micros(F.min("received_at"))).collect()[0][0]
-        if earliest is None:
-            return
-        recent = alerts.read().where(F.col("alert_at") > shifted(F.timestamp_micros(F.lit(earliest)), -period_seconds))
-        latest = recent.groupBy(service).agg(F.max(F.struct("alert_at", "delivery_id", "suppressed")).alias("open"))
-        placed = latest.join(arrived, "service", "right")
-        is_covered = F.coalesce(F.col("received_at") < shifted("open.alert_at", period_seconds), F.lit(False))
-        extended = placed.where(is_covered).groupBy("service", "open.alert_at", "open.delivery_id").agg(
-            (F.max("open.suppressed") + F.sum("rows")).alias("suppressed")
-        )
-        uncovered = placed.where(~is_covered).drop("open")
-        raised = throttle(uncovered, ["service"], "received_at", period_seconds, "alert_at").groupBy("service", "alert_at").agg(
-            F.min_by("delivery_id", "received_at").alias("delivery_id"), (F.sum("rows") - 1).alias("suppressed")
-        )
-        changed = extended.unionByName(raised).select("service.*", "delivery_id", "alert_at", "suppressed")
-        alerts.upsert(materialize(changed.withColumn("bucket", day_bucket("alert_at"))), ["delivery_id"], write_id)
-
     rows = loadable_rows(deliveries, keep=["delivery_id", "received_at"])
-    errors = where_computed(rows, F.col("message").startswith(marker)).select("host", "ident", "delivery_id", "received_at")
-    return start(each_reduced_batch(errors, per_moment, update), checkpoint, interval)
+    errors = where_computed(rows, F.col("message").startswith(marker)).select(_service(), "delivery_id", "received_at")
+
+    def per_moment(batch: DataFrame) -> DataFrame:
+        moments = batch.groupBy("service", "received_at")
+        return moments.agg(F.min("delivery_id").alias("delivery_id"), F.count("*").alias("rows"))
+
+    def update(moments: DataFrame, write_id: str) -> None:
+        period = time_span(moments, "received_at", "received_at", period_seconds)
+        if period is not None:
+            recent = alerts.read().where(F.col("alert_at") > period.start)
+            changed = _changed_alerts(moments, recent, period_seconds)
+            alerts.upsert(materialize(in_day_buckets(changed, "alert_at")), ["delivery_id"], write_id)
+
+    return start(each_cached_batch(errors, update, per_moment), checkpoint, interval)
+
+
+def _service() -> Column:
+    """Host and ident as one key. A struct is never null, so null hosts and idents join like any other."""
+    return F.struct("host", "ident").alias("service")
+
+
+def _changed_alerts(moments: DataFrame, recent: DataFrame, period_seconds: int) -> DataFrame:
+    """The `recent` alerts that suppress some of the new `moments`, and the alerts that the others raise."""
+    latest = recent.groupBy(_service()).agg(F.max(F.struct("alert_at", "delivery_id", "suppressed")).alias("open"))
+    placed = materialize(latest).join(moments, "service", "right")
+    is_covered = (F.col("received_at") < shifted("open.alert_at", period_seconds)).eqNullSafe(True)
+    extended = (
+        placed.where(is_covered)
+        .groupBy("service", "open.alert_at", "open.delivery_id")
+        .agg((F.max("open.suppressed") + F.sum("rows")).alias("suppressed"))
+    )
+    raised = (
+        throttle(placed.where(~is_covered).drop("open"), ["service"], "received_at", period_seconds, "alert_at")
+        .groupBy("service", "alert_at")
+        .agg(F.min_by("delivery_id", "received_at").alias("delivery_id"), (F.sum("rows") - 1).alias("suppressed"))
+    )
+    return extended.unionByName(raised).select("service.*", "delivery_id", "alert_at", "suppressed")

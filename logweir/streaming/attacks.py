@@ -1,6 +1,6 @@
 """Following password attacks as the topic delivers them.
 
-A machine's backlog can arrive days late and must still count, which rules out watermarks and with them Spark's
+A machine's backlog can arrive days late and must still count, which rules out watermarks, and with them Spark's
 session windows and stream joins. So these jobs keep their state in tables, and each batch revisits only the
 part of it that its own events can change.
 """
@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.analysis.events import ban_events, failed_passwords
-from logweir.functions.times import MICROS_PER_SECOND, MINUTE, shifted, time_slot
-from logweir.operators.filters import where_computed
+from logweir.analysis.events import BAN_IDENT, SSH_IDENT, ban_events, failed_passwords
+from logweir.folders import SharedPath
+from logweir.functions.times import DAY, MINUTE, shifted, time_slot
+from logweir.operators.filters import where_computed, with_values
 from logweir.operators.ordered import chain_slots, trailing_sum
 from logweir.operators.rows import loadable_rows
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
-from logweir.streaming.state import day_bucket, each_reduced_batch, summary_table
+from logweir.sinks.tables import Table
+from logweir.streaming.state import day_bucket, each_cached_batch, in_day_buckets, summary_table, time_span
 
 _SESSION_HOST = "source STRING, first_failure TIMESTAMP, last_failure TIMESTAMP, host STRING, failures BIGINT"
 _FAILURE_COUNT = "host STRING, source STRING, time_stamp TIMESTAMP, weight BIGINT"
 _BAN = "delivery_id BIGINT, host STRING, source STRING, banned_at TIMESTAMP, failures BIGINT"
+_PAIR = ["host", "source"]
 
 
 def track_attack_sessions(
@@ -32,6 +35,7 @@ def track_attack_sessions(
     table: str,
     checkpoint: str,
     interval: str | None = FLUSH_INTERVAL,
+    *,
     gap_seconds: int = 10 * MINUTE,
 ) -> StreamingQuery:
     """Group each source's failed passwords into sessions, which a longer pause than `gap_seconds` ends.
@@ -39,30 +43,21 @@ def track_attack_sessions(
     A late failure may join two stored sessions. `table` has a row per session and attacked host, so no row
     grows with the attack; read it through `attack_sessions`.
     """
-    stored = summary_table(deliveries.sparkSession, table, _SESSION_HOST)
-
-    def reduce(failures: DataFrame) -> DataFrame:
-        slots = failures.groupBy("source", "host", time_slot("time_stamp", gap_seconds).alias("_slot"))
-        first, last = F.min("time_stamp").alias("first_failure"), F.max("time_stamp").alias("last_failure")
-        return slots.agg(first, last, F.count("*").alias("failures")).drop("_slot")
-
-    def update(arrived: DataFrame, write_id: str) -> None:
-        period = _period(arrived, "first_failure", "last_failure", gap_seconds)
-        if period is None:
-            return
-        sources = arrived.select("source").distinct()
-        is_near = (F.col("last_failure") >= period[0]) & (F.col("first_failure") <= period[1])
-        touched = stored.partitions_of(stored.read().where(is_near).join(sources, "source", "semi"))
-        # A session lies in the bucket of its last failure, which is either an arrival or a stored last failure.
-        touched = sorted({*touched, *stored.partitions_of(arrived.withColumn("bucket", day_bucket("last_failure")))})
-        near, far = stored.read(touched).where(is_near), stored.read(touched).where(~is_near)
-        reopened = near.join(sources, "source", "semi").drop("bucket")
-        merged = _merge_spans(reopened.unionByName(arrived), gap_seconds).withColumn("bucket", day_bucket("last_failure"))
-        rows = far.unionByName(near.join(sources, "source", "anti")).unionByName(merged)
-        stored.replace(rows.hint("rebalance", "bucket"), touched, write_id)
-
-    failures = failed_passwords(_timed_rows(deliveries, ["sshd"])).select("source", "host", "time_stamp")
-    return start(each_reduced_batch(failures, reduce, update), checkpoint, interval)
+    sessions = summary_table(deliveries.sparkSession, table, _SESSION_HOST)
+    failures = failed_passwords(_timed_rows(deliveries, [SSH_IDENT])).select("source", "host", "time_stamp")
+
+    def as_spans(batch: DataFrame) -> DataFrame:
+        spans = batch.groupBy("source", "host", time_slot("time_stamp", gap_seconds).alias("_slot")).agg(
+            F.min("time_stamp").alias("first_failure"),
+            F.max("time_stamp").alias("last_failure"),
+            F.count("*").alias("failures"),
+        )
+        return spans.drop("_slot")
+
+    def update(spans: DataFrame, write_id: str) -> None:
+        _extend_sessions(sessions, spans, gap_seconds, write_id)
+
+    return start(each_cached_batch(failures, update, as_spans), checkpoint, interval)
 
 
 def attack_sessions(session_hosts: DataFrame) -> DataFrame:
@@ -77,6 +72,7 @@ def track_ban_evidence(
     table: str,
     checkpoint: str,
     interval: str | None = FLUSH_INTERVAL,
+    *,
     lookback_seconds: int = 10 * MINUTE,
 ) -> StreamingQuery:
     """Keep one row per delivered ban in `table`, with the number of failed passwords that led to it.
@@ -84,65 +80,58 @@ def track_ban_evidence(
     Those are the failures with the ban's host and source in the `lookback_seconds` up to it, even if they are
     delivered after it. Their counts are kept in `<table>_failures`.
     """
-    spark, pair = deliveries.sparkSession, ["host", "source"]
-    bans = summary_table(spark, table, _BAN)
-    failures = summary_table(spark, f"{table}_failures", _FAILURE_COUNT)
-
-    def reduce(rows: DataFrame) -> DataFrame:
-        return rows
-
-    def update(rows: DataFrame, write_id: str) -> None:
-        new_failures = failed_passwords(rows).groupBy(*pair, "time_stamp").agg(F.count("*").alias("weight"))
-        new_bans = ban_events(rows).where("is_ban").select("delivery_id", *pair, "time_stamp")
-        receipt = failures.append(new_failures.withColumn("bucket", day_bucket("time_stamp")).hint("rebalance", "bucket"), write_id)
-
-        stored_bans = bans.read(bans.partitions_of(_buckets_within(new_failures, lookback_seconds)))
-        revisited = stored_bans.join(new_failures, pair, "semi").withColumnRenamed("banned_at", "time_stamp")
-        due = materialize(revisited.select(new_bans.columns).unionByName(new_bans).distinct())
-        evidence = failures.read(failures.partitions_of(_buckets_within(due, -lookback_seconds)))
-        moments = (
-            evidence.join(due, pair, "semi")
-            .select(*pair, "time_stamp", "weight")
-            .unionByName(due.select(*pair, "time_stamp", F.lit(0).alias("weight")))
-            .groupBy(*pair, "time_stamp")
-            .agg(F.sum("weight").alias("weight"))
-        )
-        counts = trailing_sum(moments, pair, "time_stamp", "weight", lookback_seconds, "failures")
-        judged = due.join(counts, [*pair, "time_stamp"]).withColumnRenamed("time_stamp", "banned_at")
-        bans.upsert(materialize(judged.withColumn("bucket", day_bucket("banned_at"))), ["delivery_id"], write_id)
+    if not 0 <= lookback_seconds <= DAY:
+        raise ValueError("the lookback must lie between nothing and a day")
+    bans = summary_table(deliveries.sparkSession, table, _BAN)
+    failures = summary_table(deliveries.sparkSession, f"{table}_failures", _FAILURE_COUNT)
+    rows = _timed_rows(deliveries, [SSH_IDENT, BAN_IDENT], keep=["delivery_id"])
+
+    def update(batch: DataFrame, write_id: str) -> SharedPath:
+        events = with_values(batch, "host")
+        new_failures = failed_passwords(events).groupBy(*_PAIR, "time_stamp").agg(F.count("*").alias("weight"))
+        receipt = failures.append(in_day_buckets(new_failures, "time_stamp").hint("rebalance", "bucket"), write_id)
+
+        new_bans = ban_events(events).where("is_ban").select("delivery_id", *_PAIR, "time_stamp")
+        revisited = _rows_near(bans, new_failures, lookback_seconds).withColumnRenamed("banned_at", "time_stamp")
+        due = materialize(revisited.select(new_bans.columns).union(new_bans).distinct())
+        judged = _count_evidence(due, _rows_near(failures, due, -lookback_seconds), lookback_seconds)
+        bans.upsert(materialize(in_day_buckets(judged, "banned_at")), ["delivery_id"], write_id)
         return receipt
 
-    rows = _timed_rows(deliveries, ["sshd", "fail2ban.actions"], keep=["delivery_id"])
-    rows = where_computed(rows, F.col("host").isNotNull()).select("delivery_id", "time_stamp", "host", "ident", "message")
-    return start(each_reduced_batch(rows, reduce, update), checkpoint, interval)
+    narrowed = rows.select("delivery_id", "time_stamp", "host", "ident", "message")
+    return start(each_cached_batch(narrowed, update), checkpoint, interval)
 
 
 def _timed_rows(deliveries: DataFrame, idents: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    rows = loadable_rows(deliveries, keep)
-    return where_computed(rows, F.col("ident").isin(*idents) & F.col("time_stamp").isNotNull())
-
+    rows = loadable_rows(deliveries, keep, idents)
+    return where_computed(rows, F.col("time_stamp").isNotNull())
 
-def _period(rows: DataFrame, start: str, end: str, margin_seconds: int) -> tuple[Column, Column] | None:
-    """The time that `rows` span, plus a margin on either side, as literals that a scan can skip files by."""
-    first, last = rows.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).collect()[0]
-    if first is None:
-        return None
-    margin = margin_seconds * MICROS_PER_SECOND
-    return F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin))
 
+def _extend_sessions(sessions: Table, spans: DataFrame, gap_seconds: int, write_id: str) -> None:
+    """Merge new spans of failures with the stored sessions of their sources that lie close enough in time."""
+    period = time_span(spans, "first_failure", "last_failure", gap_seconds)
+    if period is None:
+        return
+    is_near = (F.col("last_failure") >= period.start) & (F.col("first_failure") <= period.end)
+    sources = spans.select("source").distinct()
+    reopened = sessions.read().where(is_near).join(sources, "source", "semi")
+    pieces = materialize(reopened.unionByName(in_day_buckets(spans, "last_failure")))
 
-def _buckets_within(events: DataFrame, seconds: int) -> DataFrame:
-    """The buckets of the time from each event to `seconds` later, which must be less than a day."""
-    ends = F.array(day_bucket("time_stamp"), day_bucket(shifted("time_stamp", seconds)))
-    return events.select(F.explode(ends).alias("bucket"))
+    # A merged session ends where one of its pieces does, so it lands in one of their buckets.
+    touched = sessions.partitions_of(pieces)
+    stored = sessions.read(touched)
+    untouched = stored.where(~is_near).unionByName(stored.where(is_near).join(sources, "source", "anti"))
+    merged = in_day_buckets(_merge_spans(pieces, gap_seconds), "last_failure")
+    sessions.replace(untouched.unionByName(merged).hint("rebalance", "bucket"), touched, write_id)
 
 
 def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     """Merge a source's spans of failures, on whatever host, wherever they are at most `gap_seconds` apart."""
     slotted = spans.withColumn("_slot", time_slot("first_failure", gap_seconds))
-    slots = slotted.groupBy("source", "_slot").agg(F.min("first_failure").alias("_from"), F.max("last_failure").alias("_to"))
-    chained = chain_slots(slots, ["source"], "_from", "_to", gap_seconds)
-    sessions = chained.select(
+    slots = slotted.groupBy("source", "_slot").agg(
+        F.min("first_failure").alias("_from"), F.max("last_failure").alias("_to")
+    )
+    sessions = chain_slots(slots, ["source"], "_from", "_to", gap_seconds).select(
         "source",
         "_slot",
         F.col("session_start").alias("first_failure"),
@@ -154,3 +143,18 @@ def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
         .groupBy("source", "first_failure", "last_failure", "host")
         .agg(F.sum("failures").alias("failures"))
     )
+
+
+def _rows_near(table: Table, events: DataFrame, seconds: int) -> DataFrame:
+    """The stored rows with an event's host and source, from the days that lie within `seconds` of the events."""
+    days = F.array(day_bucket("time_stamp"), day_bucket(shifted("time_stamp", seconds)))
+    buckets = table.partitions_of(events.select(F.explode(days).alias("bucket")))
+    return table.read(buckets).join(events.select(_PAIR).distinct(), _PAIR, "semi")
+
+
+def _count_evidence(bans: DataFrame, failures: DataFrame, lookback_seconds: int) -> DataFrame:
+    moment = [*_PAIR, "time_stamp"]
+    timeline = failures.select(*moment, "weight").union(bans.select(*moment, F.lit(0)))
+    moments = timeline.groupBy(moment).agg(F.sum("weight").alias("weight"))
+    counts = trailing_sum(moments, _PAIR, "time_stamp", "weight", lookback_seconds, "failures")
+    return bans.join(counts, moment).withColumnRenamed("time_stamp", "banned_at")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +13,7 @@ from logweir.folders import SharedPath
 from logweir.functions.times import DAILY_SUFFIX
 from logweir.operators.rows import OK, format_rows, observe_errors
 from logweir.operators.sharding import shard_name, stamp_arrival
-from logweir.schemas import LOG_COLUMNS, LOG_ROW
+from logweir.schemas import LOG_ROW
 from logweir.sinks.control import FLUSH_INTERVAL, each_batch, start
 from logweir.sinks.files import write_archive
 from logweir.sinks.log_tables import Shards, write_sharded, write_table
@@ -106,20 +109,22 @@ def load_with_quarantine(
         "quarantine": ensure_table(spark, quarantine, QUARANTINE_ROW),
     }
     rows = observe_errors(format_rows(deliveries, escape=False, keep=["delivery_id", "error"]))
-    destination = F.when(F.col("status") == OK, "table").otherwise("quarantine").alias("destination")
+    placed = rows.withColumn("destination", F.when(F.col("status") == OK, "table").otherwise("quarantine"))
+    staging = tables["table"].location / "_appends"
 
     def write(batch: DataFrame, write_id: str) -> SharedPath:
-        return append_to_tables(batch, "destination", tables.get, tables["table"].location / "_appends", write_id)
+        return append_to_tables(batch, "destination", tables.__getitem__, staging, write_id)
 
-    return start(each_batch(rows.select(destination, "delivery_id", "error", *LOG_COLUMNS), write), checkpoint, interval)
+    return start(each_batch(placed.drop("status"), write), checkpoint, interval)
 
 
 def load_without_redeliveries(
     deliveries: DataFrame,
     table: str,
     checkpoint: str,
-    horizon: str | None = None,
     interval: str | None = FLUSH_INTERVAL,
+    *,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Store each message once, however often the topic delivers it, with its `message_id`.
 
@@ -127,9 +132,9 @@ def load_without_redeliveries(
     a digest per message, for ever unless `horizon`, such as `7 days`, says for how long the topic can
     redeliver. That is processing time, so no delivery is ever dropped for being late.
     """
-    spark = deliveries.sparkSession
-    identity = ["message_id", "digest"]
-    keyed = deliveries.select("message_id", F.unhex(F.sha2("payload", 256)).alias("digest"), "payload")
+    spark, identity = deliveries.sparkSession, ["message_id", "digest"]
+    digest = F.unhex(F.sha2("payload", 256))
+    keyed = _drop_nearby_copies(deliveries.select("message_id", "payload")).withColumn("digest", digest)
     if horizon:
         messages = stamp_arrival(keyed).withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(identity)
     else:
@@ -137,3 +142,18 @@ def load_without_redeliveries(
     rows = observe_errors(format_rows(messages, keep=["message_id"]))
     with keyed_state(spark):
         return write_table(rows, ensure_table(spark, table, MESSAGE_ROW), checkpoint, interval)
+
+
+def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch.
+
+    A stream's `dropDuplicates` has no map-side step, so without this a message that is redelivered in a loop
+    would send all of its copies to one task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).cast(batch.schema).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

@@ -9,10 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.aggregates import byte_total
 from logweir.functions.times import HOUR, shifted
 from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
+from logweir.operators.sharding import hash_bucket
 from logweir.sinks.control import FLUSH_INTERVAL
-from logweir.streaming.state import day_bucket, hash_bucket, keep_summary
-
-HOST_BUCKETS = 8
+from logweir.streaming.state import day_bucket, keep_summary
 
 
 def track_hourly_volume(
@@ -71,7 +70,7 @@ def track_hosts(
         latest["role"].alias("role"),
         F.count("*").alias("row_count"),
     )
-    return keep_summary(totals, ["host"], hash_bucket("host", HOST_BUCKETS), table, checkpoint, interval)
+    return keep_summary(totals, ["host"], hash_bucket("host"), table, checkpoint, interval)
 
 
 def flag_quiet_hosts(hosts: DataFrame, quiet_seconds: int = 12 * HOUR) -> DataFrame:

@@ -4,63 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.folders import SharedPath
-from logweir.functions.times import DAY, time_slot
+from logweir.functions.times import DAY, MICROS_PER_SECOND, time_slot
 from logweir.scratch import temporary_space
 from logweir.session import default_settings
 from logweir.sinks.control import BatchWriter, each_batch, start
 from logweir.sinks.tables import Table, ensure_table
 
-BUCKETS = 32
+DAY_BUCKETS = 32
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class Period(NamedTuple):
+    start: Column
+    end: Column
 
 
 def keyed_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """Start a query in this block to keep its state in RocksDB, unless the session chooses otherwise."""
-    return default_settings(
-        spark,
-        {
-            "spark.sql.streaming.stateStore.providerClass": (
-                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-            ),
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        },
-    )
+    """Start a query in this block to keep its state in RocksDB, unless the session chooses otherwise.
+
+    A checkpoint keeps its first number of shuffle partitions for life, and each is a state store. On a cluster
+    that number is the operator's to choose; a local session gets one per core.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if spark.sparkContext.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, settings)
+
+
+def summary_table(spark: SparkSession, name: str, schema: str) -> Table:
+    """Open or create a table whose rows change. It is partitioned by `bucket`, the unit that is rewritten."""
+    return ensure_table(spark, name, schema, partition_by="bucket")
 
 
 def day_bucket(instant: Column | str) -> Column:
-    """A summary's partition by day, so that a live batch rewrites only the latest.
+    """A summary's bucket by day, so that a live batch rewrites only the latest.
 
-    Days wrap around after `BUCKETS`, which keeps wrong clocks from creating partitions without end.
+    Days wrap around after `DAY_BUCKETS`, which keeps wrong clocks from creating partitions without end.
     """
-    return F.coalesce(F.pmod(time_slot(instant, DAY), F.lit(BUCKETS)), F.lit(0)).cast("string")
+    return F.coalesce(F.pmod(time_slot(instant, DAY), F.lit(DAY_BUCKETS)), F.lit(0)).cast("string")
 
 
-def hash_bucket(key: str, buckets: int = BUCKETS) -> Column:
-    """A summary's partition by a key that has nothing to do with time."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+def in_day_buckets(rows: DataFrame, instant: str) -> DataFrame:
+    return rows.withColumn("bucket", day_bucket(instant))
 
 
-def summary_table(spark: SparkSession, name: str, schema: str) -> Table:
-    return ensure_table(spark, name, schema, partition_by="bucket")
+def time_span(rows: DataFrame, first: str, last: str, margin_seconds: int) -> Period | None:
+    """The time that `rows` span, plus a margin on either side, as literals that a scan can skip files by."""
+    earliest, latest = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).collect()[0]
+    if earliest is None:
+        return None
+    margin = margin_seconds * MICROS_PER_SECOND
+    return Period(F.timestamp_micros(F.lit(earliest - margin)), F.timestamp_micros(F.lit(latest + margin)))
 
 
-def each_reduced_batch(
-    rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], update: BatchWriter
+def each_cached_batch(
+    rows: DataFrame, update: BatchWriter, reduce: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataStreamWriter:
-    """`each_batch` for an `update` that reads `reduce(batch)` several times and may need working space."""
+    """`each_batch` for an `update` that reads the batch, or `reduce(batch)`, several times.
+
+    Whatever `update` materializes is discarded when it returns.
+    """
 
     def write(batch: DataFrame, write_id: str) -> SharedPath | None:
-        reduced = reduce(batch).persist()
+        cached = (reduce(batch) if reduce else batch).persist()
         try:
             with temporary_space(rows.sparkSession):
-                return update(reduced, write_id)
+                return update(cached, write_id)
         finally:
-            reduced.unpersist()
+            cached.unpersist()
 
     return each_batch(rows, write)
 
@@ -75,10 +97,9 @@ def keep_summary(
     """
     spark = totals.sparkSession
     stored = summary_table(spark, table, ", ".join(f"{name} {kind}" for name, kind in totals.dtypes))
-    writer = each_reduced_batch(
-        totals,
-        lambda changed: changed.withColumn("bucket", bucket),
-        lambda changed, write_id: stored.upsert(changed, keys, write_id),
-    )
+
+    def update(changed: DataFrame, write_id: str) -> None:
+        stored.upsert(changed.withColumn("bucket", bucket), keys, write_id)
+
     with keyed_state(spark):
-        return start(writer.outputMode("update"), checkpoint, interval)
+        return start(each_cached_batch(totals, update).outputMode("update"), checkpoint, interval)
