@@ -63,23 +63,30 @@ def enrich_as_of(records: DataFrame, machines: DataFrame, changes: DataFrame) ->
     `change_id`. Before its first change `machines` applies, and while it is retired it counts as unlisted.
 
     Records are never paired with a machine's changes. Their distinct moments are merged with the changes in
-    time order, and each record then finds its moment by an equi-join.
+    time order, and each record then finds its moment by an equi-join. Runs of `line_id` salt that join, in case
+    one moment has a flood of records.
     """
-    timed = records.withColumn("_moment", F.coalesce("time_stamp", "modified_at"))
+    moment = {
+        "_moment": F.coalesce("time_stamp", "modified_at"),
+        "_run": F.pmod(F.shiftright("line_id", 14), F.lit(1024)),
+    }
+    timed, keys = records.withColumns(moment), ["source_host", *moment]
+    listed = join_machines(timed, machines, F.col("source_host"), F.struct(*MACHINE_FIELDS))
+    joined = listed.join(_changes_in_force(timed.select(keys).distinct(), changes), keys, "left")
+    machine = F.when(F.col("_change").isNull(), F.col("machine")).otherwise(F.col("_change.machine"))
+    decided = joined.withColumns({"change_id": F.col("_change.change_id"), "machine": machine})
+    return _apply_machine(decided).drop("_change", *moment)
+
+
+def _changes_in_force(moments: DataFrame, changes: DataFrame) -> DataFrame:
+    """The `moments` that follow a change of their machine, with the latest such `_change`."""
     values = F.when(~F.col("retired"), F.struct(*MACHINE_FIELDS)).alias("machine")
     edits = changes.groupBy("source_host", F.col("changed_at").alias("_moment")).agg(
         F.max(F.struct("changed_at", "change_id", values)).alias("_edit")
     )
-    moments = timed.select("source_host", "_moment").distinct()
     timeline = edits.unionByName(moments, allowMissingColumns=True)
-    in_force = running(timeline, ["source_host"], F.col("_moment"), time_block("_moment"), "_edit", F.max, "_change")
-    changed_moments = in_force.where(F.col("_edit").isNull() & F.col("_change").isNotNull()).drop("_edit")
-
-    listed = join_machines(timed, machines, F.col("source_host"), F.struct(*MACHINE_FIELDS))
-    joined = listed.join(changed_moments, ["source_host", "_moment"], "left")
-    machine = F.when(F.col("_change").isNull(), F.col("machine")).otherwise(F.col("_change.machine"))
-    decided = joined.withColumns({"change_id": F.col("_change.change_id"), "machine": machine})
-    return _apply_machine(decided).drop("_moment", "_change")
+    swept = running(timeline, ["source_host"], F.col("_moment"), time_block("_moment"), "_edit", F.max, "_change")
+    return swept.where(F.col("_edit").isNull() & F.col("_change").isNotNull()).drop("_edit")
 
 
 def _machine_name(records: DataFrame) -> Column:

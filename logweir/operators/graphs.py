@@ -64,7 +64,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     A node without edges of its own spreads its score over all nodes, so the scores always add up to 1.
     """
     weights = materialize(edges.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-    totals = weights.groupBy("src").agg(F.sum("weight").alias("total"))
+    totals = materialize(weights.groupBy("src").agg(F.sum("weight").alias("total")))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
     shares = weights.join(totals, "src").select("src", "dst", share)
     nodes = weights.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

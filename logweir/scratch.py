@@ -49,12 +49,12 @@ def temporary_space(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write `rows` to the shared folder and read them back.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Write `rows` to the shared folder and read them back, in their own session or in `spark`.
 
     This computes them once, cuts their lineage, and tells the optimizer their true size.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = new_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

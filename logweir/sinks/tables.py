@@ -13,6 +13,7 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from logweir.sinks.staging import complete_writes, stage_once
 # How many of its own superseded versions a long-running writer keeps for queries that are still reading them.
 SUPERSEDED_VERSIONS_KEPT = 30
 
+_PARALLEL_MOVES = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Partitions changed while they were being rewritten. The table is untouched; run the job again."""
@@ -129,18 +132,11 @@ class Table:
     def take_files(self, staged: SharedPath) -> None:
         """Move in whichever files are left in `staged`, a folder that is partitioned like the table."""
         if self.partition_by is None:
-            _move_files(staged, self.location)
+            _move_files({staged: self.location})
         else:
             sources, known = self._partition_folders(staged), set(self.partitions())
-            # A partition that was dropped must not get back the folder that still holds its old rows.
-            stored = self._stored_partitions() if sources.keys() - known else {}
-            added = {}
-            for value, source in sources.items():
-                if value in known:
-                    target = self._location_of(value)
-                else:
-                    target = added[value] = stored.get(value, self.location / source.name).make_folder()
-                _move_files(source, target)
+            added = self._new_partition_folders(sources.keys() - known)
+            _move_files({source: added.get(value) or self._location_of(value) for value, source in sources.items()})
             self._point_at(added)
         self._refresh()
 
@@ -160,7 +156,7 @@ class Table:
             if self.files_of(partitions) != files_before:
                 raise ConcurrentWriteError(f"{self.name} was written to during a rewrite")
             for emptied in set(partitions) - self._partition_folders(version).keys():
-                (version / f"{self.partition_by}={emptied}").make_folder()
+                self._make_partition_folder(version, emptied)
 
         parent, rows = self.location / "_versions", rows.select(self.schema.names)
         version = stage_once(rows, parent, write_id or uuid.uuid4().hex, self.partition_by, complete)
@@ -205,6 +201,14 @@ class Table:
             newest |= self._partition_folders(root)
         return newest
 
+    def _new_partition_folders(self, values: set[str]) -> dict[str, SharedPath]:
+        """Folders for new partitions. One that was released must not get back the folder with its old rows."""
+        stored = self._stored_partitions() if values else {}
+        return {value: stored.get(value) or self._make_partition_folder(self.location, value) for value in values}
+
+    def _make_partition_folder(self, root: SharedPath, value: str) -> SharedPath:
+        return (root / f"{self.partition_by}={check_name(value)}").make_folder()
+
     def _partition_folders(self, root: SharedPath) -> dict[str, SharedPath]:
         return _folders_by_value(root, self.partition_by)
 
@@ -263,9 +267,11 @@ def _folders_by_value(root: SharedPath, column: str) -> dict[str, SharedPath]:
     return {check_name(folder.name.removeprefix(prefix)): folder for folder in folders}
 
 
-def _move_files(source: SharedPath, target: SharedPath) -> None:
-    for file in source.children():
-        file.move_to(target / file.name)
+def _move_files(targets: Mapping[SharedPath, SharedPath]) -> None:
+    """Move each folder's files to its target, several at a time, since a move in an object store is a copy."""
+    moves = {file: target / file.name for source, target in targets.items() for file in source.children()}
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(SharedPath.move_to, moves, moves.values()))
 
 
 def _identifier(name: str) -> str:

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import MINUTE, shifted
 from logweir.operators.filters import where_computed
+from logweir.operators.joins import lookup_join
 from logweir.operators.rows import loadable_rows
 from logweir.operators.throttling import throttle
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
-from logweir.streaming.state import each_cached_batch, in_day_buckets, summary_table, time_span
+from logweir.streaming.state import each_stored_batch, in_day_buckets, summary_table, time_span
 
 _ALERT = "delivery_id BIGINT, host STRING, ident STRING, alert_at TIMESTAMP, suppressed BIGINT"
 
@@ -47,7 +48,7 @@ def raise_throttled_alerts(
             changed = _changed_alerts(moments, recent, period_seconds)
             alerts.upsert(materialize(in_day_buckets(changed, "alert_at")), ["delivery_id"], write_id)
 
-    return start(each_cached_batch(errors, update, per_moment), checkpoint, interval)
+    return start(each_stored_batch(errors, update, per_moment), checkpoint, interval)
 
 
 def _service() -> Column:
@@ -58,7 +59,7 @@ def _service() -> Column:
 def _changed_alerts(moments: DataFrame, recent: DataFrame, period_seconds: int) -> DataFrame:
     """The `recent` alerts that suppress some of the new `moments`, and the alerts that the others raise."""
     latest = recent.groupBy(_service()).agg(F.max(F.struct("alert_at", "delivery_id", "suppressed")).alias("open"))
-    placed = materialize(latest).join(moments, "service", "right")
+    placed = lookup_join(moments, materialize(latest), ["service"])
     is_covered = (F.col("received_at") < shifted("open.alert_at", period_seconds)).eqNullSafe(True)
     extended = (
         placed.where(is_covered)

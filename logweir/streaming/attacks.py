@@ -17,12 +17,13 @@ from logweir.analysis.events import BAN_IDENT, SSH_IDENT, ban_events, failed_pas
 from logweir.folders import SharedPath
 from logweir.functions.times import DAY, MINUTE, shifted, time_slot
 from logweir.operators.filters import where_computed, with_values
+from logweir.operators.joins import Lookup, lookup_join
 from logweir.operators.ordered import chain_slots, trailing_sum
 from logweir.operators.rows import loadable_rows
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
 from logweir.sinks.tables import Table
-from logweir.streaming.state import day_bucket, each_cached_batch, in_day_buckets, summary_table, time_span
+from logweir.streaming.state import day_bucket, each_stored_batch, in_day_buckets, summary_table, time_span
 
 _SESSION_HOST = "source STRING, first_failure TIMESTAMP, last_failure TIMESTAMP, host STRING, failures BIGINT"
 _FAILURE_COUNT = "host STRING, source STRING, time_stamp TIMESTAMP, weight BIGINT"
@@ -57,7 +58,7 @@ def track_attack_sessions(
     def update(spans: DataFrame, write_id: str) -> None:
         _extend_sessions(sessions, spans, gap_seconds, write_id)
 
-    return start(each_cached_batch(failures, update, as_spans), checkpoint, interval)
+    return start(each_stored_batch(failures, update, as_spans), checkpoint, interval)
 
 
 def attack_sessions(session_hosts: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def track_ban_evidence(
         return receipt
 
     narrowed = rows.select("delivery_id", "time_stamp", "host", "ident", "message")
-    return start(each_cached_batch(narrowed, update), checkpoint, interval)
+    return start(each_stored_batch(narrowed, update), checkpoint, interval)
 
 
 def _timed_rows(deliveries: DataFrame, idents: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -113,14 +114,14 @@ def _extend_sessions(sessions: Table, spans: DataFrame, gap_seconds: int, write_
     if period is None:
         return
     is_near = (F.col("last_failure") >= period.start) & (F.col("first_failure") <= period.end)
-    sources = spans.select("source").distinct()
-    reopened = sessions.read().where(is_near).join(sources, "source", "semi")
+    sources = Lookup.measure(spans.select("source").distinct())
+    reopened = sources.join(sessions.read().where(is_near), ["source"], "semi")
     pieces = materialize(reopened.unionByName(in_day_buckets(spans, "last_failure")))
 
     # A merged session ends where one of its pieces does, so it lands in one of their buckets.
     touched = sessions.partitions_of(pieces)
     stored = sessions.read(touched)
-    untouched = stored.where(~is_near).unionByName(stored.where(is_near).join(sources, "source", "anti"))
+    untouched = stored.where(~is_near).unionByName(sources.join(stored.where(is_near), ["source"], "anti"))
     merged = in_day_buckets(_merge_spans(pieces, gap_seconds), "last_failure")
     sessions.replace(untouched.unionByName(merged).hint("rebalance", "bucket"), touched, write_id)
 
@@ -149,7 +150,7 @@ def _rows_near(table: Table, events: DataFrame, seconds: int) -> DataFrame:
     """The stored rows with an event's host and source, from the days that lie within `seconds` of the events."""
     days = F.array(day_bucket("time_stamp"), day_bucket(shifted("time_stamp", seconds)))
     buckets = table.partitions_of(events.select(F.explode(days).alias("bucket")))
-    return table.read(buckets).join(events.select(_PAIR).distinct(), _PAIR, "semi")
+    return lookup_join(table.read(buckets), events.select(_PAIR).distinct(), _PAIR, "semi")
 
 
 def _count_evidence(bans: DataFrame, failures: DataFrame, lookback_seconds: int) -> DataFrame:

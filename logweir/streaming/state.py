@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.folders import SharedPath
 from logweir.functions.times import DAY, MICROS_PER_SECOND, time_slot
-from logweir.scratch import temporary_space
+from logweir.scratch import materialize, temporary_space
 from logweir.session import default_settings
 from logweir.sinks.control import BatchWriter, each_batch, start
 from logweir.sinks.tables import Table, ensure_table
@@ -68,21 +68,19 @@ def time_span(rows: DataFrame, first: str, last: str, margin_seconds: int) -> Pe
     return Period(F.timestamp_micros(F.lit(earliest - margin)), F.timestamp_micros(F.lit(latest + margin)))
 
 
-def each_cached_batch(
+def each_stored_batch(
     rows: DataFrame, update: BatchWriter, reduce: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataStreamWriter:
     """`each_batch` for an `update` that reads the batch, or `reduce(batch)`, several times.
 
-    Whatever `update` materializes is discarded when it returns.
+    The batch is stored and read back in the job's own session, where adaptive execution is available. That copy
+    and whatever else `update` materializes are discarded when it returns.
     """
+    spark = rows.sparkSession
 
     def write(batch: DataFrame, write_id: str) -> SharedPath | None:
-        cached = (reduce(batch) if reduce else batch).persist()
-        try:
-            with temporary_space(rows.sparkSession):
-                return update(cached, write_id)
-        finally:
-            cached.unpersist()
+        with temporary_space(spark):
+            return update(materialize(reduce(batch) if reduce else batch, spark), write_id)
 
     return each_batch(rows, write)
 
@@ -102,4 +100,4 @@ def keep_summary(
         stored.upsert(changed.withColumn("bucket", bucket), keys, write_id)
 
     with keyed_state(spark):
-        return start(each_cached_batch(totals, update).outputMode("update"), checkpoint, interval)
+        return start(each_stored_batch(totals, update).outputMode("update"), checkpoint, interval)
