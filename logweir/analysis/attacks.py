@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.analysis.events import KERNEL_IDENT, ban_events, failed_passwords, login_attempts
+from logweir.functions.aggregates import sketch_lane
 from logweir.functions.times import MINUTE, seconds_between, shard_date, shifted
 from logweir.operators.filters import where_computed, with_values
 from logweir.operators.ordered import running, time_block, trailing_sum, with_neighbours
 from logweir.scratch import materialize
 
 SOURCE_SUMMARY = "shard STRING, failures BIGINT, sources BINARY"
-# 2^15 registers: at most 16 kB per summary, and a standard error of about 0.6%.
+# 2^15 registers: at most 32 kB per summary, and a standard error of about 0.6%.
 SKETCH_BITS = 15
 
 
@@ -105,8 +106,11 @@ def port_scans(history: DataFrame, min_targets: int = 10) -> DataFrame:
 
 def summarise_sources(history: DataFrame) -> DataFrame:
     """A small summary per shard, `SOURCE_SUMMARY`: its failed passwords and a sketch of their sources."""
-    sketch = F.hll_sketch_agg("source", SKETCH_BITS).alias("sources")
-    return failed_passwords(history).groupBy("shard").agg(F.count("*").alias("failures"), sketch)
+    failures = failed_passwords(history).withColumn("lane", sketch_lane())
+    lanes = failures.groupBy("shard", "lane").agg(
+        F.count("*").alias("failures"), F.hll_sketch_agg("source", SKETCH_BITS).alias("sources")
+    )
+    return lanes.groupBy("shard").agg(F.sum("failures").alias("failures"), F.hll_union_agg("sources").alias("sources"))
 
 
 def distinct_sources(summaries: DataFrame) -> DataFrame:

@@ -7,8 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.aggregates import commonest
 from logweir.functions.tags import SYSTEM_TAGS
-from logweir.operators.records import add_parsed_time, parse_syslog
+from logweir.functions.times import MINUTE, floor_div
+from logweir.operators.enrichment import add_zoned_time
+from logweir.operators.filters import where_computed
+from logweir.operators.records import add_parsed_time, parse_syslog, syslog_records
+
+_QUARTER_HOUR = 15 * MINUTE
 
 
 def source_parse_report(lines: DataFrame) -> DataFrame:
@@ -35,3 +41,24 @@ def fleet_coverage(lines: DataFrame, machines: DataFrame, expected: Sequence[str
         F.max("modified_at").alias("last_modified"),
         F.concat_ws(",", *missing).alias("missing_sources"),
     )
+
+
+def clock_offsets(lines: DataFrame, machines: DataFrame) -> DataFrame:
+    """How far each machine's clock runs ahead of its configured time zone, which exposes a wrong or missing zone.
+
+    A segment is last modified when its last record is written, so the two times should agree. Their difference
+    is taken to the nearest quarter of an hour, and `offset_minutes` is the commonest among the machine's
+    `segments`; `agreeing_segments` says how many have it.
+    """
+    records = add_zoned_time(syslog_records(lines), machines)
+    ahead = F.unix_seconds("time_stamp") - F.unix_seconds("modified_at")
+    timed = where_computed(records, F.col("time_stamp").isNotNull())
+    timed = timed.withColumn("offset", 15 * floor_div(ahead + _QUARTER_HOUR // 2, _QUARTER_HOUR))
+    machine = ["source_host", "time_zone"]
+    segments = timed.groupBy(*machine, "segment_id").agg(F.max_by("offset", "byte_offset").alias("offset"))
+    votes = segments.groupBy(*machine, "offset").count()
+    return votes.groupBy(machine).agg(
+        commonest("offset").alias("offset_minutes"),
+        F.sum("count").alias("segments"),
+        F.max("count").alias("agreeing_segments"),
+    )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.aggregates import sketch_lane
 from logweir.functions.json_values import json_type, parse_value
 from logweir.functions.times import HOUR, floor_div, seconds_between, shard_date, shifted, time_slot
 from logweir.operators.filters import where_computed
@@ -18,6 +19,8 @@ from logweir.schemas import LOADED_KEYS
 from logweir.scratch import materialize
 
 PERCENTILES = (50, 95, 99)
+# About 100 kB per sketch, and an error in rank below 0.1% with 99% confidence.
+QUANTILE_SKETCH_SIZE = 4096
 
 _LAG_BLOCK_MS = 1 << 18
 
@@ -62,14 +65,32 @@ def delivery_lag(deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES
     )
 
 
-def approx_lag_quantiles(
-    deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.0005
-) -> DataFrame:
-    """Per day of receipt, fleet-wide percentiles of the delay, from mergeable sketches."""
-    sketch = F.percentile_approx("lag_ms", [p / 100 for p in percentiles], int(1 / rank_error))
-    days = _lags(deliveries).groupBy(F.to_date("received_at").alias("receipt_day"))
-    return days.agg(
-        F.count("*").alias("deliveries"), *(sketch[index].alias(f"p{p}_ms") for index, p in enumerate(percentiles))
+def approx_lag_quantiles(deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Per day of receipt, fleet-wide percentiles of the delay, from KLL sketches of `QUANTILE_SKETCH_SIZE`."""
+    lags = _lags(deliveries).withColumns({"receipt_day": F.to_date("received_at"), "lane": sketch_lane()})
+    lanes = lags.groupBy("receipt_day", "lane").agg(
+        F.count("*").alias("rows"), F.kll_sketch_agg_bigint("lag_ms", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    days = lanes.groupBy("receipt_day").agg(
+        F.sum("rows").alias("deliveries"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    quantiles = {f"p{p}_ms": F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)) for p in percentiles}
+    return days.withColumns(quantiles).drop("sketch")
+
+
+def redelivery_report(deliveries: DataFrame) -> DataFrame:
+    """Per day of first receipt, how many messages came again, and the longest that took.
+
+    The longest delay is the least `horizon` with which `load_without_redeliveries` would have caught them all.
+    """
+    messages = deliveries.groupBy("message_id", F.unhex(F.sha2("payload", 256))).agg(
+        F.count("*").alias("deliveries"), F.min("received_at").alias("first"), F.max("received_at").alias("last")
+    )
+    return messages.groupBy(F.to_date("first").alias("receipt_day")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("deliveries") > 1).alias("redelivered_messages"),
+        F.sum(F.col("deliveries") - 1).alias("redeliveries"),
+        F.max(seconds_between("first", "last")).alias("longest_delay_seconds"),
     )
 
 

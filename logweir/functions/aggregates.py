@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SKETCH_LANES = 512
+
 
 def byte_total(column: str) -> Column:
     """The summed UTF-8 length of a text column, null counting 0."""
@@ -14,3 +16,11 @@ def byte_total(column: str) -> Column:
 def commonest(column: str, count: str = "count") -> Column:
     """The non-null value of `column` in the row with the greatest `count`, ties going to the least value."""
     return F.min(F.when(F.col(column).isNotNull(), F.struct(-F.col(count), column)))[column]
+
+
+def sketch_lane() -> Column:
+    """An extra grouping key for sketches, to be merged away in a second step.
+
+    Every task sends a sketch per group. Without lanes, a day's sketches from all tasks would meet in one.
+    """
+    return F.spark_partition_id() % SKETCH_LANES

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.times import DAILY_SUFFIX
 from logweir.operators.enrichment import Machines, enrich
-from logweir.operators.records import add_parsed_time, line_counts, syslog_records
+from logweir.operators.records import add_parsed_time, drop_unmatched, parse_syslog
 from logweir.operators.rows import escape_fields, format_rows, restore_messages
 from logweir.sinks.control import log_counts
 from logweir.sinks.tables import Table
@@ -25,7 +25,7 @@ def backfill_rotated_files(files: DataFrame, machines: Machines, table: Table, r
     """
     rotated = rotated_system_logs(files)
     seen = Observation()
-    records = enrich(add_parsed_time(syslog_records(file_lines(rotated).observe(seen, *line_counts()))), machines)
+    records = drop_unmatched(enrich(add_parsed_time(parse_syslog(file_lines(rotated))), machines), seen)
     shard = F.date_format(F.coalesce("time_stamp", "modified_at"), DAILY_SUFFIX)
     unreadable_files(rotated).write.parquet(rejects, mode="append")
     table.append(escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard))

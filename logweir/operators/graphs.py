@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.scratch import materialize, materialize_counting, materialize_summing
+from logweir.scratch import keeps_only_its_result, materialize, materialize_counting, materialize_summing
 
 
+@keeps_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component, component_size` for both ends of every edge; a component is named by its least node.
 
@@ -37,6 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return leaders.join(materialize(components), "leader").drop("leader")
 
 
+@keeps_only_its_result
 def earliest_arrivals(entries: DataFrame, edges: DataFrame) -> DataFrame:
     """`node, reached_at`: how early each node can be reached from `entries` (`node, at`) along timed edges.
 
@@ -58,6 +60,7 @@ def earliest_arrivals(entries: DataFrame, edges: DataFrame) -> DataFrame:
     return reached.drop("improved")
 
 
+@keeps_only_its_result
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """`node, score` after exactly `iterations` steps from an even start. Repeated edges weigh more.
 

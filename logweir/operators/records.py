@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.functions import syslog
@@ -38,9 +38,13 @@ def syslog_records(lines: DataFrame) -> DataFrame:
     return parse_syslog(lines).where("matched").drop("matched")
 
 
-def line_counts() -> list[Column]:
-    """Aggregates to observe on raw lines: how many there are, and how many the shipper has to drop."""
-    return [F.count("*").alias("lines"), F.count_if(~syslog.is_syslog(F.col("line"))).alias("unmatched_lines")]
+def drop_unmatched(parsed: DataFrame, report: Observation | str) -> DataFrame:
+    """Keep the parsed lines that are `matched`, observing the number of `lines` and of `unmatched_lines`.
+
+    Do this after any join: Spark prunes a join that turns out empty, along with the observations beneath it.
+    """
+    counts = F.count("*").alias("lines"), F.count_if(~F.col("matched")).alias("unmatched_lines")
+    return parsed.observe(report, *counts).where("matched")
 
 
 def add_parsed_time(

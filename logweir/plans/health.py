@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.analysis import delivery, reliability
 from logweir.plans.loading import HISTORY_SQL
-from logweir.plans.payloads import FORMATTED_SQL
+from logweir.plans.payloads import DELIVERIES_SQL, FORMATTED_SQL
 from logweir.plans.shipping import RECORDS_SQL
 from logweir.sources.tables import read_table
 
@@ -34,6 +34,23 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.approx_lag_quantiles(read_table(spark, data_dir, "topic_messages"))
 
 
+def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the topic delivers a message again, and how long after the first time."""
+    return delivery.redelivery_report(read_table(spark, data_dir, "topic_messages"))
+
+
+REDELIVERIES_SQL = f"""
+WITH numbered AS (
+    SELECT received_at, row_number() OVER w AS attempt, first(received_at) OVER w AS first_received
+    FROM ({DELIVERIES_SQL}) WINDOW w AS (PARTITION BY message_id, payload ORDER BY received_at)
+)
+SELECT first_received::DATE AS receipt_day, count(*) FILTER (attempt = 1) AS messages,
+       count(*) FILTER (attempt = 2) AS redelivered_messages, count(*) FILTER (attempt > 1) AS redeliveries,
+       max(date_sub('second', first_received, received_at)) AS longest_delay_seconds
+FROM numbered GROUP BY ALL
+"""
+
+
 def host_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over twelve hours in which a host published nothing."""
     return delivery.host_silences(read_table(spark, data_dir, "topic_messages"))

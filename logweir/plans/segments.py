@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.analysis import collection
 from logweir.functions.tags import SYSTEM_TAGS
 from logweir.operators import records, segments
-from logweir.plans.shipping import LINES_SQL, PARSED_SQL, RECORDS_SQL
+from logweir.plans.shipping import LINES_SQL, PARSED_SQL, RECORDS_SQL, ZONED_TIMES_SQL
 from logweir.sources.tables import read_table
 
 
@@ -139,3 +139,21 @@ SELECT source_host, m.source_host IS NOT NULL AS listed, coalesce(lines, 0) AS l
            AS missing_sources
 FROM machines m FULL JOIN logging USING (source_host)
 """
+
+
+def clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each machine's clock is from the time zone that is configured for it."""
+    return collection.clock_offsets(_lines(spark, data_dir), read_table(spark, data_dir, "machines"))
+
+
+CLOCK_OFFSETS_SQL = f"""
+WITH last_records AS (
+    SELECT source_host, time_zone,
+           15 * floor((date_diff('second', modified_at, time_stamp) + 450) / 900)::BIGINT AS offset_minutes
+    FROM ({ZONED_TIMES_SQL}) JOIN ({LINES_SQL}) USING (line_id) WHERE time_stamp IS NOT NULL
+    QUALIFY byte_offset = max(byte_offset) OVER (PARTITION BY source_host, segment_id)
+), votes AS (SELECT *, count(*) AS n FROM last_records GROUP BY ALL)
+SELECT source_host, time_zone, first(offset_minutes ORDER BY n DESC, offset_minutes) AS offset_minutes,
+       sum(n)::BIGINT AS segments, max(n) AS agreeing_segments
+FROM votes GROUP BY ALL
+"""

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -55,9 +56,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     This computes them once, cuts their lineage, and tells the optimizer their true size.
     """
     spark = spark or rows.sparkSession
-    path = new_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_path(spark, "rows"), spark)
 
 
 def materialize_summing(rows: DataFrame, amount: Column) -> tuple[DataFrame, float]:
@@ -70,3 +69,21 @@ def materialize_summing(rows: DataFrame, amount: Column) -> tuple[DataFrame, flo
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, counting on the way all rows, or those that meet `condition`."""
     return materialize_summing(rows, F.lit(1) if condition is None else condition.cast("int"))
+
+
+def keeps_only_its_result(algorithm: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an iterative algorithm over a DataFrame, so that its steps are discarded once it has finished."""
+
+    @wraps(algorithm)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        spark = rows.sparkSession
+        path = new_path(spark, "rows")
+        with temporary_space(spark):
+            return _write_and_read(algorithm(rows, *args, **options), path, spark)
+
+    return run
+
+
+def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

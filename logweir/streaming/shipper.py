@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.folders import SharedPath
 from logweir.operators.enrichment import Machines, add_zoned_time, enrich
-from logweir.operators.records import add_parsed_time, encode_json, line_counts, syslog_records
+from logweir.operators.records import add_parsed_time, drop_unmatched, encode_json, parse_syslog
 from logweir.operators.routing import Rule, route_by_tag
 from logweir.sinks.control import FLUSH_INTERVAL
 from logweir.sinks.files import write_output
@@ -41,9 +41,10 @@ def ship_logs(
     if local_clocks and not isinstance(machines, DataFrame):
         raise ValueError("local clocks need a machine lookup with a time_zone column")
     lines = sources if isinstance(sources, DataFrame) else _follow(spark, sources)
-    records = syslog_records(lines.observe("shipping", *line_counts()))
-    timed = add_zoned_time(records, machines, year) if local_clocks else add_parsed_time(records, year=year)
-    return publish_topic(encode_json(enrich(timed, machines)), topic, checkpoint, interval)
+    parsed = parse_syslog(lines)
+    timed = add_zoned_time(parsed, machines, year) if local_clocks else add_parsed_time(parsed, year=year)
+    records = drop_unmatched(enrich(timed, machines), "shipping")
+    return publish_topic(encode_json(records), topic, checkpoint, interval)
 
 
 def fan_out(

@@ -71,6 +71,8 @@ RUNS = [
     (segments.lines_around_match, segments.MATCH_CONTEXT_SQL),
     (segments.source_parse_report, segments.SOURCE_PARSE_REPORT_SQL),
     (segments.fleet_coverage, segments.FLEET_COVERAGE_SQL),
+    (segments.clock_offsets, segments.CLOCK_OFFSETS_SQL),
+    (health.redelivery_report, health.REDELIVERIES_SQL),
     (health.delivery_lag, health.DELIVERY_LAG_SQL),
     (health.host_silences, health.HOST_SILENCES_SQL),
     (health.late_rows_by_shard, health.LATE_ROWS_SQL),

@@ -51,6 +51,13 @@ def test_a_backfill_lists_unreadable_files_and_counts_unmatched_lines(spark, spa
     assert counts["lines"] - counts["unmatched_lines"] == table.read().count() > 0
 
 
+def test_a_backfill_of_only_unmatched_lines_still_reports_them(spark, space, awkward_dir, no_broadcasts):
+    junk = (1, "a", "/var/log/syslog.1", datetime(2024, 1, 1), b"not syslog\n")
+    files, lookup = spark.createDataFrame([junk], INPUT_TABLES["log_files"]), read_table(spark, awkward_dir, "machines")
+    counts = backfill.backfill_rotated_files(files, lookup, space.shards().partitioned_table(), space.path("rejects"))
+    assert counts == {"lines": 1, "unmatched_lines": 1}
+
+
 def test_a_file_of_many_chunks_is_read_whole(spark):
     lines = [f"{number} é" * (number % 50) for number in range(30_000)] + ["x" * 3 * rotated_files.CHUNK_BYTES, "end"]
     row = (1, "a", "/var/log/syslog.2.gz", datetime(2024, 1, 1), gzip.compress("\n".join(lines).encode()))
