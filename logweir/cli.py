@@ -65,12 +65,13 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 def backfill_files(spark: SparkSession, args: Namespace) -> None:
     """Add rotated and compressed system logs to the sharded table, by event day."""
     files = read_file_copies(spark, args.log_root)
-    backfill.backfill_rotated_files(files, _machines(spark, args), _sharded_table(spark, args), args.rejects)
+    table = _sharded_table(spark, args)
+    backfill.backfill_rotated_files(files, _machines(spark, args), table, args.rejects, args.write_id)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Load a text archive into one table."""
-    backfill.replay_archive(args.archive, ensure_table(spark, f"{_database(args)}.{args.prefix}"))
+    backfill.replay_archive(args.archive, ensure_table(spark, f"{_database(args)}.{args.prefix}"), args.write_id)
 
 
 def republish(spark: SparkSession, args: Namespace) -> None:
@@ -163,11 +164,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("name", choices=MONITORS)
     options.add_argument("--table", required=True, metavar="DATABASE.TABLE")
 
-    options = command(backfill_files, _machine_options, _table_options)
+    options = command(backfill_files, _machine_options, _table_options, _write_id_option)
     options.add_argument("--log-root", required=True, help="folder under which the copies lie")
     options.add_argument("--rejects", required=True, help="folder in which to list unreadable files")
 
-    command(replay, _table_options).add_argument("--archive", required=True, help="folder of the archive")
+    options = command(replay, _table_options, _write_id_option)
+    options.add_argument("--archive", required=True, help="folder of the archive")
+
     command(republish, _table_options, _topic_options)
     command(repair, _table_options)
     command(enrich, _table_options).add_argument("--machines", required=True, help="Parquet table of machines")
@@ -225,6 +228,10 @@ def _table_options(options: ArgumentParser) -> None:
     options.add_argument("--prefix", default="daily", help="name of the table, or start of the shards' names")
 
 
+def _write_id_option(options: ArgumentParser) -> None:
+    options.add_argument("--write-id", help="name for this load; running it again under that name adds nothing twice")
+
+
 def _output_options(options: ArgumentParser) -> None:
     options.add_argument("--output", help="new folder to write the whole result to, as Parquet")
     options.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --output")

@@ -1 +1 @@
-"""Batch jobs that fill, correct and tidy stored tables. All can be run again after a stop."""
+"""Batch jobs that fill, correct and tidy stored tables."""

@@ -1,4 +1,7 @@
-"""Filling log tables from what was kept elsewhere, and exporting them again."""
+"""Filling log tables from what was kept elsewhere, and exporting them again.
+
+A fill appends, so running it twice stores its rows twice, unless both runs are given the same `write_id`.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,7 @@ from logweir.operators.enrichment import Machines, enrich
 from logweir.operators.records import add_parsed_time, drop_unmatched, parse_syslog
 from logweir.operators.rows import escape_fields, format_rows, restore_messages
 from logweir.sinks.control import log_counts
+from logweir.sinks.staging import is_retry
 from logweir.sinks.tables import Table
 from logweir.sinks.topic import publish_topic
 from logweir.sources.archive import read_archive
@@ -17,25 +21,29 @@ from logweir.sources.rotated_files import file_lines, rotated_system_logs, unrea
 from logweir.sources.topic import Topic
 
 
-def backfill_rotated_files(files: DataFrame, machines: Machines, table: Table, rejects: str) -> dict[str, int]:
+def backfill_rotated_files(
+    files: DataFrame, machines: Machines, table: Table, rejects: str, write_id: str | None = None
+) -> dict[str, int]:
     """Append the rotated system logs among `files` to a sharded table, placing rows by their event day.
 
     Files that are missing or damaged give no rows and are listed, with the reason, as Parquet in the folder
-    `rejects`. Returns the number of `lines` read and of `unmatched_lines`.
+    `rejects`. Returns the number of `lines` read and of `unmatched_lines`, or nothing if this run only finished
+    an earlier one with the same `write_id`.
     """
-    rotated = rotated_system_logs(files)
-    seen = Observation()
+    rotated, seen = rotated_system_logs(files), Observation()
+    unreadable_files(rotated).write.parquet(rejects, mode="append")
     records = drop_unmatched(enrich(add_parsed_time(parse_syslog(file_lines(rotated))), machines), seen)
     shard = F.date_format(F.coalesce("time_stamp", "modified_at"), DAILY_SUFFIX)
-    unreadable_files(rotated).write.parquet(rejects, mode="append")
-    table.append(escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard))
+    rows = escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard)
+    if is_retry(table.append(rows, write_id)):
+        return {}
     log_counts(f"backfill of {table.name}", seen.get)
     return seen.get
 
 
-def replay_archive(archive: str, table: Table) -> None:
+def replay_archive(archive: str, table: Table, write_id: str | None = None) -> None:
     """Append one log row or error row for each line of a text archive to an unpartitioned table."""
-    table.append(format_rows(read_archive(table.spark, archive).select(F.col("value").alias("payload"))))
+    table.append(format_rows(read_archive(table.spark, archive).toDF("payload")), write_id)
 
 
 def republish_log_rows(stored: DataFrame, topic: Topic) -> None:

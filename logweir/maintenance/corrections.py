@@ -38,14 +38,13 @@ def backfill_enrichment(table: Table, machines: DataFrame) -> list[str]:
     """
     is_bare = F.col("environment").isNull() & F.col("role").isNull() & ~is_error_row()
     values = F.struct(*(escape(F.col(name)).alias(name) for name in MACHINE_FIELDS))
-    looked_up = join_machines(table.read().where(is_bare), machines, F.col("host"), values)
-    shards = table.partitions_of(looked_up.where(F.col("machine").isNotNull()))
+    candidates = join_machines(table.read().where(is_bare), machines, F.col("host"), values)
+    shards = table.partitions_of(candidates.where(F.col("machine").isNotNull()))
     if shards:
-        updated = looked_up.where(F.col("shard").isin(shards)).withColumns(
-            {name: F.coalesce(f"machine.{name}", name) for name in MACHINE_FIELDS}
-        )
-        untouched = table.read(shards).where(~is_bare)
-        table.replace(untouched.unionByName(updated.drop("machine").hint("rebalance", "shard")), shards)
+        rows = table.read(shards)
+        looked_up = join_machines(rows.where(is_bare), machines, F.col("host"), values)
+        updated = looked_up.withColumns({name: F.coalesce(f"machine.{name}", name) for name in MACHINE_FIELDS})
+        table.replace(rows.where(~is_bare).unionByName(updated.drop("machine").hint("rebalance", "shard")), shards)
     return shards
 
 

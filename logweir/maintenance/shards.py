@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -42,7 +42,8 @@ def expire_shards(table: Table, cold: Table, keep_days: int = 14) -> list[str]:
     if keep_days < 1:
         raise ValueError("at least one day must be kept")
     days = {shard: datetime.strptime(shard[: len(DAILY_SUFFIX)], "%Y%m%d") for shard in table.partitions()}
-    expired = [shard for shard, day in days.items() if max(days.values()) - day >= timedelta(days=keep_days)]
+    latest = max(days.values(), default=None)
+    expired = [shard for shard, day in days.items() if (latest - day).days >= keep_days]
     if not expired:
         return []
     files = table.files_of(expired)
@@ -60,8 +61,9 @@ def expire_shards(table: Table, cold: Table, keep_days: int = 14) -> list[str]:
 
 
 def shard_files(table: Table) -> DataFrame:
-    """`shard, files, bytes`: how each shard is stored. No column is read."""
-    files = table.read().select("shard", "_metadata.file_path", "_metadata.file_size").distinct()
+    """`shard, files, bytes`: how each shard, or partition of any other table, is stored. No column is read."""
+    shard = F.col(table.partition_by).alias("shard")
+    files = table.read().select(shard, "_metadata.file_path", "_metadata.file_size").distinct()
     return files.groupBy("shard").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 

@@ -48,14 +48,18 @@ def drop_unmatched(parsed: DataFrame, report: Observation | str) -> DataFrame:
 
 
 def add_parsed_time(
-    records: DataFrame, anchor: str = "modified_at", zone: Column | None = None, year: int | None = None
+    records: DataFrame,
+    anchor: str = "modified_at",
+    key: str = "time",
+    zone: Column | None = None,
+    year: int | None = None,
 ) -> DataFrame:
-    """Complete the year-less `time`: add the instant as `time_stamp`, and as ISO 8601 text in `parsed_time`.
+    """Complete the year-less time in the column `key`: add `time_stamp`, and its ISO 8601 text `parsed_time`.
 
     The year is inferred from the column `anchor`, or fixed by `year` for backfills. `zone` is the zone of the
     machine's clock, UTC by default. An impossible date or time gives nulls, and the record stays.
     """
-    time = F.col("time")
+    time = F.col(key)
     if year is None:
         instant = syslog.instant_near(time, F.col(anchor), zone)
     else:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.folders import OwnFolder, SharedPath
+from logweir.sinks.staging import is_retry
 
 FLUSH_INTERVAL = "10 seconds"
 
@@ -34,6 +35,7 @@ def resume_from(writer: DataStreamWriter, checkpoint: str) -> DataStreamWriter:
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = FLUSH_INTERVAL) -> StreamingQuery:
+    """Start a streaming write that is paced by `flush_every` and resumes by `resume_from`."""
     return flush_every(resume_from(writer, checkpoint), interval).start()
 
 
@@ -55,7 +57,7 @@ def each_batch(rows: DataFrame, write: BatchWriter) -> DataStreamWriter:
         if not query_id:
             raise RuntimeError("Spark did not say which query this batch belongs to")
         receipt = write(batch, f"{query_id}-{batch_id}")
-        if receipt is not None and not isinstance(receipt, OwnFolder):
+        if receipt is not None and is_retry(receipt):
             # An earlier attempt wrote the rows. The batch must still run, to save its state and report its counts.
             batch.write.format("noop").mode("append").save()
 
@@ -88,5 +90,6 @@ def supervise(
 
 
 def log_counts(subject: str, counts: dict[str, int]) -> None:
+    """Log observed counts, as a warning if any of `FAULT_COUNTS` is not zero."""
     level = logging.WARNING if any(counts.get(name) for name in FAULT_COUNTS) else logging.INFO
     _log.log(level, "%s: %s", subject, ", ".join(f"{name}={n}" for name, n in counts.items()))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from logweir.folders import SharedPath
+from logweir.folders import OwnFolder, SharedPath
 
 _COMPLETE = "_COMPLETE"
 
@@ -24,6 +25,8 @@ def stage_once(
     before_completion: Callable[[SharedPath], None] | None = None,
 ) -> SharedPath:
     """Write `rows` to a new numbered folder under `parent`, unless `write_id` already has a complete one."""
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
+        raise ValueError(f"the write id {write_id!r} must consist of letters, digits, underscores and dashes")
     earlier = [(folder, *folder.name.split("-", 1)) for folder in parent.children()]
     for folder, _, earlier_id in earlier:
         if earlier_id == write_id and (folder / _COMPLETE).exists():
@@ -35,3 +38,8 @@ def stage_once(
         before_completion(folder)
     (folder / _COMPLETE).make_folder()
     return folder
+
+
+def is_retry(staged: SharedPath) -> bool:
+    """Whether `stage_once` found this folder complete, and so did not compute the rows it was given."""
+    return not isinstance(staged, OwnFolder)

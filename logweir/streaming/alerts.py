@@ -13,7 +13,7 @@ from logweir.operators.rows import loadable_rows
 from logweir.operators.throttling import throttle
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
-from logweir.streaming.state import each_stored_batch, in_day_buckets, summary_table, time_span
+from logweir.streaming.state import DAILY, TimeBuckets, each_stored_batch, summary_table, time_span
 
 _ALERT = "delivery_id BIGINT, host STRING, ident STRING, alert_at TIMESTAMP, suppressed BIGINT"
 
@@ -26,6 +26,7 @@ def raise_throttled_alerts(
     *,
     marker: str = "ERROR",
     period_seconds: int = 15 * MINUTE,
+    buckets: TimeBuckets = DAILY,
 ) -> StreamingQuery:
     """Write an alert to `table` for messages that start with `marker`, once per host, ident and period.
 
@@ -46,7 +47,7 @@ def raise_throttled_alerts(
         if period is not None:
             recent = alerts.read().where(F.col("alert_at") > period.start)
             changed = _changed_alerts(moments, recent, period_seconds)
-            alerts.upsert(materialize(in_day_buckets(changed, "alert_at")), ["delivery_id"], write_id)
+            alerts.upsert(materialize(buckets.place(changed, "alert_at")), ["delivery_id"], write_id)
 
     return start(each_stored_batch(errors, update, per_moment), checkpoint, interval)
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.analysis.events import BAN_IDENT, SSH_IDENT, ban_events, failed_passwords
 from logweir.folders import SharedPath
-from logweir.functions.times import DAY, MINUTE, shifted, time_slot
+from logweir.functions.times import MINUTE, shifted, time_slot
 from logweir.operators.filters import where_computed, with_values
 from logweir.operators.joins import Lookup, lookup_join
 from logweir.operators.ordered import chain_slots, trailing_sum
@@ -23,7 +23,7 @@ from logweir.operators.rows import loadable_rows
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
 from logweir.sinks.tables import Table
-from logweir.streaming.state import day_bucket, each_stored_batch, in_day_buckets, summary_table, time_span
+from logweir.streaming.state import DAILY, TimeBuckets, each_stored_batch, summary_table, time_span
 
 _SESSION_HOST = "source STRING, first_failure TIMESTAMP, last_failure TIMESTAMP, host STRING, failures BIGINT"
 _FAILURE_COUNT = "host STRING, source STRING, time_stamp TIMESTAMP, weight BIGINT"
@@ -38,6 +38,7 @@ def track_attack_sessions(
     interval: str | None = FLUSH_INTERVAL,
     *,
     gap_seconds: int = 10 * MINUTE,
+    buckets: TimeBuckets = DAILY,
 ) -> StreamingQuery:
     """Group each source's failed passwords into sessions, which a longer pause than `gap_seconds` ends.
 
@@ -56,7 +57,7 @@ def track_attack_sessions(
         return spans.drop("_slot")
 
     def update(spans: DataFrame, write_id: str) -> None:
-        _extend_sessions(sessions, spans, gap_seconds, write_id)
+        _extend_sessions(sessions, buckets, spans, gap_seconds, write_id)
 
     return start(each_stored_batch(failures, update, as_spans), checkpoint, interval)
 
@@ -75,14 +76,15 @@ def track_ban_evidence(
     interval: str | None = FLUSH_INTERVAL,
     *,
     lookback_seconds: int = 10 * MINUTE,
+    buckets: TimeBuckets = DAILY,
 ) -> StreamingQuery:
     """Keep one row per delivered ban in `table`, with the number of failed passwords that led to it.
 
     Those are the failures with the ban's host and source in the `lookback_seconds` up to it, even if they are
     delivered after it. Their counts are kept in `<table>_failures`.
     """
-    if not 0 <= lookback_seconds <= DAY:
-        raise ValueError("the lookback must lie between nothing and a day")
+    if not 0 <= lookback_seconds <= buckets.seconds:
+        raise ValueError("the lookback must lie between nothing and the length of a bucket")
     bans = summary_table(deliveries.sparkSession, table, _BAN)
     failures = summary_table(deliveries.sparkSession, f"{table}_failures", _FAILURE_COUNT)
     rows = _timed_rows(deliveries, [SSH_IDENT, BAN_IDENT], keep=["delivery_id"])
@@ -90,13 +92,14 @@ def track_ban_evidence(
     def update(batch: DataFrame, write_id: str) -> SharedPath:
         events = with_values(batch, "host")
         new_failures = failed_passwords(events).groupBy(*_PAIR, "time_stamp").agg(F.count("*").alias("weight"))
-        receipt = failures.append(in_day_buckets(new_failures, "time_stamp").hint("rebalance", "bucket"), write_id)
+        receipt = failures.append(buckets.place(new_failures, "time_stamp").hint("rebalance", "bucket"), write_id)
 
         new_bans = ban_events(events).where("is_ban").select("delivery_id", *_PAIR, "time_stamp")
-        revisited = _rows_near(bans, new_failures, lookback_seconds).withColumnRenamed("banned_at", "time_stamp")
+        stored_bans = bans.read().withColumnRenamed("banned_at", "time_stamp")
+        revisited = _rows_near(stored_bans, buckets, new_failures, lookback_seconds)
         due = materialize(revisited.select(new_bans.columns).union(new_bans).distinct())
-        judged = _count_evidence(due, _rows_near(failures, due, -lookback_seconds), lookback_seconds)
-        bans.upsert(materialize(in_day_buckets(judged, "banned_at")), ["delivery_id"], write_id)
+        judged = _count_evidence(due, _rows_near(failures.read(), buckets, due, -lookback_seconds), lookback_seconds)
+        bans.upsert(materialize(buckets.place(judged, "banned_at")), ["delivery_id"], write_id)
         return receipt
 
     narrowed = rows.select("delivery_id", "time_stamp", "host", "ident", "message")
@@ -108,7 +111,7 @@ def _timed_rows(deliveries: DataFrame, idents: Sequence[str], keep: Sequence[str
     return where_computed(rows, F.col("time_stamp").isNotNull())
 
 
-def _extend_sessions(sessions: Table, spans: DataFrame, gap_seconds: int, write_id: str) -> None:
+def _extend_sessions(sessions: Table, buckets: TimeBuckets, spans: DataFrame, gap_seconds: int, write_id: str) -> None:
     """Merge new spans of failures with the stored sessions of their sources that lie close enough in time."""
     period = time_span(spans, "first_failure", "last_failure", gap_seconds)
     if period is None:
@@ -116,13 +119,13 @@ def _extend_sessions(sessions: Table, spans: DataFrame, gap_seconds: int, write_
     is_near = (F.col("last_failure") >= period.start) & (F.col("first_failure") <= period.end)
     sources = Lookup.measure(spans.select("source").distinct())
     reopened = sources.join(sessions.read().where(is_near), ["source"], "semi")
-    pieces = materialize(reopened.unionByName(in_day_buckets(spans, "last_failure")))
+    pieces = materialize(reopened.unionByName(buckets.place(spans, "last_failure")))
 
     # A merged session ends where one of its pieces does, so it lands in one of their buckets.
     touched = sessions.partitions_of(pieces)
     stored = sessions.read(touched)
     untouched = stored.where(~is_near).unionByName(sources.join(stored.where(is_near), ["source"], "anti"))
-    merged = in_day_buckets(_merge_spans(pieces, gap_seconds), "last_failure")
+    merged = buckets.place(_merge_spans(pieces, gap_seconds), "last_failure")
     sessions.replace(untouched.unionByName(merged).hint("rebalance", "bucket"), touched, write_id)
 
 
@@ -146,11 +149,14 @@ def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
     )
 
 
-def _rows_near(table: Table, events: DataFrame, seconds: int) -> DataFrame:
-    """The stored rows with an event's host and source, from the days that lie within `seconds` of the events."""
-    days = F.array(day_bucket("time_stamp"), day_bucket(shifted("time_stamp", seconds)))
-    buckets = table.partitions_of(events.select(F.explode(days).alias("bucket")))
-    return lookup_join(table.read(buckets), events.select(_PAIR).distinct(), _PAIR, "semi")
+def _rows_near(stored: DataFrame, buckets: TimeBuckets, events: DataFrame, seconds: int) -> DataFrame:
+    """The stored rows with an event's host and source that could lie between the events and `seconds` later."""
+    times = events.select(F.explode(F.array("time_stamp", shifted("time_stamp", seconds))).alias("at"))
+    bounds = times.agg(F.collect_set(buckets.of("at")), F.unix_micros(F.min("at")), F.unix_micros(F.max("at")))
+    touched, first, last = bounds.collect()[0]
+    in_time = F.col("time_stamp").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+    near = stored.where(F.col("bucket").isin(touched) & in_time)
+    return lookup_join(near, events.select(_PAIR).distinct(), _PAIR, "semi")
 
 
 def _count_evidence(bans: DataFrame, failures: DataFrame, lookback_seconds: int) -> DataFrame:

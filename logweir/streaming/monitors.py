@@ -11,7 +11,7 @@ from logweir.functions.times import HOUR, shifted
 from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
 from logweir.operators.sharding import hash_bucket
 from logweir.sinks.control import FLUSH_INTERVAL
-from logweir.streaming.state import day_bucket, keep_summary
+from logweir.streaming.state import DAILY, keep_summary
 
 
 def track_hourly_volume(
@@ -25,7 +25,7 @@ def track_hourly_volume(
         .groupBy(*keys)
         .agg(F.count("*").alias("row_count"), byte_total("message").alias("message_bytes"))
     )
-    return keep_summary(totals, keys, day_bucket("hour_start"), table, checkpoint, interval)
+    return keep_summary(totals, keys, DAILY.of("hour_start"), table, checkpoint, interval)
 
 
 def watch_bad_payloads(
@@ -51,7 +51,7 @@ def watch_bad_payloads(
         .agg(F.count("*").alias("deliveries"), F.count_if("is_bad").alias("bad_payloads"))
         .withColumn("alert", (bad >= min_bad) & (100 * bad >= min_percent * F.col("deliveries")))
     )
-    return keep_summary(totals, ["window_start"], day_bucket("window_start"), table, checkpoint, interval)
+    return keep_summary(totals, ["window_start"], DAILY.of("window_start"), table, checkpoint, interval)
 
 
 def track_hosts(

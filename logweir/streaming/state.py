@@ -17,8 +17,6 @@ from logweir.session import default_settings
 from logweir.sinks.control import BatchWriter, each_batch, start
 from logweir.sinks.tables import Table, ensure_table
 
-DAY_BUCKETS = 32
-
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -27,6 +25,27 @@ class Period(NamedTuple):
     end: Column
 
 
+class TimeBuckets(NamedTuple):
+    """How a summary is partitioned by time, so that a live batch rewrites only the latest bucket.
+
+    A busier fleet needs shorter buckets; a table keeps those it was started with. Bucket numbers wrap around
+    after `cycle`, which keeps wrong clocks from creating partitions without end.
+    """
+
+    seconds: int = DAY
+    cycle: int = 32
+
+    def of(self, instant: Column | str) -> Column:
+        number = F.pmod(time_slot(instant, self.seconds), F.lit(self.cycle))
+        return F.coalesce(number, F.lit(0)).cast("string")
+
+    def place(self, rows: DataFrame, instant: str) -> DataFrame:
+        return rows.withColumn("bucket", self.of(instant))
+
+
+DAILY = TimeBuckets()
+
+
 def keyed_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Start a query in this block to keep its state in RocksDB, unless the session chooses otherwise.
 
@@ -47,18 +66,6 @@ def summary_table(spark: SparkSession, name: str, schema: str) -> Table:
     return ensure_table(spark, name, schema, partition_by="bucket")
 
 
-def day_bucket(instant: Column | str) -> Column:
-    """A summary's bucket by day, so that a live batch rewrites only the latest.
-
-    Days wrap around after `DAY_BUCKETS`, which keeps wrong clocks from creating partitions without end.
-    """
-    return F.coalesce(F.pmod(time_slot(instant, DAY), F.lit(DAY_BUCKETS)), F.lit(0)).cast("string")
-
-
-def in_day_buckets(rows: DataFrame, instant: str) -> DataFrame:
-    return rows.withColumn("bucket", day_bucket(instant))
-
-
 def time_span(rows: DataFrame, first: str, last: str, margin_seconds: int) -> Period | None:
     """The time that `rows` span, plus a margin on either side, as literals that a scan can skip files by."""
     earliest, latest = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).collect()[0]

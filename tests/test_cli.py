@@ -34,7 +34,8 @@ def test_logs_travel_from_files_to_tables_and_back(spark, space, tmp_path, comma
 
     command("ship --log-root ~/in --role web --topic ~/topic --checkpoint ~/c1 --once")
     command("load --topic ~/topic --database DB --checkpoint ~/c2 --once")
-    command("backfill-files --log-root ~/in --rejects ~/rejects --database DB")
+    for _ in range(2):
+        command("backfill-files --log-root ~/in --rejects ~/rejects --database DB --write-id december")
     command("enrich --machines ~/machines --database DB")
     command("repair --database DB")
     command("compact --database DB")
@@ -51,7 +52,8 @@ def test_logs_travel_from_files_to_tables_and_back(spark, space, tmp_path, comma
     command("republish --database DB --topic ~/again")
     assert_rows(read_messages(spark, str(tmp_path / "again"), ["message"]), [("ERROR on /srv",)])
     command("archive --topic ~/again --output ~/archive --by-day --checkpoint ~/c3 --once")
-    command("replay --archive ~/archive --database DB")
+    for _ in range(2):
+        command("replay --archive ~/archive --database DB --write-id rebuild")
     assert_rows(space.table().read().select("message"), [("ERROR on \\/srv",)])
 
 

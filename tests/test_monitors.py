@@ -10,6 +10,7 @@ import pytest
 from logweir import Table, Topic, read_topic, supervise
 from logweir.plans import loading, monitoring
 from logweir.streaming import alerts, attacks, loader, monitors
+from logweir.streaming.state import TimeBuckets
 from tests import awkward
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import crash_after
@@ -63,6 +64,15 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(feed, awkward_dir
     assert_matches_sql(view(feed(monitor)), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["attack sessions", "ban evidence", "alerts"])
+def test_short_buckets_that_wrap_around_do_not_change_the_result(feed, awkward_dir, name):
+    monitor, view, sql = MONITORS[name]
+    deliveries = sorted(awkward.build_tables()["topic_messages"], key=lambda delivery: (delivery[3], delivery[0]))
+    for batch in (deliveries[:1300], deliveries[1300:1310], deliveries[1310:]):
+        table = feed(partial(monitor, buckets=TimeBuckets(seconds=600, cycle=7)), batch)
+    assert_matches_sql(view(table), sql, awkward_dir)
+
+
 def event(delivery_id, seconds, ident, text):
     """A made-up delivery, `seconds` after New Year."""
     at = awkward.NEW_YEAR + timedelta(seconds=seconds)
