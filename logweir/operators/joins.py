@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
+# Applies where the session sets no broadcast threshold. A measured size allows more than Spark's estimates do.
+BROADCAST_LIMIT = "64m"
 
 _ROW_OVERHEAD, _FIELD_OVERHEAD = 32, 8
 
@@ -39,7 +41,7 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     def _broadcast_threshold(self) -> int:
-        setting = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        setting = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or BROADCAST_LIMIT
         number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
         return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 

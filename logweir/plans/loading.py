@@ -201,6 +201,9 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES["topic_messages"]).parquet(space.path("copy"))
 
 
+RECORDED_DELIVERIES_SQL = f"SELECT delivery_id, message_id, published_at, received_at, payload FROM ({DELIVERIES_SQL})"
+
+
 def ensure_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and fill the sharded log table, ask for it again, and count the rows that it has kept."""
     space = Workspace(spark)

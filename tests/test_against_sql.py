@@ -51,7 +51,7 @@ RUNS = [
     (loading.stream_dedupe_deliveries, loading.DISTINCT_MESSAGES_SQL),
     (loading.archive_logs, loading.ARCHIVED_LINES_SQL),
     (loading.load_and_archive, loading.DAILY_RECONCILIATION_SQL),
-    (loading.read_topic, payloads.DELIVERIES_SQL),
+    (loading.read_topic, loading.RECORDED_DELIVERIES_SQL),
     (loading.ensure_table, loading.HISTORY_SHARD_SIZES_SQL),
     (loading.write_table, loading.LOADED_ROWS_SQL),
     (loading.write_sharded, loading.SHARDED_ROWS_SQL),
