@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +15,7 @@ from logweir.operators.rows import OK, format_rows, observe_errors
 from logweir.operators.sharding import shard_name, stamp_arrival
 from logweir.schemas import LOG_ROW
 from logweir.sinks.control import FLUSH_INTERVAL, each_batch, start
-from logweir.sinks.files import write_archive
+from logweir.sinks.files import write_archive, write_output
 from logweir.sinks.log_tables import Shards, write_sharded, write_table
 from logweir.sinks.tables import Table, append_to_tables, check_name, ensure_table
 from logweir.sources.topic import Topic, read_topic
@@ -81,6 +81,19 @@ def load_static(
     return write_table(observe_errors(format_rows(deliveries, escape)), table, checkpoint, interval)
 
 
+def export_logs(
+    deliveries: DataFrame,
+    sink_format: str,
+    folder: str | None,
+    checkpoint: str,
+    interval: str | None = FLUSH_INTERVAL,
+    options: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """`load_static` for any Spark sink: files such as `json` or `orc` in `folder`, or a warehouse's connector."""
+    rows = observe_errors(format_rows(deliveries)).drop("status")
+    return write_output(rows, sink_format, folder, checkpoint, interval, options=options)
+
+
 def archive_logs(
     spark: SparkSession,
     topic: Topic,

@@ -7,9 +7,12 @@ import gzip
 import pytest
 
 from logweir import cli
+from logweir.cli.commands import MONITORS
+from logweir.plans.maintenance import CURRENT_MACHINES_SQL
 from logweir.plans.volume import VOLUME_SPIKES_SQL
-from logweir.schemas import INPUT_TABLES
+from logweir.schemas import INPUT_TABLES, LOG_ROW
 from logweir.sources.topic import read_messages
+from tests import by_hand
 from tests.compare import assert_matches_sql, assert_rows
 
 
@@ -57,7 +60,7 @@ def test_logs_travel_from_files_to_tables_and_back(spark, space, tmp_path, comma
     assert_rows(space.table().read().select("message"), [("ERROR on \\/srv",)])
 
 
-@pytest.mark.parametrize("name", cli.MONITORS)
+@pytest.mark.parametrize("name", MONITORS)
 def test_every_monitor_runs_on_a_plain_text_topic(spark, space, tmp_path, command, name):
     events = {
         "app": "ERROR",
@@ -70,6 +73,34 @@ def test_every_monitor_runs_on_a_plain_text_topic(spark, space, tmp_path, comman
     assert spark.table(space.table_name("summary")).count() > 0
 
 
+@pytest.mark.parametrize("sink_format", ["json", "orc"])
+def test_log_rows_can_be_exported_in_other_formats(spark, tmp_path, command, sink_format):
+    payloads = ['{"message":"a/b","parsed_time":"2024-01-01"}', "bad"]
+    write(tmp_path / "topic/1", "\n".join(payloads).encode())
+    command(f"export --topic ~/topic --format {sink_format} --output ~/out --checkpoint ~/c --once")
+    exported = spark.read.load(str(tmp_path / "out"), sink_format, LOG_ROW)
+    assert_rows(exported, (by_hand.log_row(payload)[1:] for payload in payloads))
+
+
+def test_a_clean_load_sets_bad_payloads_aside(spark, space, tmp_path, command):
+    write(tmp_path / "topic/1", b'{"message":"a/b"}\nbad\n')
+    command("load-clean --topic ~/topic --table DB.good --quarantine DB.bad --checkpoint ~/c --once")
+    assert [spark.table(space.table_name(name)).first().message for name in ("good", "bad")] == ["a/b", "bad"]
+
+
+def test_sources_are_fanned_out_by_their_tags(spark, tmp_path, command, awkward_dir):
+    write(tmp_path / "in/1", b"line\n")
+    rules = f"--rules {awkward_dir}/route_rules.parquet --rule-set storage"
+    command(f"fan-out --source system.kern=~/in {rules} --output ~/out --checkpoint ~/c --once")
+    assert [folder.name for folder in (tmp_path / "out").glob("destination=*")] == ["destination=route-kernel"]
+
+
+def test_machine_edits_are_merged_over_several_runs(spark, tmp_path, command, awkward_dir):
+    command(f"merge-machines --table DB.machines --machines {awkward_dir}/machines.parquet --show 0")
+    command(f"merge-machines --table DB.machines --changes {awkward_dir}/machine_changes.parquet --output ~/out")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), CURRENT_MACHINES_SQL, awkward_dir)
+
+
 def test_a_ready_made_run_writes_its_whole_result(spark, tmp_path, command, sample_dir):
     command(f"run volume_spikes --data {sample_dir} --output ~/out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), VOLUME_SPIKES_SQL, sample_dir)
