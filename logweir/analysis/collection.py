@@ -55,7 +55,8 @@ def clock_offsets(lines: DataFrame, machines: DataFrame) -> DataFrame:
     timed = where_computed(records, F.col("time_stamp").isNotNull())
     timed = timed.withColumn("offset", 15 * floor_div(ahead + _QUARTER_HOUR // 2, _QUARTER_HOUR))
     machine = ["source_host", "time_zone"]
-    segments = timed.groupBy(*machine, "segment_id").agg(F.max_by("offset", "byte_offset").alias("offset"))
+    of_last_record = F.max_by("offset", F.struct("byte_offset", "line_id")).alias("offset")
+    segments = timed.groupBy(*machine, "segment_id").agg(of_last_record)
     votes = segments.groupBy(*machine, "offset").count()
     return votes.groupBy(machine).agg(
         commonest("offset").alias("offset_minutes"),

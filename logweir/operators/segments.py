@@ -18,8 +18,10 @@ from logweir.operators.ordered import with_neighbours
 from logweir.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
-COPIES_PER_TASK_ROW = 10_000
+COPIES_PER_CHUNK = 10_000
 
+# The id orders the copies of a line that was collected twice.
+_LINE_ORDER = ("byte_offset", "line_id")
 _REPEAT_NOTICE = r"\Alast message repeated ([0-9]{1,9}) times\z"
 
 
@@ -42,20 +44,10 @@ def join_continuation_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES) ->
 
     A line that begins with a space or a tab continues the record before it in the same segment.
     """
-    pieces = lines.select(
-        "segment_id",
-        "byte_offset",
-        (~F.substring("line", 1, 1).isin(" ", "\t")).alias("starts"),
-        "line_id",
-        F.lit(1).alias("line_count"),
-        F.col("line").alias("record_text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("byte_offset", "record_text")))
-    merge = [
-        F.min_by("line_id", "byte_offset").alias("line_id"),
-        F.sum("line_count").alias("line_count"),
-        F.array_join(in_order["record_text"], "\n").alias("record_text"),
-    ]
+    starts = ~F.substring("line", 1, 1).isin(" ", "\t")
+    pieces = lines.withColumns({"starts": starts, "line_count": F.lit(1), "record_text": F.col("line")})
+    texts = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "record_text")))["record_text"]
+    merge = [F.sum("line_count").alias("line_count"), F.array_join(texts, "\n").alias("record_text")]
     return _merge_runs(pieces, merge, block_bytes).select("line_id", "line_count", "record_text")
 
 
@@ -64,17 +56,12 @@ def resolve_repeat_notices(records: DataFrame, block_bytes: int = BLOCK_BYTES) -
 
     Gives `line_id, ident, message, occurrences`. A notice that opens its segment refers to nothing.
     """
-    repeats = F.when(F.col("ident").isNull(), F.regexp_extract("message", _REPEAT_NOTICE, 1))
-    repeats = F.when(repeats != "", repeats).cast("bigint")
-    pieces = records.select(
-        "segment_id",
-        "byte_offset",
-        repeats.isNull().alias("starts"),
-        F.when(repeats.isNull(), F.struct("line_id", "ident", "message")).alias("record"),
-        F.coalesce(repeats, F.lit(1)).alias("occurrences"),
-    )
-    merge = [F.first("record", ignorenulls=True).alias("record"), F.sum("occurrences").alias("occurrences")]
-    return _merge_runs(pieces, merge, block_bytes).where("starts").select("record.*", "occurrences")
+    digits = F.regexp_extract("message", _REPEAT_NOTICE, 1)
+    repeats = F.when(F.col("ident").isNull() & (digits != ""), digits.cast("bigint"))
+    pieces = records.withColumns({"starts": repeats.isNull(), "occurrences": F.coalesce(repeats, F.lit(1))})
+    of_record = [F.max(F.when(F.col("starts"), F.col(name))).alias(name) for name in ("ident", "message")]
+    runs = _merge_runs(pieces, [*of_record, F.sum("occurrences").alias("occurrences")], block_bytes)
+    return runs.where("starts").select("line_id", "ident", "message", "occurrences")
 
 
 def lines_around_match(
@@ -91,7 +78,7 @@ def lines_around_match(
     candidates = lookup_join(marked, with_hits, ["segment_id"], "semi")
     offsets = {f"_hit_{context + step}": step for step in range(-context, context + 1) if step}
     block = floor_div(F.col("byte_offset"), block_bytes)
-    near = with_neighbours(candidates, ["segment_id"], ["byte_offset"], [block], F.col("is_hit"), offsets)
+    near = with_neighbours(candidates, ["segment_id"], _LINE_ORDER, [block], F.col("is_hit"), offsets)
     return near.where(F.greatest("is_hit", *offsets)).select(*marked.columns)
 
 
@@ -109,7 +96,7 @@ def drop_mirrored_lines(lines: DataFrame, origin: str = KERNEL_TAG, mirror: str
     return both.where(F.col("tag") == origin).unionByName(unmirrored)
 
 
-def repeat_rows(counted: DataFrame, count: str, chunk: int = COPIES_PER_TASK_ROW) -> DataFrame:
+def repeat_rows(counted: DataFrame, count: str, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
     """Repeat each row `count` times. Large counts are cut into chunks, which are spread over the cluster."""
     counted = counted.where(F.col(count) > 0)
     chunk_numbers = F.explode(F.sequence(F.lit(1), floor_div(F.col(count), chunk)))
@@ -132,18 +119,19 @@ def _merge_runs(pieces: DataFrame, merge: Sequence[Column], block_bytes: int) ->
     """
 
     def merge_within(rows: DataFrame, keys: list[str]) -> DataFrame:
-        head = F.max(F.when(F.col("starts"), F.col("byte_offset")))
-        runs = rows.withColumn("_head", head.over(Window.partitionBy(*keys).orderBy("byte_offset")))
-        return runs.groupBy(*keys, "_head").agg(
-            F.min("byte_offset").alias("byte_offset"),
+        in_order = Window.partitionBy(*keys).orderBy(*_LINE_ORDER)
+        runs = rows.withColumns(
+            {"_run": F.count_if("starts").over(in_order), "_is_last": F.lead("line_id").over(in_order).isNull()}
+        )
+        first = F.min(F.struct(*_LINE_ORDER))
+        return runs.groupBy(*keys, "_run").agg(
+            *(first[name].alias(name) for name in _LINE_ORDER),
             F.max("starts").alias("starts"),
-            F.max("_ends_block").alias("_ends_block"),
+            F.max("_is_last").alias("_is_last"),
             *merge,
         )
 
-    in_block = Window.partitionBy("segment_id", "_block").orderBy("byte_offset")
     placed = pieces.withColumn("_block", floor_div(F.col("byte_offset"), block_bytes))
-    placed = placed.withColumn("_ends_block", F.lead("byte_offset").over(in_block).isNull())
     local = merge_within(placed, ["segment_id", "_block"]).drop("_block")
-    is_whole = F.col("starts") & ~F.col("_ends_block")
+    is_whole = F.col("starts") & ~F.col("_is_last")
     return local.where(is_whole).unionByName(merge_within(local.where(~is_whole), ["segment_id"]))

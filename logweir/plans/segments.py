@@ -57,11 +57,11 @@ def join_continuation_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 JOINED_RECORDS_SQL = r"""
 WITH numbered AS (
     SELECT *, count(*) FILTER (NOT regexp_matches(line, '^[ \t]'))
-              OVER (PARTITION BY segment_id ORDER BY byte_offset) AS record
+              OVER (PARTITION BY segment_id ORDER BY byte_offset, line_id) AS record
     FROM log_lines
 )
-SELECT arg_min(line_id, byte_offset) AS line_id, count(*) AS line_count,
-       string_agg(line, chr(10) ORDER BY byte_offset) AS record_text
+SELECT first(line_id ORDER BY byte_offset, line_id) AS line_id, count(*) AS line_count,
+       string_agg(line, chr(10) ORDER BY byte_offset, line_id) AS record_text
 FROM numbered GROUP BY segment_id, record
 """
 
@@ -77,7 +77,7 @@ WITH marked AS (
         try_cast(regexp_extract(message, '^last message repeated (\d{{1,9}}) times$', 1) AS BIGINT) END AS repeats
     FROM ({RECORDS_SQL})
 ), numbered AS (
-    SELECT *, count(*) FILTER (repeats IS NULL) OVER (PARTITION BY segment_id ORDER BY byte_offset) AS record
+    SELECT *, count(*) FILTER (repeats IS NULL) OVER (PARTITION BY segment_id ORDER BY byte_offset, line_id) AS record
     FROM marked
 )
 SELECT line_id, ident, message,
@@ -107,7 +107,8 @@ def lines_around_match(spark: SparkSession, data_dir: str) -> DataFrame:
 MATCH_CONTEXT_SQL = """
 SELECT line_id, segment_id, source_host, line, contains(lower(line), 'out of memory') AS is_hit
 FROM log_lines
-QUALIFY max(is_hit) OVER (PARTITION BY segment_id ORDER BY byte_offset ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
+QUALIFY max(is_hit) OVER (
+    PARTITION BY segment_id ORDER BY byte_offset, line_id ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
 """
 
 
@@ -151,7 +152,7 @@ WITH last_records AS (
     SELECT source_host, time_zone,
            15 * floor((date_diff('second', modified_at, time_stamp) + 450) / 900)::BIGINT AS offset_minutes
     FROM ({ZONED_TIMES_SQL}) JOIN ({LINES_SQL}) USING (line_id) WHERE time_stamp IS NOT NULL
-    QUALIFY byte_offset = max(byte_offset) OVER (PARTITION BY source_host, segment_id)
+    QUALIFY row_number() OVER (PARTITION BY source_host, segment_id ORDER BY byte_offset DESC, line_id DESC) = 1
 ), votes AS (SELECT *, count(*) AS n FROM last_records GROUP BY ALL)
 SELECT source_host, time_zone, first(offset_minutes ORDER BY n DESC, offset_minutes) AS offset_minutes,
        sum(n)::BIGINT AS segments, max(n) AS agreeing_segments

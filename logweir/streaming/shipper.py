@@ -40,7 +40,7 @@ def ship_logs(
     """
     if local_clocks and not isinstance(machines, DataFrame):
         raise ValueError("local clocks need a machine lookup with a time_zone column")
-    lines = sources if isinstance(sources, DataFrame) else _follow(spark, sources)
+    lines = sources if isinstance(sources, DataFrame) else follow_sources(spark, sources)
     parsed = parse_syslog(lines)
     timed = add_zoned_time(parsed, machines, year) if local_clocks else add_parsed_time(parsed, year=year)
     records = drop_unmatched(enrich(timed, machines), "shipping")
@@ -51,7 +51,7 @@ def fan_out(
     lines: DataFrame, rules: Sequence[Rule], folder: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Write each line, unchanged, under `<folder>/destination=route-<route>` or `destination=unrouted`."""
-    destination = F.coalesce(F.concat(F.lit(_ROUTED), "route"), F.lit(_UNROUTED)).alias("destination")
+    destination = F.coalesce(F.concat(F.lit(_ROUTED), F.url_encode("route")), F.lit(_UNROUTED)).alias("destination")
     routed = route_by_tag(lines, rules).select(*lines.columns, destination)
     return write_output(routed, "parquet", folder, checkpoint, interval, ["destination"])
 
@@ -59,11 +59,11 @@ def fan_out(
 def read_destinations(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All that `fan_out` wrote: the columns of `schema`, and the `route` of the folder that holds the line."""
     lines = spark.read.schema(f"{schema}, destination STRING").parquet(folder)
-    route = F.when(F.col("destination") != _UNROUTED, F.substr("destination", F.lit(len(_ROUTED) + 1)))
-    return lines.withColumn("route", route).drop("destination")
+    route = F.url_decode(F.substr("destination", F.lit(len(_ROUTED) + 1)))
+    return lines.withColumn("route", F.when(F.col("destination") != _UNROUTED, route)).drop("destination")
 
 
-def _follow(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+def follow_sources(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
     """Stream the sources, including those to which no machine has shipped anything yet."""
     for folder in sources.values():
         is_pattern = any(character in folder for character in "*?[{")

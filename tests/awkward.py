@@ -28,6 +28,7 @@ ARROW_TYPES = {
 }
 NEW_YEAR = datetime(2024, 1, 1)
 
+FAR_TIMES = [datetime(1, 1, 2), datetime(1582, 10, 10), datetime(1969, 12, 31, 23), datetime(9999, 12, 30)]
 MACHINE_NAMES = ["hub", "hub", "hub", "a", "A", "a ", "b/c", "é+%2F", "_d", "unlisted"]
 HOSTS = ["hub", "hub", "hub", "a", "b", "c", "😀", "\uff21", "Exception", "", None]
 SOURCES = ["192.0.2.1"] * 4 + ["2001:db8::1", "hub", "a", "b", "c", "😀", "\uff21"]
@@ -97,6 +98,9 @@ ODD_TIMES = [
     "2024-01-01T00:00Z",
     "2024-01-01T00:00:00Z\n",
     "2023-02-29",
+    "0001-01-01",
+    "1582-10-10",
+    "9999-12-31T23:59:59.999999Z",
     "1969-12-31T23:59:59.25Z",
     "9999-12-31T23:59:59-01:00",
     "14:02:11",
@@ -158,7 +162,7 @@ def build_tables(seed: int = 0) -> dict[str, list[tuple]]:
         ],
         "machine_changes": _machine_changes(dice),
         "route_rules": [
-            (9, "teams", "system.*", "platform/core=1"),
+            (9, "teams", "system.*", "plätform/core =1+%"),
             (2, "teams", "system.auth", "unrouted"),
             (5, "teams", "app.c++.*", ""),
             (3, "teams", "enrich**", "007"),
@@ -227,7 +231,7 @@ def _log_lines(dice: random.Random) -> list[tuple]:
     for position, line_id in enumerate(dice.sample(range(-200_000, 200_000), 2500)):
         segment = dice.choice([0, 0, 0, dice.randrange(1, 12), dice.randrange(12, 200)])
         origin = dice.choice(MACHINE_NAMES), dice.choice(tags)
-        rows.append((line_id, segment, position * 100_000, *origin, _line(dice), NEW_YEAR))
+        rows.append((line_id, segment, position // 3 * 300_000, *origin, _line(dice), NEW_YEAR))
     return dice.sample(rows, len(rows))
 
 
@@ -280,7 +284,7 @@ def _log_history(dice: random.Random) -> list[tuple]:
     rows = [(dice.choice(shards), *by_hand.log_row(payload)[1:]) for payload in ODD_PAYLOADS]
     for _ in range(2500):
         ident, message = map(by_hand.escape, _event(dice))
-        at = dice.choice([_moment(dice)] * 16 + [_moment(dice, [-8, -17, 2]), datetime(1969, 12, 31, 23), None])
+        at = dice.choice([_moment(dice)] * 16 + [_moment(dice, [-8, -17, 2]), dice.choice(FAR_TIMES), None])
         if dice.random() < 0.05:
             message = dice.choice([None, "\\", "\\\\n", "\\u000A\\u0041\\u20ac\\u20AC\\x", "raw\nline/feed"])
         place = dice.choice([None, "live"]), dice.choice([None, "web", "web", "db"])

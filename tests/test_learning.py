@@ -79,8 +79,8 @@ def test_a_message_of_unknown_words_gets_the_commonest_ident(spark):
 def test_clusters_are_tight_and_distances_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     result = learning.cluster_hosts(spark, data_dir).toPandas().set_index("host")
-    rows = read_table(spark, data_dir, "log_history").select("host", "ident", "time_stamp").dropna().toPandas()
-    counts = rows.groupby(["host", "ident"]).size().unstack(fill_value=0)
+    rows = read_table(spark, data_dir, "log_history").dropna(subset=["host", "ident", "time_stamp"])
+    counts = rows.select("host", "ident").toPandas().groupby(["host", "ident"]).size().unstack(fill_value=0)
     assert counts.sum(axis=1).to_dict() == result.row_count.to_dict()
 
     profiles = counts.div(counts.sum(axis=1), axis=0).loc[result.index]

@@ -86,6 +86,16 @@ def test_very_long_values_are_kept_whole(spark):
     assert rows_of(formatted.select("message")) == [(by_hand.escape(message),)]
 
 
+def test_deep_nesting_never_stops_a_load(spark):
+    payloads = {
+        f'{{"{key}":{opening * depth}1{closing * depth}}}': status
+        for opening, closing in (("[", "]"), ('{"a":', "}"))
+        for key, depth, status in (("x", 900, "ok"), ("host", 900, "type_error"), ("host", 50_000, "parse_error"))
+    }
+    formatted = rows.format_rows(payload_frame(spark, payloads), keep=["payload"])
+    assert_rows(formatted.select("payload", "status"), payloads.items())
+
+
 def test_escaping_is_valid_json_and_can_be_undone(spark):
     texts = [None, *random_texts(3000), "".join(map(chr, range(0x2200)))]
     frame = spark.createDataFrame([(text,) for text in texts], "text STRING").withColumn("out", escape(F.col("text")))
