@@ -11,6 +11,8 @@ from logweir.session import configure
 # A backlog is worked off in batches of this much input, each saving the stream's position.
 MAX_BATCH_BYTES = 256 << 30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -29,6 +31,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool =
 
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:
     """A reader for a stream of files whose batches are bounded, by `options` or else by size."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        # Spark would look up each batch's files with one task per file, which takes longer than reading them.
+        spark.conf.set(_LISTING_TASKS, max(16, 2 * spark.sparkContext.defaultParallelism))
     bound = {} if "maxFilesPerTrigger" in options else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     return configure(spark).readStream.options(**{**bound, **options})
 
