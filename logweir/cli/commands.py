@@ -150,6 +150,12 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made_runs()[args.name](spark, args.data), args)
 
 
+def describe_runs() -> str:
+    """One line for each ready-made run, saying what it gives."""
+    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in ready_made_runs().items()}
+    return "runs:\n" + "\n".join(f"  {name:28}{summary}" for name, summary in sorted(summaries.items()))
+
+
 def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions `(spark, data_dir)` of `logweir.plans`, by name."""
     modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "logweir.plans."))

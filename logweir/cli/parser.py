@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
@@ -102,7 +102,8 @@ def _add_queries(command: AddCommand) -> None:
     options.add_argument("--last", required=True, metavar="SHARD")
 
     options = command(commands.run, _output_options)
-    options.add_argument("name", choices=sorted(commands.ready_made_runs()), metavar="NAME", help="one of %(choices)s")
+    options.add_argument("name", choices=sorted(commands.ready_made_runs()), metavar="NAME", help="see below")
+    options.epilog, options.formatter_class = commands.describe_runs(), RawDescriptionHelpFormatter
     options.add_argument("--data", required=True, help="folder of the input tables")
 
 

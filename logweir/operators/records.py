@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from logweir.functions import syslog
 from logweir.functions.tags import BAN_TAG
-from logweir.functions.times import ISO_SECONDS
+from logweir.functions.times import ISO_SECONDS, iso_instant, within_calendar
 from logweir.schemas import MESSAGE_KEYS
+from logweir.session import configure
 
 _DATED_LINE = (
     r"(?s)\A([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) "
@@ -59,6 +60,7 @@ def add_parsed_time(
     The year is inferred from the column `anchor`, or fixed by `year` for backfills. `zone` is the zone of the
     machine's clock, UTC by default. An impossible date or time gives nulls, and the record stays.
     """
+    configure(records.sparkSession)
     time = F.col(key)
     if year is None:
         instant = syslog.instant_near(time, F.col(anchor), zone)
@@ -81,7 +83,7 @@ def recover_dated_lines(lines: DataFrame, tag: str = BAN_TAG) -> DataFrame:
     time, ident, pid, message = (F.regexp_extract("line", _DATED_LINE, group) for group in range(1, 5))
     return lines.where((F.col("tag") == tag) & F.col("line").rlike(_DATED_LINE)).withColumns(
         {
-            "time_stamp": F.translate(time, ",", ".").try_cast("timestamp"),
+            "time_stamp": within_calendar(iso_instant(F.translate(time, ",", "."))),
             "ident": ident,
             "pid": _empty_to_null(pid),
             "message": message,

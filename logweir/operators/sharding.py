@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import DAILY_SUFFIX, DAY, time_slot
+from logweir.session import configure
 
 HASH_BUCKETS = 8
 
@@ -44,7 +45,7 @@ def shard_name(
 
     The pattern alone sets the granularity: `yyyyMMddHH` gives hourly shards.
     """
-    check_suffix(rows.sparkSession, suffix)
+    check_suffix(configure(rows.sparkSession), suffix)
     named = rows.withColumn("shard", F.date_format(clock, suffix))
     return named.withColumn("table_name", table_name(prefix, F.col("shard")))
 

@@ -26,7 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
-    return build_session("local[*]", settings)
+    # As on a cluster, a task that fails is tried again.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 
 @contextmanager
@@ -23,3 +26,14 @@ def crash_after(owner: type, method: str, call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, method, crashing), pytest.raises(Exception, match="staged crash"):
         yield
+
+
+def with_dying_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed all of them on."""
+
+    def dying(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("staged loss of a task")
+
+    return rows.mapInArrow(dying, rows.schema)

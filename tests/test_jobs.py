@@ -12,17 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir import Shards, Table, Topic, archive_logs, load_logs, read_topic, ship_logs, supervise, system_sources
-from logweir.plans import loading
+from logweir.functions.tags import SYSTEM_TAGS
+from logweir.plans import loading, shipping
 from logweir.schemas import INPUT_TABLES
 from logweir.sinks.files import write_archive
 from logweir.sinks.topic import publish_topic
 from logweir.sources import archive
 from logweir.sources.log_files import read_log_files
+from logweir.sources.tables import read_table, stream_table
 from logweir.sources.topic import read_messages
 from logweir.streaming import loader
 from tests import awkward, by_hand
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.faults import crash_after
+from tests.faults import crash_after, with_dying_tasks
 
 MACHINE = {"host": "web1.example", "environment": "live", "role": "web"}
 NEW_YEAR = datetime(2024, 1, 1)
@@ -109,6 +111,21 @@ def test_a_replayed_batch_stays_in_the_shard_of_its_first_attempt(space, inbox,
     assert_rows(space.shards(layout).read(), stored)
 
 
+def test_a_loader_that_loses_tasks_neither_stores_nor_counts_anything_twice(spark, space, awkward_dir):
+    deliveries = with_dying_tasks(stream_table(spark, awkward_dir, "topic_messages"))
+    options = {"clock": F.col("received_at"), "interval": None}
+    counts = supervise(loader.load_sharded(deliveries, space.shards(), space.checkpoint("l"), **options))
+    assert_matches_sql(space.shards().read(), loading.SHARDED_ROWS_SQL, awkward_dir)
+    assert counts["deliveries"] == space.shards().read().count()
+
+
+def test_a_shipper_that_loses_tasks_publishes_nothing_twice(spark, space, awkward_dir):
+    lines = with_dying_tasks(stream_table(spark, awkward_dir, "log_lines").where(F.col("tag").isin(*SYSTEM_TAGS)))
+    machines, topic = read_table(spark, awkward_dir, "machines"), Topic(space.path("topic"))
+    supervise(ship_logs(spark, lines, machines, topic, space.checkpoint("s"), interval=None))
+    assert_matches_sql(read_messages(spark, topic.location), shipping.SHIPPED_MESSAGES_SQL, awkward_dir)
+
+
 @pytest.mark.parametrize("options", [{"layout": "partitions"}, {"layout": "tables"}, {"split": False}])
 def test_two_loaders_share_a_destination(space, tmp_path, load, options):
     for job in ("first", "second"):

@@ -45,6 +45,12 @@ def test_the_year_is_the_latest_that_is_not_in_the_future(spark):
     assert_rows(records.add_parsed_time(frame).drop("time_stamp"), cases)
 
 
+def test_times_are_read_as_utc_in_a_session_that_was_set_to_another_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    frame = spark.createDataFrame([("Mar  5 14:02:11",)], "time STRING")
+    assert records.add_parsed_time(frame, year=2011).first().parsed_time == "2011-03-05T14:02:11+00:00"
+
+
 def test_a_given_year_needs_no_anchor(spark):
     frame = spark.createDataFrame([("Mar  5 14:02:11",)], "time STRING")
     timed = records.add_parsed_time(frame, year=2011, zone=F.lit("Asia/Kolkata"))
