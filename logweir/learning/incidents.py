@@ -1,8 +1,8 @@
 """Grouping unusual messages into incidents.
 
-1. A template is unusual in a time slot if it appears on more hosts than its overall share of the fleet's
-   activity predicts. Counting hosts rather than rows keeps one chatty machine from looking like an outage.
-2. Neighbouring unusual slots form an episode, which is a burst if it is widespread and very unlikely.
+1. A template is unusual in a time slot if it is more active there than its overall share of the fleet's activity
+   predicts. A service's activity is the square root of its rows, so many hosts weigh more than one chatty host.
+2. Neighbouring unusual slots form an episode, which is a burst if it is very unlikely and spans several hosts.
 3. Episodes are paired with the strongest burst of their time, never with each other. Over the whole history,
    these pairs show which templates belong together and which merely coincided.
 4. Episodes that belong together form an incident, whose earliest message is its likely first cause.
@@ -14,37 +14,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import MINUTE, time_slot
-from logweir.learning.templates import Templates
+from logweir.learning.templates import mine_templates
 from logweir.operators.filters import with_values
 from logweir.operators.graphs import connected_components
 from logweir.operators.ordered import chain_slots
 from logweir.scratch import materialize, materialize_summing
 
 SLOT_SECONDS = 5 * MINUTE
-GAP_SECONDS = 10 * MINUTE
+# The longest pause within an episode, and the longest that a cause can precede a burst.
+GAP_SECONDS = 15 * MINUTE
 # Poisson log-likelihood ratios: roughly, a chance of 1 in 20 and of 1 in a million.
 UNUSUAL, BURST = 3.0, 14.0
-MIN_BURST_HOSTS = 3
+MIN_BURST_HOSTS = 2
+
+_CELL = ["template_id", "slot"]
 
 
 def group_incidents(history: DataFrame) -> DataFrame:
     """One row per incident and episode in it, with `is_first_cause` set on the incident's earliest.
 
-    An episode has its `template`, the time, host and ident of its first message, its `row_count`, and the most
-    hosts and services that it reached in one slot.
+    An episode has its `template`, the time, host and ident of its first message, its rows, hosts and services,
+    and the `surprise` of its least likely slot.
     """
-    rows = with_values(history, "time_stamp", "host", "message")
-    slots = materialize(_episode_slots(_unusual_slots(Templates.learn(rows).assign(rows))))
-    episodes = slots.groupBy("episode", "template").agg(
-        F.min("first").alias("first"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("rows").alias("row_count"),
-        F.max("hosts").alias("peak_hosts"),
-        F.max("services").alias("peak_services"),
-        F.max("surprise").alias("surprise"),
-    )
-    components = connected_components(_learned_links(slots))
-    incidents = components.select("node", "component").toDF("episode", "incident_id")
+    sightings = materialize(_sightings(mine_templates(with_values(history, "time_stamp", "host", "message"))))
+    slots = materialize(_unusual_slots(sightings))
+    episodes = materialize(_episodes(sightings.join(slots, _CELL)))
+    links = _learned_links(slots.join(episodes.select("episode", "is_burst"), "episode"))
+    incidents = connected_components(links).select("node", "component").toDF("episode", "incident_id")
     members = episodes.join(incidents, "episode")
     extents = members.groupBy("incident_id").agg(
         F.min("first.time_stamp").alias("started_at"),
@@ -61,39 +57,45 @@ def group_incidents(history: DataFrame) -> DataFrame:
         F.col("first.host").alias("first_host"),
         F.col("first.ident").alias("first_ident"),
         "row_count",
-        "peak_hosts",
-        "peak_services",
+        "host_count",
+        "service_count",
         "surprise",
     )
 
 
-def _unusual_slots(rows: DataFrame) -> DataFrame:
-    cells = rows.groupBy("template_id", "template", time_slot("time_stamp", SLOT_SECONDS).alias("slot")).agg(
-        F.count("*").alias("rows"),
-        F.count_distinct("host").alias("hosts"),
-        F.count_distinct("ident").alias("services"),
-        F.min(F.struct("time_stamp", "host", "ident")).alias("first"),
-        F.max("time_stamp").alias("last_seen"),
+def _sightings(rows: DataFrame) -> DataFrame:
+    """One row per template, slot, host and ident."""
+    slotted = rows.withColumn("slot", time_slot("time_stamp", SLOT_SECONDS))
+    return slotted.groupBy(*_CELL, "template", "host", "ident").agg(
+        F.count("*").alias("rows"), F.min("time_stamp").alias("time_stamp"), F.max("time_stamp").alias("last_seen")
     )
-    cells, total = materialize_summing(cells, F.col("hosts"))
-    by_template = cells.groupBy("template_id").agg(F.sum("hosts").alias("template_total"))
-    by_slot = cells.groupBy("slot").agg(F.sum("hosts").alias("slot_total"))
-    seen, expected = F.col("hosts"), F.col("template_total") / F.lit(total) * F.col("slot_total")
+
+
+def _unusual_slots(sightings: DataFrame) -> DataFrame:
+    """The slots in which a template is unusual, with their `surprise` and `episode`."""
+    cells = sightings.groupBy(_CELL).agg(
+        F.sum(F.sqrt("rows")).alias("activity"), F.min("time_stamp").alias("start"), F.max("last_seen").alias("end")
+    )
+    cells, total = materialize_summing(cells, F.col("activity"))
+    by_template = cells.groupBy("template_id").agg(F.sum("activity").alias("template_total"))
+    by_slot = cells.groupBy("slot").agg(F.sum("activity").alias("slot_total"))
+    seen, expected = F.col("activity"), F.col("template_total") / F.lit(total) * F.col("slot_total")
     surprise = F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
     scored = cells.join(by_template, "template_id").join(by_slot, "slot").withColumn("surprise", surprise)
-    return scored.where(F.col("surprise") >= UNUSUAL).select(*cells.columns, "surprise")
-
-
-def _episode_slots(slots: DataFrame) -> DataFrame:
-    """Add each slot's `episode`, and whether that `is_burst`."""
-    chained = chain_slots(slots, ["template_id"], "first.time_stamp", "last_seen", GAP_SECONDS)
-    bursts = (F.col("surprise") >= BURST) & (F.col("hosts") >= MIN_BURST_HOSTS)
-    return chained.withColumns(
-        {
-            "episode": F.xxhash64("template_id", "session_start"),
-            "is_burst": F.max(bursts).over(Window.partitionBy("template_id", "session_start")),
-        }
+    chained = chain_slots(scored.where(F.col("surprise") >= UNUSUAL), ["template_id"], "start", "end", GAP_SECONDS)
+    return chained.select(*_CELL, "surprise", F.xxhash64("template_id", "session_start").alias("episode"))
+
+
+def _episodes(sightings: DataFrame) -> DataFrame:
+    episodes = sightings.groupBy("episode", "template").agg(
+        F.min(F.struct("time_stamp", "host", "ident")).alias("first"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("rows").alias("row_count"),
+        F.count_distinct("host").alias("host_count"),
+        F.count_distinct("ident").alias("service_count"),
+        F.max("surprise").alias("surprise"),
     )
+    return episodes.withColumn("is_burst", (F.col("surprise") >= BURST) & (F.col("host_count") >= MIN_BURST_HOSTS))
 
 
 def _learned_links(slots: DataFrame) -> DataFrame:

@@ -157,3 +157,11 @@ def test_recurring_outages_are_traced_to_their_cause_and_a_coincidence_is_left_o
     assert_rows(causes, ((START + timedelta(seconds=start), "vault") for start in outages))
     members = found.groupBy("incident_id").agg(F.concat_ws(" ", F.sort_array(F.collect_list("first_ident"))))
     assert_rows(members.drop("incident_id"), [("kernel proxy web",)] * 3)
+
+
+def test_the_outages_in_the_sample_history_are_found_among_few_incidents(spark, sample_dir):
+    found = learning.group_incidents(spark, sample_dir).toPandas()
+    history = read_table(spark, sample_dir, "log_history")
+    outage_rows = history.where(F.col("message").startswith("ERROR cannot reach")).count()
+    assert found[found.template.str.startswith("ERROR cannot reach")].row_count.sum() >= 0.8 * outage_rows > 0
+    assert found.row_count.sum() <= 0.05 * history.count()
