@@ -1,3 +1,5 @@
+"""Entry point for `python -m logweir` and `spark-submit`."""
+
 from logweir.cli import main
 
 if __name__ == "__main__":

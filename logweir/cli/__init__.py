@@ -10,6 +10,7 @@ from logweir.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that `argv`, or else the process's arguments, names."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)

@@ -18,6 +18,7 @@ AddCommand = Callable[..., ArgumentParser]
 
 
 def build_parser() -> ArgumentParser:
+    """A parser whose result has the chosen command's function as `job`."""
     parser = ArgumentParser(prog="logweir", description="Ship, load, maintain and analyse a fleet's system logs.")
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")

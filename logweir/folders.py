@@ -45,6 +45,7 @@ class SharedPath:
         return [self / name for name in sorted(names) if not name.startswith(("_", "."))]
 
     def make_folder(self) -> SharedPath:
+        """Create this folder and its parents, if they are missing."""
         if not self._file_system.mkdirs(self._hadoop_path):
             raise OSError(f"cannot create {self}")
         return self
@@ -66,4 +67,5 @@ class OwnFolder(SharedPath):
     """A working folder that this process created. The library removes nothing else."""
 
     def discard(self) -> None:
+        """Remove the folder with everything that was written into it."""
         self._file_system.delete(self._hadoop_path, True)

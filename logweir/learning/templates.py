@@ -45,6 +45,7 @@ class Templates:
 
     @classmethod
     def learn(cls, history: DataFrame) -> Templates:
+        """Learn from every message of `history` except those of error rows."""
         messages = with_values(history, "message").where(~is_error_row()).select("message")
         undecided = _in_first_groups(messages)
         splits, finished = [], []

@@ -25,6 +25,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame) -> Lookup:
+        """Run a job that adds up the size of `table`."""
         return cls(table, table.agg(measured_bytes(table)).collect()[0][0])
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

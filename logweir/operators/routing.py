@@ -19,6 +19,8 @@ _FIT_TYPE = "struct<rule_id: bigint, route: string>"
 
 
 class Rule(NamedTuple):
+    """Tags that fit the pattern go to the route, unless a rule with a lower id takes them."""
+
     rule_id: int
     tag_pattern: str
     route: str

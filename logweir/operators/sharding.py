@@ -35,6 +35,7 @@ def assign_day_window(rows: DataFrame, clock: str = "received_at", name: str = "
 
 
 def table_name(prefix: str, shard: Column) -> Column:
+    """A shard's full name, such as `daily_20240101`."""
     return F.concat(F.lit(f"{prefix}_"), shard)
 
 

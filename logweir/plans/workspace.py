@@ -30,6 +30,7 @@ class Workspace:
 
     @cached_property
     def database(self) -> str:
+        """The name of the run's database, which is created on first use."""
         name = f"logs_{uuid.uuid4().hex}"
         ensure_database(self.spark, name, self.path("logs"))
         return name

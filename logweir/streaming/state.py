@@ -21,6 +21,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 class Period(NamedTuple):
+    """Two instants, both included."""
+
     start: Column
     end: Column
 
@@ -36,10 +38,12 @@ class TimeBuckets(NamedTuple):
     cycle: int = 32
 
     def of(self, instant: Column | str) -> Column:
+        """The bucket of an instant; a null instant goes to the first."""
         number = F.pmod(time_slot(instant, self.seconds), F.lit(self.cycle))
         return F.coalesce(number, F.lit(0)).cast("string")
 
     def place(self, rows: DataFrame, instant: str) -> DataFrame:
+        """Add the `bucket` of the column `instant`."""
         return rows.withColumn("bucket", self.of(instant))
 
 
