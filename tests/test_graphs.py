@@ -22,8 +22,8 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
 
 def test_arrivals_respect_time_and_are_corrected_by_longer_but_earlier_routes(spark):
     direct, detour = [(0, 4, 90)], [(0, 1, 10), (1, 2, 10), (2, 3, 20), (3, 4, 30)]
-    onward, too_early, cycle = [(4, 5, 40)], [(0, 6, 9), (4, 7, 29)], [(5, 0, 50)]
-    edges = spark.createDataFrame(direct + detour + onward + too_early + cycle, f"{EDGE}, at BIGINT")
+    onward, too_early, cycles = [(4, 5, 40)], [(0, 6, 9), (4, 7, 29)], [(5, 0, 50), (2, 1, 10)]
+    edges = spark.createDataFrame(direct + detour + onward + too_early + cycles, f"{EDGE}, at BIGINT")
     entries = spark.createDataFrame([(0, 10), (0, 70), (3, 25)], "node BIGINT, at BIGINT")
     assert_rows(graphs.earliest_arrivals(entries, edges), [(0, 10), (1, 10), (2, 10), (3, 20), (4, 30), (5, 40)])
 
