@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.ordered import running, time_block
 from logweir.scratch import keeps_only_its_result, materialize, materialize_counting, materialize_summing
 
+# Most searches end within this many steps, so they are spared the cost of building longer journeys.
+SINGLE_STEPS = 10
+
 
 @keeps_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -43,19 +47,23 @@ def earliest_arrivals(entries: DataFrame, edges: DataFrame) -> DataFrame:
     """`node, reached_at`: how early each node can be reached from `entries` (`node, at`) along timed edges.
 
     An edge can be taken at its time `at` if its `src` was reached by then. Each step follows only the edges of
-    nodes whose time has just improved, until none does.
+    nodes whose time has just improved, until none does. If that takes more than `SINGLE_STEPS`, journeys of 2,
+    4, 8 and more edges are followed too, which crosses a long chain in logarithmically many steps.
     """
-    edges = materialize(edges.select("src", "dst", "at").distinct())
+    hops = materialize(edges.selectExpr("src", "dst", "at AS departs", "at AS arrives").distinct())
     start = entries.groupBy("node").agg(F.min("at").alias("reached_at"), F.lit(True).alias("improved"))
     reached, improved = materialize_counting(start)
+    steps, journeys, journey_count = 0, hops, 0
     while improved:
-        frontier = reached.where("improved").select(F.col("node").alias("src"), "reached_at")
-        taken = edges.join(frontier, "src").where(F.col("reached_at") <= F.col("at"))
-        offers = reached.unionByName(taken.select(F.col("dst").alias("node"), "at"), allowMissingColumns=True)
-        known, offered = F.min("reached_at"), F.min("at")
-        best = offers.groupBy("node").agg(
-            F.least(known, offered).alias("reached_at"), (known.isNull() | (offered < known)).alias("improved")
-        )
+        steps += 1
+        offers = _offers(reached.where("improved"), hops)
+        if steps > SINGLE_STEPS:
+            journeys, journey_count = materialize_counting(_doubled(journeys if journey_count else hops))
+            offers = offers.union(_offers(reached, journeys))
+        known, offered = F.min("reached_at"), F.min("arrives")
+        nodes = reached.unionByName(offers, allowMissingColumns=True).groupBy("node")
+        is_better = known.isNull() | (offered < known)
+        best = nodes.agg(F.least(known, offered).alias("reached_at"), is_better.alias("improved"))
         reached, improved = materialize_counting(best, F.col("improved"))
     return reached.drop("improved")
 
@@ -95,3 +103,20 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     ranked = (F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("id")) for end in ("src", "dst"))
     ends = links.select(F.explode(F.array("src", "dst")).alias("node"), F.least(*ranked).alias("lower"))
     return ends.groupBy("node").agg(F.min("lower")["id"].alias("leader"))
+
+
+def _offers(reached: DataFrame, journeys: DataFrame) -> DataFrame:
+    """`node, arrives` for the journeys that depart from a reached node in time."""
+    origins = reached.select(F.col("node").alias("src"), "reached_at")
+    taken = journeys.join(origins, "src").where(F.col("reached_at") <= F.col("departs"))
+    return taken.select(F.col("dst").alias("node"), "arrives")
+
+
+def _doubled(journeys: DataFrame) -> DataFrame:
+    """Put in front of each journey the one that departs latest and still connects, so their number never grows."""
+    arrivals = journeys.selectExpr("dst AS node", "arrives AS at", "struct(departs, src) AS leg")
+    departures = journeys.selectExpr("src AS node", "departs AS at", "dst", "arrives")
+    timeline = arrivals.unionByName(departures, allowMissingColumns=True)
+    connected = running(timeline, ["node"], F.col("at"), time_block("at"), "leg", F.max, "first_leg")
+    extended = connected.where(F.col("dst").isNotNull() & F.col("first_leg").isNotNull())
+    return extended.select("first_leg.src", "dst", "first_leg.departs", "arrives")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
+from unittest.mock import patch
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from logweir.operators import graphs
 from tests.compare import assert_rows
@@ -12,6 +16,13 @@ from tests.compare import assert_rows
 EDGE = "src BIGINT, dst BIGINT"
 
 
+def arrivals(spark, entries, edges):
+    """`earliest_arrivals` with times in seconds."""
+    frames = spark.createDataFrame(entries, "node BIGINT, at INT"), spark.createDataFrame(edges, f"{EDGE}, at INT")
+    reached = graphs.earliest_arrivals(*(frame.withColumn("at", F.timestamp_seconds("at")) for frame in frames))
+    return reached.select("node", F.unix_seconds("reached_at"))
+
+
 def test_components_of_a_long_path_a_hub_and_a_loop(spark):
     path = [(node, node + 1) for node in range(600)]
     hub = [(1300, leaf) for leaf in range(1000, 1300)] * 2
@@ -23,9 +34,32 @@ def test_components_of_a_long_path_a_hub_and_a_loop(spark):
 def test_arrivals_respect_time_and_are_corrected_by_longer_but_earlier_routes(spark):
     direct, detour = [(0, 4, 90)], [(0, 1, 10), (1, 2, 10), (2, 3, 20), (3, 4, 30)]
     onward, too_early, cycles = [(4, 5, 40)], [(0, 6, 9), (4, 7, 29)], [(5, 0, 50), (2, 1, 10)]
-    edges = spark.createDataFrame(direct + detour + onward + too_early + cycles, f"{EDGE}, at BIGINT")
-    entries = spark.createDataFrame([(0, 10), (0, 70), (3, 25)], "node BIGINT, at BIGINT")
-    assert_rows(graphs.earliest_arrivals(entries, edges), [(0, 10), (1, 10), (2, 10), (3, 20), (4, 30), (5, 40)])
+    reached = arrivals(spark, [(0, 10), (0, 70), (3, 25)], direct + detour + onward + too_early + cycles)
+    assert_rows(reached, [(0, 10), (1, 10), (2, 10), (3, 20), (4, 30), (5, 40)])
+
+
+def test_a_long_chain_with_side_branches_takes_few_steps(spark):
+    chain = [(node, node + 1, 100 * (node // 3)) for node in range(1000)]
+    leaves = [(node, -node - 1, at) for node, _, at in chain]
+    with patch.object(graphs, "materialize_counting", wraps=graphs.materialize_counting) as stored:
+        reached = arrivals(spark, [(0, 0)], chain + leaves)
+    assert_rows(reached, [(0, 0)] + [(node, at) for _, node, at in chain + leaves])
+    assert stored.call_count < 40
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_longer_journeys_reach_nothing_that_single_steps_would_not(spark, monkeypatch, seed):
+    monkeypatch.setattr(graphs, "SINGLE_STEPS", 0)
+    dice = random.Random(seed)
+    sources = dice.choices(range(80), k=400)
+    edges = [(node, node + dice.randint(-3, 4), 200 * (node + dice.randint(0, 12))) for node in sources]
+    expected = {0: 0, 30: 7000}
+    for _ in edges:
+        for source, target, at in edges:
+            if expected.get(source, math.inf) <= at < expected.get(target, math.inf):
+                expected[target] = at
+    assert len(expected) > 10
+    assert_rows(arrivals(spark, [(0, 0), (30, 7000)], edges), expected.items())
 
 
 def test_page_rank_matches_the_dense_iteration(spark):
