@@ -26,6 +26,7 @@ from logweir.functions.text import split_lines
 
 # A file is inflated in chunks of whole lines, so memory use does not depend on how far it expands.
 CHUNK_BYTES = 1 << 20
+LARGE_FILE_BYTES = 16 << 20
 
 _ROTATED_PATH = rf"\A(?:{'|'.join(map(re.escape, SYSTEM_LOGS))})\.[0-9]+(?:\.gz)?\z"
 
@@ -47,9 +48,14 @@ def unreadable_files(files: DataFrame) -> DataFrame:
     return files.withColumn("reason", F.explode(F.array_compact(F.array(reason)))).drop("content")
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each readable file, with `line` in place of its content."""
-    chunks = files.where(F.col("content").isNotNull()).mapInArrow(_inflate, files.schema)
+def file_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+    """One row per line of each readable file, with `line` in place of its content.
+
+    Only one task can inflate a file, but the chunks of a large one are dealt out for the far costlier parsing.
+    """
+    is_large = F.octet_length("content") > large_file_bytes
+    small, large = (files.where(size).mapInArrow(_inflate, files.schema) for size in (~is_large, is_large))
+    chunks = small.union(large.hint("rebalance"))
     text = F.make_valid_utf8(F.col("content").cast("string"))
     return chunks.withColumn("content", split_lines(text)).withColumn("line", F.explode("content")).drop("content")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import random
 import re
 from datetime import datetime
 from pathlib import Path
@@ -65,6 +66,15 @@ def test_a_file_of_many_chunks_is_read_whole(spark):
     assert [line for (line,) in rows_of(read.select("line"))] == lines
 
 
+def test_the_lines_of_a_large_file_are_spread_over_tasks(spark):
+    dice = random.Random(9)
+    lines = [dice.randbytes(100).hex() for _ in range(40_000)]
+    row = (1, "a", "/var/log/syslog.1", datetime(2024, 1, 1), "\n".join(lines).encode())
+    read = rotated_files.file_lines(spark.createDataFrame([row], INPUT_TABLES["log_files"]), large_file_bytes=1000)
+    assert_rows(read.select("line"), ((line,) for line in lines))
+    assert read.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_a_second_repair_changes_nothing(space, awkward_dir):
     table = space.stored_history(awkward_dir)
     files = {shard: table.files_of([shard]) for shard in table.partitions()}
