@@ -53,14 +53,19 @@ class Shards:
         if self.layout == "partitions":
             rows = self.partitioned_table().read()
         else:
-            ensure_database(self.spark, self.database)
-            names = (table.name for table in self.spark.catalog.listTables(self.database, f"{self.prefix}_*"))
-            shards = (name[len(self.prefix) + 1 :] for name in names)
-            parts = (self._table(shard).read().withColumn("shard", F.lit(shard)) for shard in shards)
+            parts = (self._table(shard).read().withColumn("shard", F.lit(shard)) for shard in self._table_shards())
             nothing = self.spark.createDataFrame([], f"shard STRING, {LOG_ROW}").limit(0)
             rows = reduce(DataFrame.unionByName, parts, nothing)
         return rows.select(table_name(self.prefix, F.col("shard")).alias("table_name"), *LOG_COLUMNS)
 
+    def _table_shards(self) -> list[str]:
+        """The shards that have a table, or that had one in an earlier session whose catalog is gone."""
+        folder, stem = ensure_database(self.spark, self.database), f"{self.prefix}_".lower()
+        names = {table.name for table in self.spark.catalog.listTables(self.database, f"{stem}*")}
+        if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            names |= {child.name for child in folder.children() if child.name.startswith(stem)}
+        return sorted(name[len(stem) :] for name in names)
+
     def _table(self, shard: str) -> Table:
         return ensure_table(self.spark, f"{self.database}.{self.prefix}_{shard}")
 

@@ -135,6 +135,14 @@ def test_two_loaders_share_a_destination(space, tmp_path, load, options):
     assert_rows(stored.select("message"), [("first",), ("second",)])
 
 
+def test_daily_tables_are_found_again_once_the_catalog_is_gone(spark, space, inbox, load):
+    deliver(inbox, "1", message("kept"))
+    load(layout="tables")
+    for table in spark.catalog.listTables(space.database):
+        spark.sql(f"DROP TABLE {space.table_name(table.name)}")
+    assert_rows(space.shards("tables").read().select("message"), [("kept",)])
+
+
 def test_a_batch_of_only_bad_payloads_is_reported_and_stored(spark, space, inbox, caplog):
     deliver(inbox, "1", "not json", "[]", '{"host":1}')
     deliver(inbox, "2", '{"host":"Exception"}')
