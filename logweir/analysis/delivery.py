@@ -13,7 +13,7 @@ from logweir.functions.times import HOUR, floor_div, seconds_between, shard_date
 from logweir.operators.filters import where_computed
 from logweir.operators.joins import lookup_join
 from logweir.operators.ordered import running
-from logweir.operators.rows import format_rows, loadable_rows
+from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
 from logweir.operators.sharding import shard_name
 from logweir.schemas import LOADED_KEYS
 from logweir.scratch import materialize
@@ -23,6 +23,7 @@ PERCENTILES = (50, 95, 99)
 QUANTILE_SKETCH_SIZE = 4096
 
 _LAG_BLOCK_MS = 1 << 18
+_NAMED_HOST = r"""["']host["'] *: *["']([^"']*)["']"""
 
 
 def shard_status_counts(deliveries: DataFrame) -> DataFrame:
@@ -31,6 +32,20 @@ def shard_status_counts(deliveries: DataFrame) -> DataFrame:
     return rows.groupBy("table_name", "ident", "status").agg(F.count("*").alias("row_count"))
 
 
+def bad_payloads_by_host(deliveries: DataFrame) -> DataFrame:
+    """Who sends payloads that cannot be loaded, and why, which error rows do not say.
+
+    The host is read from the raw text, since even a cut payload usually still names it; otherwise it is null.
+    """
+    bad = where_computed(decode_json(deliveries), F.col("status") != OK)
+    host = F.get(F.regexp_extract_all("payload", F.lit(_NAMED_HOST)), 0).alias("host")
+    return bad.groupBy(host, "error").agg(
+        F.count("*").alias("deliveries"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+
+
 def payload_key_profile(deliveries: DataFrame) -> DataFrame:
     """Schema drift: the top-level keys and JSON types that are sent, since when, and whether they are `loaded`."""
     parsed = deliveries.withColumn("doc", parse_value(F.col("payload")))

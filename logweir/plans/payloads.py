@@ -214,6 +214,18 @@ FROM ({FORMATTED_SQL}) GROUP BY ALL
 """
 
 
+def bad_payloads_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hosts whose payloads cannot be loaded, by reason."""
+    return delivery.bad_payloads_by_host(_deliveries(spark, data_dir))
+
+
+BAD_PAYLOADS_BY_HOST_SQL = f"""
+SELECT regexp_extract_all(replace(payload, chr(39), '"'), '"host" *: *"([^"]*)"', 1)[1] AS host, error,
+       count(*) AS deliveries, min(received_at) AS first_received, max(received_at) AS last_received
+FROM ({DECODED_SQL}) WHERE status <> 'ok' GROUP BY ALL
+"""
+
+
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types that publishers send, since when, and which of them the loader ignores."""
     return delivery.payload_key_profile(_deliveries(spark, data_dir))

@@ -41,6 +41,7 @@ RUNS = [
     (payloads.shard_name, payloads.SHARD_NAMES_SQL),
     (payloads.stamp_arrival, payloads.ARRIVALS_BY_TOPIC_CLOCK_SQL),
     (payloads.shard_status_counts, payloads.SHARD_STATUS_COUNTS_SQL),
+    (payloads.bad_payloads_by_host, payloads.BAD_PAYLOADS_BY_HOST_SQL),
     (payloads.payload_key_profile, payloads.PAYLOAD_KEY_PROFILE_SQL),
     (loading.load_sharded, loading.SHARDED_ROWS_SQL),
     (loading.load_hourly_shards, loading.HOURLY_SHARDS_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 import logging
 import os
@@ -72,6 +73,12 @@ def test_a_segment_is_described_by_its_name_or_else_by_the_file_system(spark, tm
     assert_rows(read_log_files(spark, str(tmp_path), "t"), expected + [(None, None, "t", "four", datetime(1970, 1, 2))])
 
 
+def test_a_segment_may_be_gzipped(spark, tmp_path):
+    (tmp_path / "7@1704067200@web1.log.gz").write_bytes(gzip.compress(b"one\ntwo"))
+    expected = [(7, "web1", "t", line, NEW_YEAR) for line in ("one", "two")]
+    assert_rows(read_log_files(spark, str(tmp_path), "t"), expected)
+
+
 def test_the_shipper_publishes_each_line_once_across_restarts(spark, space, tmp_path, caplog):
     topic, line = Topic(space.path("topic")), "Dec 31 23:59:58 web1 kernel: mirrored"
 
