@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import json
-from datetime import datetime
+import random
+from datetime import datetime, timedelta, timezone
+from zoneinfo import ZoneInfo, available_timezones
 
 import pytest
 from pyspark.sql import functions as F
 
 from logweir.operators import enrichment, records, routing
 from logweir.operators.routing import Rule
+from logweir.operators.rows import format_rows
 from logweir.plans import shipping
 from logweir.schemas import INPUT_TABLES, MESSAGE_KEYS
+from tests import awkward, by_hand
 from tests.compare import assert_rows, duck, rows_of
 
 
+def in_own_zones(spark, cases):
+    """`time, time_zone, time_stamp` for cases that start with a time and a zone."""
+    lines = spark.createDataFrame([case[:2] for case in cases], "time STRING, host STRING")
+    machines = lines.select(F.col("host").alias("source_host"), F.col("host").alias("time_zone")).distinct()
+    zoned = enrichment.add_zoned_time(lines.withColumn("modified_at", F.lit(awkward.NEW_YEAR)), machines)
+    return zoned.select("time", "time_zone", "time_stamp")
+
+
 def test_lines_are_split_without_trimming(spark):
     time = "Mar  5 14:02:11"
     cases = [
@@ -32,6 +44,21 @@ def test_lines_are_split_without_trimming(spark):
     assert "time" not in records.parse_syslog(lines, keep_time_key=False).columns
 
 
+def test_mutated_lines_are_shipped_and_loaded_as_the_plain_rules_say(spark):
+    dice = random.Random(10)
+    seeds = [line[5] for line in awkward.build_tables()["log_lines"]]
+    splices = [*" :[]/.-_0123456789aJ$\\\t\r\x00\x85\u2028\u0663😀", "", "", ""]
+    lines = []
+    for text in dice.choices(seeds, k=30_000):
+        for _ in range(dice.randint(1, 2)):
+            cut = dice.randrange(35)
+            text = text[:cut] + dice.choice(splices) + text[cut + dice.randrange(2) :]
+        lines.append(text)
+    frame = spark.createDataFrame([(line, awkward.NEW_YEAR) for line in lines], "line STRING, modified_at TIMESTAMP")
+    messages = records.encode_json(enrichment.enrich(records.add_parsed_time(records.syslog_records(frame)), {}))
+    assert_rows(format_rows(messages).drop("status"), by_hand.stored_rows(lines, "any", awkward.NEW_YEAR, {}))
+
+
 def test_the_year_is_the_latest_that_is_not_in_the_future(spark):
     cases = [
         ("Mar  5 14:02:11", datetime(2016, 3, 5, 14, 2, 20), "2016-03-05T14:02:11+00:00"),
@@ -65,10 +92,18 @@ def test_local_times_follow_clock_changes_and_need_an_exact_zone_name(spark):
         ("Jul  1 12:00:00", "ROC", datetime(2023, 7, 1, 4)),
         *(("Jul  1 12:00:00", zone, None) for zone in ("PST", "+01:00", "utc", "UTC ", "", "SystemV/EST5", "Mars/X")),
     ]
-    lines = spark.createDataFrame([case[:2] for case in cases], "time STRING, host STRING")
-    machines = lines.select(F.col("host").alias("source_host"), F.col("host").alias("time_zone")).distinct()
-    zoned = enrichment.add_zoned_time(lines.withColumn("modified_at", F.lit(datetime(2024, 1, 1))), machines)
-    assert_rows(zoned.select("time", "time_zone", "time_stamp"), cases)
+    assert_rows(in_own_zones(spark, cases), cases)
+
+
+def test_every_zone_agrees_with_the_zone_database_around_its_clock_changes(spark):
+    days, cases = [datetime(2023, 1, 2) + timedelta(days=day) for day in range(360)], []
+    for name in sorted(available_timezones() - {"Factory", "localtime"}):
+        zone = ZoneInfo(name)
+        changes = [day for day in days if zone.utcoffset(day) != zone.utcoffset(day + timedelta(days=1))]
+        for local in days[:1] + [day + timedelta(minutes=30 * step) for day in changes for step in range(50)]:
+            instant = local.replace(tzinfo=zone).astimezone(timezone.utc).replace(tzinfo=None)
+            cases.append((f"{local:%b %d %H:%M:%S}", name, instant))
+    assert_rows(in_own_zones(spark, cases), cases)
 
 
 def test_one_machine_can_be_given_as_constants(spark):

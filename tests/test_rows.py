@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.analysis.delivery import payload_key_profile
 from logweir.functions.escaping import escape, unescape
 from logweir.operators import rows, sharding
 from logweir.schemas import LOG_COLUMNS, LOG_ROW
@@ -62,6 +64,22 @@ def test_mutated_payloads_give_the_rows_of_a_strict_parser(spark):
     assert_rows(formatted, ((payload, *by_hand.log_row(payload)) for payload in payloads))
 
 
+def test_in_wide_objects_too_the_last_of_repeated_keys_counts(spark):
+    dice = random.Random(11)
+    keys = [*by_hand.TEXT_KEYS, "parsed_time", "corrupt", "Host", "", "é", "\uff21", "😀", *map(str, range(40))]
+    kinds = {'"x"': "string", '"7"': "string", '"[]"': "string", "null": "null", "7": "number", "1e400": "number"}
+    kinds |= {"false": "boolean", "[{}]": "array", '{"host":1,"host":2}': "object"}
+    weights = [10] * 4 + [1] * 5
+    objects = [[(dice.choice(keys), *dice.choices(list(kinds), weights)) for _ in range(n % 150)] for n in range(900)]
+    payloads = ["{" + ",".join(f"{json.dumps(key)}:{value}" for key, value in entries) + "}" for entries in objects]
+    frame = payload_frame(spark, payloads).withColumn("received_at", F.lit(awkward.NEW_YEAR))
+
+    assert_rows(rows.format_rows(frame), map(by_hand.log_row, payloads))
+    sent = Counter((key, kinds[value]) for entries in objects for key, value in dict(entries).items())
+    profile = payload_key_profile(frame).select("key_name", "json_type", "deliveries")
+    assert_rows(profile, ((*entry, count) for entry, count in sent.items()))
+
+
 def test_event_times_are_cut_to_microseconds_and_kept_within_the_calendar(spark):
     cases = {
         '"2016-03-05T14:02:11+13:00"': datetime(2016, 3, 5, 1, 2, 11),
