@@ -8,16 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAILY_SUFFIX
-from logweir.operators.enrichment import Machines, enrich
-from logweir.operators.records import add_parsed_time, drop_unmatched, parse_syslog
+from logweir.functions.times import DAILY_SUFFIX, MINUTE, time_slot
+from logweir.operators.comparison import missing_rows
+from logweir.operators.enrichment import Machines, enrich, enrich_as_of, parse_and_time
+from logweir.operators.records import drop_unmatched
 from logweir.operators.rows import escape_fields, format_rows, restore_messages
+from logweir.operators.segments import join_continuation_lines
+from logweir.operators.sharding import shard_name
+from logweir.scratch import materialize, temporary_space
 from logweir.sinks.control import log_counts
 from logweir.sinks.staging import is_retry
 from logweir.sinks.tables import Table
 from logweir.sinks.topic import publish_topic
 from logweir.sources.archive import read_archive
-from logweir.sources.rotated_files import file_lines, rotated_system_logs, unreadable_files
+from logweir.sources.rotated_files import file_lines, rotated_system_logs, system_logs, unreadable_files
 from logweir.sources.topic import Topic
 
 
@@ -32,15 +36,63 @@ def backfill_rotated_files(
     """
     rotated, seen = rotated_system_logs(files), Observation()
     unreadable_files(rotated).write.parquet(rejects, mode="append")
-    records = drop_unmatched(enrich(add_parsed_time(parse_syslog(file_lines(rotated))), machines), seen)
-    shard = F.date_format(F.coalesce("time_stamp", "modified_at"), DAILY_SUFFIX)
-    rows = escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard)
-    if is_retry(table.append(rows, write_id)):
+    records = drop_unmatched(enrich(parse_and_time(file_lines(rotated)), machines), seen)
+    if is_retry(table.append(_rows_by_event_day(records), write_id)):
         return {}
     log_counts(f"backfill of {table.name}", seen.get)
     return seen.get
 
 
+def collect_lines(files: DataFrame, folder: str, rejects: str) -> None:
+    """Write the system logs among `files`, current or rotated, to the new `folder` as a `log_lines` table.
+
+    That table knows each line's place in its file, which the jobs on whole segments need. Each file is a
+    segment. Unreadable files are listed in `rejects`, as by `backfill_rotated_files`.
+    """
+    logs = system_logs(files)
+    lines = file_lines(logs).withColumns({"line_id": F.monotonically_increasing_id(), "segment_id": F.col("file_id")})
+    columns = ("line_id", "segment_id", "byte_offset", "source_host", "tag", "line", "modified_at")
+    lines.select(*columns).write.parquet(folder)
+    unreadable_files(logs.drop("tag")).write.parquet(rejects, mode="append")
+
+
+def backfill_whole_records(
+    lines: DataFrame, machines: DataFrame, changes: DataFrame | None, table: Table, write_id: str | None = None
+) -> None:
+    """Append finished segments to a sharded table by event day, keeping all that shipping line by line loses.
+
+    Stack traces stay with their first line, dated lines are read too, and text in neither format becomes an
+    untimed row. Times are read on each machine's own clock. Given the machines' `changes`, a record gets the
+    values that were in force when it was logged.
+    """
+    texts = join_continuation_lines(lines, keep=["source_host", "modified_at"]).withColumnRenamed("record_text", "line")
+    fallbacks = {"host": F.coalesce("host", "source_host"), "message": F.coalesce("message", "line")}
+    records = parse_and_time(texts, machines, dated_lines=True).withColumns(fallbacks).drop("line", "parsed_time")
+    with temporary_space(table.spark):
+        if changes is None:
+            enriched = enrich(records, machines)
+        else:
+            enriched = enrich_as_of(materialize(records), machines, changes)
+        table.append(_rows_by_event_day(enriched), write_id)
+
+
+def load_missing_rows(deliveries: DataFrame, table: Table, suffix: str = DAILY_SUFFIX, escape: bool = True) -> None:
+    """Append just those rows of recorded `deliveries` that their shards lack, as after a lost checkpoint.
+
+    The table must have been loaded by the deliveries' `received_at`, with the same `suffix` and `escape`, and its
+    loader must be stopped. Stored rows have no id, so equal rows are matched by number. A second run adds nothing.
+    """
+    placed = shard_name(deliveries, suffix=suffix)
+    if not placed.where(F.col("received_at").isNull()).isEmpty():
+        raise ValueError("some deliveries have no received_at, so their shard is unknown")
+    shards = table.partitions_of(placed)
+    table.recover(shards)
+    wanted = format_rows(placed, escape, keep=["shard"]).drop("status")
+    # An outage loses the events of a stretch of time, so most minutes agree and need no closer look.
+    minute = F.struct("shard", time_slot("time_stamp", MINUTE))
+    table.append(missing_rows(wanted, table.read(shards), minute))
+
+
 def replay_archive(archive: str, table: Table, write_id: str | None = None) -> None:
     """Append one log row or error row for each line of a text archive to an unpartitioned table."""
     table.append(format_rows(read_archive(table.spark, archive).toDF("payload")), write_id)
@@ -49,3 +101,9 @@ def replay_archive(archive: str, table: Table, write_id: str | None = None) -> N
 def republish_log_rows(stored: DataFrame, topic: Topic) -> None:
     """Publish stored log rows as messages again, so that another loader can take them."""
     publish_topic(restore_messages(stored), topic)
+
+
+def _rows_by_event_day(records: DataFrame) -> DataFrame:
+    """Enriched records as log rows, in the shard of their own day or, if untimed, of their file's."""
+    shard = F.date_format(F.coalesce("time_stamp", "modified_at"), DAILY_SUFFIX)
+    return escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard)

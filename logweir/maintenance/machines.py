@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.operators.ordered import time_block, with_neighbours
 from logweir.operators.sharding import hash_bucket
 from logweir.schemas import INPUT_TABLES, MACHINE_FIELDS
 from logweir.sinks.tables import Table, ensure_table
@@ -39,3 +40,19 @@ def merge_machine_changes(table: Table, changes: DataFrame) -> None:
 def current_machines(table: Table) -> DataFrame:
     """The machines in service, with `changed_at` null for those that were never edited."""
     return table.read().where(~F.col("retired")).select("source_host", *_VALUES, "changed_at")
+
+
+def machine_history(machines: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per machine and period of service under one configuration, from `valid_from` to before `valid_until`.
+
+    The initial configuration has no start, and the current one no end. While a machine is retired it has no row.
+    """
+    versions = changes.unionByName(machines.withColumn("retired", F.lit(False)), allowMissingColumns=True)
+    deciding = versions.groupBy("source_host", F.col("changed_at").alias("valid_from")).agg(
+        F.max(F.struct("change_id", "retired", *_VALUES)).alias("deciding")
+    )
+    paired = with_neighbours(
+        deciding, ["source_host"], ["valid_from"], [time_block("valid_from")], F.struct("valid_from"), {"next": 1}
+    )
+    periods = paired.select("source_host", "valid_from", F.col("next.valid_from").alias("valid_until"), "deciding.*")
+    return periods.where(~F.col("retired")).drop("retired")

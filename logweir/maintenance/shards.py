@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import DAILY_SUFFIX, shard_date
+from logweir.operators.comparison import differing_parts
 from logweir.schemas import LOG_ROW
 from logweir.session import default_settings
 from logweir.sinks.tables import ConcurrentWriteError, Table
@@ -49,7 +51,7 @@ def expire_shards(table: Table, cold: Table, keep_days: int = 14) -> list[str]:
     files = table.files_of(expired)
     if first_copies := sorted(set(expired) - set(cold.partitions())):
         cold.replace(table.read(first_copies))
-    for shard in table.partitions_of(_digests(table.read(expired)).exceptAll(_digests(cold.read(expired)))):
+    for shard in table.partitions_of(differing_parts(table.read(expired), cold.read(expired), "shard")):
         if shard in first_copies:
             raise OSError(f"the cold copy of shard {shard} differs from the original")
         content_id = hashlib.sha256("\n".join(sorted(table.files_of([shard]))).encode()).hexdigest()
@@ -67,11 +69,14 @@ def shard_files(table: Table) -> DataFrame:
     return files.groupBy("shard").agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
-def compact_shards(table: Table, target_bytes: int = TARGET_FILE_BYTES, before: str | None = None) -> list[str]:
+def compact_shards(
+    table: Table, target_bytes: int = TARGET_FILE_BYTES, before: str | None = None, sort_by: Sequence[str] = ()
+) -> list[str]:
     """Merge each shard's small files into files of about `target_bytes`, and return the shards rewritten.
 
     Files are concatenated without a shuffle, by as many tasks as a shard needs files. While a loader runs, pass
-    its current shard as `before`, to compact only those that are closed.
+    its current shard as `before`, to compact only those that are closed. `sort_by` orders the rows within each
+    new file, which lets filters on those columns skip most of its pages.
     """
     wanted = {}
     for shard, files, size in sorted(shard_files(table).collect()):
@@ -81,14 +86,8 @@ def compact_shards(table: Table, target_bytes: int = TARGET_FILE_BYTES, before:
     shards = list(wanted)
     for first in range(0, len(shards), SHARDS_PER_COMPACTION):
         group = shards[first : first + SHARDS_PER_COMPACTION]
-        merged = (table.read([shard]).coalesce(wanted[shard]) for shard in group)
+        merged = reduce(DataFrame.union, (table.read([shard]).coalesce(wanted[shard]) for shard in group))
         # Otherwise Spark would fuse the shards that need one file each into a single task.
         with default_settings(table.spark, {"spark.sql.unionOutputPartitioning": "false"}):
-            table.replace(reduce(DataFrame.union, merged), group)
+            table.replace(merged.sortWithinPartitions(table.partition_by, *sort_by), group)
     return shards
-
-
-def _digests(rows: DataFrame) -> DataFrame:
-    """Each shard's row count and a checksum that does not depend on the order of its rows."""
-    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20, 0)"))
-    return rows.groupBy("shard").agg(F.count("*").alias("rows"), checksum.alias("checksum"))

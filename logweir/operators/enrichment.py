@@ -8,14 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.syslog import known_zone
-from logweir.operators.joins import Lookup, measured_bytes
+from logweir.operators.joins import Lookup, lookup_join, measured_bytes
 from logweir.operators.ordered import running, time_block
-from logweir.operators.records import add_parsed_time
+from logweir.operators.records import accept_dated_lines, add_parsed_time, parse_syslog
 from logweir.schemas import MACHINE_FIELDS
 
 # A fleet's lookup table, keyed by `source_host`, or the constants of a single machine.
 Machines = DataFrame | Mapping[str, str | None]
 
+# Up to this many changes of a machine are listed in one row of a lookup.
+LISTED_CHANGES = 32
+
 
 def join_machines(rows: DataFrame, machines: DataFrame, key: Column, values: Column) -> DataFrame:
     """Add `machine`: `values` of the machine whose `source_host` is the row's `key`, null if it is unlisted.
@@ -56,37 +59,67 @@ def add_zoned_time(records: DataFrame, machines: DataFrame, year: int | None = N
     return add_parsed_time(zoned, zone=F.when(is_set, F.col("machine.id")).otherwise("UTC"), year=year).drop("machine")
 
 
-def enrich_as_of(records: DataFrame, machines: DataFrame, changes: DataFrame) -> DataFrame:
+def parse_and_time(
+    lines: DataFrame, clocks: DataFrame | None = None, year: int | None = None, dated_lines: bool = False
+) -> DataFrame:
+    """`parse_syslog`, then `add_zoned_time` by the machine lookup `clocks`, or `add_parsed_time` without one.
+
+    With `dated_lines`, lines that start with a full date count as `matched` too.
+    """
+    parsed = parse_syslog(lines)
+    timed = add_parsed_time(parsed, year=year) if clocks is None else add_zoned_time(parsed, clocks, year)
+    if not dated_lines:
+        return timed
+    return accept_dated_lines(timed, None if clocks is None else known_zone(lines.sparkSession, "time_zone"))
+
+
+def enrich_as_of(
+    records: DataFrame, machines: DataFrame, changes: DataFrame, listed_changes: int = LISTED_CHANGES
+) -> DataFrame:
     """`enrich` with the values in force at each record's `time_stamp`, or `modified_at` if it has none.
 
     The machine's latest change up to then decides, ties going to the greatest id, which is added as
     `change_id`. Before its first change `machines` applies, and while it is retired it counts as unlisted.
 
-    Records are never paired with a machine's changes. Their distinct moments are merged with the changes in
-    time order, and each record then finds its moment by an equi-join. Runs of `line_id` salt that join, in case
-    one moment has a flood of records.
+    Most machines change rarely, so their records pick from a short list in a lookup. Only the records of
+    machines with more than `listed_changes` are shuffled to be merged with their changes.
     """
-    moment = {
-        "_moment": F.coalesce("time_stamp", "modified_at"),
-        "_run": F.pmod(F.shiftright("line_id", 14), F.lit(1024)),
-    }
-    timed, keys = records.withColumns(moment), ["source_host", *moment]
-    listed = join_machines(timed, machines, F.col("source_host"), F.struct(*MACHINE_FIELDS))
-    joined = listed.join(_changes_in_force(timed.select(keys).distinct(), changes), keys, "left")
-    machine = F.when(F.col("_change").isNull(), F.col("machine")).otherwise(F.col("_change.machine"))
-    decided = joined.withColumns({"change_id": F.col("_change.change_id"), "machine": machine})
-    return _apply_machine(decided).drop("_change", *moment)
-
-
-def _changes_in_force(moments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The `moments` that follow a change of their machine, with the latest such `_change`."""
     values = F.when(~F.col("retired"), F.struct(*MACHINE_FIELDS)).alias("machine")
     edits = changes.groupBy("source_host", F.col("changed_at").alias("_moment")).agg(
         F.max(F.struct("changed_at", "change_id", values)).alias("_edit")
     )
-    timeline = edits.unionByName(moments, allowMissingColumns=True)
+    timed = records.withColumn("_moment", F.coalesce("time_stamp", "modified_at"))
+    restless = Lookup.measure(edits.groupBy("source_host").count().where(F.col("count") > listed_changes).drop("count"))
+    if restless.size:
+        few, many = ([restless.join(rows, ["source_host"], how) for rows in (timed, edits)] for how in ("anti", "semi"))
+        changed = _pick_from_lists(*few).unionByName(_merge_in_time_order(*many))
+    else:
+        changed = _pick_from_lists(timed, edits)
+    listed = join_machines(changed, machines, F.col("source_host"), F.struct(*MACHINE_FIELDS))
+    machine = F.when(F.col("_change").isNull(), F.col("machine")).otherwise(F.col("_change.machine"))
+    decided = listed.withColumns({"change_id": F.col("_change.change_id"), "machine": machine})
+    return _apply_machine(decided).drop("_change", "_moment")
+
+
+def _pick_from_lists(records: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add `_change`, the latest `_edit` up to each record's `_moment`, where every machine has few edits."""
+    lists = edits.groupBy("source_host").agg(F.collect_list("_edit").alias("_edits"))
+    made = F.filter("_edits", lambda edit: edit["changed_at"] <= F.col("_moment"))
+    return lookup_join(records, lists, ["source_host"]).withColumn("_change", F.array_max(made)).drop("_edits")
+
+
+def _merge_in_time_order(records: DataFrame, edits: DataFrame) -> DataFrame:
+    """`_pick_from_lists` for any number of edits.
+
+    The records' distinct moments are swept together with the edits, and each record then finds its moment by an
+    equi-join. Runs of `line_id` salt that join, in case one moment has a flood of records.
+    """
+    salted = records.withColumn("_run", F.pmod(F.shiftright("line_id", 14), F.lit(1024)))
+    keys = ["source_host", "_moment", "_run"]
+    timeline = edits.unionByName(salted.select(keys).distinct(), allowMissingColumns=True)
     swept = running(timeline, ["source_host"], F.col("_moment"), time_block("_moment"), "_edit", F.max, "_change")
-    return swept.where(F.col("_edit").isNull() & F.col("_change").isNotNull()).drop("_edit")
+    in_force = swept.where(F.col("_edit").isNull() & F.col("_change").isNotNull()).drop("_edit")
+    return salted.join(in_force, keys, "left").drop("_run")
 
 
 def _machine_name(records: DataFrame) -> Column:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from logweir.functions import syslog
 from logweir.functions.tags import BAN_TAG
-from logweir.functions.times import ISO_SECONDS, iso_instant, within_calendar
+from logweir.functions.times import ISO_MICROS, ISO_SECONDS, iso_instant, within_calendar
 from logweir.schemas import MESSAGE_KEYS
 from logweir.session import configure
 
-_DATED_LINE = (
+DATED_LINE = (
     r"(?s)\A([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}) "
     r"([A-Za-z0-9_/.-]+) *(?:\[([0-9]+)\])?: *(.*)"
 )
@@ -80,15 +80,28 @@ def recover_dated_lines(lines: DataFrame, tag: str = BAN_TAG) -> DataFrame:
 
     Adds `time_stamp` (UTC; null if impossible), `ident`, `pid` and `message`. Such lines name no host.
     """
-    time, ident, pid, message = (F.regexp_extract("line", _DATED_LINE, group) for group in range(1, 5))
-    return lines.where((F.col("tag") == tag) & F.col("line").rlike(_DATED_LINE)).withColumns(
-        {
-            "time_stamp": within_calendar(iso_instant(F.translate(time, ",", "."))),
-            "ident": ident,
-            "pid": _empty_to_null(pid),
-            "message": message,
-        }
-    )
+    dated = lines.where((F.col("tag") == tag) & F.col("line").rlike(DATED_LINE))
+    return dated.withColumns(_dated_fields()).drop("time")
+
+
+def accept_dated_lines(timed: DataFrame, zone: Column | None = None) -> DataFrame:
+    """After `add_parsed_time`, turn the lines that `recover_dated_lines` can read into `matched` records too.
+
+    Their host is the `source_host`, and their time is read in `zone`, UTC by default.
+    """
+    fields = _dated_fields() | {"host": F.col("source_host"), "matched": F.lit(True)}
+    if zone is not None:
+        fields["time_stamp"] = within_calendar(F.to_utc_timestamp(fields["time_stamp"], zone))
+    fields["parsed_time"] = F.date_format(fields["time_stamp"], ISO_MICROS)
+    marked = timed.withColumn("_is_dated", ~F.col("matched") & F.col("line").rlike(DATED_LINE))
+    merged = {name: F.when(F.col("_is_dated"), value).otherwise(F.col(name)) for name, value in fields.items()}
+    return marked.withColumns(merged).drop("_is_dated")
+
+
+def _dated_fields() -> dict[str, Column]:
+    time, ident, pid, message = (F.regexp_extract("line", DATED_LINE, group) for group in range(1, 5))
+    instant = within_calendar(iso_instant(F.translate(time, ",", ".")))
+    return {"time": time, "time_stamp": instant, "ident": ident, "pid": _empty_to_null(pid), "message": message}
 
 
 def _empty_to_null(text: Column) -> Column:

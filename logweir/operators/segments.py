@@ -21,7 +21,7 @@ BLOCK_BYTES = 1 << 20
 COPIES_PER_CHUNK = 10_000
 
 # The id orders the copies of a line that was collected twice.
-_LINE_ORDER = ("byte_offset", "line_id")
+LINE_ORDER = ("byte_offset", "line_id")
 _REPEAT_NOTICE = r"\Alast message repeated ([0-9]{1,9}) times\z"
 
 
@@ -39,16 +39,18 @@ def unread_lines(lines: DataFrame, positions: DataFrame) -> DataFrame:
     return placed.where(F.col("byte_offset") >= F.col("resumed_at"))
 
 
-def join_continuation_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def join_continuation_lines(lines: DataFrame, block_bytes: int = BLOCK_BYTES, keep: Sequence[str] = ()) -> DataFrame:
     """Reassemble multi-line records, such as stack traces: `line_id, line_count, record_text`.
 
-    A line that begins with a space or a tab continues the record before it in the same segment.
+    A line that begins with a space or a tab continues the record before it in the same segment. `keep` names
+    further columns to take from a record's first line.
     """
     starts = ~F.substring("line", 1, 1).isin(" ", "\t")
     pieces = lines.withColumns({"starts": starts, "line_count": F.lit(1), "record_text": F.col("line")})
-    texts = F.sort_array(F.collect_list(F.struct(*_LINE_ORDER, "record_text")))["record_text"]
+    texts = F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "record_text")))["record_text"]
     merge = [F.sum("line_count").alias("line_count"), F.array_join(texts, "\n").alias("record_text")]
-    return _merge_runs(pieces, merge, block_bytes).select("line_id", "line_count", "record_text")
+    merge += [F.min_by(name, F.struct(*LINE_ORDER)).alias(name) for name in keep]
+    return _merge_runs(pieces, merge, block_bytes).select("line_id", "line_count", "record_text", *keep)
 
 
 def resolve_repeat_notices(records: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -78,7 +80,7 @@ def lines_around_match(
     candidates = lookup_join(marked, with_hits, ["segment_id"], "semi")
     offsets = {f"_hit_{context + step}": step for step in range(-context, context + 1) if step}
     block = floor_div(F.col("byte_offset"), block_bytes)
-    near = with_neighbours(candidates, ["segment_id"], _LINE_ORDER, [block], F.col("is_hit"), offsets)
+    near = with_neighbours(candidates, ["segment_id"], LINE_ORDER, [block], F.col("is_hit"), offsets)
     return near.where(F.greatest("is_hit", *offsets)).select(*marked.columns)
 
 
@@ -119,13 +121,13 @@ def _merge_runs(pieces: DataFrame, merge: Sequence[Column], block_bytes: int) ->
     """
 
     def merge_within(rows: DataFrame, keys: list[str]) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(*_LINE_ORDER)
+        in_order = Window.partitionBy(*keys).orderBy(*LINE_ORDER)
         runs = rows.withColumns(
             {"_run": F.count_if("starts").over(in_order), "_is_last": F.lead("line_id").over(in_order).isNull()}
         )
-        first = F.min(F.struct(*_LINE_ORDER))
+        first = F.min(F.struct(*LINE_ORDER))
         return runs.groupBy(*keys, "_run").agg(
-            *(first[name].alias(name) for name in _LINE_ORDER),
+            *(first[name].alias(name) for name in LINE_ORDER),
             F.max("starts").alias("starts"),
             F.max("_is_last").alias("_is_last"),
             *merge,

@@ -50,13 +50,23 @@ class Shards:
 
     def read(self) -> DataFrame:
         """Every stored row: `table_name`, which is its shard's full name, and the log columns."""
+        return self.between().select(table_name(self.prefix, F.col("shard")).alias("table_name"), *LOG_COLUMNS)
+
+    def between(self, first: str | None = None, last: str | None = None) -> DataFrame:
+        """`shard` and the log columns of the shards from `first` to `last`, both included. Others are not read."""
+
+        def is_wanted(shard: str) -> bool:
+            return (first or shard) <= shard <= (last or shard)
+
         if self.layout == "partitions":
-            rows = self.partitioned_table().read()
+            table = self.partitioned_table()
+            rows = table.read(filter(is_wanted, table.partitions())) if first or last else table.read()
         else:
-            parts = (self._table(shard).read().withColumn("shard", F.lit(shard)) for shard in self._table_shards())
+            shards = filter(is_wanted, self._table_shards())
+            parts = (self._table(shard).read().withColumn("shard", F.lit(shard)) for shard in shards)
             nothing = self.spark.createDataFrame([], f"shard STRING, {LOG_ROW}").limit(0)
             rows = reduce(DataFrame.unionByName, parts, nothing)
-        return rows.select(table_name(self.prefix, F.col("shard")).alias("table_name"), *LOG_COLUMNS)
+        return rows.select("shard", *LOG_COLUMNS)
 
     def _table_shards(self) -> list[str]:
         """The shards that have a table, or that had one in an earlier session whose catalog is gone."""

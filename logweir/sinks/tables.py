@@ -185,6 +185,12 @@ class Table:
         """Point the catalog at the newest stored folder of every partition."""
         self._point_at(self._stored_partitions())
 
+    def recover(self, partitions: Sequence[str]) -> None:
+        """Let readers see whatever other sessions, or appends that were cut short, have put into `partitions`."""
+        unlisted = set(partitions) - set(self.partitions())
+        self._point_at({value: folder for value, folder in self._stored_partitions().items() if value in unlisted})
+        self._refresh()
+
     def unused_folders(self) -> list[str]:
         """Folders whose files were superseded or released. The table no longer needs them."""
         # After an interrupted rewrite, the catalog may still point at a folder that is not the newest.

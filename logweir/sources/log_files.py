@@ -62,10 +62,14 @@ def read_sources(spark: SparkSession, sources: Mapping[str, str], streaming: boo
 
 
 def read_file_copies(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `<root>/var/log/*/` as one row of bytes, in the shape of the `log_files` table."""
+    """Every file under `<root>/var/log/*/` as one row of bytes, in the shape of the `log_files` table.
+
+    A file whose name gives no id is numbered by a hash of its path.
+    """
     files = configure(spark).read.format("binaryFile").load(f"{root.rstrip('/')}/var/log/*")
     file_path = F.regexp_extract("path", "(/var/log/[^/]+)/[^/]+$", 1).alias("file_path")
-    return _with_origin(files).select("file_id", "source_host", file_path, "modified_at", "content")
+    file_id = F.coalesce("file_id", F.xxhash64("path")).alias("file_id")
+    return _with_origin(files).select(file_id, "source_host", file_path, "modified_at", "content")
 
 
 def _with_origin(files: DataFrame) -> DataFrame:

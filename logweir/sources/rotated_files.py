@@ -2,7 +2,7 @@
 
 Spark's own gzip reader either fails the job on a damaged file or keeps the lines before the damage. Here a
 damaged file gives no lines at all and is listed instead, so it can be copied again and loaded without
-repeats. Python only inflates; the lines are split and parsed in the JVM.
+repeats. Python only inflates and notes where lines start; they are split and parsed in the JVM.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -28,15 +29,22 @@ from logweir.functions.text import split_lines
 CHUNK_BYTES = 1 << 20
 LARGE_FILE_BYTES = 16 << 20
 
-_ROTATED_PATH = rf"\A(?:{'|'.join(map(re.escape, SYSTEM_LOGS))})\.[0-9]+(?:\.gz)?\z"
+_ROTATION = r"\.[0-9]+(?:\.gz)?\z"
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def system_logs(files: DataFrame) -> DataFrame:
+    """Keep the copies of the system logs, current or rotated, and add their `tag`."""
+    tags = F.create_map(*(F.lit(text) for source in SYSTEM_LOGS.items() for text in source))
+    tagged = files.withColumn("tag", F.try_element_at(tags, F.regexp_replace("file_path", _ROTATION, "")))
+    return tagged.where(F.col("tag").isNotNull())
+
+
 def rotated_system_logs(files: DataFrame) -> DataFrame:
     """Keep the rotated copies of the system logs, such as `syslog.1` and `kern.log.2.gz`."""
-    return files.where(F.col("file_path").rlike(_ROTATED_PATH))
+    return system_logs(files).where(F.col("file_path").rlike(_ROTATION)).drop("tag")
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
@@ -49,15 +57,17 @@ def unreadable_files(files: DataFrame) -> DataFrame:
 
 
 def file_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per line of each readable file, with `line` in place of its content.
+    """One row per line of each readable file, with `byte_offset` and `line` in place of its content.
 
-    Only one task can inflate a file, but the chunks of a large one are dealt out for the far costlier parsing.
+    Offsets count the bytes of the inflated file. Only one task can inflate a file, but the chunks of a large one
+    are dealt out for the far costlier parsing.
     """
     is_large = F.octet_length("content") > large_file_bytes
-    small, large = (files.where(size).mapInArrow(_inflate, files.schema) for size in (~is_large, is_large))
-    chunks = small.union(large.hint("rebalance"))
+    chunk_schema = files.withColumn("byte_offset", F.lit(None).cast("array<bigint>")).schema
+    small, large = (files.where(size).mapInArrow(_inflate, chunk_schema) for size in (~is_large, is_large))
     text = F.make_valid_utf8(F.col("content").cast("string"))
-    return chunks.withColumn("content", split_lines(text)).withColumn("line", F.explode("content")).drop("content")
+    chunks = small.union(large.hint("rebalance")).withColumn("line", split_lines(text))
+    return chunks.select(*files.drop("content").columns, F.inline(F.arrays_zip("byte_offset", "line")))
 
 
 def _gzip_damage(content: bytes | None) -> str | None:
@@ -75,8 +85,8 @@ def _gzip_damage(content: bytes | None) -> str | None:
     return None
 
 
-def _chunks(file_path: str, content: bytes) -> Iterator[bytes]:
-    """A file's text in chunks of whole lines; nothing if it is damaged."""
+def _chunks(file_path: str, content: bytes) -> Iterator[tuple[int, bytes]]:
+    """A file's text in chunks of whole lines, each with its offset; nothing if it is damaged."""
     stream: BinaryIO = io.BytesIO(content)
     if file_path.endswith(".gz"):
         if _gzip_damage(content):
@@ -84,29 +94,35 @@ def _chunks(file_path: str, content: bytes) -> Iterator[bytes]:
         stream = gzip.open(stream)
     chunk = stream.read(CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
     while chunk:
-        yield chunk + stream.readline()
+        chunk += stream.readline()
+        yield stream.tell() - len(chunk), chunk
         chunk = stream.read(CHUNK_BYTES)
 
 
 def _inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each file with one row per chunk, passing rows on whenever a chunk's worth has gathered."""
     for files in batches:
-        owners, chunks, size = [], [], 0
+        gathered, size = [], 0
         for row, (path, content) in enumerate(zip(files["file_path"], files["content"], strict=True)):
-            for chunk in _chunks(path.as_py(), content.as_py()):
-                owners.append(row)
-                chunks.append(chunk)
+            for offset, chunk in _chunks(path.as_py(), content.as_py()):
+                gathered.append((row, chunk, offset + _line_starts(chunk)))
                 size += len(chunk)
                 if size >= CHUNK_BYTES:
-                    yield _with_content(files, owners, chunks)
-                    owners, chunks, size = [], [], 0
-        if chunks:
-            yield _with_content(files, owners, chunks)
+                    yield _chunk_rows(files, gathered)
+                    gathered, size = [], 0
+        if gathered:
+            yield _chunk_rows(files, gathered)
+
+
+def _line_starts(chunk: bytes) -> np.ndarray:
+    bytes_before = np.frombuffer(b"\n" + chunk[:-1], np.uint8)
+    return np.flatnonzero(bytes_before == ord("\n"))
 
 
-def _with_content(files: pa.RecordBatch, owners: list[int], chunks: list[bytes]) -> pa.RecordBatch:
-    columns = [
-        pa.array(chunks, field.type) if field.name == "content" else files[field.name].take(owners)
+def _chunk_rows(files: pa.RecordBatch, gathered: list[tuple[int, bytes, np.ndarray]]) -> pa.RecordBatch:
+    owners, chunks, line_starts = map(list, zip(*gathered, strict=True))
+    columns = {
+        field.name: pa.array(chunks, field.type) if field.name == "content" else files[field.name].take(owners)
         for field in files.schema
-    ]
-    return pa.record_batch(columns, schema=files.schema)
+    }
+    return pa.RecordBatch.from_pydict({**columns, "byte_offset": pa.array(line_starts, pa.list_(pa.int64()))})

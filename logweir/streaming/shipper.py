@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.folders import SharedPath
-from logweir.operators.enrichment import Machines, add_zoned_time, enrich
-from logweir.operators.records import add_parsed_time, drop_unmatched, encode_json, parse_syslog
+from logweir.operators.enrichment import Machines, enrich, parse_and_time
+from logweir.operators.records import drop_unmatched, encode_json
 from logweir.operators.routing import Rule, route_by_tag
 from logweir.sinks.control import FLUSH_INTERVAL
 from logweir.sinks.files import write_output
@@ -30,19 +30,20 @@ def ship_logs(
     *,
     year: int | None = None,
     local_clocks: bool = False,
+    dated_lines: bool = False,
     interval: str | None = FLUSH_INTERVAL,
 ) -> StreamingQuery:
     """Parse, timestamp and enrich log lines, and publish one JSON message for each.
 
     `sources` maps tags to folders of segments, or is a stream of lines already. Lines that are not syslog are
-    not published; each batch reports them as `unmatched_lines`. Times are read as UTC, or with `local_clocks`
-    in each machine's own zone, and in the year nearest their file's unless `year` is given.
+    not published; each batch reports them as `unmatched_lines`. With `dated_lines`, those that start with a
+    full date, as ban logs do, are published too. Times are read as UTC, or with `local_clocks` in each machine's
+    own zone, and in the year nearest their file's unless `year` is given.
     """
     if local_clocks and not isinstance(machines, DataFrame):
         raise ValueError("local clocks need a machine lookup with a time_zone column")
     lines = sources if isinstance(sources, DataFrame) else follow_sources(spark, sources)
-    parsed = parse_syslog(lines)
-    timed = add_zoned_time(parsed, machines, year) if local_clocks else add_parsed_time(parsed, year=year)
+    timed = parse_and_time(lines, machines if local_clocks else None, year, dated_lines)
     records = drop_unmatched(enrich(timed, machines), "shipping")
     return publish_topic(encode_json(records), topic, checkpoint, interval)
 
