@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.aggregates import commonest
-from logweir.functions.tags import SYSTEM_TAGS
+from logweir.functions.tags import SYSTEM_TAGS, tag_matches
 from logweir.functions.times import MINUTE, floor_div
 from logweir.operators.enrichment import add_zoned_time
 from logweir.operators.filters import where_computed
-from logweir.operators.records import add_parsed_time, parse_syslog, syslog_records
+from logweir.operators.ordered import with_neighbours
+from logweir.operators.records import DATED_LINE, add_parsed_time, parse_syslog, syslog_records
+from logweir.operators.routing import Rule, load_rule_sets
+from logweir.operators.segments import BLOCK_BYTES, LINE_ORDER, unread_lines
 
 _QUARTER_HOUR = 15 * MINUTE
 
+# Why a line is not syslog. The first reason whose pattern fits is given.
+_UNMATCHED_REASONS = {
+    "blank": r"\A[ \t\r]*\z",
+    "continuation": r"\A[ \t]",
+    "dated": DATED_LINE,
+    "priority prefix": r"\A<[0-9]{1,3}>",
+    "cut short": r"\A[A-Z][a-z]{2} +[0-9]{1,2} [0-9:]{0,8}(?: [^ ]*)?\z",
+}
+
 
 def source_parse_report(lines: DataFrame) -> DataFrame:
     """Per machine and tag, the lines that the shipper would drop or leave untimed, or that name another host."""
@@ -28,6 +41,68 @@ def source_parse_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_line_reasons(lines: DataFrame) -> DataFrame:
+    """Per tag, why the shipper would drop lines, on how many machines, and one `example` of each reason."""
+    reasons = (F.when(F.col("line").rlike(pattern), reason) for reason, pattern in _UNMATCHED_REASONS.items())
+    unmatched = parse_syslog(lines).where(~F.col("matched"))
+    return unmatched.groupBy("tag", F.coalesce(*reasons, F.lit("other")).alias("reason")).agg(
+        F.count("*").alias("line_count"),
+        F.count_distinct("source_host").alias("machine_count"),
+        F.min("line").alias("example"),
+    )
+
+
+def segment_gaps(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Per machine and tag, what the collector lost or repeated, judging by where each line starts and ends.
+
+    A gap is a line that starts after the end of the one before it. A loss at the end of a segment cannot be seen.
+    """
+    start = F.col("byte_offset")
+    extent = F.struct(start.alias("start"), (start + F.octet_length("line") + 1).alias("end"))
+    block = floor_div(start, block_bytes)
+    paired = with_neighbours(lines, ["segment_id"], LINE_ORDER, [block], extent, {"before": -1})
+    after_byte_order_mark = F.when(start == len(codecs.BOM_UTF8), start)
+    missing = F.greatest(start - F.coalesce("before.end", after_byte_order_mark, F.lit(0)), F.lit(0))
+    return paired.groupBy("source_host", "tag").agg(
+        F.count("*").alias("line_count"),
+        F.count_if(missing > 0).alias("gaps"),
+        F.sum(missing).alias("missing_bytes"),
+        F.count_if(start == F.col("before.start")).alias("repeated_lines"),
+    )
+
+
+def reader_backlog(lines: DataFrame, positions: DataFrame) -> DataFrame:
+    """How far behind each machine's reader of each source is, and since when. Those that caught up have no row."""
+    return (
+        unread_lines(lines.withColumn("bytes", F.octet_length("line") + 1), positions)
+        .groupBy("source_host", "tag")
+        .agg(
+            F.count_distinct("segment_id").alias("unread_segments"),
+            F.count("*").alias("unread_lines"),
+            F.sum("bytes").alias("unread_bytes"),
+            F.min("modified_at").alias("waiting_since"),
+        )
+    )
+
+
+def route_rule_usage(lines: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each routing rule with the lines that fit it and those that it gets, which exposes dead and misplaced rules.
+
+    `shadowed_by` is the earlier rule that takes most of the others. Patterns are tried once per tag, not per line.
+    """
+    tags = lines.groupBy("tag").agg(F.count("*").alias("lines"))
+    per_set = F.array(*map(_fitting_rule_ids, load_rule_sets(rules).values())).cast("array<array<bigint>>")
+    contests = tags.select("lines", F.explode(per_set).alias("fitting")).withColumn("rule_id", F.explode("fitting"))
+    rival = F.nullif(F.array_min("fitting"), F.col("rule_id")).alias("rival")
+    outcomes = contests.groupBy("rule_id", rival).agg(F.sum("lines").alias("lines"))
+    usage = outcomes.groupBy("rule_id").agg(
+        F.sum("lines").alias("fitting_lines"),
+        F.sum(F.when(F.col("rival").isNull(), F.col("lines"))).alias("routed_lines"),
+        commonest("rival", "lines").alias("shadowed_by"),
+    )
+    return rules.join(usage, "rule_id", "left").fillna(0, ["fitting_lines", "routed_lines"])
+
+
 def fleet_coverage(lines: DataFrame, machines: DataFrame, expected: Sequence[str] = SYSTEM_TAGS) -> DataFrame:
     """Per machine that is `listed` or has logged: its lines, and which `expected` tags it has not sent."""
     missing = (F.when(F.count_if(F.col("tag") == tag) == 0, tag) for tag in expected)
@@ -63,3 +138,8 @@ def clock_offsets(lines: DataFrame, machines: DataFrame) -> DataFrame:
         F.sum("count").alias("segments"),
         F.max("count").alias("agreeing_segments"),
     )
+
+
+def _fitting_rule_ids(rules: Sequence[Rule]) -> Column:
+    fits = (F.when(tag_matches(F.col("tag"), rule.tag_pattern), rule.rule_id) for rule in rules)
+    return F.array_compact(F.array(*fits))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.aggregates import sketch_lane
 from logweir.functions.json_values import json_type, parse_value
-from logweir.functions.times import HOUR, floor_div, seconds_between, shard_date, shifted, time_slot
+from logweir.functions.times import DAY, HOUR, floor_div, seconds_between, shard_date, shifted, time_slot
 from logweir.operators.filters import where_computed
 from logweir.operators.joins import lookup_join
 from logweir.operators.ordered import running
@@ -109,6 +109,33 @@ def redelivery_report(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def topic_backlog(deliveries: DataFrame) -> DataFrame:
+    """Per hour with traffic, how many messages were waiting in the topic, which tells when the loader fell behind.
+
+    A message waits from its publication to its first receipt. The backlog is read at the end of every second, so
+    the running sum behind it grows with the calendar and not with the traffic.
+    """
+    messages = deliveries.groupBy("message_id").agg(F.min("published_at").alias("in"), F.min("received_at").alias("out"))
+    messages = messages.withColumn("out", F.greatest("in", "out"))
+    ends = F.posexplode(F.array(F.unix_seconds("in"), F.unix_seconds("out"))).alias("end", "second")
+    is_receipt = F.col("end") == 1
+    seconds = messages.select(ends, seconds_between("in", "out").alias("wait")).groupBy("second").agg(
+        F.count_if(~is_receipt).alias("published"),
+        F.count_if(is_receipt).alias("received"),
+        F.max(F.when(is_receipt, F.col("wait"))).alias("wait"),
+    )
+    second, backlog = F.col("second"), F.col("backlog")
+    changes = materialize(seconds).withColumn("change", F.col("published") - F.col("received"))
+    swept = running(changes, [], second, floor_div(second, DAY), "change", F.sum, "backlog")
+    return swept.groupBy(F.timestamp_seconds(floor_div(second, HOUR) * HOUR).alias("hour_start")).agg(
+        F.sum("published").alias("published"),
+        F.sum("received").alias("received"),
+        F.max(F.greatest(backlog, backlog - F.col("change"))).alias("peak_backlog"),
+        F.max_by(backlog, second).alias("end_backlog"),
+        F.max("wait").alias("longest_wait_seconds"),
+    )
+
+
 def host_silences(deliveries: DataFrame, min_seconds: int = 12 * HOUR) -> DataFrame:
     """The periods of more than `min_seconds` between one message of a host and its next.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logweir import plans
 from logweir.analysis.volume import search_logs
+from logweir.cli.reports import REPORTS
 from logweir.maintenance import backfill, corrections, machines, shards
 from logweir.operators.enrichment import Machines
 from logweir.operators.routing import load_rule_sets
@@ -21,6 +22,7 @@ from logweir.sinks.control import supervise
 from logweir.sinks.log_tables import Shards
 from logweir.sinks.tables import Table, ensure_table
 from logweir.sources.log_files import read_file_copies, system_sources
+from logweir.sources.tables import table_path
 from logweir.sources.topic import Topic, read_deliveries, read_topic
 from logweir.streaming import alerts, attacks, loader, monitors, shipper
 
@@ -38,7 +40,7 @@ MONITORS = {
 def ship(spark: SparkSession, args: Namespace) -> None:
     """Parse and enrich log files, and publish them to the topic."""
     sources, lookup = _sources(args), _machines(spark, args)
-    options = {"year": args.year, "local_clocks": args.local_clocks, "interval": args.interval}
+    options = {name: getattr(args, name) for name in ("year", "local_clocks", "dated_lines", "interval")}
     supervise(shipper.ship_logs(spark, sources, lookup, _topic(args), args.checkpoint, **options))
 
 
@@ -81,6 +83,12 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     supervise(MONITORS[args.name](read_deliveries(spark, _topic(args)), args.table, args.checkpoint, args.interval))
 
 
+def watch_new(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of the kinds of message on the topic that the shards have never held."""
+    deliveries, history = read_deliveries(spark, _topic(args)), _stored_rows(spark, args)
+    supervise(monitors.watch_new_templates(deliveries, args.table, args.checkpoint, args.interval, history=history))
+
+
 def merge_machines(spark: SparkSession, args: Namespace) -> None:
     """Merge machines and their edits into the stored lookup, and give the machines that are in service."""
     table = machines.machine_table(spark, args.table)
@@ -98,14 +106,32 @@ def backfill_files(spark: SparkSession, args: Namespace) -> None:
     backfill.backfill_rotated_files(files, _machines(spark, args), table, args.rejects, args.write_id)
 
 
+def collect(spark: SparkSession, args: Namespace) -> None:
+    """Split copied system logs into the input table log_lines."""
+    backfill.collect_lines(read_file_copies(spark, args.log_root), table_path(args.data, "log_lines"), args.rejects)
+
+
+def backfill_records(spark: SparkSession, args: Namespace) -> None:
+    """Add collected lines to the sharded table as whole records, stack traces and dated lines included."""
+    lines = _input_table(spark, "log_lines", args.lines)
+    changes = _input_table(spark, "machine_changes", args.changes) if args.changes else None
+    backfill.backfill_whole_records(lines, _machines(spark, args), changes, _sharded_table(spark, args), args.write_id)
+
+
+def top_up(spark: SparkSession, args: Namespace) -> None:
+    """Load just those recorded deliveries that the sharded table lacks."""
+    deliveries = _input_table(spark, "topic_messages", args.deliveries)
+    backfill.load_missing_rows(deliveries, _sharded_table(spark, args), args.suffix, args.escape)
+
+
 def replay(spark: SparkSession, args: Namespace) -> None:
     """Load a text archive into one table."""
     backfill.replay_archive(args.archive, ensure_table(spark, f"{_database(args)}.{args.prefix}"), args.write_id)
 
 
 def republish(spark: SparkSession, args: Namespace) -> None:
-    """Publish the sharded table's log rows as messages again."""
-    backfill.republish_log_rows(_sharded_table(spark, args).read(), _topic(args))
+    """Publish the shards' log rows as messages again."""
+    backfill.republish_log_rows(_stored_rows(spark, args), _topic(args))
 
 
 def repair(spark: SparkSession, args: Namespace) -> None:
@@ -126,7 +152,8 @@ def reshard(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each shard's small files."""
-    print("rewritten shards:", *shards.compact_shards(_sharded_table(spark, args), before=args.before))
+    rewritten = shards.compact_shards(_sharded_table(spark, args), before=args.before, sort_by=args.sort_by)
+    print("rewritten shards:", *rewritten)
 
 
 def expire(spark: SparkSession, args: Namespace) -> None:
@@ -142,7 +169,12 @@ def unused(spark: SparkSession, args: Namespace) -> None:
 
 def search(spark: SparkSession, args: Namespace) -> None:
     """Search a range of shards for a phrase."""
-    _deliver(search_logs(_sharded_table(spark, args).read(), args.phrase, args.first, args.last), args)
+    _deliver(search_logs(_stored_rows(spark, args), args.phrase, args.first, args.last), args)
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Run a report or a model over the stored shards."""
+    _deliver(REPORTS[args.name](_stored_rows(spark, args)), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -150,12 +182,6 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _deliver(ready_made_runs()[args.name](spark, args.data), args)
 
 
-def describe_runs() -> str:
-    """One line for each ready-made run, saying what it gives."""
-    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in ready_made_runs().items()}
-    return "runs:\n" + "\n".join(f"  {name:28}{summary}" for name, summary in sorted(summaries.items()))
-
-
 def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions `(spark, data_dir)` of `logweir.plans`, by name."""
     modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "logweir.plans."))
@@ -197,6 +223,10 @@ def _sharded_table(spark: SparkSession, args: Namespace) -> Table:
     return Shards(spark, _database(args), args.prefix).partitioned_table()
 
 
+def _stored_rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return Shards(spark, _database(args), args.prefix, args.layout).between(args.first, args.last)
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 
 from logweir.cli import commands
+from logweir.cli.reports import REPORTS
 from logweir.functions.times import DAILY_SUFFIX
 from logweir.schemas import MACHINE_FIELDS
 from logweir.sinks.control import FLUSH_INTERVAL
@@ -40,17 +42,15 @@ def _add_streams(command: AddCommand) -> None:
     options = command(commands.ship, _source_options, _topic_options, _stream_options, _machine_options)
     options.add_argument("--year", type=int, help="year of the log lines, instead of the one nearest their file's")
     options.add_argument("--local-clocks", action="store_true", help="read times in each machine's time zone")
+    options.add_argument("--dated-lines", action="store_true", help="also ship lines that start with a full date")
 
     options = command(commands.fan_out, _source_options, _stream_options)
     options.add_argument("--rules", required=True, help="Parquet table of routing rules")
     options.add_argument("--rule-set", required=True)
     options.add_argument("--output", required=True, help="folder under which each route gets its own")
 
-    options = command(commands.load, _topic_options, _stream_options, _clock_option, _shard_options)
-    options.add_argument("--suffix", default=DAILY_SUFFIX, help="date pattern that names the shards")
+    options = command(commands.load, _topic_options, _stream_options, _clock_option, _layout_options, _row_options)
     options.add_argument("--split", action=BooleanOptionalAction, default=True, help="write shards, not one table")
-    options.add_argument("--layout", choices=LAYOUTS, default=LAYOUTS[0], help="what a shard is")
-    options.add_argument("--escape", action=BooleanOptionalAction, default=True, help="store text JSON-escaped")
 
     options = command(commands.load_clean, _topic_options, _stream_options, _table_option)
     options.add_argument("--quarantine", required=True, metavar="DATABASE.TABLE")
@@ -67,6 +67,8 @@ def _add_streams(command: AddCommand) -> None:
     options = command(commands.monitor, _topic_options, _stream_options, _table_option)
     options.add_argument("name", choices=commands.MONITORS)
 
+    command(commands.watch_new, _topic_options, _stream_options, _table_option, _range_options)
+
 
 def _add_maintenance(command: AddCommand) -> None:
     options = command(commands.merge_machines, _table_option, _output_options)
@@ -77,6 +79,19 @@ def _add_maintenance(command: AddCommand) -> None:
     options.add_argument("--log-root", required=True, help="folder under which the copies lie")
     options.add_argument("--rejects", required=True, help="folder in which to list unreadable files")
 
+    options = command(commands.collect)
+    options.add_argument("--log-root", required=True, help="folder under which the copies lie")
+    options.add_argument("--data", required=True, help="folder of input tables that has no log_lines yet")
+    options.add_argument("--rejects", required=True, help="folder in which to list unreadable files")
+
+    options = command(commands.backfill_records, _shard_options, _write_id_option)
+    options.add_argument("--lines", required=True, help="Parquet table of collected lines")
+    options.add_argument("--machines", required=True, help="Parquet table of machines")
+    options.add_argument("--changes", help="Parquet table of edits")
+
+    options = command(commands.top_up, _shard_options, _row_options)
+    options.add_argument("--deliveries", required=True, help="Parquet topic that was loaded with --recorded-clock")
+
     options = command(commands.replay, _shard_options, _write_id_option)
     options.add_argument("--archive", required=True, help="folder of the archive")
 
@@ -85,6 +100,7 @@ def _add_maintenance(command: AddCommand) -> None:
 
     options = command(commands.compact, _shard_options)
     options.add_argument("--before", metavar="SHARD", help="leave this shard and later ones alone")
+    options.add_argument("--sort-by", nargs="+", default=[], metavar="COLUMN", help="order the rows of each new file")
 
     options = command(commands.expire, _shard_options)
     options.add_argument("--cold", required=True, help="folder of the cold storage")
@@ -92,22 +108,29 @@ def _add_maintenance(command: AddCommand) -> None:
 
     command(commands.repair, _shard_options)
     command(commands.reshard, _shard_options, _table_option)
-    command(commands.republish, _shard_options, _topic_options)
+    command(commands.republish, _range_options, _topic_options)
     command(commands.unused, _shard_options)
 
 
 def _add_queries(command: AddCommand) -> None:
-    options = command(commands.search, _shard_options, _output_options)
+    options = command(commands.search, _output_options)
     options.add_argument("phrase")
-    options.add_argument("--first", required=True, metavar="SHARD")
-    options.add_argument("--last", required=True, metavar="SHARD")
+    _range_options(options, required=True)
+
+    _choose_from(command(commands.report, _range_options, _output_options), REPORTS)
 
     options = command(commands.run, _output_options)
-    options.add_argument("name", choices=sorted(commands.ready_made_runs()), metavar="NAME", help="see below")
-    options.epilog, options.formatter_class = commands.describe_runs(), RawDescriptionHelpFormatter
+    _choose_from(options, commands.ready_made_runs())
     options.add_argument("--data", required=True, help="folder of the input tables")
 
 
+def _choose_from(options: ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    """Take the name of one of `functions`, and have the help say what each gives."""
+    options.add_argument("name", choices=sorted(functions), metavar="NAME", help="see below")
+    summaries = (f"  {name:28}{inspect.getdoc(functions[name]).splitlines()[0]}" for name in sorted(functions))
+    options.epilog, options.formatter_class = "\n".join(["names:", *summaries]), RawDescriptionHelpFormatter
+
+
 def _source_options(options: ArgumentParser) -> None:
     options.add_argument("--log-root", help="folder under which copies of the four system logs land")
     options.add_argument("--source", type=_pair, action="append", default=[], metavar="TAG=FOLDER")
@@ -141,6 +164,22 @@ def _shard_options(options: ArgumentParser) -> None:
     options.add_argument("--prefix", default="daily", help="name of the table, or start of the shards' names")
 
 
+def _layout_options(options: ArgumentParser) -> None:
+    _shard_options(options)
+    options.add_argument("--layout", choices=LAYOUTS, default=LAYOUTS[0], help="what a shard is")
+
+
+def _range_options(options: ArgumentParser, required: bool = False) -> None:
+    _layout_options(options)
+    options.add_argument("--first", required=required, metavar="SHARD", help="first shard to read")
+    options.add_argument("--last", required=required, metavar="SHARD", help="last shard to read")
+
+
+def _row_options(options: ArgumentParser) -> None:
+    options.add_argument("--suffix", default=DAILY_SUFFIX, help="date pattern that names the shards")
+    options.add_argument("--escape", action=BooleanOptionalAction, default=True, help="store text JSON-escaped")
+
+
 def _table_option(options: ArgumentParser) -> None:
     options.add_argument("--table", required=True, metavar="DATABASE.TABLE", help="table to write")
 

@@ -51,6 +51,29 @@ FROM numbered GROUP BY ALL
 """
 
 
+def topic_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages were waiting in the topic in each hour, and for how long at most."""
+    return delivery.topic_backlog(read_table(spark, data_dir, "topic_messages"))
+
+
+TOPIC_BACKLOG_SQL = f"""
+WITH messages AS (
+    SELECT min(published_at) AS sent, greatest(sent, min(received_at)) AS taken
+    FROM ({DELIVERIES_SQL}) GROUP BY message_id
+), events AS (
+    SELECT date_trunc('second', sent) AS moment, 1 AS step, NULL AS wait FROM messages
+    UNION ALL SELECT date_trunc('second', taken), -1, date_sub('second', sent, taken) FROM messages
+), levels AS (
+    SELECT *, sum(step) OVER (ORDER BY moment) AS closing, closing - sum(step) OVER (PARTITION BY moment) AS opening
+    FROM events
+)
+SELECT date_trunc('hour', moment) AS hour_start, count(*) FILTER (step = 1) AS published,
+       count(*) FILTER (step = -1) AS received, max(greatest(opening, closing))::BIGINT AS peak_backlog,
+       last(closing ORDER BY moment)::BIGINT AS end_backlog, max(wait) AS longest_wait_seconds
+FROM levels GROUP BY ALL
+"""
+
+
 def host_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over twelve hours in which a host published nothing."""
     return delivery.host_silences(read_table(spark, data_dir, "topic_messages"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.tags import SYSTEM_TAGS
 from logweir.maintenance import backfill, corrections, machines, shards
 from logweir.plans.loading import ARCHIVED_LINES_SQL, HISTORY_SQL
 from logweir.plans.payloads import LOG_COLUMNS_SQL, decoded_sql, escaped_sql, formatted_sql
@@ -12,7 +13,7 @@ from logweir.plans.workspace import Workspace, recorded_topic
 from logweir.schemas import LOADED_KEYS, LOG_COLUMNS, MACHINE_FIELDS, TEXT_COLUMNS, TEXT_KEYS
 from logweir.sinks.control import supervise
 from logweir.sinks.tables import ensure_table
-from logweir.sources.tables import read_table
+from logweir.sources.tables import read_table, table_path
 from logweir.sources.topic import Topic, read_messages
 from logweir.streaming.loader import archive_logs
 
@@ -48,6 +49,41 @@ SELECT * FROM machines ANTI JOIN machine_changes USING (source_host)
 """
 
 
+def machine_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configuration that a machine has had, with the period in which it was in force."""
+    return machines.machine_history(*(read_table(spark, data_dir, name) for name in ("machines", "machine_changes")))
+
+
+MACHINE_PERIODS_SQL = """
+WITH versions AS (
+    SELECT *, changed_at AT TIME ZONE 'UTC' AS valid_from FROM machine_changes
+    QUALIFY row_number() OVER (PARTITION BY source_host, changed_at ORDER BY change_id DESC) = 1
+    UNION ALL BY NAME
+    SELECT *, false AS retired FROM machines
+)
+SELECT source_host, valid_from,
+       lead(valid_from) OVER (PARTITION BY source_host ORDER BY valid_from NULLS FIRST) AS valid_until,
+       change_id, host, environment, role, time_zone
+FROM versions QUALIFY NOT retired
+"""
+
+
+def collect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the copied system logs, plain or compressed, into a table of lines with their byte offsets."""
+    space = Workspace(spark)
+    files, tables = read_table(spark, data_dir, "log_files"), space.path("tables")
+    backfill.collect_lines(files, table_path(tables, "log_lines"), space.path("rejects"))
+    return read_table(spark, tables, "log_lines")
+
+
+def backfill_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill an empty log table from the system logs' segments, with stack traces, dated lines and true times."""
+    table = Workspace(spark).shards().partitioned_table()
+    lines, lookup, edits = (read_table(spark, data_dir, name) for name in ("log_lines", "machines", "machine_changes"))
+    backfill.backfill_whole_records(lines.where(F.col("tag").isin(*SYSTEM_TAGS)), lookup, edits, table)
+    return table.read().select("shard", *LOG_COLUMNS)
+
+
 def backfill_rotated_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty log table from the rotated and compressed system logs, by event day."""
     space = Workspace(spark)

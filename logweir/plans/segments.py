@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.analysis import collection
 from logweir.functions.tags import SYSTEM_TAGS
 from logweir.operators import records, segments
-from logweir.plans.shipping import LINES_SQL, PARSED_SQL, RECORDS_SQL, ZONED_TIMES_SQL
+from logweir.plans.shipping import LINES_SQL, PARSED_SQL, RECORDS_SQL, ROUTES_SQL, TAG_FITS_SQL, ZONED_TIMES_SQL
 from logweir.sources.tables import read_table
 
 
@@ -125,6 +125,71 @@ FROM ({PARSED_SQL}) GROUP BY ALL
 """
 
 
+def unmatched_line_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the shipper would drop lines, per source, with an example of each reason."""
+    return collection.unmatched_line_reasons(_lines(spark, data_dir))
+
+
+UNMATCHED_REASONS_SQL = rf"""
+SELECT tag,
+       CASE WHEN trim(line, ' ' || chr(9) || chr(13)) = '' THEN 'blank'
+            WHEN line[1] IN (' ', chr(9)) THEN 'continuation'
+            WHEN regexp_matches(line, '^\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d,\d{{3}} [\w/.-]+ *(\[\d+\])?:') THEN 'dated'
+            WHEN regexp_matches(line, '^<\d\d?\d?>') THEN 'priority prefix'
+            WHEN regexp_full_match(line, '[A-Z][a-z][a-z] +\d\d? [\d:]{{0,8}}( [^ ]*)?') THEN 'cut short'
+            ELSE 'other' END AS reason,
+       count(*) AS line_count, count(DISTINCT source_host) AS machine_count, min(line) AS example
+FROM ({PARSED_SQL}) WHERE NOT matched GROUP BY ALL
+"""
+
+
+def segment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bytes that the collector lost and the lines that it took twice, per machine and source."""
+    return collection.segment_gaps(_lines(spark, data_dir))
+
+
+SEGMENT_GAPS_SQL = """
+WITH compared AS (
+    SELECT source_host, tag, byte_offset = lag(byte_offset) OVER w AS is_repeated,
+           byte_offset - coalesce(lag(byte_offset + strlen(line) + 1) OVER w, if(byte_offset = 3, 3, 0)) AS missing
+    FROM log_lines WINDOW w AS (PARTITION BY segment_id ORDER BY byte_offset, line_id)
+)
+SELECT source_host, tag, count(*) AS line_count, count(*) FILTER (missing > 0) AS gaps,
+       sum(greatest(missing, 0))::BIGINT AS missing_bytes, count(*) FILTER (is_repeated) AS repeated_lines
+FROM compared GROUP BY ALL
+"""
+
+
+def reader_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each machine's readers have yet to read, and since when."""
+    return collection.reader_backlog(_lines(spark, data_dir), read_table(spark, data_dir, "read_positions"))
+
+
+READER_BACKLOG_SQL = f"""
+SELECT source_host, tag, count(DISTINCT segment_id) AS unread_segments, count(*) AS unread_lines,
+       sum(strlen(line) + 1)::BIGINT AS unread_bytes, min(modified_at) AS waiting_since
+FROM ({LINES_SQL}) SEMI JOIN ({UNREAD_LINES_SQL}) USING (line_id) GROUP BY ALL
+"""
+
+
+def route_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each routing rule gets, and which earlier rule takes the rest of those that fit it."""
+    return collection.route_rule_usage(_lines(spark, data_dir), read_table(spark, data_dir, "route_rules"))
+
+
+RULE_USAGE_SQL = f"""
+WITH contests AS (
+    SELECT r.rule_id, nullif(taken.rule_id, r.rule_id) AS rival, count(*) AS n
+    FROM ({ROUTES_SQL}) taken JOIN log_lines USING (line_id) JOIN route_rules r USING (rule_set)
+    WHERE {TAG_FITS_SQL} GROUP BY ALL
+)
+SELECT rule_id, rule_set, tag_pattern, route, coalesce(sum(n), 0)::BIGINT AS fitting_lines,
+       coalesce(sum(n) FILTER (rival IS NULL), 0)::BIGINT AS routed_lines,
+       first(rival ORDER BY n DESC, rival) FILTER (rival IS NOT NULL) AS shadowed_by
+FROM route_rules LEFT JOIN contests USING (rule_id) GROUP BY ALL
+"""
+
+
 def fleet_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Configured machines that send nothing, unknown machines that do, and the sources that each one lacks."""
     return collection.fleet_coverage(_lines(spark, data_dir), read_table(spark, data_dir, "machines"))

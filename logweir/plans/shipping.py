@@ -170,10 +170,13 @@ def route_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("line_id", "rule_set", "rule_id", "route")
 
 
-ROUTES_SQL = r"""
+TAG_FITS_SQL = r"""
+regexp_full_match(tag, '(?s)' || replace(replace(regexp_escape(tag_pattern), '\*\*', '.*'), '\*', '[^.]*'))
+"""
+
+ROUTES_SQL = f"""
 WITH fits AS (
-    SELECT tag, rule_set, min(rule_id) FILTER (regexp_full_match(
-        tag, '(?s)' || replace(replace(regexp_escape(tag_pattern), '\*\*', '.*'), '\*', '[^.]*'))) AS rule_id
+    SELECT tag, rule_set, min(rule_id) FILTER ({TAG_FITS_SQL}) AS rule_id
     FROM (SELECT DISTINCT tag FROM log_lines), route_rules GROUP BY ALL
 )
 SELECT line_id, fits.rule_set, rule_id, route

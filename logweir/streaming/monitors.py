@@ -1,4 +1,4 @@
-"""Live summaries of the topic: its volume, its share of bad payloads, and who is still publishing."""
+"""Live summaries of the topic: its volume, its bad payloads, who is still publishing, and what is new."""
 
 from __future__ import annotations
 
@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.aggregates import byte_total
+from logweir.functions.text import mask_numbers
 from logweir.functions.times import HOUR, shifted
-from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
+from logweir.operators.filters import where_computed
+from logweir.operators.joins import lookup_join
+from logweir.operators.rows import OK, decode_json, format_rows, is_error_row, loadable_rows
 from logweir.operators.sharding import hash_bucket
 from logweir.sinks.control import FLUSH_INTERVAL
+from logweir.sinks.tables import ensure_table
 from logweir.streaming.state import DAILY, keep_summary
 
 
@@ -78,3 +82,27 @@ def flag_quiet_hosts(hosts: DataFrame, quiet_seconds: int = 12 * HOUR) -> DataFr
     now = hosts.agg(F.max("last_received")).scalar()
     is_quiet = shifted("last_received", quiet_seconds) < now
     return hosts.where(F.col("host").isNotNull()).withColumn("quiet", is_quiet).drop("bucket")
+
+
+def watch_new_templates(
+    deliveries: DataFrame, table: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL, *, history: DataFrame
+) -> StreamingQuery:
+    """Keep one row in `table` for each kind of message that a service never wrote in the log rows `history`.
+
+    A kind is a `template`, the message with its numeric words masked. Those of `history` are stored in
+    `<table>_known` at the first start, so a restart neither reads it again nor forgets what was new.
+    """
+    kind = F.struct("ident", mask_numbers(F.col("message")).alias("template")).alias("kind")
+    known = ensure_table(deliveries.sparkSession, f"{table}_known", "kind STRUCT<ident: STRING, template: STRING>")
+    known.append(history.where(~is_error_row()).select(kind).distinct(), write_id="first_start")
+
+    rows = where_computed(loadable_rows(deliveries, keep=["received_at"]), F.col("message").isNotNull())
+    unseen = lookup_join(rows.select(kind, "received_at", "host"), known.read(), ["kind"], "anti")
+    first = F.min(F.struct("received_at", "host"))
+    totals = unseen.groupBy("kind.ident", "kind.template").agg(
+        F.count("*").alias("row_count"),
+        first["host"].alias("first_host"),
+        first["received_at"].alias("first_received"),
+        F.max("received_at").alias("last_received"),
+    )
+    return keep_summary(totals, ["ident", "template"], hash_bucket("template"), table, checkpoint, interval)

@@ -58,6 +58,7 @@ RUNS = [
     (loading.write_sharded, loading.SHARDED_ROWS_SQL),
     (loading.write_archive, loading.ARCHIVED_LINES_BY_DAY_SQL),
     (maintenance.upsert_machines, maintenance.CURRENT_MACHINES_SQL),
+    (maintenance.machine_history, maintenance.MACHINE_PERIODS_SQL),
     (maintenance.replay_archive, maintenance.REPLAYED_ROWS_SQL),
     (maintenance.republish_log_rows, maintenance.REPUBLISHED_MESSAGES_SQL),
     (maintenance.repair_error_rows, maintenance.REPAIRED_HISTORY_SQL),
@@ -71,9 +72,14 @@ RUNS = [
     (segments.drop_mirrored_kernel_lines, segments.UNMIRRORED_LINES_SQL),
     (segments.lines_around_match, segments.MATCH_CONTEXT_SQL),
     (segments.source_parse_report, segments.SOURCE_PARSE_REPORT_SQL),
+    (segments.unmatched_line_reasons, segments.UNMATCHED_REASONS_SQL),
+    (segments.segment_gaps, segments.SEGMENT_GAPS_SQL),
+    (segments.reader_backlog, segments.READER_BACKLOG_SQL),
+    (segments.route_rule_usage, segments.RULE_USAGE_SQL),
     (segments.fleet_coverage, segments.FLEET_COVERAGE_SQL),
     (segments.clock_offsets, segments.CLOCK_OFFSETS_SQL),
     (health.redelivery_report, health.REDELIVERIES_SQL),
+    (health.topic_backlog, health.TOPIC_BACKLOG_SQL),
     (health.delivery_lag, health.DELIVERY_LAG_SQL),
     (health.host_silences, health.HOST_SILENCES_SQL),
     (health.late_rows_by_shard, health.LATE_ROWS_SQL),
@@ -99,6 +105,7 @@ RUNS = [
     (monitoring.stream_hourly_volume, monitoring.HOURLY_VOLUME_SQL),
     (monitoring.stream_bad_payload_alerts, monitoring.BAD_PAYLOAD_WINDOWS_SQL),
     (monitoring.stream_host_last_seen, monitoring.HOST_LAST_SEEN_SQL),
+    (monitoring.stream_new_templates, monitoring.NEW_TEMPLATES_SQL),
     (monitoring.stream_attack_sessions, monitoring.ATTACK_SESSIONS_SQL),
     (monitoring.stream_ban_evidence, monitoring.BAN_EVIDENCE_SQL),
     (monitoring.stream_throttled_alerts, monitoring.THROTTLED_ALERTS_SQL),

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import gzip
+import inspect
 
 import pytest
 
 from logweir import cli
 from logweir.cli.commands import MONITORS
+from logweir.cli.reports import REPORTS
+from logweir.plans.health import LATE_ROWS_SQL
+from logweir.plans.loading import SHARDED_ROWS_SQL
 from logweir.plans.maintenance import CURRENT_MACHINES_SQL
 from logweir.plans.volume import VOLUME_SPIKES_SQL
 from logweir.schemas import INPUT_TABLES, LOG_ROW
+from logweir.sinks.log_tables import LAYOUTS
+from logweir.sources.tables import read_table
 from logweir.sources.topic import read_messages
 from tests import by_hand
 from tests.compare import assert_matches_sql, assert_rows
@@ -41,7 +47,7 @@ def test_logs_travel_from_files_to_tables_and_back(spark, space, tmp_path, comma
         command("backfill-files --log-root ~/in --rejects ~/rejects --database DB --write-id december")
     command("enrich --machines ~/machines --database DB")
     command("repair --database DB")
-    command("compact --database DB")
+    command("compact --database DB --sort-by ident host")
     command("reshard --database DB --table DB.by_event_day")
     stored = spark.table(space.table_name("by_event_day")).selectExpr("day(time_stamp)", "host", "role", "message")
     assert_rows(stored, [(31, "web1", "web", "ERROR on \\/srv"), (1, "db1.example", "db", "old")])
@@ -101,6 +107,45 @@ def test_machine_edits_are_merged_over_several_runs(spark, tmp_path, command, aw
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), CURRENT_MACHINES_SQL, awkward_dir)
 
 
+def test_raw_files_are_collected_and_loaded_as_whole_records(space, tmp_path, command, awkward_dir):
+    write(tmp_path / "in/var/log/syslog/plain.log", b"Dec 31 23:00:00 web1 app: crashed\n\tat frame one\n")
+    write(tmp_path / "in/var/log/kern.log.1/other.log", b"\tcut off\n")
+    command("collect --log-root ~/in --data ~/data --rejects ~/rejects")
+    inputs = f"--lines ~/data/log_lines.parquet --machines {awkward_dir}/machines.parquet"
+    command(f"backfill-records {inputs} --database DB")
+    assert_rows(space.shards().read().select("message"), [("crashed\\n\\tat frame one",), ("\\tcut off",)])
+
+
+def test_a_table_is_topped_up_after_a_partial_load(space, command, awkward_dir):
+    topic = f"{awkward_dir}/topic_messages.parquet"
+    half = f"--topic {topic}/0.parquet --topic-format parquet --recorded-clock"
+    command(f"load {half} --database DB --checkpoint ~/c --once")
+    command(f"top-up --deliveries {topic} --database DB")
+    assert_matches_sql(space.shards().read(), SHARDED_ROWS_SQL, awkward_dir)
+
+
+def test_new_kinds_of_message_are_told_from_those_in_the_shards(spark, space, tmp_path, command):
+    write(tmp_path / "old/1", b'{"message":"took 5 ms"}\n')
+    write(tmp_path / "new/1", b'{"message":"took 7 ms"}\n{"message":"disk 1 failed"}\n')
+    command("load --topic ~/old --database DB --checkpoint ~/c1 --once")
+    command("watch-new --topic ~/new --database DB --table DB.news --checkpoint ~/c2 --once")
+    assert_rows(spark.table(space.table_name("news")).select("ident", "template"), [(None, "disk <*> failed")])
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_report_reads_just_a_range_of_stored_shards(spark, space, tmp_path, command, awkward_dir, layout):
+    shards, first, last = space.shards(layout), "20231208", "20231220"
+    shards.append(read_table(spark, awkward_dir, "log_history").coalesce(1))
+    command(f"report late_rows_by_shard --database DB --layout {layout} --first {first} --last {last} --output ~/out")
+    in_range = f"FROM ({LATE_ROWS_SQL}) WHERE shard BETWEEN '{first}' AND '{last}'"
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), in_range, awkward_dir)
+    assert len(shards.between(first, last).inputFiles()) == 3
+
+
+def test_every_report_needs_nothing_but_the_log_rows():
+    assert all(list(inspect.signature(report).bind(None).arguments) == ["history"] for report in REPORTS.values())
+
+
 def test_a_ready_made_run_writes_its_whole_result(spark, tmp_path, command, sample_dir):
     command(f"run volume_spikes --data {sample_dir} --output ~/out")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), VOLUME_SPIKES_SQL, sample_dir)

@@ -106,6 +106,18 @@ def test_the_shipper_can_read_local_clocks_from_a_lookup_too_large_to_broadcast(
     assert_rows(read_messages(spark, topic.location, ["parsed_time", "role"]), [("2024-01-01T00:00:00+00:00", "web")])
 
 
+@pytest.mark.parametrize("local_clocks, clock", [(False, "05:30"), (True, "00:00")])
+def test_the_shipper_can_publish_dated_lines_too(spark, space, tmp_path, local_clocks, clock):
+    time = "2024-01-01 05:30:00,250"
+    deliver(tmp_path, "1@1704067200@web1.log", f"{time} fail2ban.actions [7]: Ban", "neither format")
+    machines = spark.createDataFrame([("web1", None, "live", "web", "Asia/Kolkata")], INPUT_TABLES["machines"])
+    topic, options = Topic(space.path("topic")), {"local_clocks": local_clocks, "dated_lines": True, "interval": None}
+    counts = supervise(ship_logs(spark, {"bans": str(tmp_path)}, machines, topic, space.checkpoint("s"), **options))
+    assert counts == {"lines": 2, "unmatched_lines": 1}
+    record = (time, "web1", "fail2ban.actions", "7", "Ban", f"2024-01-01T{clock}:00.250000+00:00", "live", "web")
+    assert_rows(read_messages(spark, topic.location), [record])
+
+
 @pytest.mark.parametrize("layout", ["partitions", "tables"])
 def test_a_replayed_batch_stays_in_the_shard_of_its_first_attempt(space, inbox, load, layout):
     deliver(inbox, "1", message("a"), message("a"), "bad")

@@ -8,6 +8,7 @@ import re
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from logweir import Table
@@ -135,6 +136,16 @@ def test_compaction_gives_a_large_shard_several_files(spark, space):
     assert file_counts(table) == {"20240101": 2}
 
 
+def test_compaction_can_sort_each_file(space, awkward_dir):
+    table = space.stored_history(awkward_dir)
+    rows = rows_of(table.read())
+    assert shards.compact_shards(table, sort_by=["ident"]) == table.partitions()
+    assert_rows(table.read(), rows)
+    for file in all_files(table):
+        idents = pq.ParquetFile(file).read(["ident"])["ident"].drop_null().to_pylist()
+        assert idents == sorted(idents)
+
+
 def test_machine_changes_may_be_merged_in_any_order_and_repeatedly(spark, space, awkward_dir):
     table = machines.machine_table(spark, space.table_name("machines"))
     changes = read_table(spark, awkward_dir, "machine_changes")

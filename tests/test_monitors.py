@@ -9,6 +9,7 @@ import pytest
 
 from logweir import Table, Topic, read_topic, supervise
 from logweir.plans import loading, monitoring
+from logweir.sources.tables import read_table
 from logweir.streaming import alerts, attacks, loader, monitors
 from logweir.streaming.state import TimeBuckets
 from tests import awkward
@@ -73,6 +74,19 @@ def test_short_buckets_that_wrap_around_do_not_change_the_result(feed, awkward_d
     assert_matches_sql(view(table), sql, awkward_dir)
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_templates_stay_new_across_restarts_whatever_the_history_holds_by_then(spark, feed, awkward_dir, empty_dir):
+    first_start, restart = (
+        partial(monitors.watch_new_templates, history=read_table(spark, folder, "log_history"))
+        for folder in (awkward_dir, empty_dir)
+    )
+    deliveries = awkward.build_tables()["topic_messages"]
+    feed(first_start, deliveries[:700])
+    with crash_after(Table, "upsert"):
+        feed(restart, deliveries[700:])
+    assert_matches_sql(stored_rows(feed(restart)), monitoring.NEW_TEMPLATES_SQL, awkward_dir)
+
+
 def event(delivery_id, seconds, ident, text):
     """A made-up delivery, `seconds` after New Year."""
     at = awkward.NEW_YEAR + timedelta(seconds=seconds)

@@ -9,11 +9,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from logweir.analysis.collection import segment_gaps
 from logweir.functions.times import floor_div
 from logweir.operators import ordered, segments
-from logweir.operators.records import syslog_records
+from logweir.operators.enrichment import enrich_as_of
+from logweir.operators.records import add_parsed_time, syslog_records
 from logweir.operators.throttling import throttle
 from logweir.plans import segments as segment_runs
+from logweir.plans.shipping import MACHINE_VALUES_AS_OF_SQL
+from logweir.schemas import MACHINE_FIELDS
 from logweir.sources.tables import read_table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
@@ -84,6 +88,14 @@ def test_segment_results_do_not_depend_on_the_block_size(spark, awkward_dir, blo
     assert_matches_sql(resolved, segment_runs.OCCURRENCES_SQL, awkward_dir)
     context = segments.lines_around_match(lines, "out of memory", block_bytes=block_bytes)
     assert_matches_sql(context.drop("byte_offset", "tag", "modified_at"), segment_runs.MATCH_CONTEXT_SQL, awkward_dir)
+    assert_matches_sql(segment_gaps(lines, block_bytes), segment_runs.SEGMENT_GAPS_SQL, awkward_dir)
+
+
+@pytest.mark.parametrize("listed_changes", [0, 2, 4])
+def test_values_in_force_do_not_depend_on_which_machines_have_their_changes_listed(spark, awkward_dir, listed_changes):
+    lines, *lookups = (read_table(spark, awkward_dir, name) for name in ("log_lines", "machines", "machine_changes"))
+    enriched = enrich_as_of(add_parsed_time(syslog_records(lines)), *lookups, listed_changes)
+    assert_matches_sql(enriched.select("line_id", "change_id", *MACHINE_FIELDS), MACHINE_VALUES_AS_OF_SQL, awkward_dir)
 
 
 def test_many_copies_of_one_row_are_made_by_many_tasks(spark):
