@@ -9,7 +9,10 @@ from logweir.operators.filters import matching_messages
 
 SSH_IDENT, BAN_IDENT, KERNEL_IDENT = "sshd", "fail2ban.actions", "kernel"
 
-_FAILED = "Failed password for (invalid user )?"
+# Words that every failed password and every ban contains.
+FAILURE_PHRASE, BAN_PHRASE = "Failed password for ", "] Ban "
+
+_FAILED = f"{FAILURE_PHRASE}(invalid user )?"
 _ACCEPTED = "Accepted [^ ]+ for "
 _NAME_AND_SOURCE = "([^ ]+) from ([^ ]+) port "
 _BAN = r"\A[^ ]+ \[([^ ]+)\] (Ban|Unban) ([^ ]+)\z"

@@ -39,9 +39,9 @@ MONITORS = {
 
 def ship(spark: SparkSession, args: Namespace) -> None:
     """Parse and enrich log files, and publish them to the topic."""
-    sources, lookup = _sources(args), _machines(spark, args)
+    lines, lookup = _followed_lines(spark, args), _machines(spark, args)
     options = {name: getattr(args, name) for name in ("year", "local_clocks", "dated_lines", "interval")}
-    supervise(shipper.ship_logs(spark, sources, lookup, _topic(args), args.checkpoint, **options))
+    supervise(shipper.ship_logs(spark, lines, lookup, _topic(args), args.checkpoint, **options))
 
 
 def fan_out(spark: SparkSession, args: Namespace) -> None:
@@ -49,13 +49,13 @@ def fan_out(spark: SparkSession, args: Namespace) -> None:
     rule_sets = load_rule_sets(_input_table(spark, "route_rules", args.rules))
     if args.rule_set not in rule_sets:
         raise ValueError(f"there is no rule set {args.rule_set!r}, only {sorted(rule_sets)}")
-    lines = shipper.follow_sources(spark, _sources(args))
+    lines = _followed_lines(spark, args)
     supervise(shipper.fan_out(lines, rule_sets[args.rule_set], args.output, args.checkpoint, args.interval))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the topic into time-named shards, or into one table."""
-    names = ("catalog", "database", "prefix", "suffix", "split", "layout", "escape", "interval")
+    names = ("catalog", "database", "prefix", "suffix", "split", "layout", "regroup", "escape", "interval")
     options = {name: getattr(args, name) for name in names}
     supervise(loader.load_logs(spark, _topic(args), args.checkpoint, clock=_clock(args), **options))
 
@@ -136,12 +136,13 @@ def republish(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Reload the error rows that merely had a number or a boolean in a text field."""
-    print("rewritten shards:", *corrections.repair_error_rows(_sharded_table(spark, args)))
+    print("rewritten shards:", *corrections.repair_error_rows(_sharded_table(spark, args), args.before))
 
 
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Enrich the stored rows of machines that were configured only later."""
-    print("rewritten shards:", *corrections.backfill_enrichment(_sharded_table(spark, args), _machines(spark, args)))
+    rewritten = corrections.backfill_enrichment(_sharded_table(spark, args), _machines(spark, args), args.before)
+    print("rewritten shards:", *rewritten)
 
 
 def reshard(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +173,12 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _deliver(search_logs(_stored_rows(spark, args), args.phrase, args.first, args.last), args)
 
 
+def sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL query in which the view log_rows stands for a range of shards."""
+    _stored_rows(spark, args).createOrReplaceTempView("log_rows")
+    _deliver(spark.sql(args.query), args)
+
+
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run a report or a model over the stored shards."""
     _deliver(REPORTS[args.name](_stored_rows(spark, args)), args)
@@ -201,8 +208,9 @@ def _clock(args: Namespace) -> Column | None:
     return F.col("received_at") if args.recorded_clock else None
 
 
-def _sources(args: Namespace) -> dict[str, str]:
-    return (system_sources(args.log_root) if args.log_root else {}) | dict(args.source)
+def _followed_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    sources = (system_sources(args.log_root) if args.log_root else {}) | dict(args.source)
+    return shipper.follow_sources(spark, sources, args.max_age)
 
 
 def _input_table(spark: SparkSession, name: str, path: str) -> DataFrame:

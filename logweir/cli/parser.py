@@ -14,6 +14,7 @@ from logweir.functions.times import DAILY_SUFFIX
 from logweir.schemas import MACHINE_FIELDS
 from logweir.sinks.control import FLUSH_INTERVAL
 from logweir.sinks.log_tables import LAYOUTS
+from logweir.sources.log_files import ANY_AGE
 
 # Registers a job as a command with some shared groups of options, and returns its parser for the rest.
 AddCommand = Callable[..., ArgumentParser]
@@ -51,6 +52,7 @@ def _add_streams(command: AddCommand) -> None:
 
     options = command(commands.load, _topic_options, _stream_options, _clock_option, _layout_options, _row_options)
     options.add_argument("--split", action=BooleanOptionalAction, default=True, help="write shards, not one table")
+    options.add_argument("--regroup", action="store_true", help="shuffle by shard, if batches span many shards")
 
     options = command(commands.load_clean, _topic_options, _stream_options, _table_option)
     options.add_argument("--quarantine", required=True, metavar="DATABASE.TABLE")
@@ -95,18 +97,17 @@ def _add_maintenance(command: AddCommand) -> None:
     options = command(commands.replay, _shard_options, _write_id_option)
     options.add_argument("--archive", required=True, help="folder of the archive")
 
-    options = command(commands.enrich, _shard_options)
+    options = command(commands.enrich, _shard_options, _before_option)
     options.add_argument("--machines", required=True, help="Parquet table of machines")
 
-    options = command(commands.compact, _shard_options)
-    options.add_argument("--before", metavar="SHARD", help="leave this shard and later ones alone")
+    options = command(commands.compact, _shard_options, _before_option)
     options.add_argument("--sort-by", nargs="+", default=[], metavar="COLUMN", help="order the rows of each new file")
 
     options = command(commands.expire, _shard_options)
     options.add_argument("--cold", required=True, help="folder of the cold storage")
     options.add_argument("--keep-days", type=int, default=14)
 
-    command(commands.repair, _shard_options)
+    command(commands.repair, _shard_options, _before_option)
     command(commands.reshard, _shard_options, _table_option)
     command(commands.republish, _range_options, _topic_options)
     command(commands.unused, _shard_options)
@@ -117,6 +118,7 @@ def _add_queries(command: AddCommand) -> None:
     options.add_argument("phrase")
     _range_options(options, required=True)
 
+    command(commands.sql, _range_options, _output_options).add_argument("query")
     _choose_from(command(commands.report, _range_options, _output_options), REPORTS)
 
     options = command(commands.run, _output_options)
@@ -134,6 +136,7 @@ def _choose_from(options: ArgumentParser, functions: Mapping[str, Callable]) ->
 def _source_options(options: ArgumentParser) -> None:
     options.add_argument("--log-root", help="folder under which copies of the four system logs land")
     options.add_argument("--source", type=_pair, action="append", default=[], metavar="TAG=FOLDER")
+    options.add_argument("--max-age", default=ANY_AGE, help="skip segments this much older than the newest, as in 30d")
 
 
 def _topic_options(options: ArgumentParser) -> None:
@@ -180,6 +183,10 @@ def _row_options(options: ArgumentParser) -> None:
     options.add_argument("--escape", action=BooleanOptionalAction, default=True, help="store text JSON-escaped")
 
 
+def _before_option(options: ArgumentParser) -> None:
+    options.add_argument("--before", metavar="SHARD", help="leave this shard and later ones alone")
+
+
 def _table_option(options: ArgumentParser) -> None:
     options.add_argument("--table", required=True, metavar="DATABASE.TABLE", help="table to write")
 

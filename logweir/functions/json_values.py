@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions.text import contains_any
+
 _SEAL = f"s{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -53,6 +55,14 @@ def typed_value(text: Column, parsed: Column, key: str) -> Column:
     return F.when(parsed[key].rlike(_WRITTEN_VALUE), value)
 
 
+def may_mention(text: Column, phrases: Sequence[str]) -> Column:
+    """False only if no string in the JSON `text` can contain any of `phrases`, which is known without parsing.
+
+    A text without a backslash spells every character as itself.
+    """
+    return contains_any(text, ["\\", *phrases])
+
+
 def json_type(value: Column) -> Column:
     """A variant's JSON type: `string`, `number`, `boolean`, `null`, `array` or `object`."""
     kind = F.substring(F.schema_of_variant(value), 1, 3)

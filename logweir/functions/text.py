@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +24,11 @@ def contains_phrase(text: Column, phrase: str) -> Column:
     return text.rlike("(?i)" + re.escape(phrase))
 
 
+def contains_any(text: Column, phrases: Sequence[str]) -> Column:
+    """Whether `text` contains any of `phrases`, exactly as written."""
+    return reduce(or_, (text.contains(phrase) for phrase in phrases))
+
+
 def mask_numbers(text: Column) -> Column:
     """Replace every space-delimited word that holds an ASCII digit with the wildcard."""
     # Matching only from the start of a word, without backtracking, keeps very long words linear.

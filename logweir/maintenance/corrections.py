@@ -1,4 +1,7 @@
-"""Correcting rows of a sharded log table. Only shards that hold a row to correct are rewritten."""
+"""Correcting rows of a sharded log table. Only shards that hold a row to correct are rewritten.
+
+While a loader runs, pass its current shard as `before`, to correct only those that are closed.
+"""
 
 from __future__ import annotations
 
@@ -16,12 +19,12 @@ from logweir.sinks.tables import Table
 _SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
 
 
-def repair_error_rows(table: Table) -> list[str]:
+def repair_error_rows(table: Table, before: str | None = None) -> list[str]:
     """Replace the error rows whose only fault is an integer or a boolean in a text field with log rows.
 
     Returns the shards that were rewritten.
     """
-    candidates = _attempt_repair(table.read().where(is_error_row()))
+    candidates = _attempt_repair(_rows_before(table, before).where(is_error_row()))
     shards = table.partitions_of(where_computed(candidates, F.col("is_repaired")))
     if shards:
         rows = table.read(shards)
@@ -30,7 +33,7 @@ def repair_error_rows(table: Table) -> list[str]:
     return shards
 
 
-def backfill_enrichment(table: Table, machines: DataFrame) -> list[str]:
+def backfill_enrichment(table: Table, machines: DataFrame, before: str | None = None) -> list[str]:
     """Enrich the rows of machines that were configured only after they had logged them.
 
     Those rows still have the machine's own name as host, and neither environment nor role. Returns the shards
@@ -38,7 +41,7 @@ def backfill_enrichment(table: Table, machines: DataFrame) -> list[str]:
     """
     is_bare = F.col("environment").isNull() & F.col("role").isNull() & ~is_error_row()
     values = F.struct(*(escape(F.col(name)).alias(name) for name in MACHINE_FIELDS))
-    candidates = join_machines(table.read().where(is_bare), machines, F.col("host"), values)
+    candidates = join_machines(_rows_before(table, before).where(is_bare), machines, F.col("host"), values)
     shards = table.partitions_of(candidates.where(F.col("machine").isNotNull()))
     if shards:
         rows = table.read(shards)
@@ -48,6 +51,10 @@ def backfill_enrichment(table: Table, machines: DataFrame) -> list[str]:
     return shards
 
 
+def _rows_before(table: Table, shard: str | None) -> DataFrame:
+    return table.read() if shard is None else table.read().where(F.col("shard") < shard)
+
+
 def _attempt_repair(error_rows: DataFrame) -> DataFrame:
     """Each error row, replaced with its log row where that is possible, which `is_repaired` tells."""
     kept = error_rows.select("shard", F.struct(*LOG_COLUMNS).alias("old"), F.col("message").alias("payload"))

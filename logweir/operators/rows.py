@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import escaping
-from logweir.functions.json_values import parse_object, parse_value, typed_value
+from logweir.functions.json_values import may_mention, parse_object, parse_value, typed_value
+from logweir.functions.text import contains_any
 from logweir.functions.times import ISO_MICROS, epoch_instant, iso_instant, within_calendar
 from logweir.operators.filters import where_computed
 from logweir.operators.records import encode_json
@@ -108,10 +109,16 @@ def format_rows(deliveries: DataFrame, escape: bool = True, keep: Sequence[str]
     return rows.select(*keep, "status", *columns)
 
 
-def loadable_rows(deliveries: DataFrame, keep: Sequence[str] = (), idents: Sequence[str] = ()) -> DataFrame:
-    """`keep` and the log columns of just the payloads whose status is `ok`, and of `idents` if any are given."""
-    is_wanted = F.col("doc.ident").isin(*idents) if idents else F.lit(True)
-    decoded = with_status(decode_json(deliveries).where(is_wanted), OK)
+def loadable_rows(deliveries: DataFrame, keep: Sequence[str] = (), mentioning: Sequence[str] = ()) -> DataFrame:
+    """`keep` and the log columns of just the payloads whose status is `ok`.
+
+    `mentioning` narrows them to the messages that contain one of these phrases. Most others are not even parsed.
+    """
+    is_wanted = F.col("status") == OK
+    if mentioning:
+        deliveries = deliveries.where(may_mention(F.col("payload"), mentioning))
+        is_wanted &= contains_any(F.col("doc.message"), mentioning)
+    decoded = where_computed(decode_json(deliveries), is_wanted)
     return escape_fields(project_log_row(decoded)).select(*keep, *LOG_COLUMNS)
 
 

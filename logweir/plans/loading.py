@@ -48,9 +48,12 @@ def load_by_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_hourly_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the topic into hourly shards, by changing only the suffix, and describe each shard."""
+    """Load the topic into hourly shards, which takes only another suffix, and describe each shard.
+
+    A recorded file may hold deliveries of every hour, so the rows are regrouped to keep the files few.
+    """
     space = Workspace(spark)
-    supervise(_load(space, data_dir, suffix="yyyyMMddHH"))
+    supervise(_load(space, data_dir, suffix="yyyyMMddHH", regroup=True))
     shards = space.shards().read().groupBy("table_name")
     return shards.agg(
         F.count("*").alias("row_count"),

@@ -14,6 +14,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings that only affect speed. `build_session` starts from them.
+TUNING = {
+    # Unlike Spark's default encoding, this one lets time filters skip Parquet row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Monitors build their plans anew for every batch, and noting each column's call site slows that down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply `REQUIRED_SETTINGS` to a running session. Every source and table of the library calls this."""
@@ -24,10 +32,7 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a configured session. Leave `master` unset under `spark-submit`."""
-    builder = SparkSession.builder.appName("logweir").config(
-        # Unlike Spark's default encoding, this one lets time filters skip Parquet row groups.
-        map={"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("logweir").config(map={**TUNING, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 

@@ -24,12 +24,16 @@ class Shards:
 
     With the layout `partitions` they are the partitions of one table, `sharded_<prefix>`, which Spark can
     prune and the maintenance jobs can rewrite. With `tables`, each is a catalog table under its own name.
+
+    Rows are normally written by the task that made them, which suits a live batch with its single shard. With
+    `regroup` they are first shuffled by shard, so that a replay across many shards leaves few files in each.
     """
 
     spark: SparkSession
     database: str = "logs"
     prefix: str = "daily"
     layout: str = "partitions"
+    regroup: bool = False
 
     def __post_init__(self) -> None:
         for name in (*self.database.split("."), self.prefix):
@@ -43,6 +47,8 @@ class Shards:
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> SharedPath:
         """Add log rows to the shards that their `shard` column names, creating those on demand."""
+        if self.regroup:
+            rows = rows.hint("rebalance", "shard")
         if self.layout == "partitions":
             return self.partitioned_table().append(rows, write_id)
         staging = ensure_database(self.spark, self.database) / f"_{self.prefix}_appends"
@@ -100,10 +106,7 @@ def write_sharded(
     checkpoint: str | None = None,
     interval: str | None = FLUSH_INTERVAL,
 ) -> StreamingQuery | None:
-    """Append each row to the shard that `shard` names, as a batch or as a stream.
-
-    Rows are not shuffled by shard: a live batch has a single one, which would leave the work to one task.
-    """
+    """Append each row to the shard that `shard` names, as a batch or as a stream."""
     placed = rows.select(shard.alias("shard"), *LOG_COLUMNS)
     if rows.isStreaming:
         if shards.layout == "partitions":

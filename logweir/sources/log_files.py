@@ -20,7 +20,7 @@ from logweir.sources.tables import file_stream
 
 _SEGMENT_NAME = r"^(-?[0-9]+)@(-?[0-9]{1,11})@(.*)\.log(?:\.gz)?$"
 # By default a stream skips files a week older than the newest, which would lose a machine's late copies.
-_MAX_FILE_AGE = "36500d"
+ANY_AGE = "36500d"
 
 
 def segment_name(file_id: Column, modified_at: Column, source_host: Column) -> Column:
@@ -34,12 +34,16 @@ def system_sources(root: str) -> dict[str, str]:
     return {tag: root.rstrip("/") + path for path, tag in SYSTEM_LOGS.items()}
 
 
-def read_log_files(spark: SparkSession, folder: str, tag: str, streaming: bool = False) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, folder: str, tag: str, streaming: bool = False, max_age: str = ANY_AGE
+) -> DataFrame:
     """One row per line of a source's segments: `file_id, source_host, tag, line, modified_at`.
 
     Only a line feed ends a line. A leading byte order mark is dropped, and ill-formed UTF-8 becomes U+FFFD.
+    A stream keeps every segment's name in memory. With a `max_age` such as `30d` it forgets, and no longer takes,
+    those that are that much older than the newest.
     """
-    reader = file_stream(spark, maxFileAge=_MAX_FILE_AGE) if streaming else configure(spark).read
+    reader = file_stream(spark, maxFileAge=max_age) if streaming else configure(spark).read
     return _with_origin(reader.text(folder, lineSep="\n")).select(
         "file_id",
         "source_host",
@@ -56,9 +60,11 @@ def merge_sources(*sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, sources)
 
 
-def read_sources(spark: SparkSession, sources: Mapping[str, str], streaming: bool = False) -> DataFrame:
+def read_sources(
+    spark: SparkSession, sources: Mapping[str, str], streaming: bool = False, max_age: str = ANY_AGE
+) -> DataFrame:
     """Read and merge sources that are given as `{tag: folder}`."""
-    return merge_sources(*(read_log_files(spark, folder, tag, streaming) for tag, folder in sources.items()))
+    return merge_sources(*(read_log_files(spark, folder, tag, streaming, max_age) for tag, folder in sources.items()))
 
 
 def read_file_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.functions.escaping import escape
 from logweir.functions.times import MINUTE, shifted
 from logweir.operators.filters import where_computed
 from logweir.operators.joins import lookup_join
@@ -35,8 +36,9 @@ def raise_throttled_alerts(
     the latest alert is suppressed by that alert.
     """
     alerts = summary_table(deliveries.sparkSession, table, _ALERT)
-    rows = loadable_rows(deliveries, keep=["delivery_id", "received_at"])
-    errors = where_computed(rows, F.col("message").startswith(marker)).select(_service(), "delivery_id", "received_at")
+    rows = loadable_rows(deliveries, keep=["delivery_id", "received_at"], mentioning=[marker])
+    is_marked = F.col("message").startswith(escape(F.lit(marker)))
+    errors = where_computed(rows, is_marked).select(_service(), "delivery_id", "received_at")
 
     def per_moment(batch: DataFrame) -> DataFrame:
         moments = batch.groupBy("service", "received_at")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.analysis.events import BAN_IDENT, SSH_IDENT, ban_events, failed_passwords
+from logweir.analysis.events import BAN_PHRASE, FAILURE_PHRASE, ban_events, failed_passwords
 from logweir.folders import SharedPath
 from logweir.functions.times import MINUTE, shifted, time_slot
 from logweir.operators.filters import where_computed, with_values
@@ -46,7 +46,7 @@ def track_attack_sessions(
     grows with the attack; read it through `attack_sessions`.
     """
     sessions = summary_table(deliveries.sparkSession, table, _SESSION_HOST)
-    failures = failed_passwords(_timed_rows(deliveries, [SSH_IDENT])).select("source", "host", "time_stamp")
+    failures = failed_passwords(_timed_rows(deliveries, [FAILURE_PHRASE])).select("source", "host", "time_stamp")
 
     def as_spans(batch: DataFrame) -> DataFrame:
         spans = batch.groupBy("source", "host", time_slot("time_stamp", gap_seconds).alias("_slot")).agg(
@@ -87,7 +87,7 @@ def track_ban_evidence(
         raise ValueError("the lookback must lie between nothing and the length of a bucket")
     bans = summary_table(deliveries.sparkSession, table, _BAN)
     failures = summary_table(deliveries.sparkSession, f"{table}_failures", _FAILURE_COUNT)
-    rows = _timed_rows(deliveries, [SSH_IDENT, BAN_IDENT], keep=["delivery_id"])
+    rows = _timed_rows(deliveries, [FAILURE_PHRASE, BAN_PHRASE], keep=["delivery_id"])
 
     def update(batch: DataFrame, write_id: str) -> SharedPath:
         events = with_values(batch, "host")
@@ -106,8 +106,8 @@ def track_ban_evidence(
     return start(each_stored_batch(narrowed, update), checkpoint, interval)
 
 
-def _timed_rows(deliveries: DataFrame, idents: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    rows = loadable_rows(deliveries, keep, idents)
+def _timed_rows(deliveries: DataFrame, mentioning: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    rows = loadable_rows(deliveries, keep, mentioning)
     return where_computed(rows, F.col("time_stamp").isNotNull())
 
 

@@ -37,6 +37,7 @@ def load_logs(
     suffix: str = DAILY_SUFFIX,
     split: bool = True,
     layout: str = "partitions",
+    regroup: bool = False,
     clock: Column | None = None,
     escape: bool = True,
     interval: str | None = FLUSH_INTERVAL,
@@ -44,12 +45,12 @@ def load_logs(
     """Append one log row or error row for each delivery, reporting the counts by status for each batch.
 
     With `split`, a row goes to the shard `<prefix>_<suffix>` that is current when it is processed, where
-    `suffix` is a date pattern and `layout` is that of `Shards`. `clock` replaces the processing time when
-    recorded deliveries are replayed. Without `split`, all rows go to the table `<prefix>`. The database and
-    tables are created on demand, and what they already hold is kept.
+    `suffix` is a date pattern, and `layout` and `regroup` are those of `Shards`. `clock` replaces the processing
+    time when recorded deliveries are replayed. Without `split`, all rows go to the table `<prefix>`. The database
+    and tables are created on demand, and what they already hold is kept.
     """
     database = f"{catalog}.{check_name(database)}" if catalog else check_name(database)
-    shards = Shards(spark, database, prefix, layout)
+    shards = Shards(spark, database, prefix, layout, regroup)
     deliveries = read_topic(spark, topic)
     if split:
         return load_sharded(deliveries, shards, checkpoint, suffix, clock, escape, interval)

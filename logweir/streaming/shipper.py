@@ -15,7 +15,7 @@ from logweir.operators.routing import Rule, route_by_tag
 from logweir.sinks.control import FLUSH_INTERVAL
 from logweir.sinks.files import write_output
 from logweir.sinks.topic import publish_topic
-from logweir.sources.log_files import read_sources
+from logweir.sources.log_files import ANY_AGE, read_sources
 from logweir.sources.topic import Topic
 
 _ROUTED, _UNROUTED = "route-", "unrouted"
@@ -64,10 +64,10 @@ def read_destinations(spark: SparkSession, folder: str, schema: str) -> DataFram
     return lines.withColumn("route", F.when(F.col("destination") != _UNROUTED, route)).drop("destination")
 
 
-def follow_sources(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
+def follow_sources(spark: SparkSession, sources: Mapping[str, str], max_age: str = ANY_AGE) -> DataFrame:
     """Stream the sources, including those to which no machine has shipped anything yet."""
     for folder in sources.values():
         is_pattern = any(character in folder for character in "*?[{")
         if not is_pattern:
             SharedPath.of(spark, folder).make_folder()
-    return read_sources(spark, sources, streaming=True)
+    return read_sources(spark, sources, streaming=True, max_age=max_age)

@@ -22,7 +22,7 @@ from logweir.sources import archive
 from logweir.sources.log_files import read_log_files
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.topic import read_messages
-from logweir.streaming import loader
+from logweir.streaming import loader, shipper
 from tests import awkward, by_hand
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.faults import crash_after, with_dying_tasks
@@ -98,6 +98,17 @@ def test_the_shipper_publishes_each_line_once_across_restarts(spark, space, tmp_
     assert_rows(read_messages(spark, topic.location), [record] * 3)
 
 
+def test_a_shipper_with_a_maximum_age_skips_older_segments(spark, space, tmp_path):
+    shipped = []
+    for age_in_days in (0, 31, 29):
+        deliver(tmp_path, str(age_in_days), "Dec 31 23:59:58 web1 app: hello")
+        os.utime(tmp_path / str(age_in_days), (0, time.time() - age_in_days * 86_400))
+        lines = shipper.follow_sources(spark, {"app": str(tmp_path)}, max_age="30d")
+        query = ship_logs(spark, lines, MACHINE, Topic(space.path("topic")), space.checkpoint("s"), interval=None)
+        shipped.append(supervise(query)["lines"])
+    assert shipped == [1, 0, 1]
+
+
 def test_the_shipper_can_read_local_clocks_from_a_lookup_too_large_to_broadcast(spark, space, tmp_path, no_broadcasts):
     deliver(tmp_path, "1@1704067200@web1.log", "Jan  1 05:30:00 web1 app: hello")
     machines = spark.createDataFrame([("web1", None, "live", "web", "Asia/Kolkata")], INPUT_TABLES["machines"])

@@ -84,6 +84,15 @@ def test_a_second_repair_changes_nothing(space, awkward_dir):
     assert corrections.repair_error_rows(table) == []
 
 
+def test_corrections_can_leave_the_open_shards_alone(spark, space, awkward_dir):
+    table = space.stored_history(awkward_dir)
+    open_shards = table.partitions()[-3:]
+    files = table.files_of(open_shards)
+    assert corrections.repair_error_rows(table, before=open_shards[0])
+    assert corrections.backfill_enrichment(table, read_table(spark, awkward_dir, "machines"), before=open_shards[0])
+    assert table.files_of(open_shards) == files
+
+
 def test_resharding_again_replaces_all_earlier_rows(spark, space, sample_dir, awkward_dir):
     target = space.table("by_event_day", shards.RESHARDED_ROW, "event_shard")
     for data_dir in (sample_dir, awkward_dir, awkward_dir):

@@ -80,6 +80,13 @@ def test_in_wide_objects_too_the_last_of_repeated_keys_counts(spark):
     assert_rows(profile, ((*entry, count) for entry, count in sent.items()))
 
 
+def test_a_phrase_is_found_however_the_payload_spells_it(spark):
+    found = ['{"message":"ERROR"}', '{"message":"an \\u0045RROR"}', '{"message":"a/b"}', '{"message":"a\\/b"}']
+    others = ['{"message":"error"}', '{"host":"ERROR","message":"\\n"}', '{"message":"ERROR"', '{"x":"ERROR"}', None]
+    mentioning = rows.loadable_rows(payload_frame(spark, found + others), ["payload"], ["ERROR", "a/b"])
+    assert_rows(mentioning.select("payload"), ((payload,) for payload in found))
+
+
 def test_event_times_are_cut_to_microseconds_and_kept_within_the_calendar(spark):
     cases = {
         '"2016-03-05T14:02:11+13:00"': datetime(2016, 3, 5, 1, 2, 11),

@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logweir import Topic, load_logs, supervise
+from logweir.maintenance.shards import shard_files
 from logweir.operators.joins import lookup_join
 from logweir.plans import health, learning, maintenance, payloads, security, segments, shipping, volume
-from tests.compare import assert_matches_sql
+from logweir.session import default_settings
+from tests.compare import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -71,6 +74,26 @@ def test_a_large_lookup_is_salted_so_that_a_hot_key_spreads_out(spark, plan_of,
     assert sum(sizes) == 16_000 and max(sizes) <= 6_000
 
 
+def test_records_of_machines_that_rarely_change_are_not_shuffled(spark, awkward_dir, plan_of):
+    plan = plan_of(shipping.enrich_as_of(spark, awkward_dir))
+    above_the_lines = plan.partition("FileScan parquet [line_id")[0]
+    assert plan.count("FileScan parquet [line_id") == 1 and "Exchange" not in above_the_lines
+
+
+def test_a_regrouped_load_gives_small_shards_one_file_and_splits_a_large_one(spark, space):
+    hour = F.when(F.col("id") % 1000 < 5, F.col("id") % 1000).otherwise(0)
+    payload = F.to_json(F.struct(F.md5(F.col("id").cast("string")).alias("message"))).alias("payload")
+    deliveries = spark.range(0, 40_000, 1, 4).select(payload, F.timestamp_seconds(3600 * hour).alias("received_at"))
+    deliveries.write.parquet(space.path("topic"))
+    options = {"suffix": "HH", "regroup": True, "clock": F.col("received_at"), "interval": None}
+    with default_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        topic = Topic(space.path("topic"), "parquet")
+        supervise(load_logs(spark, topic, space.checkpoint("l"), database=space.database, **options))
+    large, *small = (files for _, files, _ in sorted(rows_of(shard_files(space.shards().partitioned_table()))))
+    assert large > 1 and small == [1] * 4
+    assert space.shards().read().count() == 40_000
+
+
 UNBROADCAST = [
     (shipping.ship_logs, shipping.SHIPPED_MESSAGES_SQL),
     (shipping.enrich_as_of, shipping.MACHINE_VALUES_AS_OF_SQL),
