@@ -11,7 +11,7 @@ from logweir.functions.tags import AUTH_TAG
 from logweir.functions.times import seconds_between
 from logweir.operators import graphs
 from logweir.operators.filters import matching_messages, where_computed, with_values
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import Lookup
 from logweir.operators.ordered import time_block, with_neighbours
 from logweir.operators.records import add_parsed_time, syslog_records
 from logweir.scratch import materialize
@@ -69,7 +69,7 @@ def login_hops(history: DataFrame) -> DataFrame:
     """`src, dst, at`: the logins that came from another host of the fleet, that is, from one that logs too."""
     logins = accepted_logins(history).where(F.col("source") != F.col("host"))
     hops = logins.select(F.col("source").alias("src"), F.col("host").alias("dst"), F.col("time_stamp").alias("at"))
-    return lookup_join(hops, materialize(history.select(F.col("host").alias("src")).distinct()), ["src"], "semi")
+    return Lookup.store(history.select(F.col("host").alias("src")).distinct()).join(hops, ["src"], "semi")
 
 
 def login_components(history: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.aggregates import commonest
 from logweir.learning.naive_bayes import NaiveBayes
 from logweir.operators.filters import with_values
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import Lookup
 from logweir.scratch import materialize
 
 
@@ -27,11 +27,11 @@ def predict_missing_ident(history: DataFrame, first_scored_shard: str) -> DataFr
     feature = F.explode(_features(F.col("shape"))).alias("feature")
     model = NaiveBayes.train(examples.select("label", feature, F.col("count").alias("weight")))
     items = questions.withColumn("item", F.xxhash64("shape")).select("item", feature, F.lit(1).alias("weight"))
-    answers = materialize(model.predict(items))
+    answers = Lookup.store(model.predict(items))
     usual_ident = examples.groupBy("label").agg(F.sum("count").alias("count")).agg(commonest("label")).scalar()
 
     scored = rows.where(is_scored).groupBy("message", "ident").agg(F.count("*").alias("row_count"))
-    answered = lookup_join(scored.withColumn("item", F.xxhash64(shape)), answers, ["item"])
+    answered = answers.join(scored.withColumn("item", F.xxhash64(shape)), ["item"])
     return answered.select(*scored.columns, F.coalesce("label", usual_ident).alias("predicted_ident"))
 
 

@@ -5,16 +5,20 @@ around it. Messages start in one group per word count. In each pass, words that
 messages of a group form a phrase, and the messages with a common phrase become a group of their own. A group
 that is not split any further is a template, with wildcards wherever its messages differ.
 
+Stack traces and lists come in any length. They are recognised by opening words that occur with many different
+word counts, and whatever exceeds their usual count is taken as one last word. Their templates end in `REST`.
+
 Equal sets of messages are recognised by a signature, their count and their least and greatest hash, so words
 are never paired. Only word counts are shuffled; rows find their groups through lookups.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import WILDCARD
@@ -24,6 +28,8 @@ from logweir.operators.rows import is_error_row
 from logweir.scratch import materialize, materialize_counting
 
 REJECTED_PAYLOAD, NO_MESSAGE = "<rejected payload>", "<no message>"
+# Stands for one or more closing words, where the wildcard stands for exactly one.
+REST = "<...>"
 
 MAX_PASSES = 5
 # A phrase needs this many rows, and one in so many of its group. Rarer ones surface in a later pass.
@@ -32,60 +38,86 @@ MIN_ROWS, PHRASE_ONE_IN = 3, 100
 LONE_WORD_ONE_IN = 10
 # A position with no more values than this tells events apart, as `opened` and `closed` do, and is kept.
 MAX_ALTERNATIVES = 2
+# An opening of so many words is open-ended if it occurs with this many word counts.
+OPENING_WORDS, OPEN_ENDED_LENGTHS = 2, 12
+# Its usual counts are those with at least one row for so many of the commonest count.
+USUAL_LENGTH_ONE_IN = 4
 
 _SIGNATURE = ("rows", "least_hash", "greatest_hash")
+_CLOSING_WILDCARDS = rf"(?: {re.escape(WILDCARD)})++\z"
 
 
 @dataclass(frozen=True)
 class Templates:
-    """A learned set of templates: how groups are split, pass by pass, and which words the final ones keep."""
+    """A learned set of templates. Store the table `rules` to assign later rows, or a stream, to the same ones.
+
+    A rule gives a `_group` its greatest `_length`, the `_phrases` that split it, or the words that it keeps.
+    """
 
-    splits: list[Lookup]
-    masks: Lookup
+    rules: DataFrame
 
     @classmethod
     def learn(cls, history: DataFrame) -> Templates:
         """Learn from every message of `history` except those of error rows."""
-        messages = with_values(history, "message").where(~is_error_row()).select("message")
-        undecided = _in_first_groups(messages)
-        splits, finished = [], []
-        for passes_left in reversed(range(MAX_PASSES)):
-            is_split = F.col("_phrases").isNotNull() & F.lit(passes_left > 0)
+        messages = _by_opening(with_values(history, "message").where(~is_error_row()).select("message"))
+        lengths = Lookup.store(_usual_lengths(messages))
+        rules, undecided = [lengths.table], _by_word_count(messages, lengths)
+        for number in range(1, MAX_PASSES + 1):
+            is_split = F.col("_phrases").isNotNull() & F.lit(number < MAX_PASSES)
             groups, split_count = materialize_counting(_describe_groups(undecided), is_split)
-            finished.append(groups.where(~is_split).select("_group", "_is_fixed"))
+            rules.append(groups.where(~is_split).select("_group", "_is_fixed"))
+            rules.append(groups.where(is_split).select("_group", "_phrases"))
             if not split_count:
                 break
-            splits.append(Lookup.measure(groups.where(is_split).select("_group", "_phrases")))
-            undecided = _descend(undecided, splits[-1], "inner")
+            undecided = _descend(undecided, Lookup.measure(rules[-1]), "inner")
             # The second pass settles most messages. Setting the rest aside spares later passes the full scan.
-            if len(splits) == 2:
-                undecided = _with_words(materialize(undecided.drop("_words")))
-        return cls(splits, Lookup.measure(reduce(DataFrame.unionByName, finished)))
+            if number == 2:
+                undecided = materialize(undecided)
+        return cls(materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rules)))
 
     def assign(self, history: DataFrame) -> DataFrame:
-        """Add `template_id` and `template` to every row. A message of an unknown kind is its own template."""
-        rows = _in_first_groups(history)
-        for splits in self.splits:
+        """Add `template_id` and `template` to every row. A message of an unknown kind gets a new template."""
+        rows, splits = _by_word_count(_by_opening(history), self._lookup("_length")), self._lookup("_phrases")
+        for _ in range(MAX_PASSES - 1):
             rows = _descend(rows, splits, "left")
         masked = F.zip_with("_words", "_is_fixed", lambda word, is_fixed: F.when(is_fixed, word).otherwise(WILDCARD))
-        learned = F.coalesce(F.array_join(masked, " "), "message", F.lit(NO_MESSAGE))
-        template = F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned)
-        named = self.masks.join(rows, ["_group"]).withColumn("template", template)
+        spelled = self._lookup("_is_fixed").join(rows, ["_group"]).withColumn("template", F.array_join(masked, " "))
+        open_ended = F.when(F.col("_length").isNotNull(), F.regexp_replace("template", _CLOSING_WILDCARDS, f" {REST}"))
+        learned = F.coalesce(open_ended, "template", "message", F.lit(NO_MESSAGE))
+        named = spelled.withColumn("template", F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned))
         return named.select(*history.columns, F.xxhash64("template").alias("template_id"), "template")
 
+    def _lookup(self, kind: str) -> Lookup:
+        return Lookup.measure(with_values(self.rules, kind).select("_group", kind))
+
 
 def mine_templates(history: DataFrame) -> DataFrame:
     """Learn templates from the log rows and assign each of them to one."""
     return Templates.learn(history).assign(history)
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_words", F.array_remove(F.split("message", " "), ""))
+def _by_opening(rows: DataFrame) -> DataFrame:
+    """Add `_words`, and a `_group` for each opening."""
+    split = rows.withColumn("_words", F.array_remove(F.split("message", " "), ""))
+    return split.withColumn("_group", F.xxhash64(F.slice("_words", 1, OPENING_WORDS)))
+
+
+def _usual_lengths(rows: DataFrame) -> DataFrame:
+    """The `_group` of each open-ended opening, with its greatest usual word count as `_length`."""
+    lengths = rows.groupBy("_group", F.size("_words").alias("length")).count()
+    is_usual = USUAL_LENGTH_ONE_IN * F.col("count") >= F.max("count").over(Window.partitionBy("_group"))
+    openings = lengths.withColumn("usual", F.when(is_usual, F.col("length"))).groupBy("_group")
+    measured = openings.agg(F.count("*").alias("lengths"), F.max("usual").alias("_length"))
+    return measured.where(F.col("lengths") >= OPEN_ENDED_LENGTHS).drop("lengths")
 
 
-def _in_first_groups(rows: DataFrame) -> DataFrame:
-    word_count = F.coalesce(F.array_size("_words"), F.lit(-1))
-    return _with_words(rows).withColumn("_group", word_count.cast("bigint"))
+def _by_word_count(rows: DataFrame, lengths: Lookup) -> DataFrame:
+    """Regroup rows by their word count, once the words from their opening's `_length` on are joined into one."""
+    length, count = F.col("_length"), F.array_size("_words")
+    rest = F.array_join(F.slice("_words", length, count), " ")
+    words = F.when(count > length, F.array_append(F.slice("_words", 1, length - 1), rest)).otherwise(F.col("_words"))
+    joined = lengths.join(rows, ["_group"]).withColumn("_words", words)
+    return joined.withColumn("_group", F.coalesce(count, F.lit(-1)).cast("bigint"))
 
 
 def _descend(rows: DataFrame, splits: Lookup, how: str) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import Lookup
 from logweir.operators.segments import repeat_rows
-from logweir.scratch import materialize
 
 
 def differing_parts(wanted: DataFrame, present: DataFrame, part: str) -> DataFrame:
@@ -26,7 +25,7 @@ def missing_rows(wanted: DataFrame, present: DataFrame, part: Column) -> DataFra
     columns = wanted.columns
     wanted, present = (rows.select(*columns, F.xxhash64(part).alias("_part")) for rows in (wanted, present))
     signed = wanted.withColumn("_copies", F.lit(1)).union(present.withColumn("_copies", F.lit(-1)))
-    doubtful = lookup_join(signed, materialize(differing_parts(wanted, present, "_part")), ["_part"], "semi")
+    doubtful = Lookup.store(differing_parts(wanted, present, "_part")).join(signed, ["_part"], "semi")
     return repeat_rows(doubtful.groupBy(columns).agg(F.sum("_copies").alias("_copies")), "_copies")
 
 

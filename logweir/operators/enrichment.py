@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.syslog import known_zone
-from logweir.operators.joins import Lookup, lookup_join, measured_bytes
+from logweir.operators.joins import Lookup, lookup_join, row_bytes
 from logweir.operators.ordered import running, time_block
 from logweir.operators.records import accept_dated_lines, add_parsed_time, parse_syslog
 from logweir.schemas import MACHINE_FIELDS
@@ -26,7 +26,7 @@ def join_machines(rows: DataFrame, machines: DataFrame, key: Column, values: Col
     A lookup that lists a machine twice is rejected at once, since it would multiply that machine's rows.
     """
     lookup = machines.select(F.col("source_host").alias("_key"), values.alias("machine"))
-    per_machine = lookup.groupBy("_key").agg(F.count("*").alias("rows"), measured_bytes(lookup).alias("size"))
+    per_machine = lookup.groupBy("_key").agg(F.count("*").alias("rows"), F.sum(row_bytes(lookup)).alias("size"))
     repeated, size = per_machine.agg(F.min(F.when(F.col("rows") > 1, F.col("_key"))), F.sum("size")).collect()[0]
     if repeated is not None:
         raise ValueError(f"the machine lookup lists source_host {repeated!r} more than once")
@@ -89,7 +89,7 @@ def enrich_as_of(
         F.max(F.struct("changed_at", "change_id", values)).alias("_edit")
     )
     timed = records.withColumn("_moment", F.coalesce("time_stamp", "modified_at"))
-    restless = Lookup.measure(edits.groupBy("source_host").count().where(F.col("count") > listed_changes).drop("count"))
+    restless = Lookup.store(edits.groupBy("source_host").count().where(F.col("count") > listed_changes).drop("count"))
     if restless.size:
         few, many = ([restless.join(rows, ["source_host"], how) for rows in (timed, edits)] for how in ("anti", "semi"))
         changed = _pick_from_lists(*few).unionByName(_merge_in_time_order(*many))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.scratch import materialize_summing
+
 SALTS = 16
 # Applies where the session sets no broadcast threshold. A measured size allows more than Spark's estimates do.
 BROADCAST_LIMIT = "64m"
@@ -26,7 +28,12 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame) -> Lookup:
         """Run a job that adds up the size of `table`."""
-        return cls(table, table.agg(measured_bytes(table)).collect()[0][0])
+        return cls(table, table.agg(F.sum(row_bytes(table))).collect()[0][0] or 0)
+
+    @classmethod
+    def store(cls, table: DataFrame) -> Lookup:
+        """Write a `table` that is costly to compute to the shared folder, measuring it on the way."""
+        return cls(*materialize_summing(table, row_bytes(table)))
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """Join `rows`, a batch or a stream, to the lookup; `how` is `left`, `inner`, `semi` or `anti`.
@@ -52,7 +59,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup.measure(lookup).join(rows, keys, how)
 
 
-def measured_bytes(table: DataFrame) -> Column:
-    """Aggregate: about how much memory the rows of `table` take."""
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of `table` takes."""
     text_bytes = F.octet_length(F.struct(*table.columns).cast("string"))
-    return F.coalesce(F.sum(text_bytes + _ROW_OVERHEAD + _FIELD_OVERHEAD * len(table.columns)), F.lit(0))
+    return text_bytes + _ROW_OVERHEAD + _FIELD_OVERHEAD * len(table.columns)

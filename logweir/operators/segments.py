@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from logweir.functions.tags import KERNEL_TAG, SYSLOG_TAG
 from logweir.functions.text import contains_phrase
 from logweir.functions.times import floor_div
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import Lookup, lookup_join
 from logweir.operators.ordered import with_neighbours
-from logweir.scratch import materialize
 
 BLOCK_BYTES = 1 << 20
 COPIES_PER_CHUNK = 10_000
@@ -76,8 +75,8 @@ def lines_around_match(
     marked = lines.withColumn("is_hit", contains_phrase(F.col("line"), phrase))
     if context == 0:
         return marked.where("is_hit")
-    with_hits = materialize(marked.where("is_hit").select("segment_id").distinct())
-    candidates = lookup_join(marked, with_hits, ["segment_id"], "semi")
+    with_hits = Lookup.store(marked.where("is_hit").select("segment_id").distinct())
+    candidates = with_hits.join(marked, ["segment_id"], "semi")
     offsets = {f"_hit_{context + step}": step for step in range(-context, context + 1) if step}
     block = floor_div(F.col("byte_offset"), block_bytes)
     near = with_neighbours(candidates, ["segment_id"], LINE_ORDER, [block], F.col("is_hit"), offsets)

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.plans.maintenance import IS_ERROR_ROW_SQL
 from logweir.plans.payloads import DECODED_SQL, DELIVERIES_SQL, FORMATTED_SQL
 from logweir.plans.security import ban_events_sql, failures_sql
 from logweir.plans.workspace import Workspace
@@ -70,19 +69,6 @@ def stream_new_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(monitor, spark, data_dir)
 
 
-NEW_TEMPLATES_SQL = f"""
-WITH messages AS (
-    SELECT ident, message, received_at, host FROM ({FORMATTED_SQL}) WHERE status = 'ok'
-    UNION ALL BY NAME
-    SELECT ident, message, true AS is_known FROM log_history WHERE NOT {IS_ERROR_ROW_SQL}
-)
-SELECT ident, regexp_replace(message, '[^ ]*[0-9][^ ]*', '<*>', 'g') AS template, count(*) AS row_count,
-       first(host ORDER BY received_at, host NULLS FIRST) AS first_host, min(received_at) AS first_received,
-       max(received_at) AS last_received
-FROM messages WHERE message IS NOT NULL GROUP BY ident, template HAVING count(is_known) = 0
-"""
-
-
 def stream_attack_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed passwords grouped into attack sessions per source as they arrive."""
     return attacks.attack_sessions(_caught_up(attacks.track_attack_sessions, spark, data_dir))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.escaping import escape
 from logweir.functions.times import MINUTE, shifted
 from logweir.operators.filters import where_computed
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import Lookup
 from logweir.operators.rows import loadable_rows
 from logweir.operators.throttling import throttle
 from logweir.scratch import materialize
@@ -62,7 +62,7 @@ def _service() -> Column:
 def _changed_alerts(moments: DataFrame, recent: DataFrame, period_seconds: int) -> DataFrame:
     """The `recent` alerts that suppress some of the new `moments`, and the alerts that the others raise."""
     latest = recent.groupBy(_service()).agg(F.max(F.struct("alert_at", "delivery_id", "suppressed")).alias("open"))
-    placed = lookup_join(moments, materialize(latest), ["service"])
+    placed = Lookup.store(latest).join(moments, ["service"])
     is_covered = (F.col("received_at") < shifted("open.alert_at", period_seconds)).eqNullSafe(True)
     extended = (
         placed.where(is_covered)

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.aggregates import byte_total
 from logweir.functions.text import mask_numbers
 from logweir.functions.times import HOUR, shifted
+from logweir.learning.templates import Templates
 from logweir.operators.filters import where_computed
 from logweir.operators.joins import lookup_join
-from logweir.operators.rows import OK, decode_json, format_rows, is_error_row, loadable_rows
+from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
 from logweir.operators.sharding import hash_bucket
 from logweir.sinks.control import FLUSH_INTERVAL
-from logweir.sinks.tables import ensure_table
-from logweir.streaming.state import DAILY, keep_summary
+from logweir.streaming.state import DAILY, from_first_start, keep_summary
 
 
 def track_hourly_volume(
@@ -89,17 +89,18 @@ def watch_new_templates(
 ) -> StreamingQuery:
     """Keep one row in `table` for each kind of message that a service never wrote in the log rows `history`.
 
-    A kind is a `template`, the message with its numeric words masked. Those of `history` are stored in
-    `<table>_known` at the first start, so a restart neither reads it again nor forgets what was new.
+    Kinds are told by the templates learned from `history`, so a new user name or path makes no new kind. What is
+    learned at the first start holds for all restarts. New kinds are listed with their numeric words masked.
     """
-    kind = F.struct("ident", mask_numbers(F.col("message")).alias("template")).alias("kind")
-    known = ensure_table(deliveries.sparkSession, f"{table}_known", "kind STRUCT<ident: STRING, template: STRING>")
-    known.append(history.where(~is_error_row()).select(kind).distinct(), write_id="first_start")
+    spark = deliveries.sparkSession
+    templates = Templates(from_first_start(spark, checkpoint, "templates", lambda: Templates.learn(history).rules))
+    kind = F.struct("ident", mask_numbers(F.col("template")).alias("template")).alias("kind")
+    known = from_first_start(spark, checkpoint, "kinds", lambda: templates.assign(history).select(kind).distinct())
 
     rows = where_computed(loadable_rows(deliveries, keep=["received_at"]), F.col("message").isNotNull())
-    unseen = lookup_join(rows.select(kind, "received_at", "host"), known.read(), ["kind"], "anti")
+    unseen = lookup_join(templates.assign(rows).withColumn("kind", kind), known, ["kind"], "anti")
     first = F.min(F.struct("received_at", "host"))
-    totals = unseen.groupBy("kind.ident", "kind.template").agg(
+    totals = unseen.groupBy("ident", mask_numbers(F.col("message")).alias("template")).agg(
         F.count("*").alias("row_count"),
         first["host"].alias("first_host"),
         first["received_at"].alias("first_received"),

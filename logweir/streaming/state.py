@@ -15,6 +15,7 @@ from logweir.functions.times import DAY, MICROS_PER_SECOND, time_slot
 from logweir.scratch import materialize, temporary_space
 from logweir.session import default_settings
 from logweir.sinks.control import BatchWriter, each_batch, start
+from logweir.sinks.staging import complete_writes, stage_once
 from logweir.sinks.tables import Table, ensure_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +71,15 @@ def summary_table(spark: SparkSession, name: str, schema: str) -> Table:
     return ensure_table(spark, name, schema, partition_by="bucket")
 
 
+def from_first_start(spark: SparkSession, checkpoint: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """What `compute` gave when the stream was first started. It is kept under `name` beside the stream's position."""
+    folder = SharedPath.of(spark, checkpoint) / name
+    if not complete_writes(folder):
+        with temporary_space(spark):
+            stage_once(compute(), folder, name)
+    return spark.read.parquet(str(complete_writes(folder)[0]))
+
+
 def time_span(rows: DataFrame, first: str, last: str, margin_seconds: int) -> Period | None:
     """The time that `rows` span, plus a margin on either side, as literals that a scan can skip files by."""
     earliest, latest = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).collect()[0]

@@ -105,7 +105,6 @@ RUNS = [
     (monitoring.stream_hourly_volume, monitoring.HOURLY_VOLUME_SQL),
     (monitoring.stream_bad_payload_alerts, monitoring.BAD_PAYLOAD_WINDOWS_SQL),
     (monitoring.stream_host_last_seen, monitoring.HOST_LAST_SEEN_SQL),
-    (monitoring.stream_new_templates, monitoring.NEW_TEMPLATES_SQL),
     (monitoring.stream_attack_sessions, monitoring.ATTACK_SESSIONS_SQL),
     (monitoring.stream_ban_evidence, monitoring.BAN_EVIDENCE_SQL),
     (monitoring.stream_throttled_alerts, monitoring.THROTTLED_ALERTS_SQL),

@@ -142,6 +142,13 @@ def test_a_report_reads_just_a_range_of_stored_shards(spark, space, tmp_path, co
     assert len(shards.between(first, last).inputFiles()) == 3
 
 
+def test_sql_sees_a_range_of_shards_as_one_view(spark, space, tmp_path, awkward_dir):
+    space.stored_history(awkward_dir)
+    options = ["--database", space.database, "--first", "20231223", "--output", str(tmp_path / "out")]
+    cli.main(["sql", "SELECT DISTINCT shard FROM log_rows", *options])
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("20231231",), ("20240101",)])
+
+
 def test_every_report_needs_nothing_but_the_log_rows():
     assert all(list(inspect.signature(report).bind(None).arguments) == ["history"] for report in REPORTS.values())
 

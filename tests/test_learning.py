@@ -128,6 +128,20 @@ def test_planted_templates_are_recovered_in_unseen_messages(spark):
     assert_rows(assigned.select("ident", "template").distinct(), zip(weights, weights, strict=True))
 
 
+def test_stored_rules_give_lists_of_any_length_one_template(spark, space):
+    dice = random.Random(13)
+
+    def sample(lengths):
+        lists = (f"evicted keys {' '.join(dice.choices(NAMES, k=length))}" for length in lengths)
+        others = (f"queue {dice.choice(NAMES)} drained by {dice.choice(NAMES)}" for _ in lengths)
+        return history_of(spark, [(0, "a", "app", message) for message in (*lists, *others)])
+
+    learned = templates.Templates.learn(sample([1, 2, 3] * 100 + list(range(4, 40))))
+    learned.rules.write.parquet(space.path("rules"))
+    assigned = templates.Templates(spark.read.parquet(space.path("rules"))).assign(sample([1, 3, 4, 39, 5000]))
+    assert_rows(assigned.groupBy("template").count(), [("evicted keys <...>", 5), ("queue <*> drained by <*>", 5)])
+
+
 def test_every_row_gets_a_template_that_fits_it(spark, awkward_dir):
     mined = learning.mine_templates(spark, awkward_dir)
     source = read_table(spark, awkward_dir, "log_history").select(mined.columns[:-2])

@@ -9,6 +9,7 @@ import pytest
 
 from logweir import Table, Topic, read_topic, supervise
 from logweir.plans import loading, monitoring
+from logweir.schemas import LOG_ROW
 from logweir.sources.tables import read_table
 from logweir.streaming import alerts, attacks, loader, monitors
 from logweir.streaming.state import TimeBuckets
@@ -74,19 +75,6 @@ def test_short_buckets_that_wrap_around_do_not_change_the_result(feed, awkward_d
     assert_matches_sql(view(table), sql, awkward_dir)
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_templates_stay_new_across_restarts_whatever_the_history_holds_by_then(spark, feed, awkward_dir, empty_dir):
-    first_start, restart = (
-        partial(monitors.watch_new_templates, history=read_table(spark, folder, "log_history"))
-        for folder in (awkward_dir, empty_dir)
-    )
-    deliveries = awkward.build_tables()["topic_messages"]
-    feed(first_start, deliveries[:700])
-    with crash_after(Table, "upsert"):
-        feed(restart, deliveries[700:])
-    assert_matches_sql(stored_rows(feed(restart)), monitoring.NEW_TEMPLATES_SQL, awkward_dir)
-
-
 def event(delivery_id, seconds, ident, text):
     """A made-up delivery, `seconds` after New Year."""
     at = awkward.NEW_YEAR + timedelta(seconds=seconds)
@@ -115,3 +103,24 @@ def test_an_error_from_before_the_latest_alert_raises_no_second_one(feed):
     feed(alerts.raise_throttled_alerts, [event(1, 5000, "app", "ERROR")])
     raised = feed(alerts.raise_throttled_alerts, [event(2, 0, "app", "ERROR"), event(3, 5900, "app", "ERROR")])
     assert_rows(raised.select("delivery_id", "suppressed"), [(1, 1), (3, 0)])
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_only_unknown_kinds_of_message_are_new_and_they_stay_so_across_restarts(spark, feed):
+    def watching(texts):
+        history = spark.createDataFrame([(None, None, "a", "app", None, None, text) for text in texts], LOG_ROW)
+        return partial(monitors.watch_new_templates, history=history)
+
+    usual = [f"user {name} has logged in" for name in ("ash", "birch", "cedar", "elm")]
+    feed(watching(usual), [event(1, 0, "app", "user fir has logged in"), event(2, 0, "app", "disk 1 is on fire")])
+    later = [event(3, 9, "app", "disk 2 is on fire"), event(4, 9, "cron", usual[0]), event(5, 9, "app", "halted")]
+    with crash_after(Table, "upsert"):
+        feed(watching(usual), later)
+    news = feed(watching([*usual, "disk 1 is on fire", "halted"]))
+    expected = [("app", "disk <*> is on fire", 2), ("cron", usual[0], 1), ("app", "halted", 1)]
+    assert_rows(news.select("ident", "template", "row_count"), expected)
+
+
+def test_hardly_any_message_of_an_ordinary_week_is_new(spark, sample_dir):
+    flagged = sum(row.row_count for row in monitoring.stream_new_templates(spark, sample_dir).collect())
+    assert 0 < flagged < 0.02 * read_table(spark, sample_dir, "topic_messages").count()
