@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from logweir.plans import (
@@ -113,9 +115,26 @@ RUNS = [
 each_run = pytest.mark.parametrize("run, sql", RUNS, ids=[run.__name__ for run, _ in RUNS])
 
 
+def compare_in_own_session(spark, run, sql, data_dir):
+    """A run must not rely on what earlier ones left in the session, nor on the time zone that it comes with."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+    assert_matches_sql(run(session, data_dir), sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Make the selected comparisons several at a time, since a run over small tables leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(case["run"], case["sql"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(compare_in_own_session, spark, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @each_run
-def test_run_agrees_with_its_sql(spark, data_dir, run, sql):
-    assert_matches_sql(run(spark, data_dir), sql, data_dir)
+def test_run_agrees_with_its_sql(comparisons, data_dir, run, sql):
+    comparisons[run, sql, data_dir].result()
 
 
 @each_run
