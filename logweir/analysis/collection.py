@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.aggregates import commonest
+from logweir.functions.syslog import PRIORITY_PREFIX
 from logweir.functions.tags import SYSTEM_TAGS, tag_matches
 from logweir.functions.times import MINUTE, floor_div
 from logweir.operators.enrichment import add_zoned_time
@@ -25,7 +26,7 @@ _UNMATCHED_REASONS = {
     "blank": r"\A[ \t\r]*\z",
     "continuation": r"\A[ \t]",
     "dated": DATED_LINE,
-    "priority prefix": r"\A<[0-9]{1,3}>",
+    "priority prefix": PRIORITY_PREFIX,
     "cut short": r"\A[A-Z][a-z]{2} +[0-9]{1,2} [0-9:]{0,8}(?: [^ ]*)?\z",
 }
 

@@ -121,7 +121,8 @@ def backfill_records(spark: SparkSession, args: Namespace) -> None:
 def top_up(spark: SparkSession, args: Namespace) -> None:
     """Load just those recorded deliveries that the sharded table lacks."""
     deliveries = _input_table(spark, "topic_messages", args.deliveries)
-    backfill.load_missing_rows(deliveries, _sharded_table(spark, args), args.suffix, args.escape)
+    is_earlier = (F.date_format("received_at", args.suffix) < args.first).eqNullSafe(True)
+    backfill.load_missing_rows(deliveries.where(~is_earlier), _sharded_table(spark, args), args.suffix, args.escape)
 
 
 def replay(spark: SparkSession, args: Namespace) -> None:
@@ -176,7 +177,10 @@ def search(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query in which the view log_rows stands for a range of shards."""
     _stored_rows(spark, args).createOrReplaceTempView("log_rows")
-    _deliver(spark.sql(args.query), args)
+    try:
+        _deliver(spark.sql(args.query), args)
+    finally:
+        spark.catalog.dropTempView("log_rows")
 
 
 def report(spark: SparkSession, args: Namespace) -> None:

@@ -93,6 +93,7 @@ def _add_maintenance(command: AddCommand) -> None:
 
     options = command(commands.top_up, _shard_options, _row_options)
     options.add_argument("--deliveries", required=True, help="Parquet topic that was loaded with --recorded-clock")
+    options.add_argument("--first", required=True, metavar="SHARD", help="first shard that is still as it was loaded")
 
     options = command(commands.replay, _shard_options, _write_id_option)
     options.add_argument("--archive", required=True, help="folder of the archive")

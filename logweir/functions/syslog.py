@@ -9,6 +9,8 @@ from logweir.functions.times import DAY, shifted
 
 FIELDS = ("time", "host", "ident", "pid", "message")
 MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+# What a line starts with on the network, and sometimes still in a file.
+PRIORITY_PREFIX = r"\A<[0-9]{1,3}>"
 
 _TIME_AND_HOST = r"\A([A-Z][a-z]{2} +[0-9]{1,2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([^ \n]+) "
 _IDENT_AND_PID = r"(?:([A-Za-z0-9_/.-]+)(?:\[([0-9]+)\])?: *)?"

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logweir.functions.syslog import PRIORITY_PREFIX
 from logweir.functions.times import DAILY_SUFFIX, MINUTE, time_slot
 from logweir.operators.comparison import missing_rows
 from logweir.operators.enrichment import Machines, enrich, enrich_as_of, parse_and_time
@@ -61,13 +62,22 @@ def backfill_whole_records(
 ) -> None:
     """Append finished segments to a sharded table by event day, keeping all that shipping line by line loses.
 
-    Stack traces stay with their first line, dated lines are read too, and text in neither format becomes an
-    untimed row. Times are read on each machine's own clock. Given the machines' `changes`, a record gets the
-    values that were in force when it was logged.
+    Stack traces stay with their first line, lines with a date or a priority in front are read too, and any other
+    text becomes an untimed row. Times are read on each machine's own clock. Given the machines' `changes`, a
+    record gets the values that were in force when it was logged.
     """
-    texts = join_continuation_lines(lines, keep=["source_host", "modified_at"]).withColumnRenamed("record_text", "line")
-    fallbacks = {"host": F.coalesce("host", "source_host"), "message": F.coalesce("message", "line")}
-    records = parse_and_time(texts, machines, dated_lines=True).withColumns(fallbacks).drop("line", "parsed_time")
+    origin = ["source_host", "modified_at"]
+    texts = join_continuation_lines(lines, keep=origin)
+    unprefixed = texts.withColumn("line", F.regexp_replace("record_text", PRIORITY_PREFIX, ""))
+    records = parse_and_time(unprefixed, machines, dated_lines=True).select(
+        "line_id",
+        *origin,
+        "time_stamp",
+        "time",
+        F.coalesce("host", "source_host").alias("host"),
+        "ident",
+        F.coalesce("message", "record_text").alias("message"),
+    )
     with temporary_space(table.spark):
         if changes is None:
             enriched = enrich(records, machines)
@@ -81,6 +91,7 @@ def load_missing_rows(deliveries: DataFrame, table: Table, suffix: str = DAILY_S
 
     The table must have been loaded by the deliveries' `received_at`, with the same `suffix` and `escape`, and its
     loader must be stopped. Stored rows have no id, so equal rows are matched by number. A second run adds nothing.
+    Leave out the deliveries of shards that were corrected or expired since, or their old rows would come back.
     """
     placed = shard_name(deliveries, suffix=suffix)
     if not placed.where(F.col("received_at").isNull()).isEmpty():

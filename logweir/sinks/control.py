@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logweir.folders import OwnFolder, SharedPath
 from logweir.sinks.staging import is_retry
@@ -67,7 +68,7 @@ def each_batch(rows: DataFrame, write: BatchWriter) -> DataStreamWriter:
 def supervise(
     query: StreamingQuery,
     on_report: Callable[[int, dict[str, int]], None] | None = None,
-    poll_seconds: float = 10,
+    poll_seconds: float = 1,
 ) -> Counter[str]:
     """Wait for a job to end, logging each batch's observed counts as it runs, and return their sums.
 
@@ -77,15 +78,13 @@ def supervise(
     reported, ended = -1, False
     while not ended:
         ended = query.awaitTermination(poll_seconds)
-        for progress in query.recentProgress:
-            if progress.batchId <= reported or not progress.observedMetrics:
-                continue
+        for progress in _batches_after(query, reported):
             reported = progress.batchId
-            counts = {name: n for row in progress.observedMetrics.values() for name, n in row.asDict().items()}
-            totals.update(counts)
-            log_counts(f"batch {reported} of {query.name or query.id}", counts)
-            if on_report:
-                on_report(reported, counts)
+            if counts := {name: n for row in progress.observedMetrics.values() for name, n in row.asDict().items()}:
+                totals.update(counts)
+                log_counts(f"batch {reported} of {query.name or query.id}", counts)
+                if on_report:
+                    on_report(reported, counts)
     return totals
 
 
@@ -93,3 +92,13 @@ def log_counts(subject: str, counts: dict[str, int]) -> None:
     """Log observed counts, as a warning if any of `FAULT_COUNTS` is not zero."""
     level = logging.WARNING if any(counts.get(name) for name in FAULT_COUNTS) else logging.INFO
     _log.log(level, "%s: %s", subject, ", ".join(f"{name}={n}" for name, n in counts.items()))
+
+
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[StreamingQueryProgress]:
+    """The progress of the batches that have ended since `batch_id`, without the reports of an idle stream."""
+    latest = query.lastProgress
+    if latest is None:
+        return []
+    # Fetching all recent reports is slow, and needed only if more than one batch has ended.
+    reports = query.recentProgress if latest.batchId > batch_id + 1 else [latest]
+    return [progress for progress in reports if progress.batchId > batch_id and "addBatch" in progress.durationMs]

@@ -54,11 +54,12 @@ def true_instant(text, pattern, zone):
 
 def read_record(text, machine, modified_at, zone):
     """`time_stamp, time, host, ident, message` of a record's text."""
-    if match := SYSLOG.fullmatch(text):
+    line = re.sub("^<[0-9]{1,3}>", "", text)
+    if match := SYSLOG.fullmatch(line):
         years = range(modified_at.year - 1, modified_at.year + 2)
         readings = filter(None, (true_instant(f"{year} {match[1]}", "%Y %b %d %H:%M:%S", zone) for year in years))
         return max((at for at in readings if at <= modified_at + timedelta(days=1)), default=None), *match.groups()
-    if match := DATED.fullmatch(text):
+    if match := DATED.fullmatch(line):
         return true_instant(match[1], "%Y-%m-%d %H:%M:%S,%f", zone), match[1], machine, match[2], match[3]
     return None, None, machine, None, text
 

@@ -120,7 +120,10 @@ def test_a_table_is_topped_up_after_a_partial_load(space, command, awkward_dir):
     topic = f"{awkward_dir}/topic_messages.parquet"
     half = f"--topic {topic}/0.parquet --topic-format parquet --recorded-clock"
     command(f"load {half} --database DB --checkpoint ~/c --once")
-    command(f"top-up --deliveries {topic} --database DB")
+    old_year = space.shards().between(last="20231231").count()
+    command(f"top-up --deliveries {topic} --database DB --first 20240101")
+    assert space.shards().between(last="20231231").count() == old_year
+    command(f"top-up --deliveries {topic} --database DB --first 20231231")
     assert_matches_sql(space.shards().read(), SHARDED_ROWS_SQL, awkward_dir)
 
 

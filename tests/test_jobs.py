@@ -185,6 +185,19 @@ def test_a_batch_of_only_bad_payloads_is_reported_and_stored(spark, space, inbox
     assert len((space.table().location / "_appends").children()) == 1
 
 
+def test_counts_are_reported_while_the_loader_is_still_running(spark, space, inbox):
+    deliver(inbox, "0", "bad")
+    query = load_logs(spark, Topic(str(inbox)), space.checkpoint("l"), database=space.database, interval="1 second")
+
+    def answer(batch_id, counts):
+        if batch_id < 2:
+            deliver(inbox, str(batch_id + 1), "bad")
+        else:
+            query.stop()
+
+    assert supervise(query, answer)["parse_errors"] == 3
+
+
 def test_a_timed_loader_picks_up_messages_while_it_runs(spark, space, inbox):
     options = {"database": space.database, "split": False, "escape": False, "interval": "200 milliseconds"}
     query = load_logs(spark, Topic(str(inbox)), space.checkpoint("l"), **options)
