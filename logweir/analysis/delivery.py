@@ -115,17 +115,9 @@ def topic_backlog(deliveries: DataFrame) -> DataFrame:
     A message waits from its publication to its first receipt. The backlog is read at the end of every second, so
     the running sum behind it grows with the calendar and not with the traffic.
     """
-    messages = deliveries.groupBy("message_id").agg(F.min("published_at").alias("in"), F.min("received_at").alias("out"))
-    messages = messages.withColumn("out", F.greatest("in", "out"))
-    ends = F.posexplode(F.array(F.unix_seconds("in"), F.unix_seconds("out"))).alias("end", "second")
-    is_receipt = F.col("end") == 1
-    seconds = messages.select(ends, seconds_between("in", "out").alias("wait")).groupBy("second").agg(
-        F.count_if(~is_receipt).alias("published"),
-        F.count_if(is_receipt).alias("received"),
-        F.max(F.when(is_receipt, F.col("wait"))).alias("wait"),
-    )
     second, backlog = F.col("second"), F.col("backlog")
-    changes = materialize(seconds).withColumn("change", F.col("published") - F.col("received"))
+    traffic = materialize(_traffic_per_second(deliveries))
+    changes = traffic.withColumn("change", F.col("published") - F.col("received"))
     swept = running(changes, [], second, floor_div(second, DAY), "change", F.sum, "backlog")
     return swept.groupBy(F.timestamp_seconds(floor_div(second, HOUR) * HOUR).alias("hour_start")).agg(
         F.sum("published").alias("published"),
@@ -159,6 +151,22 @@ def late_rows_by_shard(history: DataFrame) -> DataFrame:
     return counts.select("shard", days_late, "row_count", share.alias("share"))
 
 
+def _traffic_per_second(deliveries: DataFrame) -> DataFrame:
+    """Per epoch `second`: the messages `published`, those first `received`, and the longest `wait` of the latter."""
+    sent = F.min("published_at")
+    taken = F.greatest(sent, F.min("received_at"))
+    messages = deliveries.groupBy("message_id").agg(
+        F.array(F.unix_seconds(sent), F.unix_seconds(taken)).alias("ends"), seconds_between(sent, taken).alias("wait")
+    )
+    ends = messages.select(F.posexplode("ends").alias("end", "second"), "wait")
+    is_receipt = F.col("end") == 1
+    return ends.groupBy("second").agg(
+        F.count_if(~is_receipt).alias("published"),
+        F.count_if(is_receipt).alias("received"),
+        F.max(F.when(is_receipt, F.col("wait"))).alias("wait"),
+    )
+
+
 def _lags(deliveries: DataFrame) -> DataFrame:
     rows = where_computed(loadable_rows(deliveries, keep=["received_at"]), F.col("time_stamp").isNotNull())
     return rows.withColumn("lag_ms", floor_div(F.unix_micros("received_at") - F.unix_micros("time_stamp"), 1000))

@@ -97,11 +97,13 @@ def test_local_times_follow_clock_changes_and_need_an_exact_zone_name(spark):
 
 def test_every_zone_agrees_with_the_zone_database_around_its_clock_changes(spark):
     days, cases = [datetime(2023, 1, 2) + timedelta(days=day) for day in range(360)], []
+    latest = awkward.NEW_YEAR.replace(tzinfo=timezone.utc) + timedelta(days=1)
     for name in sorted(available_timezones() - {"Factory", "localtime"}):
         zone = ZoneInfo(name)
         changes = [day for day in days if zone.utcoffset(day) != zone.utcoffset(day + timedelta(days=1))]
         for local in days[:1] + [day + timedelta(minutes=30 * step) for day in changes for step in range(50)]:
-            instant = local.replace(tzinfo=zone).astimezone(timezone.utc).replace(tzinfo=None)
+            readings = (local.replace(year, tzinfo=zone).astimezone(timezone.utc) for year in (2023, 2024))
+            instant = max(reading for reading in readings if reading <= latest).replace(tzinfo=None)
             cases.append((f"{local:%b %d %H:%M:%S}", name, instant))
     assert_rows(in_own_zones(spark, cases), cases)
 
