@@ -103,9 +103,12 @@ def enrich_as_of(
 
 def _pick_from_lists(records: DataFrame, edits: DataFrame) -> DataFrame:
     """Add `_change`, the latest `_edit` up to each record's `_moment`, where every machine has few edits."""
-    lists = edits.groupBy("source_host").agg(F.collect_list("_edit").alias("_edits"))
-    made = F.filter("_edits", lambda edit: edit["changed_at"] <= F.col("_moment"))
-    return lookup_join(records, lists, ["source_host"]).withColumn("_change", F.array_max(made)).drop("_edits")
+    lists = edits.groupBy("source_host").agg(F.sort_array(F.collect_list("_edit"), asc=False).alias("_edits"))
+    moment, latest = F.col("_moment"), F.get("_edits", 0)
+    earlier = F.get(F.filter("_edits", lambda edit: edit["changed_at"] <= moment), 0)
+    # Most records follow the latest edit, and need no search.
+    change = F.when(latest["changed_at"] <= moment, latest).otherwise(earlier)
+    return lookup_join(records, lists, ["source_host"]).withColumn("_change", change).drop("_edits")
 
 
 def _merge_in_time_order(records: DataFrame, edits: DataFrame) -> DataFrame:
