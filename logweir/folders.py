@@ -30,6 +30,11 @@ class SharedPath:
     def name(self) -> str:
         return self._path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The path as Spark resolves it, for libraries that would take one without a scheme for a local one."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     @property
     def _hadoop_path(self) -> Any:
         return self._path_class(self._path)
