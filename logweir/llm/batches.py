@@ -1,6 +1,6 @@
 """Running array code over a column of texts, a few megabytes at a time."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -31,8 +31,9 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches with `SLICE_BYTES` of text or a single row."""
+    return (batch[part] for batch in batches for part in _text_slices(batch[column]))
 
 
 def add_text_columns(documents: DataFrame, schema: str, compute: Callable[[pa.Array], dict]) -> DataFrame:
@@ -46,7 +47,7 @@ def add_text_columns(documents: DataFrame, schema: str, compute: Callable[[pa.Ar
     @F.arrow_udf(result)
     def from_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts):
+            for part in _text_slices(texts):
                 columns = compute(texts[part])
                 yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
 
@@ -99,3 +100,7 @@ def count_pairs(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[
     """Each owner's distinct 32-bit `values` in ascending order, as offsets, values and counts."""
     pairs, counts = np.unique(owners.astype(np.int64) << 32 | values.astype(np.int64), return_counts=True)
     return np.searchsorted(pairs, np.arange(n_owners + 1) << 32), pairs & 0xFFFFFFFF, counts
+
+
+def _text_slices(texts: pa.Array) -> Iterator[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)

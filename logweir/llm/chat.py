@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logweir.llm.batches import SLICE_BYTES, text_slices, whole_text
+from logweir.llm.batches import SLICE_BYTES, small_batches, whole_text
 
 FORMATTED = (
     "conv_id BIGINT, block BIGINT, part BIGINT, formatted STRING, rewrites_history BOOLEAN, turns ARRAY<STRUCT<"
@@ -150,7 +150,7 @@ def _common_start(one: str, other: str) -> int:
 
 
 def _parts(batches: Iterator[pa.RecordBatch], max_turns: int) -> Iterator[tuple[tuple, list[Message]]]:
-    rows = (row for batch in batches for some in text_slices(batch["text"]) for row in batch[some].to_pylist())
+    rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
     for key, block in groupby(rows, itemgetter("conv_id", "block")):
         messages, numbers = (Message(row["role"], row["text"]) for row in block), count()
         while part := list(islice(messages, max_turns)):

@@ -66,9 +66,9 @@ def jaccard_classes(
     copied = originals.selectExpr("digest", "doc_id AS node", "copies - 1 AS n_copies")
     linked = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_near")).join(classes, "node")
     verdicts = copied.join(linked, "node", "left").where("n_copies > 0 OR n_near > 0")
-    n_links = F.zeroifnull("n_copies") + F.zeroifnull("n_near")
+    n_links = (F.zeroifnull("n_copies") + F.zeroifnull("n_near")).alias("n_links")
     judged = signed.select("doc_id", "digest").join(verdicts, "digest", "left")
-    return judged.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"), n_links.alias("n_links"))
+    return judged.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"), n_links)
 
 
 def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
@@ -128,7 +128,8 @@ def _tiles(texts: DataFrame, candidates: DataFrame, n_bands: int, block_texts: i
     sizes = candidates.select(anchor, "size").groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
     crowded, n_crowded = materialize_counting(sizes.where("blocks > 1"))
 
-    fetched = texts.join(_hinted(candidates, (n_bands + 5) * count), "doc_id").where(_digest(F.col("text")) == F.col("digest"))
+    is_signed_text = _digest(F.col("text")) == F.col("digest")
+    fetched = texts.join(_hinted(candidates, (n_bands + 5) * count), "doc_id").where(is_signed_text)
     members = fetched.dropDuplicates(["doc_id"]).select("doc_id", "copies", "anchors", "text", anchor)
     members = members.join(_hinted(crowded, 2 * n_crowded), "anchor", "left").fillna({"blocks": 1})
     dealt = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))

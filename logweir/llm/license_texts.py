@@ -78,7 +78,7 @@ _WORDINGS = (
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     *((f"{key}-or-later", _GNU.format(name=name, version=version)) for key, name, version in _GNU_LICENSES),
     *((f"{key}-only", f"under the GNU {name}, version {version}") for key, name, version in _GNU_LICENSES),
-    *((f"CC-{key}-{version}", f"under CC {key} {version}") for key, _ in _CREATIVE_COMMONS for version in ("3.0", "4.0")),
+    *((f"CC-{key}-{major}.0", f"under CC {key} {major}.0") for key, _ in _CREATIVE_COMMONS for major in (3, 4)),
     *((f"CC-{key}-4.0", f"Creative Commons {name} 4.0 International") for key, name in _CREATIVE_COMMONS),
 )
 TEMPLATES = tuple(LicenseTemplate(*wording) for wording in _WORDINGS)

@@ -58,8 +58,8 @@ def scan_licenses(
 
     A finding gives its place in code points, the bytes that its template saved, the share of words that agree, at
     least `min_similarity`, and every difference in wording; case and punctuation do not count. It is confirmed
-    unless a version, a negation or a word that tells licences apart differs. Where notices overlap, the one with
-    more agreeing words is taken, and then the first by name. `cues` is a pattern that every template contains.
+    unless "not" leads up to it, or a version, a negation or a word that tells licences apart differs. Where notices
+    overlap, the one that agrees best is taken, and then the first by name. Every template must contain `cues`.
 
     A null or empty text has no findings. Every row is kept, and nothing is shuffled.
     """
@@ -85,11 +85,9 @@ class Scanner:
         self._wordings = [_WORD.findall(template.text.lower()) for template in templates]
         self._cues, self._min_similarity = re.compile(cues, re.I), min_similarity
         self._stride = 2 * max((len(template.text) for template in templates), default=0) + _MARGIN
-        plain = [_as_bytes(words) for words in self._wordings]
         self._unaided = _compressor(bytes(8))
-        self._compressors = list(map(_compressor, plain))
-        own = zip(plain, self._compressors, strict=True)
-        self._own_savings = np.array([len(self._unaided.compress(text)) - len(aided.compress(text)) for text, aided in own])
+        self._compressors = [_compressor(_as_bytes(words)) for words in self._wordings]
+        self._own_savings = np.array([self.savings(words)[number] for number, words in enumerate(self._wordings)])
 
     def scan(self, text: str) -> list[Finding]:
         """The notices of a text, in its order."""
@@ -104,7 +102,8 @@ class Scanner:
     def savings(self, words: list[str]) -> np.ndarray:
         """By how many bytes each template shortens the compressed words."""
         block = _as_bytes(words)
-        return len(self._unaided.compress(block)) - np.array([len(aided.compress(block)) for aided in self._compressors])
+        sizes = [len(compressor.compress(block)) for compressor in self._compressors]
+        return len(self._unaided.compress(block)) - np.array(sizes)
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The stretches around cues. Long ones overlap so far that any notice lies wholly within one."""
@@ -135,7 +134,9 @@ class Scanner:
                 yield from self._examine(text, best[1].end, end)
                 return
 
-    def _confirm(self, template: int, saved: int, words: list[str], matches: list[re.Match]) -> tuple[int, Finding] | None:
+    def _confirm(
+        self, template: int, saved: int, words: list[str], matches: list[re.Match]
+    ) -> tuple[int, Finding] | None:
         expected = self._wordings[template]
         first, last = _locate(expected, words)
         edits = SequenceMatcher(None, expected, words[first:last], autojunk=False).get_opcodes()
@@ -143,7 +144,7 @@ class Scanner:
         similarity = agreeing / max(len(expected), last - first)
         if similarity < self._min_similarity:
             return None
-        differences, confirmed = [], True
+        differences, confirmed = [], "not" not in words[max(first - 2, 0) : first]
         for _, start, stop, found_start, found_stop in (edit for edit in edits if edit[0] != "equal"):
             missing, extra = expected[start:stop], words[first + found_start : first + found_stop]
             differences.append((" ".join(missing), " ".join(extra)))

@@ -106,7 +106,9 @@ class CollisionIndex:
             scores = np.concatenate([scores, (self._vectors[candidates] * query).sum(axis=1)])
             best = np.lexsort((rows, -scores))[: self._k]
             rows, scores = rows[best], scores[best]
-            needed = self._distance(self._vectors[rows[-1]] / self._scale @ direction) if len(rows) == self._k else np.inf
+            needed = np.inf
+            if len(rows) == self._k:
+                needed = self._distance(self._vectors[rows[-1]] / self._scale @ direction)
             if needed <= radius:
                 break
             radius = min(_RADIUS_GROWTH * radius, needed)
@@ -117,7 +119,8 @@ class CollisionIndex:
         half, size = min(_HALF_WIDTH * radius, self._reach), len(self._vectors)
         first = np.searchsorted(self._sorted, self._shifts + centres - half)
         widths = np.searchsorted(self._sorted, self._shifts + centres + half, side="right") - first
-        first, widths = (edge.astype(self._ranks.dtype)[:, None] for edge in (first - size * np.arange(len(first)), widths))
+        first -= size * np.arange(len(first))
+        first, widths = (column.astype(self._ranks.dtype)[:, None] for column in (first, widths))
         counts = np.zeros(size, np.uint8)
         for start in range(0, len(first), _PROJECTIONS_PER_STEP):
             some = slice(start, start + _PROJECTIONS_PER_STEP)
@@ -172,4 +175,5 @@ def _search_cell(cell: pa.Table, k: int, recall: float, n_projections: int) -> p
         for query_id, query in zip(ids[is_query], matrix[is_query], strict=True):
             best, scores = index.search(query, skip=vec_ids == query_id)
             found.append((np.full(len(best), query_id), vec_ids[best], scores))
-    return pa.table(list(map(np.concatenate, zip(*found, strict=True))), schema=_FOUND) if found else _FOUND.empty_table()
+    columns = [np.concatenate(parts) for parts in zip(*found, strict=True)]
+    return pa.table(columns, schema=_FOUND) if found else _FOUND.empty_table()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logweir.llm.batches import flattened, text_slices, whole_text
+from logweir.llm.batches import flattened, small_batches, whole_text
 from logweir.llm.tokens import Encoder, library_encoder, with_end_ids
 
 SEQUENCES = (
@@ -168,11 +168,10 @@ def _size(window: Window) -> int:
 
 
 def _tokenized(batches: Iterable[pa.RecordBatch], encode: Encoder, end_id: int) -> Iterator[Piece]:
-    for batch in batches:
-        for part in text_slices(batch["text"]):
-            offsets, ids = with_end_ids(*flattened(encode(batch["text"][part])), end_id)
-            for doc_id, own in zip(batch["doc_id"][part].to_pylist(), np.split(ids, offsets[1:-1]), strict=True):
-                yield Piece(doc_id, len(own), 0, own)
+    for batch in small_batches(batches):
+        offsets, ids = with_end_ids(*flattened(encode(batch["text"])), end_id)
+        for doc_id, own in zip(batch["doc_id"].to_pylist(), np.split(ids, offsets[1:-1]), strict=True):
+            yield Piece(doc_id, len(own), 0, own)
 
 
 def _sequence(sequence_id: int, window: Window, capacity: int, pad_id: int) -> dict:

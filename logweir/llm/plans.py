@@ -16,8 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logweir.llm import bpe, chat, jaccard, licenses, neighbours, packing, quality_rules, token_files, toxicity, weak_labels
-from logweir.llm.batches import text_slices
+from logweir.llm import (
+    bpe,
+    chat,
+    jaccard,
+    licenses,
+    neighbours,
+    packing,
+    quality_rules,
+    token_files,
+    toxicity,
+    weak_labels,
+)
+from logweir.llm.batches import small_batches
 from logweir.llm.tokens import tokenizer_path
 from logweir.scratch import new_path
 from logweir.sources.tables import table_path
@@ -125,7 +136,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     schema = to_arrow_schema(columns)
 
     def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (row for batch in batches for some in text_slices(batch["formatted"]) for row in batch[some].to_pylist())
+        parts = (row for batch in small_batches(batches, "formatted") for row in batch.to_pylist())
         digests = ({"conv_id": conv_id, **_digests(own)} for conv_id, own in groupby(parts, itemgetter("conv_id")))
         while rows := list(islice(digests, 10_000)):
             yield pa.RecordBatch.from_pylist(rows, schema)
@@ -154,7 +165,8 @@ def _digests(parts: Iterator[dict]) -> dict:
 def weak_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier that heuristics taught, using no labels."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return weak_labels.score_quality(documents, weak_labels.fit_quality_model(documents)).select("doc_id", "score", "kept")
+    model = weak_labels.fit_quality_model(documents)
+    return weak_labels.score_quality(documents, model).select("doc_id", "score", "kept")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,8 +124,8 @@ def _grown(statistics: Statistics, is_bad: np.ndarray, rows: np.ndarray) -> list
     """Add the condition with the highest gain, and then the widest margin, until no good example is covered."""
     conditions: list[Condition] = []
     while is_bad[rows].any() and not is_bad[rows].all():
-        offers = (offer for name, values in statistics.items() for offer in _best_cuts(name, values[rows], is_bad[rows]))
-        gain, _, condition = max(offers, key=lambda offer: offer[:2], default=(0, 0, None))
+        cuts = (cut for name, values in statistics.items() for cut in _best_cuts(name, values[rows], is_bad[rows]))
+        gain, _, condition = max(cuts, key=lambda cut: cut[:2], default=(0, 0, None))
         if gain <= 0:
             break
         conditions.append(condition)
@@ -153,9 +153,9 @@ def _round_between(low: float, high: float) -> float:
     return next((value for value in rounded if low + quarter <= value < high - quarter), low)
 
 
-def _pruned(conditions: list[Condition], statistics: Statistics, is_bad: np.ndarray, rows: np.ndarray) -> list[Condition]:
-    """The shortest start of `conditions` that takes the most bad examples beyond good ones."""
-    starts = [conditions[:length] for length in range(1, len(conditions) + 1)]
+def _pruned(grown: list[Condition], statistics: Statistics, is_bad: np.ndarray, rows: np.ndarray) -> list[Condition]:
+    """The shortest start of a `grown` rule that takes the most bad examples beyond good ones."""
+    starts = [grown[:length] for length in range(1, len(grown) + 1)]
     return max(starts, key=lambda start: (2 * is_bad[_covered(start, statistics, rows)] - 1).sum(), default=[])
 
 

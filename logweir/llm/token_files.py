@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.folders import SharedPath
-from logweir.llm.batches import flattened, offsets_of, slices, text_slices, whole_text
+from logweir.llm.batches import flattened, offsets_of, slices, small_batches, whole_text
 from logweir.llm.pfor import BLOCK, WORD, decode_blocks, encode_blocks
 from logweir.llm.tokens import library_encoder, with_end_ids
 from logweir.operators.ordered import running
@@ -57,9 +57,8 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = (
-            (batch["doc_id"][part], *with_end_ids(*flattened(encoder()(batch["text"][part])), end_id))
-            for batch in batches
-            for part in text_slices(batch["text"])
+            (batch["doc_id"], *with_end_ids(*flattened(encoder()(batch["text"])), end_id))
+            for batch in small_batches(batches)
         )
         file_system, root = FileSystem.from_uri(folder)
         for first in runs:

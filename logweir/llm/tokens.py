@@ -19,7 +19,7 @@ from logweir.llm.words import Words
 # The most words whose ids a worker remembers, at about 40 bytes each. It affects only speed.
 REMEMBERED_WORDS = 1 << 20
 _BYTES_PER_CALL = 4 << 10
-_SPACING_PROBE = " It's  a\ttest,\n\n12 + x\r\n\x0b\x0cof é ́ spacing . "
+_SPACING_PROBE = " It's  a\ttest,\n\n12 + x\r\n\x0b\x0cof e \u0301 spacing . "
 
 Encoder = Callable[[pa.Array], pa.ListArray]
 

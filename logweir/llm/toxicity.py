@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import add_text_columns, count_pairs, flattened, list_array, reduce_runs, text_slices, whole_text
+from logweir.llm.batches import (
+    add_text_columns,
+    count_pairs,
+    flattened,
+    list_array,
+    reduce_runs,
+    small_batches,
+    whole_text,
+)
 from logweir.llm.block_max import BlockMaxIndex
 from logweir.llm.examples import labelled_texts
 from logweir.llm.words import Words
@@ -124,7 +132,9 @@ def fit_toxicity(
         weights = list_array(counts.offsets, counts.unit_weights(idf))
         return {"terms": list_array(counts.offsets, counts.terms.astype(np.int32)), "weights": weights}
 
-    vectors = materialize(add_text_columns(examples, "terms ARRAY<INT>, weights ARRAY<DOUBLE>", vectorize).drop("text"))
+    by_id = add_text_columns(examples, "terms ARRAY<INT>, weights ARRAY<DOUBLE>", vectorize).groupBy("doc_id", "label")
+    once = by_id.agg(F.max(F.struct("terms", "weights")).alias("vector"))
+    vectors = materialize(once.select("doc_id", "label", "vector.*"))
     return _calibrated(_indexed(vectors, vocabulary, idf, k), vectors)
 
 
@@ -135,8 +145,8 @@ def _distinct_examples(labelled: DataFrame) -> tuple[DataFrame, int, int]:
         offsets, hashes = Words.of(texts).ngram_hashes(_SHINGLE_WORDS)
         return {"family": reduce_runs(np.minimum, hashes, offsets).view(np.int64)}
 
-    families = add_text_columns(labelled, "family BIGINT", least_shingle)
-    kept = materialize(families.groupBy("family", "label").agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
+    families = add_text_columns(labelled, "family BIGINT", least_shingle).groupBy("family", "label")
+    kept = materialize(families.agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
     n_toxic, n_clean = kept.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     return labelled.join(F.broadcast(kept), "doc_id", "semi"), n_toxic, n_clean
 
@@ -145,15 +155,15 @@ def _term_statistics(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFra
     """`term, toxic, clean, evidence`: how many examples of each class hold a term, and the G statistic of that."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                words = Words.of(batch["text"][part]).terms()
-                offsets, codes, _ = count_pairs(words.owners, words.codes, len(words.lengths))
-                is_toxic = np.repeat(batch["label"][part].to_numpy(zero_copy_only=False), np.diff(offsets))
-                toxic, clean = (np.bincount(codes[own], minlength=len(words.spellings)) for own in (is_toxic, ~is_toxic))
-                yield pa.record_batch({"term": words.spellings, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
-
-    counted = examples.select("label", whole_text().alias("text")).mapInArrow(count, "term STRING, toxic LONG, clean LONG")
+        for batch in small_batches(batches):
+            words = Words.of(batch["text"]).terms()
+            offsets, codes, _ = count_pairs(words.owners, words.codes, len(batch))
+            is_toxic = np.repeat(batch["label"].to_numpy(zero_copy_only=False), np.diff(offsets))
+            toxic, clean = (np.bincount(codes[own], minlength=len(words.spellings)) for own in (is_toxic, ~is_toxic))
+            yield pa.record_batch({"term": words.spellings, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
+
+    texts = examples.select("label", whole_text().alias("text"))
+    counted = texts.mapInArrow(count, "term STRING, toxic LONG, clean LONG")
     totals = counted.groupBy("term").agg(
         F.least(F.sum("toxic"), F.lit(n_toxic)).alias("toxic"), F.least(F.sum("clean"), F.lit(n_clean)).alias("clean")
     )
@@ -172,10 +182,9 @@ def _inverse_document_frequencies(documents: DataFrame, vocabulary: pa.Array) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
+            holders += np.bincount(TermCounts.of(batch["text"], vocabulary).terms, minlength=len(holders))
             holders[-1] += len(batch)
-            for part in text_slices(batch["text"]):
-                holders += np.bincount(TermCounts.of(batch["text"][part], vocabulary).terms, minlength=len(holders))
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     counted = documents.select(whole_text().alias("text")).mapInArrow(count, "term LONG, holders LONG")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from logweir.llm.batches import add_text_columns, count_pairs, list_array, reduce_runs, text_slices, whole_text
+from logweir.llm.batches import add_text_columns, count_pairs, list_array, reduce_runs, small_batches, whole_text
 from logweir.llm.examples import draw
 from logweir.llm.text_stats import add_text_stats
 from logweir.llm.words import Words, hash_strings, window_hashes
@@ -113,7 +113,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
 
     A null or blank text scores 0. Every row stays in the result, equal texts score alike, and nothing is shuffled.
     """
-    return add_text_columns(documents, "score DOUBLE", model.score_texts).withColumn("kept", F.col("score") >= threshold)
+    scored = add_text_columns(documents, "score DOUBLE", model.score_texts)
+    return scored.withColumn("kept", F.col("score") >= threshold)
 
 
 def fit_quality_model(
@@ -170,7 +171,8 @@ def hashed_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.nda
     by_pair = (window_hashes(by_shape, 2) + is_repeat)[within_text]
 
     buckets = np.concatenate([by_spelling, by_shape, by_pair]) % np.uint64(n_buckets)
-    offsets, buckets, counts = count_pairs(np.concatenate([owners, owners, owners[1:][within_text]]), buckets, len(texts))
+    holders = np.concatenate([owners, owners, owners[1:][within_text]])
+    offsets, buckets, counts = count_pairs(holders, buckets, len(texts))
     return offsets, buckets, np.sqrt(counts / np.repeat(words.lengths, np.diff(offsets)))
 
 
@@ -183,7 +185,7 @@ def _training_rows(examples: DataFrame, label_model: LabelModel, n_buckets: int)
     vector = to_arrow_type(VectorUDT.sqlType())
 
     def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        for some in small_batches(batches):
             offsets, buckets, values = hashed_features(some["text"], n_buckets)
             sparse = [np.zeros(len(some), np.int8), np.full(len(some), n_buckets, np.int32)]
             sparse += [list_array(offsets, buckets.astype(np.int32)), list_array(offsets, values)]
