@@ -1,59 +1,30 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine, with those examples as evidence.
 
-A text is toxic through a few of its words, while the cosine over all words follows its topic and language. So
-the vectors have a coordinate only for the terms that the labels show to be typical of toxic texts (Yang and
-Pedersen, 1997). Within that space the search is exact, and clean examples that use such terms vote too.
+The vectors are those of `terms`. The search among them is exact, and clean examples that use the same terms vote too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import (
-    add_text_columns,
-    count_pairs,
-    flattened,
-    list_array,
-    reduce_runs,
-    small_batches,
-    whole_text,
-)
+from logweir.llm.batches import add_text_columns, flattened, list_array, reduce_runs
 from logweir.llm.block_max import BlockMaxIndex
 from logweir.llm.examples import labelled_texts
+from logweir.llm.terms import TermCounts, inverse_document_frequencies, telling_terms
 from logweir.llm.words import Words
-from logweir.scratch import materialize
+from logweir.scratch import materialize, temporary_space
 
 SCORES = "score DOUBLE, terms ARRAY<STRING>, neighbours ARRAY<STRUCT<doc_id: BIGINT, toxic: BOOLEAN, cosine: DOUBLE>>"
 _REPORTED_TERMS = _REPORTED_NEIGHBOURS = 3
 _SHINGLE_WORDS = 5
 
 
-class TermCounts(NamedTuple):
-    """Text `i` holds the `terms` from `offsets[i]` up to `offsets[i + 1]`, each as often as `counts` says."""
-
-    offsets: np.ndarray
-    terms: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, vocabulary: pa.Array) -> TermCounts:
-        words = Words.of(texts).terms(vocabulary)
-        return cls(*count_pairs(words.owners, words.codes, len(texts)))
-
-    def unit_weights(self, idf: np.ndarray) -> np.ndarray:
-        """(1 + ln count) times idf, scaled to length 1 for each text."""
-        weights = (1 + np.log(self.counts)) * idf[self.terms]
-        return weights / np.repeat(np.sqrt(reduce_runs(np.add, weights**2, self.offsets)), np.diff(self.offsets))
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """The indexed examples, and the logistic curve that turns their vote into a probability."""
@@ -68,11 +39,12 @@ class ToxicityModel:
     slope: float = 0.0
 
     def vote(self, neighbours: np.ndarray, cosines: np.ndarray) -> float:
-        """The toxic share of the votes, each weighing its squared cosine.
+        """The toxic share of the votes, whose weights fall from 10 for an equal vector to 0 for an unrelated one.
 
-        One full vote for clean is always cast, so that a few distant examples prove nothing.
+        A vote of weight 1 is always cast for clean, so that a few distant examples prove nothing.
         """
-        return float(cosines**2 @ self.is_toxic[neighbours] / (1 + cosines @ cosines))
+        weights = cosines**2 / (1.1 - cosines)
+        return float(weights @ self.is_toxic[neighbours] / (1 + weights.sum()))
 
     def score_texts(self, texts: pa.Array) -> dict:
         counts = TermCounts.of(texts, self.vocabulary)
@@ -80,10 +52,10 @@ class ToxicityModel:
         votes, terms, evidence = np.zeros(len(texts)), [[]] * len(texts), [[]] * len(texts)
         for text in np.flatnonzero(np.diff(counts.offsets)):
             own = slice(*counts.offsets[text : text + 2])
-            neighbours, cosines = self.index.search(counts.terms[own], weights[own], self.k)
+            neighbours, cosines = self.index.search(counts.coordinates[own], weights[own], self.k)
             votes[text] = self.vote(neighbours, cosines)
-            heaviest = counts.terms[own][np.argsort(-weights[own], kind="stable")[:_REPORTED_TERMS]]
-            terms[text] = [self.vocabulary[term].as_py() for term in heaviest]
+            by_weight = dict.fromkeys(counts.coordinates[own][np.argsort(-weights[own], kind="stable")] // 2)
+            terms[text] = [self.vocabulary[term].as_py() for term in list(by_weight)[:_REPORTED_TERMS]]
             nearest = neighbours[:_REPORTED_NEIGHBOURS]
             evidence[text] = list(zip(self.example_ids[nearest], self.is_toxic[nearest], cosines, strict=False))
         return {"score": _logistic(self.intercept + self.slope * votes), "terms": terms, "neighbours": evidence}
@@ -94,7 +66,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The evidence is the text's three weightiest `terms` and its three nearest `neighbours`. A text without any
     term of the model, such as a null or empty one, has no evidence and gets the rate of toxicity among such
-    texts. Every row is kept, and equal texts get equal scores.
+    texts. Every row is kept, equal texts get equal scores, and nothing is shuffled.
     """
     return add_text_columns(documents, SCORES, model.score_texts)
 
@@ -105,37 +77,25 @@ def fit_toxicity(
     label: str = "toxic",
     k: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 5_000,
-    min_evidence: float = 20.0,
+    max_terms: int = 2_000,
     min_lift: float = 4.0,
 ) -> ToxicityModel:
     """Fit a model in which the `k` nearest examples vote; `labels` has `doc_id` and the column `label`.
 
     The examples are drawn from at most `max_examples` labelled ids, and copies and most near copies among them
-    count once for each label. A term is used if its G statistic against the label reaches `min_evidence`, and
-    toxic examples hold it at least `min_lift` times as often as clean ones; with both at 0, any term is. The
-    `max_terms` strongest are taken, so these two bounds fix the model's size. Document frequencies are counted
-    over all `documents`. Votes are calibrated by Platt scaling, each example being judged by the others.
+    count once for each label. `max_terms` and `min_lift` are those of `telling_terms`; with the bound on examples,
+    they fix the model's size. Document frequencies are counted over all `documents`. Votes are calibrated by
+    Platt scaling, each example being judged by the others.
 
-    Null labels are ignored. If no term qualifies, as with no labels or only one class, all scores are the same:
-    the examples' smoothed rate of toxicity, or almost 0 if none is toxic.
+    Null ids and labels are ignored, and a repeated id is one example. If no term qualifies, as with no labels or
+    only one class, all scores are the same: the examples' smoothed rate of toxicity, or almost 0 if none is toxic.
     """
-    examples, n_toxic, n_clean = _distinct_examples(labelled_texts(documents, labels, label, max_examples))
-    telling = _term_statistics(examples, n_toxic, n_clean).where(F.col("evidence") >= min_evidence)
-    telling = telling.where(F.col("toxic") * n_clean >= min_lift * F.col("clean") * n_toxic)
-    strongest = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).select("term")
-    vocabulary = pa.array(sorted(row.term for row in strongest.collect()), pa.string())
-    idf = _inverse_document_frequencies(documents, vocabulary)
-
-    def vectorize(texts: pa.Array) -> dict:
-        counts = TermCounts.of(texts, vocabulary)
-        weights = list_array(counts.offsets, counts.unit_weights(idf))
-        return {"terms": list_array(counts.offsets, counts.terms.astype(np.int32)), "weights": weights}
-
-    by_id = add_text_columns(examples, "terms ARRAY<INT>, weights ARRAY<DOUBLE>", vectorize).groupBy("doc_id", "label")
-    once = by_id.agg(F.max(F.struct("terms", "weights")).alias("vector"))
-    vectors = materialize(once.select("doc_id", "label", "vector.*"))
-    return _calibrated(_indexed(vectors, vocabulary, idf, k), vectors)
+    with temporary_space(documents.sparkSession):
+        examples, n_toxic, n_clean = _distinct_examples(labelled_texts(documents, labels, label, max_examples))
+        vocabulary = telling_terms(examples, n_toxic, n_clean, max_terms, min_lift)
+        idf = inverse_document_frequencies(documents, vocabulary)
+        vectors = materialize(_vectors(examples, vocabulary, idf))
+        return _calibrated(_indexed(vectors, vocabulary, idf, k), vectors)
 
 
 def _distinct_examples(labelled: DataFrame) -> tuple[DataFrame, int, int]:
@@ -146,72 +106,43 @@ def _distinct_examples(labelled: DataFrame) -> tuple[DataFrame, int, int]:
         return {"family": reduce_runs(np.minimum, hashes, offsets).view(np.int64)}
 
     families = add_text_columns(labelled, "family BIGINT", least_shingle).groupBy("family", "label")
-    kept = materialize(families.agg(F.min("doc_id").alias("doc_id")).drop("family").distinct())
+    kept = materialize(families.agg(F.min("doc_id").alias("doc_id")))
     n_toxic, n_clean = kept.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
     return labelled.join(F.broadcast(kept), "doc_id", "semi"), n_toxic, n_clean
 
 
-def _term_statistics(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """`term, toxic, clean, evidence`: how many examples of each class hold a term, and the G statistic of that."""
+def _vectors(examples: DataFrame, vocabulary: pa.Array, idf: np.ndarray) -> DataFrame:
+    """`doc_id, label, coordinates, weights`, once per id."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = Words.of(batch["text"]).terms()
-            offsets, codes, _ = count_pairs(words.owners, words.codes, len(batch))
-            is_toxic = np.repeat(batch["label"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            toxic, clean = (np.bincount(codes[own], minlength=len(words.spellings)) for own in (is_toxic, ~is_toxic))
-            yield pa.record_batch({"term": words.spellings, "toxic": toxic, "clean": clean}).filter(toxic + clean > 0)
-
-    texts = examples.select("label", whole_text().alias("text"))
-    counted = texts.mapInArrow(count, "term STRING, toxic LONG, clean LONG")
-    totals = counted.groupBy("term").agg(
-        F.least(F.sum("toxic"), F.lit(n_toxic)).alias("toxic"), F.least(F.sum("clean"), F.lit(n_clean)).alias("clean")
-    )
-    toxic, clean, total = F.col("toxic"), F.col("clean"), F.lit(n_toxic + n_clean)
-    cells = _sum_n_log_n(toxic, clean, n_toxic - toxic, n_clean - clean, total)
-    margins = _sum_n_log_n(toxic + clean, total - toxic - clean, F.lit(n_toxic), F.lit(n_clean))
-    return totals.withColumn("evidence", F.round(2 * (cells - margins), 6))
-
-
-def _sum_n_log_n(*counts: Column) -> Column:
-    return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
-
-
-def _inverse_document_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """1 + ln((1 + documents) / (1 + documents with the term)). Tasks count documents as one more term."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in small_batches(batches):
-            holders += np.bincount(TermCounts.of(batch["text"], vocabulary).terms, minlength=len(holders))
-            holders[-1] += len(batch)
-        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+    def vectorize(texts: pa.Array) -> dict:
+        counts = TermCounts.of(texts, vocabulary)
+        columns = {"coordinates": counts.coordinates.astype(np.int32), "weights": counts.unit_weights(idf)}
+        return {name: list_array(counts.offsets, values) for name, values in columns.items()}
 
-    counted = documents.select(whole_text().alias("text")).mapInArrow(count, "term LONG, holders LONG")
-    totals = np.zeros(len(vocabulary) + 1)
-    for term, holders in counted.groupBy("term").sum("holders").collect():
-        totals[term] = holders
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
+    vectors = add_text_columns(examples, "coordinates ARRAY<INT>, weights ARRAY<DOUBLE>", vectorize)
+    once = vectors.groupBy("doc_id", "label").agg(F.max(F.struct("coordinates", "weights")).alias("vector"))
+    return once.select("doc_id", "label", "vector.*")
 
 
 def _indexed(vectors: DataFrame, vocabulary: pa.Array, idf: np.ndarray, k: int) -> ToxicityModel:
-    """Index the examples in the order of their weightiest term, its weight and their id, which also breaks ties."""
-    peak = F.array_max(F.arrays_zip("weights", "terms"))
-    ranked = vectors.where(F.size("terms") > 0).withColumns({"top_term": peak["terms"], "top_weight": peak["weights"]})
-    table = ranked.toArrow().sort_by([(name, "ascending") for name in ("top_term", "top_weight", "doc_id")])
-    (offsets, terms), (_, weights) = (flattened(table[name].combine_chunks()) for name in ("terms", "weights"))
-    index = BlockMaxIndex(offsets, terms, weights, len(vocabulary))
+    """Index the examples by their weightiest coordinate, its weight and a hash of their id, which also breaks ties."""
+    peak = F.array_max(F.arrays_zip("weights", "coordinates"))
+    order = {"peak": peak["coordinates"], "height": peak["weights"], "lot": F.xxhash64("doc_id")}
+    table = vectors.where(F.size("weights") > 0).withColumns(order).toArrow()
+    table = table.sort_by([(name, "ascending") for name in order])
+    offsets, coordinates = flattened(table["coordinates"].combine_chunks())
+    index = BlockMaxIndex(offsets, coordinates, flattened(table["weights"].combine_chunks())[1], len(idf))
     return ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), table["label"].to_numpy(), k)
 
 
 def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (offsets, terms), (_, weights) = flattened(batch["terms"]), flattened(batch["weights"])
+            (offsets, coordinates), (_, weights) = flattened(batch["coordinates"]), flattened(batch["weights"])
             doc_ids, votes = batch["doc_id"].to_numpy(), np.zeros(len(batch))
             for example in np.flatnonzero(np.diff(offsets)):
                 own = slice(*offsets[example : example + 2])
-                neighbours, cosines = model.index.search(terms[own], weights[own], model.k + 1)
+                neighbours, cosines = model.index.search(coordinates[own], weights[own], model.k + 1)
                 others = np.flatnonzero(model.example_ids[neighbours] != doc_ids[example])[: model.k]
                 votes[example] = model.vote(neighbours[others], cosines[others])
             yield pa.record_batch({"vote": votes.round(3), "label": batch["label"]})

@@ -48,15 +48,12 @@ class Words:
         by_word = lists.take(self.codes)
         return list_array(by_word.offsets.to_numpy()[self.offsets], by_word.values)
 
-    def terms(self, vocabulary: pa.Array | None = None) -> Words:
-        """The same texts as lower-case runs of letters and digits; given a `vocabulary`, only those in it."""
+    def normalized(self) -> Words:
+        """The same texts as lower-case runs of letters and digits."""
         lowered = pc.utf8_lower(self.spellings)
         punctuated = pc.invert(pc.utf8_is_alnum(lowered))
         spaced = pc.replace_substring_regex(lowered.filter(punctuated), r"[^\pL\pM\pN]+", " ")
         parts = self.of(pc.replace_with_mask(lowered, punctuated, spaced))
-        if vocabulary is not None:
-            codes = pc.index_in(parts.spellings, value_set=vocabulary).fill_null(-1).to_numpy()[parts.codes]
-            parts = Words(vocabulary, offsets_of(codes >= 0)[parts.offsets], codes[codes >= 0])
         return Words(parts.spellings, *flattened(self.expand(list_array(parts.offsets, parts.codes))))
 
     def ngram_hashes(self, n: int) -> tuple[np.ndarray, np.ndarray]:

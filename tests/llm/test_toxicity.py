@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from logweir.llm import plans, toxicity
 from logweir.llm.batches import offsets_of
 from logweir.llm.block_max import BlockMaxIndex
+from logweir.llm.terms import TermCounts
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import INSULTS, ODD_TEXTS, documents, insulting, prose, with_clashing
 
@@ -57,10 +59,20 @@ def test_blocks_that_cannot_win_stay_closed(monkeypatch):
     assert len(opened) <= 4
 
 
+def test_a_word_counts_as_the_first_term_that_it_fits_and_may_be_stray():
+    vocabulary, filler = pa.array(["snarfed", "snarf*", "sna*"]), " word" * 100
+    texts = ["Snarfed, snarfing SNARF snag sn", "", f"snag{filler}", f"snag{filler} snarf snarf", f"{filler[5:]} snag"]
+    offsets, coordinates, counts = TermCounts.of(pa.array(texts), vocabulary)
+    found = [dict(zip(coordinates[start:stop], counts[start:stop], strict=True)) for start, stop in pairwise(offsets)]
+    assert found == [{0: 1, 2: 2, 4: 1}, {}, {4: 1, 5: 1}, {2: 2, 4: 1, 5: 1}, {4: 1}]
+
+
 def test_only_telling_terms_are_used_and_their_frequencies_cover_all_documents(model, texts):
-    assert model.vocabulary.to_pylist() == sorted(INSULTS)
-    holders = np.array([sum(term in text for text in [*texts, texts[100]]) for term in sorted(INSULTS)])
-    np.testing.assert_allclose(model.idf, 1 + np.log((1 + 502) / (1 + holders)))
+    terms = model.vocabulary.to_pylist()
+    assert all(any(insult.startswith(term.rstrip("*")) for insult in INSULTS) for term in terms)
+    for insult in INSULTS:
+        holders = sum(insult in text for text in [*texts, texts[100]])
+        assert model.idf[2 * terms.index(f"{insult}*")] == pytest.approx(1 + np.log((1 + 502) / (1 + holders)))
     assert len(set(model.example_ids)) == len(model.example_ids) == 61
 
 

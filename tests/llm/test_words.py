@@ -68,12 +68,8 @@ def test_statistics_match_a_count_by_hand(texts):
 
 @patient
 @given(batches)
-def test_terms_are_lower_case_runs_of_letters_and_digits(texts):
-    expected = [re.findall(r"\w+", text.lower()) for text in texts]
-    words = Words.of(pa.array(texts))
-    assert as_lists(words.terms()) == expected
-    known = ["b", "é"]
-    assert as_lists(words.terms(pa.array(known))) == [[term for term in terms if term in known] for terms in expected]
+def test_normalized_words_are_lower_case_runs_of_letters_and_digits(texts):
+    assert as_lists(Words.of(pa.array(texts)).normalized()) == [re.findall(r"\w+", text.lower()) for text in texts]
 
 
 @patient
