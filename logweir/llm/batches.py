@@ -102,5 +102,9 @@ def count_pairs(owners: np.ndarray, values: np.ndarray, n_owners: int) -> tuple[
     return np.searchsorted(pairs, np.arange(n_owners + 1) << 32), pairs & 0xFFFFFFFF, counts
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))
+
+
 def _text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES)

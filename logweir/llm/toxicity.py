@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import add_text_columns, flattened, list_array, reduce_runs
+from logweir.llm.batches import add_text_columns, flattened, list_array, logistic, reduce_runs
 from logweir.llm.block_max import BlockMaxIndex
 from logweir.llm.examples import labelled_texts
 from logweir.llm.terms import TermCounts, inverse_document_frequencies, telling_terms
@@ -58,7 +58,7 @@ class ToxicityModel:
             terms[text] = [self.vocabulary[term].as_py() for term in list(by_weight)[:_REPORTED_TERMS]]
             nearest = neighbours[:_REPORTED_NEIGHBOURS]
             evidence[text] = list(zip(self.example_ids[nearest], self.is_toxic[nearest], cosines, strict=False))
-        return {"score": _logistic(self.intercept + self.slope * votes), "terms": terms, "neighbours": evidence}
+        return {"score": logistic(self.intercept + self.slope * votes), "terms": terms, "neighbours": evidence}
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,12 +160,8 @@ def _platt_curve(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> t
     targets = np.where(labels > 0, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     inputs, curve = np.column_stack([np.ones_like(votes), votes]), np.zeros(2)
     for _ in range(100):
-        predicted = _logistic(inputs @ curve)
+        predicted = logistic(inputs @ curve)
         curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, inputs.T @ (counts * (targets - predicted)))
         curve += step / max(1.0, np.abs(step).max())
     return float(curve[0]), float(curve[1])
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-values))

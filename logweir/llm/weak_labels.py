@@ -7,28 +7,26 @@ so it also judges texts on which all of them abstain.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from logweir.llm.batches import add_text_columns, count_pairs, list_array, reduce_runs, small_batches, whole_text
+from logweir.llm.batches import add_text_columns, count_pairs, logistic, reduce_runs, small_batches, whole_text
 from logweir.llm.examples import draw
 from logweir.llm.text_stats import add_text_stats
 from logweir.llm.words import Words, hash_strings, window_hashes
-from logweir.scratch import materialize
+from logweir.scratch import materialize, temporary_space
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
 
+Features = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class Labeller(NamedTuple):
     """SQL conditions on the text statistics under which a heuristic votes bad, and otherwise good."""
@@ -59,7 +57,7 @@ LABELLERS = {
 
 # Every labeller starts out, and is drawn towards, this accuracy with the weight of this many votes.
 _PRIOR_ACCURACY, _PRIOR_VOTES = 0.8, 5
-_EXAMPLES_PER_TASK = 2_500
+_EXAMPLES_PER_LANE, _TRAINING_STEPS = 2_500, 200
 # What stands for a run of capitals, of other letters and of digits in a word's shape.
 _SHAPES = ((r"\p{Lu}+", "A"), (r"[\p{Ll}\p{Lo}\p{Lm}\p{Lt}\pM]+", "a"), (r"\pN+", "0"))
 
@@ -86,7 +84,7 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability that a text with each row of `votes` is good."""
-        return 1 / (1 + np.exp(-self._log_odds[0] - votes @ self._log_odds[1:]))
+        return logistic(self._log_odds[0] + votes @ self._log_odds[1:])
 
     @property
     def _log_odds(self) -> np.ndarray:
@@ -105,7 +103,7 @@ class QualityModel:
     def score_texts(self, texts: pa.Array) -> dict:
         offsets, buckets, values = hashed_features(texts, len(self.weights))
         margins = self.intercept + reduce_runs(np.add, self.weights[buckets] * values, offsets)
-        return {"score": np.where(np.diff(offsets) > 0, 1 / (1 + np.exp(-margins)), 0.0)}
+        return {"score": np.where(np.diff(offsets) > 0, logistic(margins), 0.0)}
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
@@ -126,31 +124,31 @@ def fit_quality_model(
 ) -> QualityModel:
     """Estimate the labellers' accuracies on all `documents`, and train the scorer on `max_examples` of them at most.
 
-    Only the distinct patterns of votes are collected, at most three to the power of the labellers. Each example
-    counts as good with its posterior and as bad with the rest. Rows with a null `doc_id` vote but are no
-    examples, and a repeated id is one example. Without examples, every text with words scores 0.5.
+    Only the distinct patterns of votes are collected, at most three to the power of the labellers. The examples
+    are dealt into lanes, each of which fits a logistic regression to their posteriors, and the weights are
+    averaged (Zhang, Duchi and Wainwright, 2013).
+
+    Rows with a null `doc_id` vote but are no examples, and a repeated id is one example. Without examples, every
+    text with words scores 0.5.
     """
     votes = F.array(*(labeller.vote() for labeller in labellers.values())).alias("votes")
-    voted = materialize(add_text_stats(documents.select("doc_id", "text")).select("doc_id", _text_hash(), votes))
-    patterns = sorted(voted.groupBy("votes").count().collect())
-    matrix = np.array([pattern for pattern, _ in patterns]).reshape(-1, len(labellers))
-    label_model = LabelModel.fit(matrix, np.array([count for _, count in patterns]))
+    with temporary_space(documents.sparkSession):
+        voted = materialize(add_text_stats(documents.select("doc_id", "text")).select("doc_id", _text_hash(), votes))
+        patterns = sorted(voted.groupBy("votes").count().collect())
+        counts = np.array([count for _, count in patterns], np.int64)
+        label_model = LabelModel.fit(np.array([own for own, _ in patterns]).reshape(-1, len(labellers)), counts)
+
+        by_id = voted.dropna().groupBy("doc_id").agg(F.min(F.struct("text_hash", "votes")).alias("first"))
+        chosen = F.broadcast(draw(by_id, max_examples).select("doc_id", "first.*"))
+        texts = documents.select("doc_id", _text_hash(), whole_text().alias("text"))
+        examples = texts.join(chosen, ["doc_id", "text_hash"]).dropDuplicates(["doc_id"])
+        n_lanes = min(max_examples, int(counts.sum())) // _EXAMPLES_PER_LANE + 1
+        weights = _averaged_weights(examples, n_lanes, label_model, n_buckets, regularization)
     accuracies = dict(zip(labellers, label_model.accuracies.tolist(), strict=True))
+    return QualityModel(weights[:-1], float(weights[-1]), accuracies)
 
-    identified = voted.where(F.col("doc_id").isNotNull())
-    if identified.isEmpty():
-        return QualityModel(np.zeros(n_buckets), 0.0, accuracies)
-    by_id = identified.groupBy("doc_id").agg(F.min(F.struct("text_hash", "votes")).alias("first"))
-    chosen = F.broadcast(draw(by_id, max_examples).select("doc_id", "first.*"))
-    texts = documents.select("doc_id", _text_hash(), whole_text().alias("text")).join(chosen, ["doc_id", "text_hash"])
-    n_examples = min(max_examples, sum(count for _, count in patterns))
-    examples = texts.dropDuplicates(["doc_id"]).repartition(-(-n_examples // _EXAMPLES_PER_TASK))
-    trainer = LogisticRegression(weightCol="weight", regParam=regularization, standardization=False, maxIter=30)
-    fitted = trainer.fit(_training_rows(examples, label_model, n_buckets))
-    return QualityModel(fitted.coefficients.toArray(), fitted.intercept, accuracies)
 
-
-def hashed_features(texts: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def hashed_features(texts: pa.Array, n_buckets: int) -> Features:
     """Each text's buckets and their values, with the offsets of the texts among them.
 
     A word counts towards three buckets: those of its spelling, of its shape, and of its shape together with the
@@ -180,19 +178,40 @@ def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
-def _training_rows(examples: DataFrame, label_model: LabelModel, n_buckets: int) -> DataFrame:
-    """`features, label, weight`, with each example once as good and once as bad."""
-    vector = to_arrow_type(VectorUDT.sqlType())
+def _averaged_weights(
+    examples: DataFrame, n_lanes: int, label_model: LabelModel, n_buckets: int, regularization: float
+) -> np.ndarray:
+    """The mean of the lanes' weights, the last of which is the intercept."""
+
+    def train(lane: pa.Table) -> pa.Table:
+        lane = lane.sort_by("doc_id")
+        features = [hashed_features(batch["text"], n_buckets) for batch in small_batches(lane.to_batches())]
+        targets = label_model.posterior(pc.list_flatten(lane["votes"]).to_numpy().reshape(len(lane), -1))
+        weights = _logistic_regression(features, targets, n_buckets, regularization)
+        return pa.table({"bucket": np.flatnonzero(weights), "weight": weights[weights != 0]})
 
-    def vectorize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in small_batches(batches):
-            offsets, buckets, values = hashed_features(some["text"], n_buckets)
-            sparse = [np.zeros(len(some), np.int8), np.full(len(some), n_buckets, np.int32)]
-            sparse += [list_array(offsets, buckets.astype(np.int32)), list_array(offsets, values)]
-            good = label_model.posterior(some["votes"].flatten().to_numpy().reshape(len(some), -1))
-            features = pa.StructArray.from_arrays(sparse, vector.names).cast(vector)
-            yield pa.record_batch({"features": features, "good": good.clip(1e-6, 1 - 1e-6)})
+    lanes = examples.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(n_lanes))).repartition(4 * n_lanes, "lane")
+    trained = lanes.groupBy("lane").applyInArrow(train, "bucket BIGINT, weight DOUBLE")
+    buckets, sums = trained.groupBy("bucket").sum("weight").toArrow().columns
+    return np.bincount(buckets.to_numpy(), sums.to_numpy(), minlength=n_buckets + 1) / n_lanes
 
-    schema = StructType([StructField("features", VectorUDT()), StructField("good", DoubleType())])
-    vectors = examples.select("text", "votes").mapInArrow(vectorize, schema)
-    return vectors.selectExpr("features", "stack(2, 1D, good, 0D, 1 - good) AS (label, weight)")
+
+def _logistic_regression(
+    features: list[Features], targets: np.ndarray, n_buckets: int, regularization: float
+) -> np.ndarray:
+    """Minimise the cross-entropy to soft `targets` by accelerated gradient descent.
+
+    With the intercept, no text's features are longer than 2, which makes a step of length 1 safe.
+    """
+    weights = ahead = np.zeros(n_buckets + 1)
+    for step in range(_TRAINING_STEPS):
+        gradient, waiting = regularization * np.append(ahead[:-1], 0), targets
+        for offsets, buckets, values in features:
+            own, waiting = np.split(waiting, [len(offsets) - 1])
+            errors = logistic(ahead[-1] + reduce_runs(np.add, ahead.take(buckets) * values, offsets)) - own
+            errors /= len(targets)
+            gradient[:-1] += np.bincount(buckets, errors.repeat(np.diff(offsets)) * values, n_buckets)
+            gradient[-1] += errors.sum()
+        earlier, weights = weights, ahead - gradient
+        ahead = weights + step / (step + 3) * (weights - earlier)
+    return weights
