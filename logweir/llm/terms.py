@@ -1,8 +1,8 @@
 """Finding the terms that are typical of a label, and turning texts into TF-IDF vectors over them.
 
 A text is toxic through a few of its words, while the cosine over all words follows its topic and language. So only
-the words and stems that the labels single out get a coordinate (Yang and Pedersen, 1997). Each has a second one for
-its stray uses, far from any other such term, which sets a chance match apart from a passage full of them.
+the words and stems that the labels single out get a coordinate (Yang and Pedersen, 1997). Each has two more, for its
+uses close to other such terms and for its stray ones, which sets a passage full of them apart from a chance match.
 """
 
 from __future__ import annotations
@@ -22,14 +22,15 @@ from logweir.llm.words import Words
 
 # A stem is written with a closing `*`, and stands for all words that begin with it.
 STEM_LENGTHS = range(3, 9)
-# A use is stray if its text is longer than this many words, and has no other term within that distance.
-STRAY_DISTANCE = 100
+# A use is close if another term lies within this many words, and otherwise stray if its text is longer than that.
+REACH = 100
+COORDINATES_PER_TERM = 3
 
 
 class TermCounts(NamedTuple):
     """Text `i` has the `coordinates` from `offsets[i]` up to `offsets[i + 1]`, each as often as `counts` says.
 
-    Term `t` of the vocabulary has the coordinate `2t`, and `2t + 1` for its stray uses.
+    Term `t` of the vocabulary has the coordinate `3t`, with `3t + 1` for its close uses and `3t + 2` for stray ones.
     """
 
     offsets: np.ndarray
@@ -44,15 +45,16 @@ class TermCounts(NamedTuple):
         terms = pc.min_element_wise(*fits).fill_null(-1).to_numpy()[words.codes]
         places = np.flatnonzero(terms >= 0)
         terms, owners = terms[places], np.searchsorted(words.offsets, places, side="right") - 1
-        is_apart = np.diff(places + STRAY_DISTANCE * owners, prepend=-np.inf, append=np.inf) > STRAY_DISTANCE
-        is_stray = is_apart[:-1] & is_apart[1:] & (words.lengths[owners] > STRAY_DISTANCE)
-        coordinates = np.concatenate([2 * terms, 2 * terms[is_stray] + 1])
-        return cls(*count_pairs(np.concatenate([owners, owners[is_stray]]), coordinates, len(texts)))
+        is_short_gap = np.diff(places + REACH * owners, prepend=-np.inf, append=np.inf) <= REACH
+        is_close = is_short_gap[:-1] | is_short_gap[1:]
+        uses, kinds = np.nonzero(np.column_stack([terms >= 0, is_close, ~is_close & (words.lengths[owners] > REACH)]))
+        return cls(*count_pairs(owners[uses], COORDINATES_PER_TERM * terms[uses] + kinds, len(texts)))
 
     def unit_weights(self, idf: np.ndarray) -> np.ndarray:
         """(1 + ln count) times idf, scaled to length 1 for each text."""
         weights = (1 + np.log(self.counts)) * idf[self.coordinates]
-        return weights / np.repeat(np.sqrt(reduce_runs(np.add, weights**2, self.offsets)), np.diff(self.offsets))
+        lengths = np.sqrt(reduce_runs(np.add, weights**2, self.offsets))
+        return weights / np.repeat(np.where(lengths > 0, lengths, 1), np.diff(self.offsets))
 
 
 def telling_terms(examples: DataFrame, n_marked: int, n_others: int, max_terms: int, min_lift: float) -> pa.Array:
@@ -73,7 +75,7 @@ def telling_terms(examples: DataFrame, n_marked: int, n_others: int, max_terms:
 
 def inverse_document_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """For each coordinate, 1 + ln((1 + documents) / (1 + documents that have it))."""
-    size = 2 * len(vocabulary)
+    size = COORDINATES_PER_TERM * len(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The extra coordinate counts all documents.

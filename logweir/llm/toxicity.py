@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logweir.llm.batches import add_text_columns, flattened, list_array, logistic, reduce_runs
 from logweir.llm.block_max import BlockMaxIndex
 from logweir.llm.examples import labelled_texts
-from logweir.llm.terms import TermCounts, inverse_document_frequencies, telling_terms
+from logweir.llm.terms import COORDINATES_PER_TERM, TermCounts, inverse_document_frequencies, telling_terms
 from logweir.llm.words import Words
 from logweir.scratch import materialize, temporary_space
 
@@ -54,8 +54,8 @@ class ToxicityModel:
             own = slice(*counts.offsets[text : text + 2])
             neighbours, cosines = self.index.search(counts.coordinates[own], weights[own], self.k)
             votes[text] = self.vote(neighbours, cosines)
-            by_weight = dict.fromkeys(counts.coordinates[own][np.argsort(-weights[own], kind="stable")] // 2)
-            terms[text] = [self.vocabulary[term].as_py() for term in list(by_weight)[:_REPORTED_TERMS]]
+            by_weight = counts.coordinates[own][np.argsort(-weights[own], kind="stable")] // COORDINATES_PER_TERM
+            terms[text] = [self.vocabulary[term].as_py() for term in list(dict.fromkeys(by_weight))[:_REPORTED_TERMS]]
             nearest = neighbours[:_REPORTED_NEIGHBOURS]
             evidence[text] = list(zip(self.example_ids[nearest], self.is_toxic[nearest], cosines, strict=False))
         return {"score": logistic(self.intercept + self.slope * votes), "terms": terms, "neighbours": evidence}
@@ -132,6 +132,8 @@ def _indexed(vectors: DataFrame, vocabulary: pa.Array, idf: np.ndarray, k: int)
     table = table.sort_by([(name, "ascending") for name in order])
     offsets, coordinates = flattened(table["coordinates"].combine_chunks())
     index = BlockMaxIndex(offsets, coordinates, flattened(table["weights"].combine_chunks())[1], len(idf))
+    # A coordinate that no example has is no part of the space, like any unknown word.
+    idf = np.where(np.bincount(coordinates, minlength=len(idf)) > 0, idf, 0)
     return ToxicityModel(vocabulary, idf, index, table["doc_id"].to_numpy(), table["label"].to_numpy(), k)
 
 

@@ -6,6 +6,7 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,7 +65,7 @@ def test_a_word_counts_as_the_first_term_that_it_fits_and_may_be_stray():
     texts = ["Snarfed, snarfing SNARF snag sn", "", f"snag{filler}", f"snag{filler} snarf snarf", f"{filler[5:]} snag"]
     offsets, coordinates, counts = TermCounts.of(pa.array(texts), vocabulary)
     found = [dict(zip(coordinates[start:stop], counts[start:stop], strict=True)) for start, stop in pairwise(offsets)]
-    assert found == [{0: 1, 2: 2, 4: 1}, {}, {4: 1, 5: 1}, {2: 2, 4: 1, 5: 1}, {4: 1}]
+    assert found == [{0: 1, 1: 1, 3: 2, 4: 2, 6: 1, 7: 1}, {}, {6: 1, 8: 1}, {3: 2, 4: 2, 6: 1, 8: 1}, {6: 1}]
 
 
 def test_only_telling_terms_are_used_and_their_frequencies_cover_all_documents(model, texts):
@@ -72,7 +73,7 @@ def test_only_telling_terms_are_used_and_their_frequencies_cover_all_documents(m
     assert all(any(insult.startswith(term.rstrip("*")) for insult in INSULTS) for term in terms)
     for insult in INSULTS:
         holders = sum(insult in text for text in [*texts, texts[100]])
-        assert model.idf[2 * terms.index(f"{insult}*")] == pytest.approx(1 + np.log((1 + 502) / (1 + holders)))
+        assert model.idf[3 * terms.index(f"{insult}*")] == pytest.approx(1 + np.log((1 + 502) / (1 + holders)))
     assert len(set(model.example_ids)) == len(model.example_ids) == 61
 
 
@@ -81,7 +82,7 @@ def test_unlabelled_texts_are_judged_right_with_evidence(spark, model, texts):
         if row.doc_id % 5:
             assert row.score < 0.05 and row.terms == row.neighbours == []
         else:
-            assert row.score > 0.9 and set(row.terms) <= set(INSULTS)
+            assert row.score > 0.9 and set(row.terms) <= {f"{insult}*" for insult in INSULTS}
             assert [neighbour.toxic for neighbour in row.neighbours] == [True] * 3
 
 
