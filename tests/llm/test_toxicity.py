@@ -100,15 +100,15 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
     assert_rows(scored.select(F.col("score").between(0, 0.001)), [(True,)] * len(rows))
 
 
-def test_held_out_sample_documents_are_scored_right_and_their_labels_are_never_seen(spark, sample_dir, tmp_path):
-    labels = plans.read_corpus_table(spark, sample_dir, "labels")
-    scores = plans.toxicity_scores(spark, sample_dir)
+def test_held_out_sample_documents_are_scored_right_and_their_labels_are_never_seen(spark, large_dir, tmp_path):
+    labels = plans.read_corpus_table(spark, large_dir, "labels")
+    scores = plans.toxicity_scores(spark, large_dir)
     held_out = scores.where("held_out").join(labels, "doc_id").toPandas()
-    assert held_out.toxic.sum() >= 5 and (held_out.toxic == held_out.predicted).mean() >= 0.98
+    assert held_out.toxic.sum() >= 50 and (held_out.toxic == held_out.predicted).mean() >= 0.98
     assert ((held_out.toxic - held_out.score) ** 2).mean() <= 0.02
 
     flipped = F.when(plans.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
     misled = plans.toxicity_scores(spark, str(tmp_path))
     assert_rows(misled.select("doc_id", "score"), rows_of(scores.select("doc_id", "score")))
