@@ -21,11 +21,10 @@ def escape(text: Column) -> Column:
     quoted = text
     for character in _QUOTED:
         quoted = F.replace(quoted, F.lit(character), F.lit("\\" + character))
-    pieces = F.split(quoted, f"(?={_UNPRINTABLE})")
-    # Nearly all log text is printable ASCII, which needs no splitting.
-    return F.when(text.rlike(r"\A[ -~]*+\z"), quoted).otherwise(
-        F.array_join(F.transform(pieces, _spell_first_character), "")
-    )
+    unprintable = F.array_distinct(F.regexp_extract_all(text, F.lit(_UNPRINTABLE), 0))
+    spelled = F.aggregate(unprintable, quoted, lambda done, character: F.replace(done, character, _spell(character)))
+    # Nearly all log text is printable ASCII.
+    return F.when(text.rlike(r"\A[ -~]*+\z"), quoted).otherwise(spelled)
 
 
 def unescape(text: Column) -> Column:
@@ -34,15 +33,10 @@ def unescape(text: Column) -> Column:
     return F.when(text.contains("\\"), F.array_join(F.transform(pieces, _read_sequence), "")).otherwise(text)
 
 
-def _spell_first_character(piece: Column) -> Column:
-    first, rest = F.substring(piece, 1, 1), F.substr(piece, F.lit(2))
-    by_letter = F.concat(F.lit("\\"), F.translate(first, _NAMED, _LETTERS), rest)
-    by_code_point = F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(first)), 4, "0"), rest)
-    return (
-        F.when(first.rlike(f"[{_NAMED}]"), by_letter)
-        .when(first.rlike(_UNPRINTABLE), by_code_point)
-        .otherwise(piece)
-    )
+def _spell(character: Column) -> Column:
+    by_letter = F.concat(F.lit("\\"), F.translate(character, _NAMED, _LETTERS))
+    by_code_point = F.concat(F.lit("\\u"), F.lpad(F.hex(F.ascii(character)), 4, "0"))
+    return F.when(character.isin(*_NAMED), by_letter).otherwise(by_code_point)
 
 
 def _read_sequence(piece: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Strict JSON (RFC 8259) on top of Spark's lenient parsers.
+"""Strict JSON (RFC 8259) of any size, on top of Spark's lenient and limited parsers.
 
 Those stop after the first value and ignore whatever follows. So a text is parsed as the first element of an
 array whose second element is a random seal, which no text can know. Finding the seal in second place proves
@@ -15,27 +15,49 @@ from pyspark.sql import functions as F
 
 from logweir.functions.text import contains_any
 
+# What `marked_values` puts in front of a string and of a number.
+STRING_MARK, NUMBER_MARK = "s", "n"
+
 _SEAL = f"s{secrets.token_hex(8)}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
 }
+# The two limits that no option lifts: on the length of a key, and on the depth of a value that is read as text.
+_LONGEST_KEY, _DEEPEST_VALUE = 50_000, 1_000
+
 # How Spark writes a boolean, a number, an array or an object that it was asked to read as a string.
 _WRITTEN_VALUE = r'(?s)\A(?:true|false|-?[0-9][-+.0-9eE]*|"?-?Infinity"?|\[.*\]|\{.*\})\z'
+# These patterns never backtrack, so they take linear time and no stack.
+_REST_OF_STRING = r'(?:[^"\\]++|\\(?s:.))*+"?'
+_VALID_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_STRING = f'"{_REST_OF_STRING}'
 
 
 def parse_value(text: Column) -> Column:
-    """Parse text that is exactly one JSON value into a variant; anything else gives SQL null."""
+    """Parse text that is exactly one JSON value, within the parser's limits, into a variant; else give SQL null."""
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
     is_whole = F.try_variant_get(pair, "$[1]", "string") == _SEAL
     return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
+def is_value(text: Column) -> Column:
+    """Whether text is exactly one JSON value: nothing else can both follow a key and fill an array."""
+
+    def fits(before: str, after: str) -> Column:
+        sealed = F.concat(F.lit(f'{{"":{before}'), text, F.lit(f'{after},"{_SEAL}":true}}'))
+        parsed = F.from_json(sealed, f"{_SEAL} boolean, corrupt string", _STRICT)
+        return parsed["corrupt"].isNull() & parsed[_SEAL].isNotNull()
+
+    return fits("", "") & fits("[", "]")
+
+
 def parse_object(text: Column, keys: Sequence[str]) -> Column:
     """Parse text that is exactly one JSON object into a struct of `keys`; anything else gives null.
 
-    This takes half the time of `parse_value`, but turns every value into a string; see `typed_value`. Keys
+    This takes half the time of `parse_value`, but turns every value into a string; see `marked_values`. Keys
     are case-sensitive, and the last of repeated keys counts.
     """
     fields = ", ".join(f"`{key}`: string" for key in keys)
@@ -46,13 +68,41 @@ def parse_object(text: Column, keys: Sequence[str]) -> Column:
     return F.when(is_whole, F.get(parsed[_SEAL], 0))
 
 
-def typed_value(text: Column, parsed: Column, key: str) -> Column:
-    """The value of `key` as a variant, where `parse_object` leaves any doubt that it was a string.
+def may_be_no_string(value: Column) -> Column:
+    """Whether a value from `parse_object` leaves any doubt that it was a string. Few do."""
+    return value.rlike(_WRITTEN_VALUE)
+
 
-    It is null otherwise, which spares nearly all texts a second parse.
+def marked_values(text: Column, keys: Sequence[str]) -> Column:
+    """The `keys` of a valid JSON object as text that keeps its type.
+
+    A string follows `STRING_MARK`, and a number, exactly as it was written, follows `NUMBER_MARK`. Booleans
+    are `true` and `false`, and arrays and objects start with their bracket.
     """
-    value = F.try_variant_get(F.try_parse_json(text), f"$['{key}']", "variant")
-    return F.when(parsed[key].rlike(_WRITTEN_VALUE), value)
+    marked = F.regexp_replace(text, f'"({_REST_OF_STRING})', f'"{STRING_MARK}$1')
+    marked = F.regexp_replace(marked, rf'\G((?:{_STRING}|[^-"0-9]++)*+)([-+.0-9eE]++)', f'$1"{NUMBER_MARK}$2"')
+    fields, marked_fields = (", ".join(f"`{mark}{key}`: string" for key in keys) for mark in ("", STRING_MARK))
+    return F.from_json(marked, f"struct<{marked_fields}>", _STRICT).cast(f"struct<{fields}>")
+
+
+def may_exceed_limits(text: Column) -> Column:
+    """Whether a text is long enough to need `within_limits`."""
+    return F.octet_length(text) > 2 * _DEEPEST_VALUE
+
+
+def within_limits(text: Column) -> Column:
+    """Valid JSON without its very long keys and with its inner arrays and objects emptied; anything else is null."""
+    long_key = rf'(")(?>{_VALID_CHARACTER}{{{_LONGEST_KEY // 2},}}+)(")(?=[ \t\n\r]*+:)'
+    shortened = F.regexp_replace(text, f"{long_key}|({_STRING})", "$1$2$3")
+    tokens = F.regexp_extract_all(shortened, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|[\[\]{{}}]'), 0)
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["kept"], token)).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.when(is_value(shortened), F.aggregate(tokens, start, read)["kept"])
 
 
 def may_mention(text: Column, phrases: Sequence[str]) -> Column:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.json_values import json_type
-
 MICROS_PER_SECOND = 1_000_000
 MINUTE, HOUR, DAY = 60, 3_600, 86_400
 
@@ -15,6 +13,7 @@ ISO_SECONDS = "yyyy-MM-dd'T'HH:mm:ssxxx"
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 
 _ISO_TEXT = r"\A\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?\z"
+_NUMBER_TEXT = r"(\d+)\.?(\d*)[eE]?(.*)"
 # The first microsecond of the year 1 and the last of the year 9999.
 _FIRST_MICRO, _LAST_MICRO = -62_135_596_800_000_000, 253_402_300_799_999_999
 
@@ -27,10 +26,18 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TEXT), text.try_cast("timestamp"))
 
 
-def epoch_instant(value: Column) -> Column:
-    """Read a variant that is a number as epoch seconds. Digits beyond microseconds are cut."""
-    seconds = F.when(json_type(value) == "number", value.try_cast("decimal(38, 26)"))
-    return F.timestamp_seconds(F.when(seconds < 0, F.ceil(seconds, 6)).otherwise(F.floor(seconds, 6)))
+def epoch_instant(number: Column) -> Column:
+    """Read the text of a JSON number as epoch seconds. Digits beyond microseconds are cut.
+
+    The decimal point is moved within the text, since a double or a decimal would round a long number.
+    """
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_TEXT, group) for group in (1, 2, 3))
+    digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
+    length = F.length(digits) - F.length(fraction) + F.coalesce(exponent.try_cast("double"), F.lit(0)) + 6
+    # Twenty digits are too many for a bigint, so any longer number gives null as well.
+    kept = F.rpad(digits, F.least(F.greatest(length, F.lit(0)), F.lit(20)).cast("int"), "0")
+    sign = F.when(number.startswith("-"), "-0").otherwise("0")
+    return F.when(number.isNotNull(), F.timestamp_micros(F.concat(sign, kept).try_cast("bigint")))
 
 
 def within_calendar(instant: Column) -> Column:

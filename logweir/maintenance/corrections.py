@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.escaping import escape
-from logweir.functions.json_values import typed_value
+from logweir.functions.json_values import NUMBER_MARK, STRING_MARK
 from logweir.operators.enrichment import join_machines
 from logweir.operators.filters import where_computed
 from logweir.operators.rows import decode_json, escape_fields, is_error_row, project_log_row
 from logweir.schemas import LOG_COLUMNS, MACHINE_FIELDS, TEXT_KEYS
 from logweir.sinks.tables import Table
 
-_SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
+# A marked value that is a string, a boolean or a short integer.
+_STORABLE = rf"\A(?:{STRING_MARK}|(?:true|false|{NUMBER_MARK}-?[0-9]{{1,18}})\z)"
 
 
 def repair_error_rows(table: Table, before: str | None = None) -> list[str]:
@@ -61,9 +62,7 @@ def _attempt_repair(error_rows: DataFrame) -> DataFrame:
     rows = escape_fields(project_log_row(decode_json(kept)))
     is_repaired = F.col("doc").isNotNull()
     for key in TEXT_KEYS:
-        kind = F.schema_of_variant(typed_value(F.col("payload"), F.col("doc"), key))
-        is_integer = F.col(f"doc.{key}").rlike(_SHORT_INTEGER) & (kind == "BIGINT")
-        is_repaired &= F.coalesce(kind, F.lit("STRING")).isin("STRING", "BOOLEAN") | is_integer
+        is_repaired &= F.coalesce(F.col("marked")[key].rlike(_STORABLE), F.lit(True))
     judged = rows.withColumn("is_repaired", is_repaired)
     row = F.when(F.col("is_repaired"), F.struct(*LOG_COLUMNS)).otherwise(F.col("old"))
     return judged.withColumn("row", row).select("shard", "is_repaired", "row.*")

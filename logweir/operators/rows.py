@@ -7,12 +7,24 @@ No payload is ever dropped. One that cannot be loaded becomes an error row, whic
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import escaping
-from logweir.functions.json_values import may_mention, parse_object, parse_value, typed_value
+from logweir.functions.json_values import (
+    NUMBER_MARK,
+    STRING_MARK,
+    is_value,
+    marked_values,
+    may_be_no_string,
+    may_exceed_limits,
+    may_mention,
+    parse_object,
+    within_limits,
+)
 from logweir.functions.text import contains_any
 from logweir.functions.times import ISO_MICROS, epoch_instant, iso_instant, within_calendar
 from logweir.operators.filters import where_computed
@@ -22,6 +34,7 @@ from logweir.session import configure
 
 OK, PARSE_ERROR, TYPE_ERROR = "ok", "parse_error", "type_error"
 MALFORMED, NOT_AN_OBJECT = "malformed JSON", "root is not an object"
+PAYLOAD_METRICS = "payloads"
 
 # What marks an error row in the log table: its ident, and its host by status.
 ERROR_IDENT = "Exception"
@@ -29,21 +42,26 @@ ERROR_HOSTS = {PARSE_ERROR: "ParseException", TYPE_ERROR: "Exception"}
 
 
 def decode_json(deliveries: DataFrame) -> DataFrame:
-    """Parse and classify each `payload`, adding `doc`, `status` and `error`.
+    """Parse and classify each `payload`, adding `doc`, `marked`, `status` and `error`.
 
-    `doc` holds the keys that the loader reads, as text, and is null unless the payload is an object. The
-    status is `parse_error` unless the payload is exactly one strict JSON value, and `type_error` if that is
+    `doc` holds the keys that the loader reads, as text, and is null unless the payload is an object. Where one of
+    them may not have been a string, `marked` holds them once more with their types. The status is `parse_error`
+    unless the payload is exactly one strict JSON value, of whatever size and depth, and `type_error` if that is
     no object or has a text key that is neither a string nor null. `error` gives the first such reason.
     """
     configure(deliveries.sparkSession)
-    payload, doc = F.col("payload"), F.col("doc")
-    # Behind a generator, the parse is not copied into the filters that callers put on its results.
-    parsed = deliveries.withColumn("doc", parse_object(payload, LOADED_KEYS))
-    parsed = parsed.withColumn("doc", F.explode(F.array(doc)))
-    error = F.when(doc.isNull(), F.when(parse_value(payload).isNull(), MALFORMED).otherwise(NOT_AN_OBJECT))
-    for key in TEXT_KEYS:
-        is_wrong = F.schema_of_variant(typed_value(payload, doc, key)) != "STRING"
-        error = error.when(is_wrong, f"{key} is not a string")
+    payload, text, doc = F.col("payload"), F.col("_text"), F.col("doc")
+    parsed = _with_fenced(deliveries, "doc", parse_object(payload, LOADED_KEYS))
+    needs_second_look = doc.isNull() & may_exceed_limits(payload)
+    parsed = parsed.withColumn("_text", F.when(needs_second_look, within_limits(payload)).otherwise(payload))
+    parsed = parsed.withColumn("doc", F.when(needs_second_look, parse_object(text, LOADED_KEYS)).otherwise(doc))
+    is_doubtful = reduce(or_, (may_be_no_string(doc[key]) for key in LOADED_KEYS))
+    marked = F.when(is_doubtful, marked_values(text, LOADED_KEYS)).alias("marked")
+    error = F.when(doc.isNull(), F.when(is_value(text), NOT_AN_OBJECT).otherwise(MALFORMED)).alias("error")
+    parsed = _with_fenced(parsed, "_read", F.struct(doc, marked, error)).drop("doc", "_text")
+    parsed = parsed.withColumns({name: F.col(f"_read.{name}") for name in ("doc", "marked", "error")}).drop("_read")
+    wrong = (F.when(~F.col("marked")[key].startswith(STRING_MARK), f"{key} is not a string") for key in TEXT_KEYS)
+    error = F.coalesce("error", *wrong)
     status = F.when(F.col("error").isNull(), OK).when(F.col("error") == MALFORMED, PARSE_ERROR)
     return parsed.withColumn("error", error).withColumn("status", status.otherwise(TYPE_ERROR))
 
@@ -52,12 +70,12 @@ def status_counts() -> list[Column]:
     """Aggregates over decoded payloads: how many there are, in all and by status."""
     names = {OK: "ok_rows", PARSE_ERROR: "parse_errors", TYPE_ERROR: "type_errors"}
     by_status = (F.count_if(F.col("status") == status).alias(name) for status, name in names.items())
-    return [F.count("*").alias("deliveries"), *by_status]
+    return [F.count("status").alias("deliveries"), *by_status]
 
 
 def observe_errors(decoded: DataFrame) -> DataFrame:
-    """Have a stream report `status_counts` for each batch, as the observed metrics `payloads`."""
-    return decoded.observe("payloads", *status_counts())
+    """Have a stream report `status_counts` for each batch, as the observed metrics `PAYLOAD_METRICS`."""
+    return decoded.observe(PAYLOAD_METRICS, *status_counts())
 
 
 def coerce_timestamp(decoded: DataFrame) -> DataFrame:
@@ -65,7 +83,8 @@ def coerce_timestamp(decoded: DataFrame) -> DataFrame:
 
     Anything else gives null, and the row stays.
     """
-    typed = decoded.withColumn("_number", typed_value(F.col("payload"), F.col("doc"), TIME_KEY))
+    marked = F.col("marked")[TIME_KEY]
+    typed = decoded.withColumn("_number", F.when(marked.startswith(NUMBER_MARK), F.substr(marked, F.lit(2))))
     instant = F.coalesce(iso_instant(F.col(f"doc.{TIME_KEY}")), epoch_instant(F.col("_number")))
     timed = typed.withColumn("time_stamp", instant).drop("_number")
     return timed.withColumn("time_stamp", within_calendar(F.col("time_stamp")))
@@ -135,6 +154,11 @@ def restore_messages(stored: DataFrame) -> DataFrame:
     return encode_json(stored.where(~is_error_row()).select(time, *texts), LOADED_KEYS).select("payload")
 
 
+def _with_fenced(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Set a column behind a generator, so that it is not copied into the filters that callers put on it."""
+    return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
 def _error_row() -> dict[str, Column]:
     is_malformed = F.col("status") == PARSE_ERROR
     return {

@@ -17,6 +17,9 @@ from logweir.schemas import LOG_COLUMNS, LOG_ROW
 from tests import awkward, by_hand
 from tests.compare import assert_rows, rows_of
 
+MALFORMED = ("parse_error", None, "ParseException", "malformed JSON")
+WRONG_HOST = ("type_error", None, "Exception", "host is not a string")
+
 
 def payload_frame(spark, payloads):
     return spark.createDataFrame([(payload,) for payload in payloads], "payload STRING")
@@ -99,6 +102,11 @@ def test_event_times_are_cut_to_microseconds_and_kept_within_the_calendar(spark)
         "253402300799.9999999": datetime.max,
         "253402300800": None,
         "1e999": None,
+        "1.4571865319999999e9": datetime(2016, 3, 5, 14, 2, 11, 999999),
+        "1457186531." + "9" * 2000: datetime(2016, 3, 5, 14, 2, 11, 999999),
+        "0." + "0" * 1500 + "15E+1501": datetime(1970, 1, 1, 0, 0, 1, 500000),
+        "-0e99999999999999999999": datetime(1970, 1, 1),
+        "1e-99999999999999999999": datetime(1970, 1, 1),
     }
     payloads = {f'{{"parsed_time":{value}}}': instant for value, instant in cases.items()}
     timed = rows.coerce_timestamp(rows.decode_json(payload_frame(spark, payloads)))
@@ -115,12 +123,31 @@ def test_deep_nesting_never_stops_a_load(spark):
     payloads = {
         f'{{"{key}":{opening * depth}1{closing * depth}}}': status
         for opening, closing in (("[", "]"), ('{"a":', "}"))
-        for key, depth, status in (("x", 900, "ok"), ("host", 900, "type_error"), ("host", 50_000, "parse_error"))
+        for key, depth, status in (("x", 900, "ok"), ("host", 900, "type_error"), ("host", 50_000, "type_error"))
     }
     formatted = rows.format_rows(payload_frame(spark, payloads), keep=["payload"])
     assert_rows(formatted.select("payload", "status"), payloads.items())
 
 
+def test_size_and_depth_never_change_what_a_payload_means(spark):
+    deep, long_key = "[" * 1001 + '"]"' + "]" * 1001, "k\\n" * 25_001
+    extras = {
+        f'"pid":{"9" * 1001}': True,
+        f'"x":{deep}': True,
+        f'"host":{deep},"parsed_time":{deep}': True,
+        f'"{long_key}" :{{"{long_key}":"{long_key}"}}': True,
+        f'"x":{deep[:-1]}}}': False,
+        f'"x":{deep.replace("]", ",]", 2)}': False,
+        f'"{long_key}\\x":1': False,
+    }
+    expected = [(deep, "type_error", None, "Exception", "root is not an object")]
+    for extra, is_valid in extras.items():
+        for host, outcome in (('"5"', ("ok", datetime(1970, 1, 1, 0, 0, 9), "5", None)), ("5", WRONG_HOST)):
+            expected.append((f'{{{extra},"host":{host},"parsed_time":9}}', *(outcome if is_valid else MALFORMED)))
+    formatted = rows.format_rows(payload_frame(spark, [case[0] for case in expected]), keep=["payload"])
+    assert_rows(formatted.select("payload", "status", "time_stamp", "host", "environment"), expected)
+
+
 def test_escaping_is_valid_json_and_can_be_undone(spark):
     texts = [None, *random_texts(3000), "".join(map(chr, range(0x2200)))]
     frame = spark.createDataFrame([(text,) for text in texts], "text STRING").withColumn("out", escape(F.col("text")))
