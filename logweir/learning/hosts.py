@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.functions.aggregates import commonest
 from logweir.learning.naive_bayes import NaiveBayes
 from logweir.operators.filters import with_values
 from logweir.operators.joins import lookup_join
-from logweir.scratch import materialize
+from logweir.operators.ordered import running
+from logweir.scratch import materialize, materialize_counting, new_path
 
-# Services beyond this many share the coordinates that hosts are clustered in. Distances are always exact.
-CLUSTER_DIMENSIONS = 256
+# One run of k-means may put two centres in the same group of hosts, so the best of several is taken.
+CLUSTER_ATTEMPTS = 4
+
+_IDENT_BLOCKS = 1024
 
 
 def predict_host_role(history: DataFrame, hold_out_one_in: int = 5) -> DataFrame:
@@ -86,20 +90,31 @@ def _service_rows(history: DataFrame) -> DataFrame:
 
 def _assign_clusters(counts: DataFrame, clusters: int, seed: int) -> DataFrame:
     """`host, row_count, cluster` for rows of `host, ident, count`."""
-    widespread = counts.groupBy("ident").count().orderBy(F.desc("count"), "ident").take(CLUSTER_DIMENSIONS)
-    if not widespread:
-        return counts.select("host", F.col("count").alias("row_count"), F.lit(0).alias("cluster"))
-    own_axis = F.array_position(F.lit([row.ident for row in widespread]), F.col("ident"))
-    axis = F.when(own_axis > 0, own_axis - 1).otherwise(F.pmod(F.xxhash64("ident"), F.lit(len(widespread))))
-    per_axis = counts.groupBy("host", axis.cast("int").alias("axis")).agg(F.sum("count").alias("count"))
-    hosts = per_axis.groupBy("host").agg(
-        F.sum("count").alias("row_count"), F.map_from_entries(F.collect_list(F.struct("axis", "count"))).alias("counts")
-    )
-    profile = F.transform(
-        F.sequence(F.lit(0), F.lit(len(widespread) - 1)),
-        lambda index: F.coalesce(F.try_element_at("counts", index), F.lit(0)) / F.col("row_count"),
-    )
-    points = materialize(hosts.select("host", "row_count", profile.alias("profile")).sortWithinPartitions("host"))
-    points = points.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster").fit(points)
+    points = _profiles(counts)
+    examples = [row.profile for row in points.select("profile").distinct().orderBy("profile").take(clusters + 1)]
+    if len(examples) <= clusters:
+        own_cluster = F.array_position(F.lit(examples).cast("array<bigint>"), F.col("profile")) - 1
+        return points.select("host", "row_count", own_cluster.cast("int").alias("cluster"))
+    k_means = KMeans(k=clusters, maxIter=100, tol=1e-6, predictionCol="cluster")
+    attempts = (k_means.setSeed(seed + attempt).fit(points) for attempt in range(CLUSTER_ATTEMPTS))
+    model = min(attempts, key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select("host", "row_count", "cluster")
+
+
+def _profiles(counts: DataFrame) -> DataFrame:
+    """`host, row_count, features, profile`: a sparse vector with a coordinate for every ident, and its hash."""
+    idents = counts.select("ident", F.lit(1).alias("one")).distinct()
+    block = F.pmod(F.xxhash64("ident"), F.lit(_IDENT_BLOCKS))
+    numbered = running(idents, [], F.col("ident"), block, "one", F.sum, "axis")
+    axes, dimensions = materialize_counting(numbered.selectExpr("ident", "INT(axis - 1) AS axis"))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("entries")
+    hosts = lookup_join(counts, axes, ["ident"]).groupBy("host").agg(F.sum("count").alias("row_count"), entries)
+    shares = F.transform("entries.count", lambda count: count / F.col("row_count"))
+    # No function builds a sparse vector, so they are written the way Spark ML stores them and read back as such.
+    sparse = F.lit(0).cast("byte"), F.lit(dimensions), F.col("entries.axis"), shares
+    parts = zip(VectorUDT.sqlType().names, sparse, strict=True)
+    stored = hosts.select("host", "row_count", F.struct(*(part.alias(name) for name, part in parts)).alias("features"))
+    spark, path = counts.sparkSession, new_path(counts.sparkSession, "profiles")
+    stored.withColumn("profile", F.xxhash64("features")).sortWithinPartitions("host").write.parquet(path)
+    schema = StructType.fromDDL("host STRING, row_count BIGINT, profile BIGINT").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(path)
