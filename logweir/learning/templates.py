@@ -1,57 +1,47 @@
 """Learning message templates from the messages alone, without masking rules.
 
-The fixed words of a template always appear together, whereas a variable's value says nothing about the words
-around it. Messages start in one group per word count. In each pass, words that occur in exactly the same
-messages of a group form a phrase, and the messages with a common phrase become a group of their own. A group
-that is not split any further is a template, with wildcards wherever its messages differ.
+Distinct messages are grouped by their wording (see `wordings`). Each group gives a template, with wildcards wherever
+its messages differ, and a row belongs to the fitting template with the most fixed words.
 
 Stack traces and lists come in any length. They are recognised by opening words that occur with many different
 word counts, and whatever exceeds their usual count is taken as one last word. Their templates end in `REST`.
-
-Equal sets of messages are recognised by a signature, their count and their least and greatest hash, so words
-are never paired. Only word counts are shuffled; rows find their groups through lookups.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import WILDCARD
+from logweir.learning.wordings import group_by_wording
 from logweir.operators.filters import with_values
 from logweir.operators.joins import Lookup
 from logweir.operators.rows import is_error_row
-from logweir.scratch import materialize, materialize_counting
+from logweir.scratch import keeps_only_its_result, materialize
 
 REJECTED_PAYLOAD, NO_MESSAGE = "<rejected payload>", "<no message>"
 # Stands for one or more closing words, where the wildcard stands for exactly one.
 REST = "<...>"
 
-MAX_PASSES = 5
-# A phrase needs this many rows, and one in so many of its group. Rarer ones surface in a later pass.
-MIN_ROWS, PHRASE_ONE_IN = 3, 100
-# Where a group's messages have no word in common, a single word that is this common counts as a phrase too.
-LONE_WORD_ONE_IN = 10
-# A position with no more values than this tells events apart, as `opened` and `closed` do, and is kept.
-MAX_ALTERNATIVES = 2
+# A position with no more values than this, each in so many rows, tells events apart, as `opened` and `closed` do.
+MAX_ALTERNATIVES, MIN_ROWS = 2, 3
 # An opening of so many words is open-ended if it occurs with this many word counts.
 OPENING_WORDS, OPEN_ENDED_LENGTHS = 2, 12
 # Its usual counts are those with at least one row for so many of the commonest count.
 USUAL_LENGTH_ONE_IN = 4
 
-_SIGNATURE = ("rows", "least_hash", "greatest_hash")
 _CLOSING_WILDCARDS = rf"(?: {re.escape(WILDCARD)})++\z"
 
 
 @dataclass(frozen=True)
 class Templates:
-    """A learned set of templates. Store the table `rules` to assign later rows, or a stream, to the same ones.
+    """A learned set of templates. Store the table `rules` to assign later rows to the same ones.
 
-    A rule gives a `_group` its greatest `_length`, the `_phrases` that split it, or the words that it keeps.
+    A rule gives an `_opening` its greatest `_length`, or is a `_pattern`: words, with null for a wildcard. A pattern
+    has at least one word, and is filed under the `_item` of the one that the fewest other patterns have.
     """
 
     rules: DataFrame
@@ -59,36 +49,29 @@ class Templates:
     @classmethod
     def learn(cls, history: DataFrame) -> Templates:
         """Learn from every message of `history` except those of error rows."""
-        messages = _by_opening(with_values(history, "message").where(~is_error_row()).select("message"))
-        lengths = Lookup.store(_usual_lengths(messages))
-        rules, undecided = [lengths.table], _by_word_count(messages, lengths)
-        for number in range(1, MAX_PASSES + 1):
-            is_split = F.col("_phrases").isNotNull() & F.lit(number < MAX_PASSES)
-            groups, split_count = materialize_counting(_describe_groups(undecided), is_split)
-            rules.append(groups.where(~is_split).select("_group", "_is_fixed"))
-            rules.append(groups.where(is_split).select("_group", "_phrases"))
-            if not split_count:
-                break
-            undecided = _descend(undecided, Lookup.measure(rules[-1]), "inner")
-            # The second pass settles most messages. Setting the rest aside spares later passes the full scan.
-            if number == 2:
-                undecided = materialize(undecided)
-        return cls(materialize(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), rules)))
+        return cls(_learned_rules(with_values(history, "message").where(~is_error_row())))
 
     def assign(self, history: DataFrame) -> DataFrame:
-        """Add `template_id` and `template` to every row. A message of an unknown kind gets a new template."""
-        rows, splits = _by_word_count(_by_opening(history), self._lookup("_length")), self._lookup("_phrases")
-        for _ in range(MAX_PASSES - 1):
-            rows = _descend(rows, splits, "left")
-        masked = F.zip_with("_words", "_is_fixed", lambda word, is_fixed: F.when(is_fixed, word).otherwise(WILDCARD))
-        spelled = self._lookup("_is_fixed").join(rows, ["_group"]).withColumn("template", F.array_join(masked, " "))
-        open_ended = F.when(F.col("_length").isNotNull(), F.regexp_replace("template", _CLOSING_WILDCARDS, f" {REST}"))
-        learned = F.coalesce(open_ended, "template", "message", F.lit(NO_MESSAGE))
-        named = spelled.withColumn("template", F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned))
+        """Add `template_id` and `template` to every row. A message that fits no template is its own.
+
+        Only distinct messages are matched, and the rows then look theirs up by its hash.
+        """
+        messages = _with_words(_by_opening(history.select("message").distinct()), self._lookup("_length", "_opening"))
+        offered = self._lookup("_pattern", "_item").join(_with_items(messages, "_words"), ["_item"], "inner")
+        agreeing = F.zip_with("_pattern", "_words", lambda fixed, word: fixed.isNull() | (fixed == word))
+        spelled = F.array_join("_pattern", " ", WILDCARD)
+        open_ended = F.when(F.col("_length").isNotNull(), F.regexp_replace(spelled, _CLOSING_WILDCARDS, f" {REST}"))
+        ranked = F.struct(F.size(F.array_compact("_pattern")), F.coalesce(open_ended, spelled).alias("template"))
+        fits = offered.where(F.array_min(agreeing)).groupBy(F.xxhash64("message").alias("_message"))
+        best = Lookup.store(fits.agg(F.max(ranked)["template"].alias("template")))
+
+        rows = best.join(history.withColumn("_message", F.xxhash64("message")), ["_message"])
+        learned = F.coalesce("template", "message", F.lit(NO_MESSAGE))
+        named = rows.withColumn("template", F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned))
         return named.select(*history.columns, F.xxhash64("template").alias("template_id"), "template")
 
-    def _lookup(self, kind: str) -> Lookup:
-        return Lookup.measure(with_values(self.rules, kind).select("_group", kind))
+    def _lookup(self, kind: str, key: str) -> Lookup:
+        return Lookup.measure(with_values(self.rules, kind).select(key, kind))
 
 
 def mine_templates(history: DataFrame) -> DataFrame:
@@ -96,77 +79,54 @@ def mine_templates(history: DataFrame) -> DataFrame:
     return Templates.learn(history).assign(history)
 
 
+@keeps_only_its_result
+def _learned_rules(rows: DataFrame) -> DataFrame:
+    messages = _by_opening(materialize(rows.groupBy("message").agg(F.count("*").alias("rows"))))
+    lengths = Lookup.store(_usual_lengths(messages))
+    distinct = _with_words(messages, lengths).groupBy(F.col("_words").alias("words")).agg(F.sum("rows").alias("rows"))
+    patterns = materialize(_patterns(materialize(group_by_wording(materialize(distinct)))))
+    items = _with_items(patterns, "_pattern")
+    shared = Lookup.store(items.groupBy("_item").count()).join(items, ["_item"])
+    filed = shared.groupBy("_pattern").agg(F.min(F.struct("count", "_item"))["_item"].alias("_item"))
+    return filed.unionByName(lengths.table, allowMissingColumns=True)
+
+
 def _by_opening(rows: DataFrame) -> DataFrame:
-    """Add `_words`, and a `_group` for each opening."""
+    """Add `_words`, and a number for their `_opening`."""
     split = rows.withColumn("_words", F.array_remove(F.split("message", " "), ""))
-    return split.withColumn("_group", F.xxhash64(F.slice("_words", 1, OPENING_WORDS)))
+    return split.withColumn("_opening", F.xxhash64(F.slice("_words", 1, OPENING_WORDS)))
 
 
-def _usual_lengths(rows: DataFrame) -> DataFrame:
-    """The `_group` of each open-ended opening, with its greatest usual word count as `_length`."""
-    lengths = rows.groupBy("_group", F.size("_words").alias("length")).count()
-    is_usual = USUAL_LENGTH_ONE_IN * F.col("count") >= F.max("count").over(Window.partitionBy("_group"))
-    openings = lengths.withColumn("usual", F.when(is_usual, F.col("length"))).groupBy("_group")
+def _usual_lengths(messages: DataFrame) -> DataFrame:
+    """Each open-ended `_opening`, with its greatest usual word count as `_length`."""
+    lengths = messages.groupBy("_opening", F.size("_words").alias("length")).agg(F.sum("rows").alias("rows"))
+    is_usual = USUAL_LENGTH_ONE_IN * F.col("rows") >= F.max("rows").over(Window.partitionBy("_opening"))
+    openings = lengths.withColumn("usual", F.when(is_usual, F.col("length"))).groupBy("_opening")
     measured = openings.agg(F.count("*").alias("lengths"), F.max("usual").alias("_length"))
     return measured.where(F.col("lengths") >= OPEN_ENDED_LENGTHS).drop("lengths")
 
 
-def _by_word_count(rows: DataFrame, lengths: Lookup) -> DataFrame:
-    """Regroup rows by their word count, once the words from their opening's `_length` on are joined into one."""
+def _with_words(rows: DataFrame, lengths: Lookup) -> DataFrame:
+    """Join the `_words` from their opening's `_length` on into one."""
     length, count = F.col("_length"), F.array_size("_words")
     rest = F.array_join(F.slice("_words", length, count), " ")
     words = F.when(count > length, F.array_append(F.slice("_words", 1, length - 1), rest)).otherwise(F.col("_words"))
-    joined = lengths.join(rows, ["_group"]).withColumn("_words", words)
-    return joined.withColumn("_group", F.coalesce(count, F.lit(-1)).cast("bigint"))
-
-
-def _descend(rows: DataFrame, splits: Lookup, how: str) -> DataFrame:
-    """Move the rows of split groups to the group of their first phrase, or to that of those without one."""
-    held = F.filter("_phrases", lambda phrase: F.get("_words", phrase["position"]) == phrase["word"])
-    subgroup = F.when(F.col("_phrases").isNull(), F.col("_group")).otherwise(F.xxhash64("_group", F.get(held, 0)))
-    return splits.join(rows, ["_group"], how).withColumn("_group", subgroup).drop("_phrases")
-
-
-def _describe_groups(rows: DataFrame) -> DataFrame:
-    """Per `_group`: which positions are fixed, and the `_phrases` to split it by, null if there are none."""
-    words = materialize(_word_signatures(rows))
-    positions = words.groupBy("_group", "position").agg(
-        F.sum("rows").alias("group_rows"), F.count("*").alias("values"), F.min("rows").alias("rarest")
-    )
-    is_constant = F.col("values") == 1
-    is_fixed = is_constant | ((F.col("values") <= MAX_ALTERNATIVES) & (F.col("rarest") >= MIN_ROWS))
-    in_order = F.sort_array(F.collect_list(F.struct("position", is_fixed.alias("is_fixed"))))
-    groups = positions.groupBy("_group", "group_rows").agg(
-        in_order["is_fixed"].alias("_is_fixed"), F.count_if(is_constant).alias("constants")
-    )
-    # A group whose messages agree on most of their words is a template already.
-    mixed = groups.where(2 * F.col("constants") <= F.size("_is_fixed")).drop("_is_fixed")
-    return groups.join(_phrases(words, mixed), "_group", "left").select("_group", "_is_fixed", "_phrases")
-
-
-def _word_signatures(rows: DataFrame) -> DataFrame:
-    """For each word at each position of a group, the `_SIGNATURE` of the messages that have it there."""
-    hashed = rows.withColumn("hash", F.xxhash64("message"))
-    placed = hashed.select("_group", "hash", F.posexplode("_words").alias("position", "word"))
-    counted = placed.groupBy("_group", "position", "word").agg(F.count("*"), F.min("hash"), F.max("hash"))
-    return counted.toDF("_group", "position", "word", *_SIGNATURE)
-
-
-def _phrases(words: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each group's `_phrases`, each given by one of its words: true phrases first, and common ones first.
-
-    At most `PHRASE_ONE_IN` words per position can be common enough, which bounds the list.
-    """
-    rows, group_rows = F.col("rows"), F.col("group_rows")
-    common = words.where(rows >= MIN_ROWS).join(groups, "_group")
-    common = common.where((PHRASE_ONE_IN * rows >= group_rows) & (rows < group_rows))
-    by_length = F.struct(F.length("word"), "word", "position")
-    together = common.groupBy("_group", "group_rows", "constants", *_SIGNATURE).agg(
-        F.count("*").alias("words"), F.min(by_length).alias("shortest"), F.max(by_length).alias("longest")
-    )
-    # Two words of which one holds the other, like a user and their home folder, are one variable.
-    is_phrase = (F.col("words") > 2) | ~F.col("longest.word").contains(F.col("shortest.word"))
-    is_lone_word = (F.col("constants") == 0) & (LONE_WORD_ONE_IN * rows >= group_rows)
-    phrase = F.struct(is_phrase.alias("is_phrase"), "rows", "longest.position", "longest.word")
-    listed = F.sort_array(F.collect_list(phrase), asc=False)
-    return together.where(is_phrase | is_lone_word).groupBy("_group").agg(listed.alias("_phrases"))
+    return lengths.join(rows, ["_opening"]).withColumn("_words", words)
+
+
+def _with_items(rows: DataFrame, words: str) -> DataFrame:
+    """One row for each of the `words` that is not null, with a hash of it, its position and their count as `_item`."""
+    items = F.transform(words, lambda word, at: F.when(word.isNotNull(), F.xxhash64(F.size(words), at, word)))
+    return rows.withColumn("_item", F.explode(F.array_compact(items)))
+
+
+def _patterns(messages: DataFrame) -> DataFrame:
+    """The distinct `_pattern`s of messages that have a `wording`, apart from those that stand for a single row."""
+    placed = messages.select("wording", "rows", F.posexplode("words").alias("position", "word"))
+    values = placed.groupBy("wording", "position", "word").agg(F.sum("rows").alias("rows"))
+    is_fixed = (F.count("*") == 1) | ((F.count("*") <= MAX_ALTERNATIVES) & (F.min("rows") >= MIN_ROWS))
+    positions = values.groupBy("wording", "position").agg(is_fixed.alias("is_fixed"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "is_fixed")))["is_fixed"]
+    masked = Lookup.store(positions.groupBy("wording").agg(in_order.alias("mask"))).join(messages, ["wording"], "inner")
+    pattern = F.zip_with("words", "mask", lambda word, is_kept: F.when(is_kept, word)).alias("_pattern")
+    return masked.groupBy(pattern).agg(F.sum("rows").alias("rows")).where("rows > 1").drop("rows")

@@ -14,6 +14,7 @@ from logweir.learning import attribution, forecast, hosts, incidents, templates
 from logweir.plans import learning
 from logweir.schemas import INPUT_TABLES
 from logweir.sources.tables import read_table
+from tests import wordings
 from tests.compare import assert_rows, rows_of
 
 START = datetime(2023, 12, 1)
@@ -78,8 +79,27 @@ def test_a_message_of_unknown_words_gets_the_commonest_ident(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_clusters_are_tight_and_distances_exact(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    result = learning.cluster_hosts(spark, data_dir).toPandas().set_index("host")
-    rows = read_table(spark, data_dir, "log_history").dropna(subset=["host", "ident", "time_stamp"])
+    assert_tight_clusters(learning.cluster_hosts(spark, data_dir), read_table(spark, data_dir, "log_history"))
+
+
+def test_a_few_rare_idents_among_thousands_tell_the_clusters_apart(spark):
+    dice = random.Random(5)
+    events = [(0, f"host{n}", f"common{ident}", "") for n in range(80) for ident in dice.sample(range(2500), 500)]
+    events += [(0, f"host{n}", f"telling{n % 8}", "") for n in range(80) for _ in range(100)]
+    history = history_of(spark, events)
+    clustered = hosts.cluster_hosts(history)
+    assert_tight_clusters(clustered, history)
+    assert len({(int(host[4:]) % 8, cluster) for host, cluster in rows_of(clustered.select("host", "cluster"))}) == 8
+
+
+def test_hosts_with_one_and_the_same_profile_share_a_cluster(spark):
+    events = [(0, host, ident, "") for copies, host in enumerate(NAMES, 1) for ident in "ab" * copies]
+    assert_rows(hosts.cluster_hosts(history_of(spark, events)).select("cluster", "distance").distinct(), [(0, 0.0)])
+
+
+def assert_tight_clusters(clustered, history):
+    result = clustered.toPandas().set_index("host")
+    rows = history.dropna(subset=["host", "ident", "time_stamp"])
     counts = rows.select("host", "ident").toPandas().groupby(["host", "ident"]).size().unstack(fill_value=0)
     assert counts.sum(axis=1).to_dict() == result.row_count.to_dict()
 
@@ -128,6 +148,20 @@ def test_planted_templates_are_recovered_in_unseen_messages(spark):
     assert_rows(assigned.select("ident", "template").distinct(), zip(weights, weights, strict=True))
 
 
+def test_a_thousand_equally_common_templates_of_one_length_and_ident_are_recovered(spark):
+    dice = random.Random(6)
+    planted = [(wordings.filled(dice, wording), wording) for wording in wordings.made_up(dice, 1000) * 12]
+    mined = templates.mine_templates(history_of(spark, [(0, "a", "app", message) for message, _ in planted]))
+    assert_rows(mined.select("message", "template"), planted)
+
+
+def test_the_wordings_of_the_largest_sample_service_keep_their_five_fixed_words(spark, sample_dir):
+    history = spark.read.parquet(f"{sample_dir}/service_history.parquet")
+    mined = templates.mine_templates(history).dropna(subset="message").toPandas()
+    wildcards = mined[mined.ident == mined.ident.mode()[0]].template.str.count(r"<\*>")
+    assert (wildcards == 1).mean() >= 0.9 and (wildcards <= 1).mean() >= 0.97
+
+
 def test_stored_rules_give_lists_of_any_length_one_template(spark, space):
     dice = random.Random(13)
 
@@ -152,9 +186,11 @@ def test_every_row_gets_a_template_that_fits_it(spark, awkward_dir):
             assert all(fixed in (word, "<*>") for word, fixed in zip(words, pattern, strict=True))
 
 
-def test_recurring_outages_are_traced_to_their_cause_and_a_coincidence_is_left_out(spark):
+@pytest.mark.parametrize("further_templates", [0, 500])
+def test_recurring_outages_are_traced_to_their_cause_and_a_coincidence_is_left_out(spark, further_templates):
     dice, days, outages = random.Random(8), 3 * 86_400, (30_000, 120_000, 200_000)
     routine = ["served page {} quickly", "cache holds {} keys now", "clock moved by {} ms since boot"]
+    routine += [wording.replace("<*>", "{}") for wording in wordings.made_up(dice, further_templates)]
     events = [
         (dice.randrange(days), dice.choice(NAMES), "app", dice.choice(routine).format(dice.randrange(999)))
         for _ in range(12_000)
