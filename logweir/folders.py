@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# How Hadoop spells the scheme that PyArrow knows as `s3:`.
+HADOOP_S3 = "^s3[an]:"
+
 
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -32,8 +36,8 @@ class SharedPath:
 
     @property
     def uri(self) -> str:
-        """The path as Spark resolves it, for libraries that would take one without a scheme for a local one."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        """The path as Spark resolves it, for PyArrow, which would take one without a scheme for a local one."""
+        return re.sub(HADOOP_S3, "s3:", self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString())
 
     @property
     def _hadoop_path(self) -> Any:

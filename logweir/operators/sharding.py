@@ -7,6 +7,8 @@ time, a destination, and keeps a late row from reopening an old shard.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,16 +53,35 @@ def shard_name(
     return named.withColumn("table_name", table_name(prefix, F.col("shard")))
 
 
-def hash_bucket(key: str) -> Column:
+def hash_bucket(key: str, count: int = HASH_BUCKETS) -> Column:
     """The partition of a row in a table that has one row per machine, where time plays no part."""
-    return F.pmod(F.xxhash64(key), F.lit(HASH_BUCKETS)).cast("string")
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("string")
 
 
-def check_suffix(spark: SparkSession, suffix: str) -> None:
-    """Reject a date pattern that Spark cannot use, or whose output cannot be part of a table name."""
+def shards_among(spark: SparkSession, names: Iterable[str], suffix: str) -> list[str]:
+    """Those of `names` that have the shape of the date pattern `suffix`, and a real day where it starts with one."""
+    sample, day_length = check_suffix(spark, suffix), len(DAILY_SUFFIX) * suffix.startswith(DAILY_SUFFIX)
+    shaped = (name for name in names if _shape(name[day_length:]) == _shape(sample[day_length:]))
+    return [name for name in shaped if not day_length or _is_day(name[:day_length])]
+
+
+def check_suffix(spark: SparkSession, suffix: str) -> str:
+    """Give a sample of a date pattern's output; reject one that Spark cannot use or that cannot name a table."""
     try:
         sample = spark.sql("VALUES (date_format(TIMESTAMP '2001-02-03 04:05:06', ?))", [suffix]).collect()[0][0]
     except PySparkException as error:
         raise ValueError(f"the suffix {suffix!r} is not a valid date pattern") from error
     if not re.fullmatch(r"[A-Za-z0-9_]+", sample or ""):
         raise ValueError(f"the suffix {suffix!r} gives {sample!r}: not only letters, digits and underscores")
+    return sample
+
+
+def _shape(name: str) -> str:
+    return re.sub("[a-z]+", "a", re.sub("[0-9]+", "0", name.lower()))
+
+
+def _is_day(text: str) -> bool:
+    try:
+        return bool(re.fullmatch("[0-9]{8}", text) and datetime.strptime(text, "%Y%m%d"))
+    except ValueError:
+        return False

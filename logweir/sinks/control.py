@@ -6,11 +6,12 @@ import logging
 from collections import Counter
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logweir.folders import OwnFolder, SharedPath
+from logweir.operators.rows import PAYLOAD_METRICS, status_counts
 from logweir.sinks.staging import is_retry
 
 FLUSH_INTERVAL = "10 seconds"
@@ -45,6 +46,9 @@ def each_batch(rows: DataFrame, write: BatchWriter) -> DataStreamWriter:
 
     `write` may return the folder that records its write. That is discarded when the next batch begins, by
     which time Spark has saved its position and cannot replay the batch.
+
+    If the rows have a `status`, each batch's counts by status are logged, as a warning if it had bad payloads.
+    `write` then gets the batch without that column, and must read all of it the first time it reads any.
     """
     context = rows.sparkSession.sparkContext
     receipt: SharedPath | None = None
@@ -57,10 +61,15 @@ def each_batch(rows: DataFrame, write: BatchWriter) -> DataStreamWriter:
         query_id = context.getLocalProperty("sql.streaming.queryId")
         if not query_id:
             raise RuntimeError("Spark did not say which query this batch belongs to")
+        seen = Observation() if "status" in batch.columns else None
+        if seen:
+            batch = batch.observe(seen, *status_counts()).drop("status")
         receipt = write(batch, f"{query_id}-{batch_id}")
         if receipt is not None and is_retry(receipt):
             # An earlier attempt wrote the rows. The batch must still run, to save its state and report its counts.
             batch.write.format("noop").mode("append").save()
+        if seen:
+            log_counts(f"batch {batch_id} of {query_id}", seen.get)
 
     return rows.writeStream.foreachBatch(write_batch)
 
@@ -82,7 +91,9 @@ def supervise(
             reported = progress.batchId
             if counts := {name: n for row in progress.observedMetrics.values() for name, n in row.asDict().items()}:
                 totals.update(counts)
-                log_counts(f"batch {reported} of {query.name or query.id}", counts)
+                # Loaders log their counts themselves.
+                if PAYLOAD_METRICS not in progress.observedMetrics:
+                    log_counts(f"batch {reported} of {query.name or query.id}", counts)
                 if on_report:
                     on_report(reported, counts)
     return totals

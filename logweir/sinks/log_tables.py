@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.folders import SharedPath
-from logweir.operators.sharding import table_name
+from logweir.functions.times import DAILY_SUFFIX
+from logweir.operators.sharding import shards_among, table_name
 from logweir.schemas import LOG_COLUMNS, LOG_ROW
 from logweir.sinks.control import FLUSH_INTERVAL, each_batch, start
 from logweir.sinks.tables import Table, append_to_tables, check_name, ensure_database, ensure_table
@@ -24,6 +25,7 @@ class Shards:
 
     With the layout `partitions` they are the partitions of one table, `sharded_<prefix>`, which Spark can
     prune and the maintenance jobs can rewrite. With `tables`, each is a catalog table under its own name.
+    Only names that the date pattern `suffix` can give count as shards, so `daily` leaves `daily_eu_20240101` alone.
 
     Rows are normally written by the task that made them, which suits a live batch with its single shard. With
     `regroup` they are first shuffled by shard, so that a replay across many shards leaves few files in each.
@@ -34,6 +36,7 @@ class Shards:
     prefix: str = "daily"
     layout: str = "partitions"
     regroup: bool = False
+    suffix: str = DAILY_SUFFIX
 
     def __post_init__(self) -> None:
         for name in (*self.database.split("."), self.prefix):
@@ -68,19 +71,19 @@ class Shards:
             table = self.partitioned_table()
             rows = table.read(filter(is_wanted, table.partitions())) if first or last else table.read()
         else:
-            shards = filter(is_wanted, self._table_shards())
+            shards = filter(is_wanted, self.table_shards())
             parts = (self._table(shard).read().withColumn("shard", F.lit(shard)) for shard in shards)
             nothing = self.spark.createDataFrame([], f"shard STRING, {LOG_ROW}").limit(0)
             rows = reduce(DataFrame.unionByName, parts, nothing)
         return rows.select("shard", *LOG_COLUMNS)
 
-    def _table_shards(self) -> list[str]:
+    def table_shards(self) -> list[str]:
         """The shards that have a table, or that had one in an earlier session whose catalog is gone."""
         folder, stem = ensure_database(self.spark, self.database), f"{self.prefix}_".lower()
         names = {table.name for table in self.spark.catalog.listTables(self.database, f"{stem}*")}
         if self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
             names |= {child.name for child in folder.children() if child.name.startswith(stem)}
-        return sorted(name[len(stem) :] for name in names)
+        return shards_among(self.spark, sorted(name[len(stem) :] for name in names), self.suffix)
 
     def _table(self, shard: str) -> Table:
         return ensure_table(self.spark, f"{self.database}.{self.prefix}_{shard}")
@@ -94,7 +97,7 @@ def write_table(
     Unlike Spark's file sink, which owns its folder, this shares the table with other writers.
     """
     if rows.isStreaming:
-        return start(each_batch(rows.select(table.schema.names), table.append), checkpoint, interval)
+        return start(each_batch(_narrowed(rows, table.schema.names), table.append), checkpoint, interval)
     table.append(rows)
     return None
 
@@ -107,7 +110,7 @@ def write_sharded(
     interval: str | None = FLUSH_INTERVAL,
 ) -> StreamingQuery | None:
     """Append each row to the shard that `shard` names, as a batch or as a stream."""
-    placed = rows.select(shard.alias("shard"), *LOG_COLUMNS)
+    placed = _narrowed(rows.withColumn("shard", shard), ["shard", *LOG_COLUMNS])
     if rows.isStreaming:
         if shards.layout == "partitions":
             # A table of the wrong shape is reported now rather than by the first batch.
@@ -115,3 +118,8 @@ def write_sharded(
         return start(each_batch(placed, shards.append), checkpoint, interval)
     shards.append(placed)
     return None
+
+
+def _narrowed(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Keep `columns`, and any `status`, by which a stream reports bad payloads."""
+    return rows.select(*columns, *({"status"} & set(rows.columns) - set(columns)))

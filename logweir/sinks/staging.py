@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 
 from logweir.folders import OwnFolder, SharedPath
 
 _COMPLETE = "_COMPLETE"
+_PARALLEL_MOVES = 16
 
 
 def complete_writes(parent: SharedPath) -> list[SharedPath]:
@@ -23,8 +26,12 @@ def stage_once(
     write_id: str,
     partition_by: str | None = None,
     before_completion: Callable[[SharedPath], None] | None = None,
+    **options: str,
 ) -> SharedPath:
-    """Write `rows` to a new numbered folder under `parent`, unless `write_id` already has a complete one."""
+    """Write `rows` to a new numbered folder under `parent`, unless `write_id` already has a complete one.
+
+    `options` go to Spark's writer, and may name another `format` than Parquet.
+    """
     if not re.fullmatch(r"[A-Za-z0-9_-]+", write_id):
         raise ValueError(f"the write id {write_id!r} must consist of letters, digits, underscores and dashes")
     earlier = [(folder, *folder.name.split("-", 1)) for folder in parent.children()]
@@ -33,13 +40,42 @@ def stage_once(
             return folder
     number = 1 + max((int(number) for _, number, _ in earlier), default=0)
     folder = (parent / f"{number:012}-{write_id}").claim()
-    rows.write.parquet(str(folder), mode="append", partitionBy=partition_by)
+    rows.write.save(str(folder), mode="append", partitionBy=partition_by, **{"format": "parquet", **options})
     if before_completion:
         before_completion(folder)
     (folder / _COMPLETE).make_folder()
     return folder
 
 
+def append_files(
+    rows: DataFrame,
+    folder: SharedPath,
+    write_id: str | None = None,
+    partition_by: str | None = None,
+    plain_names: bool = False,
+    **options: str,
+) -> SharedPath:
+    """Add `rows` to a folder of files. Repeating a `write_id` only finishes its first attempt.
+
+    With `partition_by`, each value has a subfolder `<column>=<value>`, or with `plain_names` just `<value>`.
+    Returns the emptied staging folder, whose existence records that the write was made.
+    """
+    staged = stage_once(rows, folder / "_appends", write_id or uuid.uuid4().hex, partition_by, **options)
+    targets = {staged: folder}
+    if partition_by:
+        names = {part: part.name.partition("=")[2] if plain_names else part.name for part in staged.children()}
+        targets = {part: (folder / name).make_folder() for part, name in names.items()}
+    move_files(targets)
+    return staged
+
+
+def move_files(targets: Mapping[SharedPath, SharedPath]) -> None:
+    """Move each folder's files to its target, several at a time, since a move in an object store is a copy."""
+    moves = {file: target / file.name for source, target in targets.items() for file in source.children()}
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(SharedPath.move_to, moves, moves.values()))
+
+
 def is_retry(staged: SharedPath) -> bool:
     """Whether `stage_once` found this folder complete, and so did not compute the rows it was given."""
     return not isinstance(staged, OwnFolder)

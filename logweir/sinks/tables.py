@@ -13,7 +13,6 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +21,11 @@ from pyspark.sql.types import StructType
 from logweir.folders import OwnFolder, SharedPath
 from logweir.schemas import LOG_ROW
 from logweir.session import configure
-from logweir.sinks.staging import complete_writes, stage_once
+from logweir.sinks.staging import complete_writes, move_files, stage_once
 
 # How many of its own superseded versions a long-running writer keeps for queries that are still reading them.
 SUPERSEDED_VERSIONS_KEPT = 30
 
-_PARALLEL_MOVES = 16
-
 
 class ConcurrentWriteError(RuntimeError):
     """Partitions changed while they were being rewritten. The table is untouched; run the job again."""
@@ -132,11 +129,11 @@ class Table:
     def take_files(self, staged: SharedPath) -> None:
         """Move in whichever files are left in `staged`, a folder that is partitioned like the table."""
         if self.partition_by is None:
-            _move_files({staged: self.location})
+            move_files({staged: self.location})
         else:
             sources, known = self._partition_folders(staged), set(self.partitions())
             added = self._new_partition_folders(sources.keys() - known)
-            _move_files({source: added.get(value) or self._location_of(value) for value, source in sources.items()})
+            move_files({source: added.get(value) or self._location_of(value) for value, source in sources.items()})
             self._point_at(added)
         self._refresh()
 
@@ -273,13 +270,6 @@ def _folders_by_value(root: SharedPath, column: str) -> dict[str, SharedPath]:
     return {check_name(folder.name.removeprefix(prefix)): folder for folder in folders}
 
 
-def _move_files(targets: Mapping[SharedPath, SharedPath]) -> None:
-    """Move each folder's files to its target, several at a time, since a move in an object store is a copy."""
-    moves = {file: target / file.name for source, target in targets.items() for file in source.children()}
-    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-        list(pool.map(SharedPath.move_to, moves, moves.values()))
-
-
 def _identifier(name: str) -> str:
     return ".".join(f"`{check_name(part)}`" for part in name.split("."))
 
