@@ -2,28 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import codecs
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.text import split_lines
+from logweir.folders import HADOOP_S3
+from logweir.operators.joins import Lookup
 from logweir.session import configure
 
-WHOLE_FILE_BYTES = 32 << 20
-
 
 def read_archive(spark: SparkSession, folder: str, by_day: bool = False) -> DataFrame:
     """One row per archived line: `value`, and `receipt_day` for an archive written by day.
 
     Only a line feed ends a line; empty lines and carriage returns stay. Spark's line reader drops a byte
-    order mark that opens a file, but here it belongs to a payload. So files of the size that the archiver
-    normally writes are read whole, and only larger ones line by line.
+    order mark that opens a file, but here it belongs to a payload. So the first bytes of each file are looked
+    at, and the mark is put back where there was one.
     """
-    reader = configure(spark).read
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    large_files = reader.text(folder, wholetext=False, lineSep="\n").where(~is_small)
-    small_files = reader.text(folder, wholetext=True).where(is_small)
-    lines = large_files.unionByName(small_files.withColumn("value", F.explode(split_lines(F.col("value")))))
+    lines = configure(spark).read.text(folder, lineSep="\n")
+    marked = Lookup.store(_files_with_mark(spark, folder))
+    if marked.size:
+        is_first_split = F.col("_metadata.file_block_start") == 0
+        lines = lines.withColumn("path", F.when(is_first_split, F.col("_metadata.file_path")))
+        placed = marked.join(lines.withColumn("place", F.monotonically_increasing_id()), ["path"], "semi")
+        is_first = F.row_number().over(Window.partitionBy("path").orderBy("place")) == 1
+        mark = F.when(is_first, codecs.BOM_UTF8.decode()).otherwise("")
+        restored = placed.withColumn("value", F.concat(mark, "value")).drop("place")
+        lines = marked.join(lines, ["path"], "anti").unionByName(restored)
     if not by_day:
         return lines.select("value")
     day = F.col("receipt_day") if "receipt_day" in lines.columns else F.lit(None)
     return lines.select("value", day.cast("date").alias("receipt_day"))
+
+
+def _files_with_mark(spark: SparkSession, folder: str) -> DataFrame:
+    """The `path` of each file that opens with a byte order mark."""
+
+    def opens_with_mark(uri: str) -> bool:
+        file_system, path = FileSystem.from_uri(uri)
+        with file_system.open_input_stream(path) as file:
+            return file.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for files in batches:
+            yield files.select(["path"]).filter(list(map(opens_with_mark, files["uri"].to_pylist())))
+
+    paths = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_path").alias("path"))
+    return paths.withColumn("uri", F.regexp_replace("path", HADOOP_S3, "s3:")).mapInArrow(probe, paths.schema)
