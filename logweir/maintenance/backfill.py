@@ -5,9 +5,12 @@ A fill appends, so running it twice stores its rows twice, unless both runs are
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logweir.folders import SharedPath
 from logweir.functions.syslog import PRIORITY_PREFIX
 from logweir.functions.times import DAILY_SUFFIX, MINUTE, time_slot
 from logweir.operators.comparison import missing_rows
@@ -16,13 +19,14 @@ from logweir.operators.records import drop_unmatched
 from logweir.operators.rows import escape_fields, format_rows, restore_messages
 from logweir.operators.segments import join_continuation_lines
 from logweir.operators.sharding import shard_name
+from logweir.schemas import LOG_COLUMNS
 from logweir.scratch import materialize, temporary_space
 from logweir.sinks.control import log_counts
-from logweir.sinks.staging import is_retry
+from logweir.sinks.staging import append_files, is_retry
 from logweir.sinks.tables import Table
 from logweir.sinks.topic import publish_topic
 from logweir.sources.archive import read_archive
-from logweir.sources.rotated_files import file_lines, rotated_system_logs, system_logs, unreadable_files
+from logweir.sources.rotated_files import rotated_system_logs, system_logs, unpack_files
 from logweir.sources.topic import Topic
 
 
@@ -35,11 +39,13 @@ def backfill_rotated_files(
     `rejects`. Returns the number of `lines` read and of `unmatched_lines`, or nothing if this run only finished
     an earlier one with the same `write_id`.
     """
-    rotated, seen = rotated_system_logs(files), Observation()
-    unreadable_files(rotated).write.parquet(rejects, mode="append")
-    records = drop_unmatched(enrich(parse_and_time(file_lines(rotated)), machines), seen)
-    if is_retry(table.append(_rows_by_event_day(records), write_id)):
-        return {}
+    seen = Observation()
+    with temporary_space(table.spark):
+        lines, unreadable = unpack_files(rotated_system_logs(files))
+        append_files(unreadable, SharedPath.of(table.spark, rejects), write_id)
+        rows = _rows_by_event_day(enrich(parse_and_time(lines), machines), keep=["matched"])
+        if is_retry(table.append(drop_unmatched(rows, seen), write_id)):
+            return {}
     log_counts(f"backfill of {table.name}", seen.get)
     return seen.get
 
@@ -50,11 +56,12 @@ def collect_lines(files: DataFrame, folder: str, rejects: str) -> None:
     That table knows each line's place in its file, which the jobs on whole segments need. Each file is a
     segment. Unreadable files are listed in `rejects`, as by `backfill_rotated_files`.
     """
-    logs = system_logs(files)
-    lines = file_lines(logs).withColumns({"line_id": F.monotonically_increasing_id(), "segment_id": F.col("file_id")})
     columns = ("line_id", "segment_id", "byte_offset", "source_host", "tag", "line", "modified_at")
-    lines.select(*columns).write.parquet(folder)
-    unreadable_files(logs.drop("tag")).write.parquet(rejects, mode="append")
+    with temporary_space(files.sparkSession):
+        lines, unreadable = unpack_files(system_logs(files))
+        numbered = lines.withColumns({"line_id": F.monotonically_increasing_id(), "segment_id": F.col("file_id")})
+        numbered.select(*columns).write.parquet(folder)
+        append_files(unreadable.drop("tag"), SharedPath.of(files.sparkSession, rejects))
 
 
 def backfill_whole_records(
@@ -114,7 +121,11 @@ def republish_log_rows(stored: DataFrame, topic: Topic) -> None:
     publish_topic(restore_messages(stored), topic)
 
 
-def _rows_by_event_day(records: DataFrame) -> DataFrame:
-    """Enriched records as log rows, in the shard of their own day or, if untimed, of their file's."""
+def _rows_by_event_day(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Enriched records as log rows, in the shard of their own day or, if untimed, of their file's.
+
+    They are regrouped by shard, or every task would leave a file in every day. Adaptive execution splits large days.
+    """
     shard = F.date_format(F.coalesce("time_stamp", "modified_at"), DAILY_SUFFIX)
-    return escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard)
+    rows = escape_fields(records.withColumnRenamed("time", "time_original")).withColumn("shard", shard)
+    return rows.select("shard", *LOG_COLUMNS, *keep).hint("rebalance", "shard")

@@ -11,16 +11,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAILY_SUFFIX, shard_date
-from logweir.operators.comparison import differing_parts
+from logweir.functions.times import DAILY_SUFFIX, MINUTE, shard_date, time_slot
+from logweir.operators.comparison import differing_parts, missing_rows
 from logweir.schemas import LOG_ROW
 from logweir.session import default_settings
+from logweir.sinks.log_tables import Shards
 from logweir.sinks.tables import ConcurrentWriteError, Table
 
 RESHARDED_ROW = f"shard STRING, {LOG_ROW}"
 TARGET_FILE_BYTES = 128 << 20
 SHARDS_PER_COMPACTION = 32
 
+_TABLES_PER_JOB = 64
+
 
 def reshard_by_event_day(rows: DataFrame, target: Table, days_late: int = 7, days_early: int = 1) -> None:
     """Replace the content of `target`, which is partitioned by `event_shard`, with `rows` by event day.
@@ -62,6 +65,26 @@ def expire_shards(table: Table, cold: Table, keep_days: int = 14) -> list[str]:
     return expired
 
 
+def migrate_daily_tables(source: Shards, table: Table) -> list[str]:
+    """Copy the shards of `source`, which has a table for each, into the sharded `table`, and return their names.
+
+    The old tables stay as they are. A shard that `table` has already gets only the rows that it lacks, so a second
+    run doubles nothing, and picks up what the old loader has written since.
+    """
+    names = source.table_shards()
+    for start in range(0, len(names), _TABLES_PER_JOB):
+        some = names[start : start + _TABLES_PER_JOB]
+        table.recover(some)
+        rows, begun = source.between(some[0], some[-1]), sorted(set(some) & set(table.partitions()))
+        is_begun = F.col("shard").isin(begun)
+        if len(begun) < len(some):
+            table.replace(rows.where(~is_begun))
+        if begun:
+            minute = F.struct("shard", time_slot("time_stamp", MINUTE))
+            table.append(missing_rows(rows.where(is_begun), table.read(begun), minute))
+    return names
+
+
 def shard_files(table: Table) -> DataFrame:
     """`shard, files, bytes`: how each shard, or partition of any other table, is stored. No column is read."""
     shard = F.col(table.partition_by).alias("shard")

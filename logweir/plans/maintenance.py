@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.tags import SYSTEM_TAGS
 from logweir.maintenance import backfill, corrections, machines, shards
 from logweir.plans.loading import ARCHIVED_LINES_SQL, HISTORY_SQL
 from logweir.plans.payloads import LOG_COLUMNS_SQL, decoded_sql, escaped_sql, formatted_sql
@@ -77,10 +76,10 @@ def collect_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_whole_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty log table from the system logs' segments, with stack traces, dated lines and true times."""
+    """Fill an empty log table from the segments of every source, with stack traces, dated lines and true times."""
     table = Workspace(spark).shards().partitioned_table()
     lines, lookup, edits = (read_table(spark, data_dir, name) for name in ("log_lines", "machines", "machine_changes"))
-    backfill.backfill_whole_records(lines.where(F.col("tag").isin(*SYSTEM_TAGS)), lookup, edits, table)
+    backfill.backfill_whole_records(lines, lookup, edits, table)
     return table.read().select("shard", *LOG_COLUMNS)
 
 

@@ -13,7 +13,8 @@ import io
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
-from typing import BinaryIO
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,17 +24,27 @@ from pyspark.sql import functions as F
 
 from logweir.functions.tags import SYSTEM_LOGS
 from logweir.functions.text import split_lines
+from logweir.operators.joins import lookup_join
+from logweir.scratch import materialize
 
 # A file is inflated in chunks of whole lines, so memory use does not depend on how far it expands.
-CHUNK_BYTES = 1 << 20
-LARGE_FILE_BYTES = 16 << 20
+CHUNK_BYTES = 16 << 10
 
+_CHUNKS_PER_BATCH = 256
 _ROTATION = r"\.[0-9]+(?:\.gz)?\z"
+_CHUNK = pa.schema({"chunk": pa.binary(), "byte_offset": pa.list_(pa.int64()), "reason": pa.string()})
 
 # Tasks carry this module's functions with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class UnpackedFiles(NamedTuple):
+    """The files' other columns, with `byte_offset` and `line` for each line, or the `reason` why there are none."""
+
+    lines: DataFrame
+    rejects: DataFrame
+
+
 def system_logs(files: DataFrame) -> DataFrame:
     """Keep the copies of the system logs, current or rotated, and add their `tag`."""
     tags = F.create_map(*(F.lit(text) for source in SYSTEM_LOGS.items() for text in source))
@@ -46,82 +57,53 @@ def rotated_system_logs(files: DataFrame) -> DataFrame:
     return system_logs(files).where(F.col("file_path").rlike(_ROTATION)).drop("tag")
 
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that `file_lines` skips, with a `reason` in place of their content."""
-    damage = F.udf(_gzip_damage, "string", useArrow=True)
-    gzip_content = F.when(F.col("file_path").endswith(".gz"), F.col("content"))
-    reason = F.when(F.col("content").isNull(), "the copy failed").otherwise(damage(gzip_content))
-    # Exploding drops the sound files as a filter would, without having each inflated a second time.
-    return files.withColumn("reason", F.explode(F.array_compact(F.array(reason)))).drop("content")
-
-
-def file_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row per line of each readable file, with `byte_offset` and `line` in place of its content.
+def unpack_files(files: DataFrame) -> UnpackedFiles:
+    """Read and inflate each file's `content` once. Offsets count the bytes of the inflated file.
 
-    Offsets count the bytes of the inflated file. Only one task can inflate a file, but the chunks of a large one
-    are dealt out for the far costlier parsing.
+    Only one task can inflate a file, and damage may show only at its end. So the chunks go to the shared folder,
+    from where any number of tasks take those of sound files for the far costlier parsing.
     """
-    is_large = F.octet_length("content") > large_file_bytes
-    chunk_schema = files.withColumn("byte_offset", F.lit(None).cast("array<bigint>")).schema
-    small, large = (files.where(size).mapInArrow(_inflate, chunk_schema) for size in (~is_large, is_large))
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    chunks = small.union(large.hint("rebalance")).withColumn("line", split_lines(text))
-    return chunks.select(*files.drop("content").columns, F.inline(F.arrays_zip("byte_offset", "line")))
+    numbered = files.withColumn("_file", F.monotonically_increasing_id())
+    added = ("CAST(NULL AS BINARY) AS chunk", "CAST(NULL AS ARRAY<BIGINT>) AS byte_offset", "STRING(NULL) AS reason")
+    chunks = materialize(numbered.mapInArrow(_unpack, numbered.drop("content").selectExpr("*", *added).schema))
+    rejects, origin = chunks.where(F.col("reason").isNotNull()), files.drop("content").columns
+    sound = lookup_join(chunks, rejects.select("_file"), ["_file"], "anti")
+    split = sound.withColumn("line", split_lines(F.make_valid_utf8(F.col("chunk").cast("string"))))
+    lines = split.select(*origin, F.inline(F.arrays_zip("byte_offset", "line")))
+    return UnpackedFiles(lines, rejects.select(*origin, "reason"))
 
 
-def _gzip_damage(content: bytes | None) -> str | None:
-    """What is wrong with gzip data, if anything."""
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        contents = enumerate(zip(files["file_path"], files["content"], strict=True))
+        rows = ((row, *chunk) for row, (path, content) in contents for chunk in _chunks(path.as_py(), content.as_py()))
+        while some := list(islice(rows, _CHUNKS_PER_BATCH)):
+            owners, *columns = zip(*some, strict=True)
+            batch = files.drop_columns("content").take(list(owners))
+            for field, values in zip(_CHUNK, columns, strict=True):
+                batch = batch.append_column(field, pa.array(values, field.type))
+            yield batch
+
+
+def _chunks(file_path: str, content: bytes | None) -> Iterator[tuple[bytes | None, np.ndarray | None, str | None]]:
+    """A file's text in chunks of whole lines with their offsets, followed by what is wrong with it, if anything."""
     if content is None:
-        return None
-    if not content:
-        return "damaged gzip data: the file is empty"
+        yield None, None, "the copy failed"
+        return
+    is_gzip = file_path.endswith(".gz")
+    if is_gzip and not content:
+        yield None, None, "damaged gzip data: the file is empty"
+    stream = gzip.open(io.BytesIO(content)) if is_gzip else io.BytesIO(content)
     try:
-        with gzip.open(io.BytesIO(content)) as stream:
-            while stream.read(CHUNK_BYTES):
-                pass
+        chunk = stream.read(CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
+        while chunk:
+            chunk += stream.readline()
+            yield chunk, stream.tell() - len(chunk) + _line_starts(chunk), None
+            chunk = stream.read(CHUNK_BYTES)
     except (EOFError, OSError, zlib.error) as error:
-        return f"damaged gzip data: {error}"
-    return None
-
-
-def _chunks(file_path: str, content: bytes) -> Iterator[tuple[int, bytes]]:
-    """A file's text in chunks of whole lines, each with its offset; nothing if it is damaged."""
-    stream: BinaryIO = io.BytesIO(content)
-    if file_path.endswith(".gz"):
-        if _gzip_damage(content):
-            return
-        stream = gzip.open(stream)
-    chunk = stream.read(CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
-    while chunk:
-        chunk += stream.readline()
-        yield stream.tell() - len(chunk), chunk
-        chunk = stream.read(CHUNK_BYTES)
-
-
-def _inflate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each file with one row per chunk, passing rows on whenever a chunk's worth has gathered."""
-    for files in batches:
-        gathered, size = [], 0
-        for row, (path, content) in enumerate(zip(files["file_path"], files["content"], strict=True)):
-            for offset, chunk in _chunks(path.as_py(), content.as_py()):
-                gathered.append((row, chunk, offset + _line_starts(chunk)))
-                size += len(chunk)
-                if size >= CHUNK_BYTES:
-                    yield _chunk_rows(files, gathered)
-                    gathered, size = [], 0
-        if gathered:
-            yield _chunk_rows(files, gathered)
+        yield None, None, f"damaged gzip data: {error}"
 
 
 def _line_starts(chunk: bytes) -> np.ndarray:
     bytes_before = np.frombuffer(b"\n" + chunk[:-1], np.uint8)
     return np.flatnonzero(bytes_before == ord("\n"))
-
-
-def _chunk_rows(files: pa.RecordBatch, gathered: list[tuple[int, bytes, np.ndarray]]) -> pa.RecordBatch:
-    owners, chunks, line_starts = map(list, zip(*gathered, strict=True))
-    columns = {
-        field.name: pa.array(chunks, field.type) if field.name == "content" else files[field.name].take(owners)
-        for field in files.schema
-    }
-    return pa.RecordBatch.from_pydict({**columns, "byte_offset": pa.array(line_starts, pa.list_(pa.int64()))})

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.folders import SharedPath
-from logweir.functions.tags import SYSTEM_LOGS, SYSTEM_TAGS
+from logweir.functions.tags import SYSTEM_LOGS
 from logweir.maintenance import backfill
 from logweir.operators.comparison import differing_parts, missing_rows
 from logweir.plans import loading, maintenance
@@ -76,7 +76,7 @@ def test_whole_records_match_a_reading_of_each_segment_in_order(spark, data_dir)
         versions[name].append((changed_at, unlisted if retired else values))
 
     expected = []
-    for text, machine, modified_at in whole_texts(line for line in lines if line[4] in SYSTEM_TAGS):
+    for text, machine, modified_at in whole_texts(lines):
         at, time, own_host, ident, message = read_record(text, machine, modified_at, zones.get(machine, "UTC"))
         host, environment, role = [values for since, values in versions[machine] if since <= (at or modified_at)][-1]
         texts = time, own_host if host is None else host, ident, environment, role, message
@@ -101,7 +101,7 @@ def test_every_line_of_every_sound_system_log_is_collected_in_order(spark, data_
 def test_offsets_count_the_bytes_of_the_file_across_chunks(spark, path, pack):
     lines = [b"", b"ill-formed \xff\xe2\x82", "é\r".encode(), *(b"x" * (n % 300) for n in range(20_000)), b"end"]
     row = (1, "a", path, awkward.NEW_YEAR, pack(b"\xef\xbb\xbf" + b"\n".join(lines)))
-    read = rotated_files.file_lines(spark.createDataFrame([row], INPUT_TABLES["log_files"]), large_file_bytes=1000)
+    read = rotated_files.unpack_files(spark.createDataFrame([row], INPUT_TABLES["log_files"])).lines
     starts = accumulate((len(line) + 1 for line in lines[:-1]), initial=3)
     texts = (line.decode(errors="replace") for line in lines)
     assert_rows(read.select("byte_offset", "line"), zip(starts, texts, strict=True))

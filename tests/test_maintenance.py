@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from logweir import Table
 from logweir.maintenance import backfill, corrections, machines, shards
 from logweir.plans import maintenance
-from logweir.schemas import INPUT_TABLES, LOG_COLUMNS
+from logweir.schemas import INPUT_TABLES, LOG_COLUMNS, LOG_ROW
+from logweir.session import default_settings
 from logweir.sources import rotated_files
 from logweir.sources.tables import read_table
 from tests import by_hand
@@ -53,6 +54,44 @@ def test_a_backfill_lists_unreadable_files_and_counts_unmatched_lines(spark, spa
     assert counts["lines"] - counts["unmatched_lines"] == table.read().count() > 0
 
 
+def test_a_repeated_backfill_doubles_neither_rows_nor_rejects_and_leaves_one_file_a_day(spark, space, awkward_dir):
+    files, table = read_table(spark, awkward_dir, "log_files").repartition(4), space.shards().partitioned_table()
+    sizes = []
+    for _ in range(2):
+        backfill.backfill_rotated_files(files, {}, table, space.path("rejects"), "december")
+        sizes.append((table.read().count(), spark.read.parquet(space.path("rejects")).count()))
+    assert sizes[0] == sizes[1] and all(sizes[0])
+    assert set(file_counts(table).values()) == {1}
+
+
+def test_a_backfill_reads_each_file_once_and_nothing_of_one_that_is_cut_late(spark, space):
+    text = "".join(f"Jan  1 00:00:00 a app: {number}\n" for number in range(20_000)).encode()
+    contents, reads = [gzip.compress(text), gzip.compress(text)[:-9]], spark.sparkContext.accumulator(0)
+    copies = [(7, "a", "/var/log/syslog.2.gz", datetime(2024, 1, 1), content) for content in contents]
+    counted = spark.sparkContext.parallelize(copies, 1).map(lambda row: reads.add(1) or row)
+    files, table = spark.createDataFrame(counted, INPUT_TABLES["log_files"]), space.shards().partitioned_table()
+    assert backfill.backfill_rotated_files(files, {}, table, space.path("rejects"))["lines"] == 20_000
+    assert reads.value == 2
+
+
+def test_a_migration_takes_only_its_own_days_and_doubles_nothing(spark, space):
+    def add(name, *messages):
+        rows = spark.createDataFrame([(*[None] * 6, message) for message in messages], LOG_ROW)
+        space.table(name).append(rows)
+
+    for foreign in ("daily_eu_20240101", "daily_2_20240101", "daily_20240230", "daily_2024010112", "daily_old"):
+        add(foreign, "foreign")
+    add("daily_20240101", "twice", "twice")
+    source, table = space.shards("tables"), space.shards().partitioned_table()
+    assert shards.migrate_daily_tables(source, table) == ["20240101"]
+    add("daily_20240101", "late")
+    add("daily_20240102", "next day")
+    shards.migrate_daily_tables(source, table)
+    expected = [("20240101", "twice"), ("20240101", "twice"), ("20240101", "late"), ("20240102", "next day")]
+    for stored in (table.read(), source.between()):
+        assert_rows(stored.select("shard", "message"), expected)
+
+
 def test_a_backfill_of_only_unmatched_lines_still_reports_them(spark, space, awkward_dir, no_broadcasts):
     junk = (1, "a", "/var/log/syslog.1", datetime(2024, 1, 1), b"not syslog\n")
     files, lookup = spark.createDataFrame([junk], INPUT_TABLES["log_files"]), read_table(spark, awkward_dir, "machines")
@@ -63,7 +102,7 @@ def test_a_backfill_of_only_unmatched_lines_still_reports_them(spark, space, awk
 def test_a_file_of_many_chunks_is_read_whole(spark):
     lines = [f"{number} é" * (number % 50) for number in range(30_000)] + ["x" * 3 * rotated_files.CHUNK_BYTES, "end"]
     row = (1, "a", "/var/log/syslog.2.gz", datetime(2024, 1, 1), gzip.compress("\n".join(lines).encode()))
-    read = rotated_files.file_lines(spark.createDataFrame([row], INPUT_TABLES["log_files"]))
+    read = rotated_files.unpack_files(spark.createDataFrame([row], INPUT_TABLES["log_files"])).lines
     assert [line for (line,) in rows_of(read.select("line"))] == lines
 
 
@@ -71,7 +110,8 @@ def test_the_lines_of_a_large_file_are_spread_over_tasks(spark):
     dice = random.Random(9)
     lines = [dice.randbytes(100).hex() for _ in range(40_000)]
     row = (1, "a", "/var/log/syslog.1", datetime(2024, 1, 1), "\n".join(lines).encode())
-    read = rotated_files.file_lines(spark.createDataFrame([row], INPUT_TABLES["log_files"]), large_file_bytes=1000)
+    with default_settings(spark, {"parquet.block.size": str(1 << 20)}):
+        read = rotated_files.unpack_files(spark.createDataFrame([row], INPUT_TABLES["log_files"])).lines
     assert_rows(read.select("line"), ((line,) for line in lines))
     assert read.select(F.spark_partition_id()).distinct().count() > 1
 
