@@ -14,14 +14,13 @@ from logweir.plans.workspace import Workspace
 from logweir.sinks.control import supervise
 from logweir.sources.tables import read_table, stream_table
 from logweir.streaming import alerts, attacks, monitors
+from logweir.streaming.replay import replay_in_order
 
 
-def _caught_up(
-    monitor: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str, bounded: bool = True
-) -> DataFrame:
+def _caught_up(monitor: Callable[..., StreamingQuery], spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that `monitor` has built once it has seen the whole topic."""
     space = Workspace(spark)
-    deliveries, table = stream_table(spark, data_dir, "topic_messages", bounded), space.table_name("summary")
+    deliveries, table = stream_table(spark, data_dir, "topic_messages"), space.table_name("summary")
     supervise(monitor(deliveries, table, space.checkpoint("monitor"), interval=None))
     return spark.table(table).drop("bucket")
 
@@ -106,9 +105,13 @@ WHERE b.kind = 'Ban' GROUP BY ALL
 def stream_throttled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on error messages, at most one per host and service in 15 minutes.
 
-    The recorded files are in no particular order, so they are taken as a single batch.
+    The recorded files are in no particular order, so they are replayed in batches by time of receipt.
     """
-    return _caught_up(alerts.raise_throttled_alerts, spark, data_dir, bounded=False)
+    space = Workspace(spark)
+    table, checkpoint = space.table_name("alerts"), space.checkpoint("monitor")
+    monitor = partial(alerts.raise_throttled_alerts, table=table, checkpoint=checkpoint, interval="100 milliseconds")
+    replay_in_order(read_table(spark, data_dir, "topic_messages"), monitor, space.path("replay"))
+    return spark.table(table).drop("bucket")
 
 
 THROTTLED_ALERTS_SQL = f"""

@@ -23,10 +23,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
-    """Read an input table as a stream. Unless batches are `bounded`, each takes all files that are new."""
-    reader = file_stream(spark) if bounded else configure(spark).readStream
-    return reader.schema(INPUT_TABLES[name]).parquet(streamable(table_path(data_dir, name)))
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table as a stream."""
+    return file_stream(spark).schema(INPUT_TABLES[name]).parquet(streamable(table_path(data_dir, name)))
 
 
 def file_stream(spark: SparkSession, **options: str) -> DataStreamReader:

@@ -14,7 +14,7 @@ from logweir.operators.rows import loadable_rows
 from logweir.operators.throttling import throttle
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
-from logweir.streaming.state import DAILY, TimeBuckets, each_stored_batch, summary_table, time_span
+from logweir.streaming.state import HOURLY, TimeBuckets, each_stored_batch, summary_table
 
 _ALERT = "delivery_id BIGINT, host STRING, ident STRING, alert_at TIMESTAMP, suppressed BIGINT"
 
@@ -27,7 +27,7 @@ def raise_throttled_alerts(
     *,
     marker: str = "ERROR",
     period_seconds: int = 15 * MINUTE,
-    buckets: TimeBuckets = DAILY,
+    buckets: TimeBuckets = HOURLY,
 ) -> StreamingQuery:
     """Write an alert to `table` for messages that start with `marker`, once per host, ident and period.
 
@@ -45,9 +45,10 @@ def raise_throttled_alerts(
         return moments.agg(F.min("delivery_id").alias("delivery_id"), F.count("*").alias("rows"))
 
     def update(moments: DataFrame, write_id: str) -> None:
-        period = time_span(moments, "received_at", "received_at", period_seconds)
-        if period is not None:
-            recent = alerts.read().where(F.col("alert_at") > period.start)
+        earliest = moments.agg(F.unix_micros(F.min("received_at"))).first()[0]
+        if earliest is not None:
+            since = shifted(F.timestamp_micros(F.lit(earliest)), -period_seconds)
+            recent = alerts.read().where(buckets.may_follow(since) & (F.col("alert_at") > since))
             changed = _changed_alerts(moments, recent, period_seconds)
             alerts.upsert(materialize(buckets.place(changed, "alert_at")), ["delivery_id"], write_id)
 

@@ -8,22 +8,21 @@ part of it that its own events can change.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.analysis.events import BAN_PHRASE, FAILURE_PHRASE, ban_events, failed_passwords
-from logweir.folders import SharedPath
 from logweir.functions.times import MINUTE, shifted, time_slot
 from logweir.operators.filters import where_computed, with_values
-from logweir.operators.joins import Lookup, lookup_join
+from logweir.operators.joins import lookup_join
 from logweir.operators.ordered import chain_slots, trailing_sum
 from logweir.operators.rows import loadable_rows
 from logweir.scratch import materialize
 from logweir.sinks.control import FLUSH_INTERVAL, start
-from logweir.sinks.tables import Table
-from logweir.streaming.state import DAILY, TimeBuckets, each_stored_batch, summary_table, time_span
+from logweir.streaming.state import HOURLY, TimeBuckets, each_stored_batch, fold_in, summary_table
 
 _SESSION_HOST = "source STRING, first_failure TIMESTAMP, last_failure TIMESTAMP, host STRING, failures BIGINT"
 _FAILURE_COUNT = "host STRING, source STRING, time_stamp TIMESTAMP, weight BIGINT"
@@ -38,34 +37,47 @@ def track_attack_sessions(
     interval: str | None = FLUSH_INTERVAL,
     *,
     gap_seconds: int = 10 * MINUTE,
-    buckets: TimeBuckets = DAILY,
+    buckets: TimeBuckets = HOURLY,
 ) -> StreamingQuery:
     """Group each source's failed passwords into sessions, which a longer pause than `gap_seconds` ends.
 
-    A late failure may join two stored sessions. `table` has a row per session and attacked host, so no row
-    grows with the attack; read it through `attack_sessions`.
+    `table` has a row per source, attacked host and slot of that length. A slot can hold no pause, so a batch changes
+    only the rows of its own failures, however long their sessions are. `attack_sessions` chains the slots, whereby a
+    late failure may join two sessions.
     """
     sessions = summary_table(deliveries.sparkSession, table, _SESSION_HOST)
     failures = failed_passwords(_timed_rows(deliveries, [FAILURE_PHRASE])).select("source", "host", "time_stamp")
 
-    def as_spans(batch: DataFrame) -> DataFrame:
-        spans = batch.groupBy("source", "host", time_slot("time_stamp", gap_seconds).alias("_slot")).agg(
-            F.min("time_stamp").alias("first_failure"),
-            F.max("time_stamp").alias("last_failure"),
-            F.count("*").alias("failures"),
+    def by_slot(spans: DataFrame) -> DataFrame:
+        slot_start = F.timestamp_seconds(time_slot("first_failure", gap_seconds) * gap_seconds).alias("slot")
+        slots = spans.groupBy("source", "host", slot_start).agg(
+            F.min("first_failure").alias("first_failure"),
+            F.max("last_failure").alias("last_failure"),
+            F.sum("failures").alias("failures"),
         )
-        return spans.drop("_slot")
+        return buckets.place(slots, "slot").drop("slot")
 
-    def update(spans: DataFrame, write_id: str) -> None:
-        _extend_sessions(sessions, buckets, spans, gap_seconds, write_id)
+    spans = failures.selectExpr("*", "time_stamp AS first_failure", "time_stamp AS last_failure", "1 AS failures")
+    return start(each_stored_batch(spans, partial(fold_in, sessions, by_slot), by_slot), checkpoint, interval)
 
-    return start(each_stored_batch(failures, update, as_spans), checkpoint, interval)
 
-
-def attack_sessions(session_hosts: DataFrame) -> DataFrame:
+def attack_sessions(spans: DataFrame, gap_seconds: int = 10 * MINUTE) -> DataFrame:
     """One row per session in `track_attack_sessions`'s table, with its `failures` and `host_count`."""
-    return session_hosts.groupBy("source", "first_failure", "last_failure").agg(
-        F.sum("failures").alias("failures"), F.count("host").alias("host_count")
+    slotted = spans.withColumn("_slot", time_slot("first_failure", gap_seconds))
+    slots = slotted.groupBy("source", "_slot").agg(
+        F.min("first_failure").alias("_from"), F.max("last_failure").alias("_to")
+    )
+    sessions = chain_slots(slots, ["source"], "_from", "_to", gap_seconds).select(
+        "source",
+        "_slot",
+        F.col("session_start").alias("first_failure"),
+        F.max("_to").over(Window.partitionBy("source", "session_start")).alias("last_failure"),
+    )
+    return (
+        slotted.select("source", "_slot", "host", "failures")
+        .join(sessions, ["source", "_slot"])
+        .groupBy("source", "first_failure", "last_failure")
+        .agg(F.sum("failures").alias("failures"), F.count_distinct("host").alias("host_count"))
     )
 
 
@@ -76,7 +88,7 @@ def track_ban_evidence(
     interval: str | None = FLUSH_INTERVAL,
     *,
     lookback_seconds: int = 10 * MINUTE,
-    buckets: TimeBuckets = DAILY,
+    buckets: TimeBuckets = HOURLY,
 ) -> StreamingQuery:
     """Keep one row per delivered ban in `table`, with the number of failed passwords that led to it.
 
@@ -89,10 +101,13 @@ def track_ban_evidence(
     failures = summary_table(deliveries.sparkSession, f"{table}_failures", _FAILURE_COUNT)
     rows = _timed_rows(deliveries, [FAILURE_PHRASE, BAN_PHRASE], keep=["delivery_id"])
 
-    def update(batch: DataFrame, write_id: str) -> SharedPath:
+    def by_moment(counts: DataFrame) -> DataFrame:
+        return buckets.place(counts.groupBy(*_PAIR, "time_stamp").agg(F.sum("weight").alias("weight")), "time_stamp")
+
+    def update(batch: DataFrame, write_id: str) -> None:
         events = with_values(batch, "host")
-        new_failures = failed_passwords(events).groupBy(*_PAIR, "time_stamp").agg(F.count("*").alias("weight"))
-        receipt = failures.append(buckets.place(new_failures, "time_stamp").hint("rebalance", "bucket"), write_id)
+        new_failures = materialize(by_moment(failed_passwords(events).withColumn("weight", F.lit(1))))
+        fold_in(failures, by_moment, new_failures, write_id)
 
         new_bans = ban_events(events).where("is_ban").select("delivery_id", *_PAIR, "time_stamp")
         stored_bans = bans.read().withColumnRenamed("banned_at", "time_stamp")
@@ -100,7 +115,6 @@ def track_ban_evidence(
         due = materialize(revisited.select(new_bans.columns).union(new_bans).distinct())
         judged = _count_evidence(due, _rows_near(failures.read(), buckets, due, -lookback_seconds), lookback_seconds)
         bans.upsert(materialize(buckets.place(judged, "banned_at")), ["delivery_id"], write_id)
-        return receipt
 
     narrowed = rows.select("delivery_id", "time_stamp", "host", "ident", "message")
     return start(each_stored_batch(narrowed, update), checkpoint, interval)
@@ -111,44 +125,6 @@ def _timed_rows(deliveries: DataFrame, mentioning: Sequence[str], keep: Sequence
     return where_computed(rows, F.col("time_stamp").isNotNull())
 
 
-def _extend_sessions(sessions: Table, buckets: TimeBuckets, spans: DataFrame, gap_seconds: int, write_id: str) -> None:
-    """Merge new spans of failures with the stored sessions of their sources that lie close enough in time."""
-    period = time_span(spans, "first_failure", "last_failure", gap_seconds)
-    if period is None:
-        return
-    is_near = (F.col("last_failure") >= period.start) & (F.col("first_failure") <= period.end)
-    sources = Lookup.measure(spans.select("source").distinct())
-    reopened = sources.join(sessions.read().where(is_near), ["source"], "semi")
-    pieces = materialize(reopened.unionByName(buckets.place(spans, "last_failure")))
-
-    # A merged session ends where one of its pieces does, so it lands in one of their buckets.
-    touched = sessions.partitions_of(pieces)
-    stored = sessions.read(touched)
-    untouched = stored.where(~is_near).unionByName(sources.join(stored.where(is_near), ["source"], "anti"))
-    merged = buckets.place(_merge_spans(pieces, gap_seconds), "last_failure")
-    sessions.replace(untouched.unionByName(merged).hint("rebalance", "bucket"), touched, write_id)
-
-
-def _merge_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge a source's spans of failures, on whatever host, wherever they are at most `gap_seconds` apart."""
-    slotted = spans.withColumn("_slot", time_slot("first_failure", gap_seconds))
-    slots = slotted.groupBy("source", "_slot").agg(
-        F.min("first_failure").alias("_from"), F.max("last_failure").alias("_to")
-    )
-    sessions = chain_slots(slots, ["source"], "_from", "_to", gap_seconds).select(
-        "source",
-        "_slot",
-        F.col("session_start").alias("first_failure"),
-        F.max("_to").over(Window.partitionBy("source", "session_start")).alias("last_failure"),
-    )
-    return (
-        slotted.select("source", "_slot", "host", "failures")
-        .join(sessions, ["source", "_slot"])
-        .groupBy("source", "first_failure", "last_failure", "host")
-        .agg(F.sum("failures").alias("failures"))
-    )
-
-
 def _rows_near(stored: DataFrame, buckets: TimeBuckets, events: DataFrame, seconds: int) -> DataFrame:
     """The stored rows with an event's host and source that could lie between the events and `seconds` later."""
     times = events.select(F.explode(F.array("time_stamp", shifted("time_stamp", seconds))).alias("at"))

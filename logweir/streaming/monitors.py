@@ -11,11 +11,17 @@ from logweir.functions.text import mask_numbers
 from logweir.functions.times import HOUR, shifted
 from logweir.learning.templates import Templates
 from logweir.operators.filters import where_computed
-from logweir.operators.joins import lookup_join
+from logweir.operators.joins import Lookup
 from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
 from logweir.operators.sharding import hash_bucket
-from logweir.sinks.control import FLUSH_INTERVAL
-from logweir.streaming.state import DAILY, from_first_start, keep_summary
+from logweir.scratch import materialize
+from logweir.sinks.control import FLUSH_INTERVAL, start
+from logweir.streaming.state import DAILY, each_stored_batch, fold_in, from_first_start, keep_summary, summary_table
+
+_NEW_KIND = (
+    "ident STRING, template STRING, row_count BIGINT, first_host STRING, "
+    "first_received TIMESTAMP, last_received TIMESTAMP"
+)
 
 
 def track_hourly_volume(
@@ -59,12 +65,13 @@ def watch_bad_payloads(
 
 
 def track_hosts(
-    deliveries: DataFrame, table: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL
+    deliveries: DataFrame, table: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL, *, buckets: int = 128
 ) -> StreamingQuery:
     """Keep one row per host in `table`: its `row_count`, and the time and values of its latest delivery.
 
     Deliveries that name no host are kept under the null host, so that they still advance the stream's clock.
-    Read the table through `flag_quiet_hosts`.
+    Read the table through `flag_quiet_hosts`. A batch rewrites the `buckets` of its own hosts, so start a larger
+    fleet's table with more of them; it keeps that number.
     """
     rows = format_rows(deliveries, keep=["received_at", "delivery_id"])
     latest = F.max(F.struct("received_at", "delivery_id", "environment", "role"))
@@ -74,7 +81,7 @@ def track_hosts(
         latest["role"].alias("role"),
         F.count("*").alias("row_count"),
     )
-    return keep_summary(totals, ["host"], hash_bucket("host"), table, checkpoint, interval)
+    return keep_summary(totals, ["host"], hash_bucket("host", buckets), table, checkpoint, interval)
 
 
 def flag_quiet_hosts(hosts: DataFrame, quiet_seconds: int = 12 * HOUR) -> DataFrame:
@@ -95,15 +102,24 @@ def watch_new_templates(
     spark = deliveries.sparkSession
     templates = Templates(from_first_start(spark, checkpoint, "templates", lambda: Templates.learn(history).rules))
     kind = F.struct("ident", mask_numbers(F.col("template")).alias("template")).alias("kind")
-    known = from_first_start(spark, checkpoint, "kinds", lambda: templates.assign(history).select(kind).distinct())
+    kinds = from_first_start(spark, checkpoint, "kinds", lambda: templates.assign(history).select(kind).distinct())
+    known, stored = Lookup.measure(kinds), summary_table(spark, table, _NEW_KIND)
+
+    def combine(sightings: DataFrame) -> DataFrame:
+        first = F.min(F.struct("first_received", "first_host"))
+        totals = sightings.groupBy("ident", "template").agg(
+            F.sum("row_count").alias("row_count"),
+            *(first[name].alias(name) for name in ("first_host", "first_received")),
+            F.max("last_received").alias("last_received"),
+        )
+        return totals.withColumn("bucket", hash_bucket("template"))
+
+    def update(batch: DataFrame, write_id: str) -> None:
+        unseen = known.join(templates.assign(batch).withColumn("kind", kind), ["kind"], "anti")
+        times = dict.fromkeys(("first_received", "last_received"), F.col("received_at"))
+        sighting = {"template": mask_numbers(F.col("message")), "row_count": F.lit(1), "first_host": F.col("host")}
+        fold_in(stored, combine, materialize(combine(unseen.withColumns(sighting | times))), write_id)
 
     rows = where_computed(loadable_rows(deliveries, keep=["received_at"]), F.col("message").isNotNull())
-    unseen = lookup_join(templates.assign(rows).withColumn("kind", kind), known, ["kind"], "anti")
-    first = F.min(F.struct("received_at", "host"))
-    totals = unseen.groupBy("ident", mask_numbers(F.col("message")).alias("template")).agg(
-        F.count("*").alias("row_count"),
-        first["host"].alias("first_host"),
-        first["received_at"].alias("first_received"),
-        F.max("received_at").alias("last_received"),
-    )
-    return keep_summary(totals, ["ident", "template"], hash_bucket("template"), table, checkpoint, interval)
+    narrowed = rows.select("received_at", "time_stamp", "host", "ident", "message")
+    return start(each_stored_batch(narrowed, update), checkpoint, interval)

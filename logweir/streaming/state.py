@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.folders import SharedPath
-from logweir.functions.times import DAY, MICROS_PER_SECOND, time_slot
+from logweir.functions.times import DAY, HOUR, shifted, time_slot
 from logweir.scratch import materialize, temporary_space
 from logweir.session import default_settings
 from logweir.sinks.control import BatchWriter, each_batch, start
@@ -19,36 +19,35 @@ from logweir.sinks.staging import complete_writes, stage_once
 from logweir.sinks.tables import Table, ensure_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-class Period(NamedTuple):
-    """Two instants, both included."""
-
-    start: Column
-    end: Column
+_IMPLAUSIBLE = "other"
 
 
 class TimeBuckets(NamedTuple):
-    """How a summary is partitioned by time, so that a live batch rewrites only the latest bucket.
+    """How a summary is partitioned by time, so that a batch reads and rewrites only the buckets of its own events.
 
-    A busier fleet needs shorter buckets; a table keeps those it was started with. Bucket numbers wrap around
-    after `cycle`, which keeps wrong clocks from creating partitions without end.
+    A busier fleet needs shorter buckets; a table keeps those it was started with. Instants outside the plausible
+    `years` share one bucket, which keeps absurd clocks from creating partitions without end.
     """
 
-    seconds: int = DAY
-    cycle: int = 32
+    seconds: int = HOUR
+    years: range = range(2000, 2100)
 
     def of(self, instant: Column | str) -> Column:
-        """The bucket of an instant; a null instant goes to the first."""
-        number = F.pmod(time_slot(instant, self.seconds), F.lit(self.cycle))
-        return F.coalesce(number, F.lit(0)).cast("string")
+        """The bucket of an instant. Names sort by time, and that of null and implausible instants comes last."""
+        start = F.timestamp_seconds(time_slot(instant, self.seconds) * self.seconds)
+        is_plausible = F.year(start).between(self.years[0], self.years[-1])
+        return F.when(is_plausible, F.date_format(start, "yyyyMMddHHmmss")).otherwise(_IMPLAUSIBLE)
 
     def place(self, rows: DataFrame, instant: str) -> DataFrame:
         """Add the `bucket` of the column `instant`."""
         return rows.withColumn("bucket", self.of(instant))
 
+    def may_follow(self, instant: Column) -> Column:
+        """Whether a row's `bucket` can hold anything from `instant` on."""
+        return (F.col("bucket") >= self.of(instant)) | (F.year(shifted(instant, -self.seconds)) < self.years[0])
+
 
-DAILY = TimeBuckets()
+HOURLY, DAILY = TimeBuckets(), TimeBuckets(DAY)
 
 
 def keyed_state(spark: SparkSession) -> AbstractContextManager[None]:
@@ -80,15 +79,6 @@ def from_first_start(spark: SparkSession, checkpoint: str, name: str, compute: C
     return spark.read.parquet(str(complete_writes(folder)[0]))
 
 
-def time_span(rows: DataFrame, first: str, last: str, margin_seconds: int) -> Period | None:
-    """The time that `rows` span, plus a margin on either side, as literals that a scan can skip files by."""
-    earliest, latest = rows.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last))).collect()[0]
-    if earliest is None:
-        return None
-    margin = margin_seconds * MICROS_PER_SECOND
-    return Period(F.timestamp_micros(F.lit(earliest - margin)), F.timestamp_micros(F.lit(latest + margin)))
-
-
 def each_stored_batch(
     rows: DataFrame, update: BatchWriter, reduce: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataStreamWriter:
@@ -106,6 +96,12 @@ def each_stored_batch(
     return each_batch(rows, write)
 
 
+def fold_in(table: Table, combine: Callable[[DataFrame], DataFrame], news: DataFrame, write_id: str) -> None:
+    """Rewrite the buckets of `news` as `combine` of their old and new rows, which also keeps their files few."""
+    if touched := table.partitions_of(news):
+        table.replace(combine(table.read(touched).unionByName(news)).hint("rebalance", "bucket"), touched, write_id)
+
+
 def keep_summary(
     totals: DataFrame, keys: Sequence[str], bucket: Column, table: str, checkpoint: str, interval: str | None
 ) -> StreamingQuery:

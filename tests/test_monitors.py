@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import random
 from datetime import timedelta
 from functools import partial
+from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from logweir import Table, Topic, read_topic, supervise
 from logweir.plans import loading, monitoring
 from logweir.schemas import LOG_ROW
+from logweir.sinks.control import start
 from logweir.sources.tables import read_table
 from logweir.streaming import alerts, attacks, loader, monitors
+from logweir.streaming.replay import replay_in_order
 from logweir.streaming.state import TimeBuckets
-from tests import awkward
+from tests import awkward, wordings
 from tests.compare import assert_matches_sql, assert_rows
 from tests.faults import crash_after
 
@@ -67,11 +73,11 @@ def test_batches_crashes_and_restarts_do_not_change_the_result(feed, awkward_dir
 
 
 @pytest.mark.parametrize("name", ["attack sessions", "ban evidence", "alerts"])
-def test_short_buckets_that_wrap_around_do_not_change_the_result(feed, awkward_dir, name):
+def test_short_buckets_and_implausible_times_do_not_change_the_result(feed, awkward_dir, name):
     monitor, view, sql = MONITORS[name]
     deliveries = sorted(awkward.build_tables()["topic_messages"], key=lambda delivery: (delivery[3], delivery[0]))
     for batch in (deliveries[:1300], deliveries[1300:1310], deliveries[1310:]):
-        table = feed(partial(monitor, buckets=TimeBuckets(seconds=600, cycle=7)), batch)
+        table = feed(partial(monitor, buckets=TimeBuckets(600, range(2024, 2025))), batch)
     assert_matches_sql(view(table), sql, awkward_dir)
 
 
@@ -86,6 +92,41 @@ def failure(delivery_id, seconds):
     return event(delivery_id, seconds, "sshd", "Failed password for root from 192.0.2.1 port 22")
 
 
+@pytest.mark.parametrize("name", ["attack sessions", "ban evidence", "alerts"])
+def test_a_batch_neither_reads_nor_writes_the_hundred_days_before_it(spark, space, feed, name):
+    def day(number, seconds=43_200):
+        at, first_id = number * 86_400 + seconds, 3 * (number + seconds)
+        ban = event(first_id + 1, at, "fail2ban.actions", "NOTICE [sshd] Ban 192.0.2.1")
+        return [failure(first_id, at), ban, event(first_id + 2, at, "app", "ERROR")]
+
+    def stored_files():
+        tables = (space.table_name(table.name) for table in spark.catalog.listTables(space.database))
+        return {Path(urlparse(file).path) for table in tables for file in spark.table(table).inputFiles()}
+
+    monitor = MONITORS[name][0]
+    feed(monitor, [delivery for number in range(-100, 0) for delivery in day(number)] + day(0, 3_600))
+    earlier = stored_files()
+    # Any attempt to read these files now fails.
+    for file in earlier:
+        file.write_bytes(b"?" * file.stat().st_size)
+    feed(monitor, day(0))
+    assert len(earlier) > 100 and earlier < stored_files() and len(stored_files() - earlier) <= 2
+
+
+def test_a_recording_is_replayed_in_several_batches_in_order_of_receipt(spark, space, awkward_dir):
+    deliveries, batches = read_table(spark, awkward_dir, "topic_messages"), []
+
+    def note(batch, _):
+        batches.append(batch.selectExpr("min(received_at)", "max(received_at)", "count(*)").first())
+
+    def job(stream):
+        return start(stream.writeStream.foreachBatch(note), space.checkpoint("replay"), "100 milliseconds")
+
+    replay_in_order(deliveries, job, space.path("replay"), min_batches=4)
+    assert len(batches) == 4 and sum(count for _, _, count in batches) == deliveries.count()
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(batches))
+
+
 def test_a_late_failure_joins_two_sessions_across_midnight(feed):
     apart = feed(attacks.track_attack_sessions, [failure(1, -600), failure(2, 600)])
     assert attacks.attack_sessions(apart).count() == 2
@@ -114,13 +155,25 @@ def test_only_unknown_kinds_of_message_are_new_and_they_stay_so_across_restarts(
     usual = [f"user {name} has logged in" for name in ("ash", "birch", "cedar", "elm")]
     feed(watching(usual), [event(1, 0, "app", "user fir has logged in"), event(2, 0, "app", "disk 1 is on fire")])
     later = [event(3, 9, "app", "disk 2 is on fire"), event(4, 9, "cron", usual[0]), event(5, 9, "app", "halted")]
-    with crash_after(Table, "upsert"):
+    with crash_after(Table, "replace"):
         feed(watching(usual), later)
     news = feed(watching([*usual, "disk 1 is on fire", "halted"]))
     expected = [("app", "disk <*> is on fire", 2), ("cron", usual[0], 1), ("app", "halted", 1)]
     assert_rows(news.select("ident", "template", "row_count"), expected)
 
 
+def test_a_new_kind_stands_out_among_a_thousand_known_ones_and_among_single_words(spark, feed):
+    dice = random.Random(3)
+    new, *known = wordings.made_up(dice, 1001)
+    texts = [wordings.filled(dice, wording) for wording in known * 12] + wordings.NAMES[:50]
+    history = spark.createDataFrame([(None, None, "a", "app", None, None, text) for text in texts], LOG_ROW)
+    news = [wordings.filled(dice, new), "halted"]
+    sent = [wordings.filled(dice, wording) for wording in known] + news
+    monitor = partial(monitors.watch_new_templates, history=history)
+    flagged = feed(monitor, [event(number, 0, "app", text) for number, text in enumerate(sent)])
+    assert_rows(flagged.select("template"), zip(news))
+
+
 def test_hardly_any_message_of_an_ordinary_week_is_new(spark, sample_dir):
     flagged = sum(row.row_count for row in monitoring.stream_new_templates(spark, sample_dir).collect())
     assert 0 < flagged < 0.02 * read_table(spark, sample_dir, "topic_messages").count()
