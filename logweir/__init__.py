@@ -5,11 +5,12 @@ from logweir.sinks.control import supervise
 from logweir.sinks.log_tables import Shards
 from logweir.sinks.tables import Table, ensure_table
 from logweir.sources.log_files import system_sources
-from logweir.sources.topic import Topic, read_topic
+from logweir.sources.topic import RecordFields, Topic, read_topic
 from logweir.streaming.loader import archive_logs, load_logs
 from logweir.streaming.shipper import ship_logs
 
 __all__ = [
+    "RecordFields",
     "Shards",
     "Table",
     "Topic",

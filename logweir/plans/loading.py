@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from logweir.operators.rows import format_rows
 from logweir.operators.sharding import shard_name
 from logweir.plans.payloads import DECODED_SQL, DELIVERIES_SQL, FORMATTED_SQL, LOG_COLUMNS_SQL, formatted_sql
 from logweir.plans.workspace import Workspace, recorded_topic
-from logweir.schemas import INPUT_TABLES, LOG_COLUMNS
+from logweir.schemas import INPUT_TABLES, LOG_COLUMNS, LOG_ROW
 from logweir.sinks import files, log_tables
 from logweir.sinks.control import supervise
 from logweir.sources import topic as topic_source
@@ -40,6 +42,22 @@ SELECT strftime(received_at, 'daily_%Y%m%d') AS table_name, {LOG_COLUMNS_SQL} FR
 """
 
 
+def export_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the topic to one folder per day of receipt, as JSON lines and as ORC, and read both back."""
+    space, exports = Workspace(spark), []
+    for sink_format in ("json", "orc"):
+        deliveries, folder = topic_source.read_topic(spark, recorded_topic(data_dir)), space.path(sink_format)
+        checkpoint, clock = space.checkpoint(sink_format), F.col("received_at")
+        loader.export_logs(deliveries, sink_format, folder, checkpoint, interval=None, clock=clock).awaitTermination()
+        stored = spark.read.load(folder, sink_format, LOG_ROW, recursiveFileLookup=True)
+        destination = F.regexp_extract("_metadata.file_path", "/([^/]+)/[^/]+$", 1).alias("table_name")
+        exports.append(stored.select(F.lit(sink_format).alias("format"), destination, *LOG_COLUMNS))
+    return reduce(DataFrame.union, exports)
+
+
+EXPORTED_ROWS_SQL = f"SELECT unnest(['json', 'orc']) AS format, * FROM ({SHARDED_ROWS_SQL})"
+
+
 def load_by_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load as in production, where the time of processing picks the shard."""
     space = Workspace(spark)

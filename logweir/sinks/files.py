@@ -1,4 +1,4 @@
-"""Outputs that go through Spark's own sinks: text archives, folders per route, and connectors."""
+"""Outputs that go through Spark's own sinks: text archives, folders in any format, and connectors."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.folders import SharedPath
-from logweir.sinks.control import FLUSH_INTERVAL, start
+from logweir.functions.times import ISO_MICROS
+from logweir.scratch import materialize, temporary_space
+from logweir.sinks.control import FLUSH_INTERVAL, each_batch, start
+from logweir.sinks.staging import append_files
 
 ARCHIVE_PAYLOADS_PER_FILE = 100_000
 
@@ -36,6 +39,36 @@ def write_output(
     return None
 
 
+def write_destinations(
+    rows: DataFrame,
+    by: str,
+    sink_format: str,
+    folder: str | None,
+    checkpoint: str,
+    interval: str | None,
+    options: Mapping[str, str],
+) -> StreamingQuery:
+    """Append each row of a stream to the destination that its column `by` names, creating those on demand.
+
+    That is a subfolder of `folder`, or else whatever a connector makes of its `options` with `{name}` filled in.
+    """
+
+    def to_folders(batch: DataFrame, write_id: str) -> SharedPath:
+        # Text formats would cut times to milliseconds.
+        settings = {"format": sink_format, "timestampFormat": ISO_MICROS, **options}
+        return append_files(batch, root, write_id, by, plain_names=True, **settings)
+
+    def to_connector(batch: DataFrame, write_id: str) -> None:
+        with temporary_space(batch.sparkSession):
+            stored = materialize(batch)
+            for (name,) in stored.select(by).distinct().collect():
+                settings = {key: value.replace("{name}", name) for key, value in options.items()}
+                stored.where(F.col(by) == name).drop(by).write.save(format=sink_format, mode="append", **settings)
+
+    root = SharedPath.of(rows.sparkSession, folder).make_folder() if folder else None
+    return start(each_batch(rows, to_folders if root else to_connector), checkpoint, interval)
+
+
 def write_archive(
     deliveries: DataFrame,
     folder: str,

@@ -8,15 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.sinks.control import FLUSH_INTERVAL
 from logweir.sinks.files import write_output
-from logweir.sources.topic import Topic
+from logweir.sources.topic import Topic, random_id
 
 
 def publish_topic(
     messages: DataFrame, topic: Topic, checkpoint: str | None = None, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery | None:
-    """Publish each row's `payload` as one message, as a batch or as a stream."""
+    """Publish each row's `payload` as one message, as a batch or as a stream.
+
+    A Parquet topic, like a broker, gives each message an id and notes its time.
+    """
     if topic.format == "parquet":
-        values = messages.select("payload", F.current_timestamp().alias("published_at"))
+        values = messages.select("payload").withColumns({"message_id": random_id(), "published_at": F.now()})
     else:
         values = messages.select(F.col("payload").alias("value"))
     return write_output(values, topic.format, topic.location, checkpoint, interval, options=topic.options)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schemas import INPUT_TABLES, MESSAGE_KEYS
@@ -15,6 +16,19 @@ from logweir.sources.tables import file_stream, streamable
 FILE_FORMATS = ("text", "parquet")
 
 
+class RecordFields(NamedTuple):
+    """Where a broker's record has its payload, its id and its time of publication.
+
+    Each is a column or a SQL expression, such as `concat_ws('-', partition, offset)` for an id in Kafka. `schema`
+    describes the records to a source that has none of its own, as files do not.
+    """
+
+    payload: str = "value"
+    id: str = "NULL"
+    time: str = "NULL"
+    schema: str | None = None
+
+
 @dataclass(frozen=True)
 class Topic:
     """Where messages travel.
@@ -22,24 +36,28 @@ class Topic:
     * `text`: `location` is a folder with one message per line.
     * `parquet`: `location` is a folder of deliveries. These can hold any payload, and carry `delivery_id`,
       `message_id`, `published_at` and `received_at` where whoever recorded them knew those.
-    * Any other format names a Spark connector with a `value` column, such as `kafka`. `location` is unused,
-      and `options` address the broker.
+    * Any other format, and any with `fields`, names a Spark source of a broker's records, such as `kafka`.
+      `options` address the broker, or `location` a folder of its records.
     """
 
     location: str | None
     format: str = "text"
     options: Mapping[str, str] = field(default_factory=dict)
+    fields: RecordFields | None = None
 
     def __post_init__(self) -> None:
         if self.format in FILE_FORMATS and not self.location:
             raise ValueError(f"a {self.format} topic needs a folder")
 
 
-def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
-    """Subscribe to a topic. The stream has `payload`, and a Parquet topic's other columns."""
-    if topic.format not in FILE_FORMATS:
-        values = configure(spark).readStream.format(topic.format).options(**topic.options).load()
-        return values.select(F.col("value").cast("string").alias("payload"))
+def read_topic(spark: SparkSession, topic: Topic, keep: Sequence[str] = ()) -> DataFrame:
+    """Subscribe to a topic. The stream has `payload`, and a Parquet topic's other columns.
+
+    A broker's records also give `broker_id` and `published_at`, which are null unless `topic.fields` names them,
+    and their columns `keep`. Bytes that are not UTF-8 become U+FFFD.
+    """
+    if topic.fields or topic.format not in FILE_FORMATS:
+        return _read_records(spark, topic, topic.fields or RecordFields(), keep)
     reader = file_stream(spark, **topic.options)
     if topic.format == "parquet":
         return reader.schema(INPUT_TABLES["topic_messages"]).parquet(streamable(topic.location))
@@ -49,13 +67,14 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
 def read_deliveries(spark: SparkSession, topic: Topic) -> DataFrame:
     """`read_topic` with the `delivery_id`, `message_id` and `received_at` that the monitors need.
 
-    Where the topic did not record them, a delivery gets a random id, counts as a message of its own, and is
-    received now.
+    Where the topic did not record them, a delivery gets a random id and is received now. Its `message_id` then
+    comes from the broker's id and time, or is null, which makes it a message of its own.
     """
     stream = read_topic(spark, topic)
+    from_broker = F.when(F.col("broker_id").isNotNull(), F.xxhash64("broker_id", "published_at"))
     stand_ins = {
-        "delivery_id": F.xxhash64(F.expr("uuid()")),
-        "message_id": F.col("delivery_id"),
+        "delivery_id": random_id(),
+        "message_id": from_broker if "broker_id" in stream.columns else F.lit(None).cast("bigint"),
         "received_at": F.current_timestamp(),
     }
     for name, value in stand_ins.items():
@@ -63,7 +82,21 @@ def read_deliveries(spark: SparkSession, topic: Topic) -> DataFrame:
     return stream
 
 
+def random_id() -> Column:
+    return F.xxhash64(F.expr("uuid()"))
+
+
 def read_messages(spark: SparkSession, folder: str, keys: Sequence[str] = MESSAGE_KEYS) -> DataFrame:
     """All that a text topic holds, decoded: one column per key, null where a message lacks it."""
     schema = ", ".join(f"`{key}` STRING" for key in keys)
     return configure(spark).read.schema(schema).json(folder, lineSep="\n")
+
+
+def _read_records(spark: SparkSession, topic: Topic, fields: RecordFields, keep: Sequence[str]) -> DataFrame:
+    reader = file_stream(spark, **topic.options) if topic.location else configure(spark).readStream
+    return reader.load(topic.location, topic.format, fields.schema, **topic.options).select(
+        F.make_valid_utf8(F.expr(fields.payload).cast("string")).alias("payload"),
+        F.expr(fields.id).cast("string").alias("broker_id"),
+        F.expr(fields.time).cast("timestamp").alias("published_at"),
+        *keep,
+    )

@@ -2,26 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.folders import SharedPath
 from logweir.functions.times import DAILY_SUFFIX
+from logweir.operators.filters import with_values
+from logweir.operators.joins import Lookup
 from logweir.operators.rows import OK, format_rows, observe_errors
 from logweir.operators.sharding import shard_name, stamp_arrival
-from logweir.schemas import LOG_ROW
+from logweir.schemas import LOG_COLUMNS, LOG_ROW
 from logweir.sinks.control import FLUSH_INTERVAL, each_batch, start
-from logweir.sinks.files import write_archive, write_output
+from logweir.sinks.files import write_archive, write_destinations
 from logweir.sinks.log_tables import Shards, write_sharded, write_table
 from logweir.sinks.tables import Table, append_to_tables, check_name, ensure_table
 from logweir.sources.topic import Topic, read_topic
-from logweir.streaming.state import keyed_state
+from logweir.streaming.state import each_stored_batch, keyed_state
 
 MESSAGE_ROW = f"message_id BIGINT, {LOG_ROW}"
+BROKER_ROW = f"broker_id STRING, published_at TIMESTAMP, {LOG_ROW}"
 DELIVERY_ROW = f"delivery_id BIGINT, {LOG_ROW}"
 QUARANTINE_ROW = "delivery_id BIGINT, error STRING, message STRING"
 
@@ -50,7 +52,7 @@ def load_logs(
     and tables are created on demand, and what they already hold is kept.
     """
     database = f"{catalog}.{check_name(database)}" if catalog else check_name(database)
-    shards = Shards(spark, database, prefix, layout, regroup)
+    shards = Shards(spark, database, prefix, layout, regroup, suffix)
     deliveries = read_topic(spark, topic)
     if split:
         return load_sharded(deliveries, shards, checkpoint, suffix, clock, escape, interval)
@@ -89,10 +91,25 @@ def export_logs(
     checkpoint: str,
     interval: str | None = FLUSH_INTERVAL,
     options: Mapping[str, str] | None = None,
+    *,
+    prefix: str = "daily",
+    suffix: str = DAILY_SUFFIX,
+    split: bool = True,
+    clock: Column | None = None,
+    escape: bool = True,
 ) -> StreamingQuery:
-    """`load_static` for any Spark sink: files such as `json` or `orc` in `folder`, or a warehouse's connector."""
-    rows = observe_errors(format_rows(deliveries)).drop("status")
-    return write_output(rows, sink_format, folder, checkpoint, interval, options=options)
+    """`load_logs` for any Spark sink, with destinations `<prefix>_<suffix>`, or just `<prefix>` without `split`.
+
+    In a file format such as `json` or `orc`, a destination is a subfolder of `folder` and gets each row exactly once.
+    Without a folder, the format names a connector, and `{name}` in its `options` stands for the destination, as in
+    `dbtable=logs.{name}`. A connector may get the rows of an interrupted batch twice.
+
+    ORC cannot tell the last second of 1969 from the first of 1970, and reads a time within it a second late.
+    """
+    rows = observe_errors(format_rows(stamp_arrival(deliveries, clock), escape, keep=["received_at"]))
+    name = F.col("table_name") if split else F.lit(prefix).alias("table_name")
+    placed = shard_name(rows, prefix=check_name(prefix), suffix=suffix).select(name, "status", *LOG_COLUMNS)
+    return write_destinations(placed, "table_name", sink_format, folder, checkpoint, interval, options or {})
 
 
 def archive_logs(
@@ -129,7 +146,7 @@ def load_with_quarantine(
     def write(batch: DataFrame, write_id: str) -> SharedPath:
         return append_to_tables(batch, "destination", tables.__getitem__, staging, write_id)
 
-    return start(each_batch(placed.drop("status"), write), checkpoint, interval)
+    return start(each_batch(placed, write), checkpoint, interval)
 
 
 def load_without_redeliveries(
@@ -142,32 +159,59 @@ def load_without_redeliveries(
 ) -> StreamingQuery:
     """Store each message once, however often the topic delivers it, with its `message_id`.
 
-    Equal payloads under different ids are events that happened twice, and all stay. The state holds an id and
-    a digest per message, for ever unless `horizon`, such as `7 days`, says for how long the topic can
-    redeliver. That is processing time, so no delivery is ever dropped for being late.
+    Equal payloads under different ids, or without one, are events that happened twice, and all stay. The state
+    holds an id and a digest per message, for ever unless `horizon`, such as `7 days`, says for how long the topic
+    can redeliver. That is processing time, so no delivery is ever dropped for being late. Forgetting has its price:
+    payloads are then shuffled, and all copies of a message meet in one task.
     """
-    spark, identity = deliveries.sparkSession, ["message_id", "digest"]
-    digest = F.unhex(F.sha2("payload", 256))
-    keyed = _drop_nearby_copies(deliveries.select("message_id", "payload")).withColumn("digest", digest)
-    if horizon:
-        messages = stamp_arrival(keyed).withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(identity)
-    else:
-        messages = keyed.dropDuplicates(identity)
-    rows = observe_errors(format_rows(messages, keep=["message_id"]))
-    with keyed_state(spark):
-        return write_table(rows, ensure_table(spark, table, MESSAGE_ROW), checkpoint, interval)
-
-
-def _drop_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows within each Arrow batch.
-
-    A stream's `dropDuplicates` has no map-side step, so without this a message that is redelivered in a loop
-    would send all of its copies to one task.
+    stored = ensure_table(deliveries.sparkSession, table, MESSAGE_ROW)
+    if not horizon:
+        return _load_once(deliveries, ["message_id"], stored, checkpoint, interval)
+    own_digest = F.when(F.col("message_id").isNull(), F.expr("BINARY(uuid())")).otherwise(_digest())
+    keyed = stamp_arrival(deliveries.select("message_id", "payload", own_digest.alias("digest")))
+    messages = keyed.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["message_id", "digest"])
+    with keyed_state(stored.spark):
+        return write_table(observe_errors(format_rows(messages, keep=["message_id"])), stored, checkpoint, interval)
+
+
+def load_broker_records(
+    spark: SparkSession, topic: Topic, table: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL
+) -> StreamingQuery:
+    """Store each of a broker's messages once, with the `broker_id` and `published_at` that `topic.fields` names.
+
+    Records that agree in id, time and payload are one message, however far apart they arrive. Records without an
+    id all stay.
     """
+    stored = ensure_table(spark, table, BROKER_ROW)
+    return _load_once(read_topic(spark, topic), ["broker_id", "published_at"], stored, checkpoint, interval)
+
 
-    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).cast(batch.schema).to_batches()
+def _digest() -> Column:
+    return F.unhex(F.sha2("payload", 256))
 
-    return rows.mapInArrow(distinct, rows.schema)
+
+def _load_once(
+    deliveries: DataFrame, identity: Sequence[str], table: Table, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Append one row per payload and `identity`, whose first column is the id.
+
+    A stream's `dropDuplicates` would shuffle every payload, and send all copies of a message that is redelivered
+    in a loop to one task. Instead the stream counts deliveries by key, which each task does for its own first, and
+    hands a batch the totals of the few keys that came more than once. Such a message is new only if all of its
+    deliveries are in this batch. The other rows are never shuffled.
+    """
+    key = F.when(F.col(identity[0]).isNotNull(), F.struct(*identity, _digest().alias("digest")))
+    keyed = deliveries.withColumn("key", key)
+    totals = keyed.where(F.col(identity[0]).isNotNull()).groupBy("key").agg(F.count("*").alias("total"))
+    rows = observe_errors(format_rows(keyed, keep=["key", *identity]))
+
+    def append_new(batch: DataFrame, write_id: str) -> SharedPath:
+        repeated = Lookup.measure(with_values(batch, "total").select("key", "total"))
+        delivered = batch.where(F.col("total").isNull()).drop("total")
+        copies = repeated.join(delivered, ["key"], "inner").groupBy(*delivered.columns, "total").count()
+        first_seen = copies.where(F.col("count") == F.col("total")).select(delivered.columns)
+        return table.append(repeated.join(delivered, ["key"], "anti").unionByName(first_seen), write_id)
+
+    both = rows.unionByName(totals.where("total > 1"), allowMissingColumns=True)
+    with keyed_state(table.spark):
+        return start(each_stored_batch(both, append_new).outputMode("update"), checkpoint, interval)

@@ -13,15 +13,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir import Shards, Table, Topic, archive_logs, load_logs, read_topic, ship_logs, supervise, system_sources
+from logweir.folders import SharedPath
 from logweir.functions.tags import SYSTEM_TAGS
 from logweir.plans import loading, shipping
-from logweir.schemas import INPUT_TABLES
+from logweir.schemas import INPUT_TABLES, LOG_ROW
+from logweir.session import default_settings
 from logweir.sinks.files import write_archive
 from logweir.sinks.topic import publish_topic
 from logweir.sources import archive
 from logweir.sources.log_files import read_log_files
 from logweir.sources.tables import read_table, stream_table
-from logweir.sources.topic import read_messages
+from logweir.sources.topic import RecordFields, read_deliveries, read_messages
 from logweir.streaming import loader, shipper
 from tests import awkward, by_hand
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -135,10 +137,11 @@ def test_a_replayed_batch_stays_in_the_shard_of_its_first_attempt(space, inbox,
     options = {"layout": layout, "suffix": "yyyyMMddHHmmssSSS"}
     with crash_after(Shards, "append"):
         load(**options)
-    stored = rows_of(space.shards(layout).read())
+    shards = Shards(space.spark, space.database, **options)
+    stored = rows_of(shards.read())
     assert load(**options)["deliveries"] == len(stored) == 3
     assert not load(**options)
-    assert_rows(space.shards(layout).read(), stored)
+    assert_rows(shards.read(), stored)
 
 
 def test_a_loader_that_loses_tasks_neither_stores_nor_counts_anything_twice(spark, space, awkward_dir):
@@ -242,9 +245,7 @@ def test_table_and_quarantine_both_survive_a_crash_between_them(spark, space, in
     assert_rows(spark.table(bad), [(2, "malformed JSON", "bad")])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, archive.WHOLE_FILE_BYTES])
-def test_the_archive_keeps_every_line_across_restarts(spark, space, inbox, monkeypatch, whole_file_bytes):
-    monkeypatch.setattr(archive, "WHOLE_FILE_BYTES", whole_file_bytes)
+def test_the_archive_keeps_every_line_across_restarts(spark, space, inbox):
     lines = ["", "not json\r", " a\rb\u2028 ", message("x"), ""]
     for name in ("1", "2", None):
         if name:
@@ -253,9 +254,15 @@ def test_the_archive_keeps_every_line_across_restarts(spark, space, inbox, monke
     assert_rows(archive.read_archive(spark, space.path("a")), [(line,) for line in lines * 2])
 
 
-def test_a_byte_order_mark_that_opens_an_archive_file_is_kept(spark, space):
-    write_archive(spark.createDataFrame([("\ufeff{}",)], "payload STRING"), space.path("a"))
-    assert_rows(archive.read_archive(spark, space.path("a")), [("\ufeff{}",)])
+@pytest.mark.parametrize("count", [1, 90_000])
+def test_a_byte_order_mark_that_opens_an_archive_file_of_any_size_is_kept(spark, space, count):
+    payload = F.concat(F.lit("\ufeff"), F.lpad(F.col("id").cast("string"), 400, " ")).alias("payload")
+    payloads, folder = spark.range(0, count, 1, 1).select(payload), space.path("raw archive")
+    for rows in (payloads, spark.createDataFrame([("unmarked",)], "payload STRING")):
+        write_archive(rows, folder, day=F.to_date(F.lit(NEW_YEAR)))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        expected = ((line, NEW_YEAR.date()) for (line,) in [*rows_of(payloads), ("unmarked",)])
+        assert_rows(archive.read_archive(spark, folder, by_day=True), expected)
 
 
 def test_a_streamed_folder_refuses_writers_whose_rows_would_be_lost(spark, space, inbox):
@@ -283,3 +290,73 @@ def test_any_connector_with_a_value_column_can_be_the_topic(spark, space):
     finally:
         query.stop()
     assert query.lastProgress.numInputRows == 2
+
+
+@pytest.mark.parametrize("split", [True, False])
+def test_a_loader_warns_of_bad_payloads_though_its_caller_only_waits(spark, space, inbox, caplog, split):
+    deliver(inbox, "1", message("good"), "bad", "[]")
+    options = {"database": space.database, "split": split, "interval": None}
+    load_logs(spark, Topic(str(inbox)), space.checkpoint("l"), **options).awaitTermination()
+    (warning,) = (record for record in caplog.records if record.levelno == logging.WARNING)
+    assert "parse_errors=1, type_errors=1" in warning.message
+
+
+def test_exports_hold_the_loader_s_rows_but_for_the_one_second_that_orc_cannot_store(spark, data_dir):
+    is_moved = "format = 'orc' AND time_stamp BETWEEN '1969-12-31 23:59:59.001' AND '1969-12-31 23:59:59.999999'"
+    stored_time = f"if({is_moved}, time_stamp + INTERVAL 1 SECOND, time_stamp)"
+    expected = f"SELECT * REPLACE ({stored_time} AS time_stamp) FROM ({loading.EXPORTED_ROWS_SQL})"
+    assert_matches_sql(loading.export_sharded(spark, data_dir), expected, data_dir)
+
+
+def test_an_export_appends_to_each_day_once_across_a_crash(spark, space, inbox, caplog):
+    def export():
+        deliveries, sink = read_topic(spark, Topic(str(inbox), "parquet")), ("json", space.path("out"))
+        query = loader.export_logs(deliveries, *sink, space.checkpoint("e"), None, clock=F.col("received_at"))
+        query.awaitTermination()
+
+    days = [(day, day, NEW_YEAR, datetime(2024, 1, day), message(str(day))) for day in (1, 2)]
+    awkward.write_file(inbox / "1.parquet", "topic_messages", days)
+    with crash_after(SharedPath, "move_to"):
+        export()
+    awkward.write_file(inbox / "2.parquet", "topic_messages", [(3, 3, NEW_YEAR, NEW_YEAR, "bad")])
+    export()
+    for name, messages in {"daily_20240101": ["1", "bad"], "daily_20240102": ["2"]}.items():
+        assert_rows(spark.read.json(space.path(f"out/{name}"), LOG_ROW).select("message"), zip(messages))
+    assert "parse_errors=1" in caplog.text
+
+
+def test_a_connector_is_told_each_destination_through_its_options(spark, space, inbox):
+    deliver(inbox, "1", message("a"))
+    sink = ("orc", None, space.checkpoint("e"), None, {"path": space.path("{name}")})
+    supervise(loader.export_logs(read_topic(spark, Topic(str(inbox))), *sink, suffix="yyyy", clock=F.lit(NEW_YEAR)))
+    assert_rows(spark.read.orc(space.path("daily_2024")), [by_hand.log_row(message("a"))[1:]])
+
+
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_equal_events_stay_apart_whether_they_were_published_or_have_no_id(spark, space, inbox, horizon):
+    topic, table = Topic(str(inbox), "parquet"), space.table_name("once")
+    publish_topic(spark.createDataFrame([(message("published"),)] * 3, "payload STRING"), topic)
+    awkward.write_file(inbox / "1.parquet", "topic_messages", [(None, None, None, None, message("no id"))] * 2)
+    deliveries = read_topic(spark, topic)
+    supervise(loader.load_without_redeliveries(deliveries, table, space.checkpoint("l"), None, horizon=horizon))
+    stored = spark.table(table).groupBy("message").agg(F.count("*"), F.count_distinct("message_id"))
+    assert_rows(stored, [("published", 3, 3), ("no id", 2, 0)])
+
+
+def test_a_broker_s_redeliveries_are_known_by_its_own_id_and_time(spark, space, inbox, caplog):
+    fields = RecordFields("body", "concat(lane, '-', place)", "sent", "body STRING, lane INT, place INT, sent LONG")
+    topic, table = Topic(str(inbox), "json", fields=fields), space.table_name("once")
+    first = {"body": message("a"), "lane": 0, "place": 7, "sent": 0}
+    others = [{**first, "place": 8}, {**first, "sent": 1}, {**first, "body": None}]
+    unnamed = {**first, "lane": None}
+    for name, records in enumerate(([first, first, unnamed, unnamed], [first, unnamed, *others, *others])):
+        deliver(inbox, str(name), *map(json.dumps, records))
+        loader.load_broker_records(spark, topic, table, space.checkpoint("l"), None).awaitTermination()
+    expected = [("0-7", 0, "a"), ("0-8", 0, "a"), ("0-7", 1, "a"), ("0-7", 0, None), *[(None, 0, "a")] * 3]
+    assert_rows(spark.table(table).select("broker_id", F.unix_seconds("published_at"), "message"), expected)
+    assert "parse_errors=2" in caplog.text
+    assert read_topic(spark, topic, keep=["lane"]).columns == ["payload", "broker_id", "published_at", "lane"]
+
+    by_id = space.table_name("by_message_id")
+    supervise(loader.load_without_redeliveries(read_deliveries(spark, topic), by_id, space.checkpoint("m"), None))
+    assert spark.table(by_id).count() == len(expected)
