@@ -5,18 +5,18 @@ from __future__ import annotations
 import codecs
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.aggregates import commonest
 from logweir.functions.syslog import PRIORITY_PREFIX
-from logweir.functions.tags import SYSTEM_TAGS, tag_matches
+from logweir.functions.tags import SYSTEM_TAGS
 from logweir.functions.times import MINUTE, floor_div
 from logweir.operators.enrichment import add_zoned_time
 from logweir.operators.filters import where_computed
 from logweir.operators.ordered import with_neighbours
 from logweir.operators.records import DATED_LINE, add_parsed_time, parse_syslog, syslog_records
-from logweir.operators.routing import Rule, load_rule_sets
+from logweir.operators.routing import fitting_rules
 from logweir.operators.segments import BLOCK_BYTES, LINE_ORDER, unread_lines
 
 _QUARTER_HOUR = 15 * MINUTE
@@ -92,10 +92,9 @@ def route_rule_usage(lines: DataFrame, rules: DataFrame) -> DataFrame:
     `shadowed_by` is the earlier rule that takes most of the others. Patterns are tried once per tag, not per line.
     """
     tags = lines.groupBy("tag").agg(F.count("*").alias("lines"))
-    per_set = F.array(*map(_fitting_rule_ids, load_rule_sets(rules).values())).cast("array<array<bigint>>")
-    contests = tags.select("lines", F.explode(per_set).alias("fitting")).withColumn("rule_id", F.explode("fitting"))
-    rival = F.nullif(F.array_min("fitting"), F.col("rule_id")).alias("rival")
-    outcomes = contests.groupBy("rule_id", rival).agg(F.sum("lines").alias("lines"))
+    winner = F.min("rule_id").over(Window.partitionBy("tag", "rule_set"))
+    contests = fitting_rules(tags, rules).withColumn("rival", F.nullif(winner, F.col("rule_id")))
+    outcomes = contests.groupBy("rule_id", "rival").agg(F.sum("lines").alias("lines"))
     usage = outcomes.groupBy("rule_id").agg(
         F.sum("lines").alias("fitting_lines"),
         F.sum(F.when(F.col("rival").isNull(), F.col("lines"))).alias("routed_lines"),
@@ -139,8 +138,3 @@ def clock_offsets(lines: DataFrame, machines: DataFrame) -> DataFrame:
         F.sum("count").alias("segments"),
         F.max("count").alias("agreeing_segments"),
     )
-
-
-def _fitting_rule_ids(rules: Sequence[Rule]) -> Column:
-    fits = (F.when(tag_matches(F.col("tag"), rule.tag_pattern), rule.rule_id) for rule in rules)
-    return F.array_compact(F.array(*fits))

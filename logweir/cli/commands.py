@@ -16,14 +16,13 @@ from logweir.analysis.volume import search_logs
 from logweir.cli.reports import REPORTS
 from logweir.maintenance import backfill, corrections, machines, shards
 from logweir.operators.enrichment import Machines
-from logweir.operators.routing import load_rule_sets
 from logweir.schemas import INPUT_TABLES, MACHINE_FIELDS
 from logweir.sinks.control import supervise
 from logweir.sinks.log_tables import Shards
 from logweir.sinks.tables import Table, ensure_table
 from logweir.sources.log_files import read_file_copies, system_sources
 from logweir.sources.tables import table_path
-from logweir.sources.topic import Topic, read_deliveries, read_topic
+from logweir.sources.topic import RecordFields, Topic, read_deliveries, read_topic
 from logweir.streaming import alerts, attacks, loader, monitors, shipper
 
 MONITORS = {
@@ -46,11 +45,10 @@ def ship(spark: SparkSession, args: Namespace) -> None:
 
 def fan_out(spark: SparkSession, args: Namespace) -> None:
     """Copy log lines to one folder per route."""
-    rule_sets = load_rule_sets(_input_table(spark, "route_rules", args.rules))
-    if args.rule_set not in rule_sets:
-        raise ValueError(f"there is no rule set {args.rule_set!r}, only {sorted(rule_sets)}")
-    lines = _followed_lines(spark, args)
-    supervise(shipper.fan_out(lines, rule_sets[args.rule_set], args.output, args.checkpoint, args.interval))
+    rules = _input_table(spark, "route_rules", args.rules).where(F.col("rule_set") == args.rule_set)
+    if rules.isEmpty():
+        raise ValueError(f"there is no rule set {args.rule_set!r}")
+    supervise(shipper.fan_out(_followed_lines(spark, args), rules, args.output, args.checkpoint, args.interval))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -66,10 +64,16 @@ def load_clean(spark: SparkSession, args: Namespace) -> None:
     supervise(loader.load_with_quarantine(deliveries, args.table, args.quarantine, args.checkpoint, args.interval))
 
 
+def load_records(spark: SparkSession, args: Namespace) -> None:
+    """Load each of a broker's messages once, with the broker's id and time."""
+    supervise(loader.load_broker_records(spark, _topic(args), args.table, args.checkpoint, args.interval))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Write the topic's log rows to any Spark sink."""
-    deliveries, options = read_topic(spark, _topic(args)), dict(args.option)
-    supervise(loader.export_logs(deliveries, args.format, args.output, args.checkpoint, args.interval, options))
+    """Load the topic into time-named destinations, or into one, of any Spark sink."""
+    sink = (args.format, args.output, args.checkpoint, args.interval, dict(args.option))
+    options = {name: getattr(args, name) for name in ("prefix", "suffix", "split", "escape")}
+    supervise(loader.export_logs(read_topic(spark, _topic(args)), *sink, clock=_clock(args), **options))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +156,12 @@ def reshard(spark: SparkSession, args: Namespace) -> None:
     shards.reshard_by_event_day(_sharded_table(spark, args).read(), target)
 
 
+def migrate(spark: SparkSession, args: Namespace) -> None:
+    """Copy a prefix's daily tables into the sharded table."""
+    source = Shards(spark, _database(args), args.prefix, "tables")
+    print("migrated shards:", *shards.migrate_daily_tables(source, _sharded_table(spark, args)))
+
+
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge each shard's small files."""
     rewritten = shards.compact_shards(_sharded_table(spark, args), before=args.before, sort_by=args.sort_by)
@@ -205,7 +215,8 @@ def ready_made_runs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _topic(args: Namespace) -> Topic:
-    return Topic(args.topic, args.topic_format, dict(args.topic_option))
+    fields = RecordFields(**dict(args.topic_field)) if args.topic_field else None
+    return Topic(args.topic, args.topic_format, dict(args.topic_option), fields)
 
 
 def _clock(args: Namespace) -> Column | None:
@@ -236,7 +247,7 @@ def _sharded_table(spark: SparkSession, args: Namespace) -> Table:
 
 
 def _stored_rows(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Shards(spark, _database(args), args.prefix, args.layout).between(args.first, args.last)
+    return Shards(spark, _database(args), args.prefix, args.layout, suffix=args.suffix).between(args.first, args.last)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

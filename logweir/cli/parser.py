@@ -57,7 +57,11 @@ def _add_streams(command: AddCommand) -> None:
     options = command(commands.load_clean, _topic_options, _stream_options, _table_option)
     options.add_argument("--quarantine", required=True, metavar="DATABASE.TABLE")
 
-    options = command(commands.export, _topic_options, _stream_options)
+    command(commands.load_records, _topic_options, _stream_options, _table_option)
+
+    options = command(commands.export, _topic_options, _stream_options, _clock_option, _row_options)
+    options.add_argument("--prefix", default="daily", help="name of the destination, or start of their names")
+    options.add_argument("--split", action=BooleanOptionalAction, default=True, help="write one destination per shard")
     options.add_argument("--format", required=True, help="a file format or the name of a Spark connector")
     options.add_argument("--output", help="folder, for a file format")
     options.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
@@ -111,6 +115,7 @@ def _add_maintenance(command: AddCommand) -> None:
     command(commands.repair, _shard_options, _before_option)
     command(commands.reshard, _shard_options, _table_option)
     command(commands.republish, _range_options, _topic_options)
+    command(commands.migrate, _shard_options)
     command(commands.unused, _shard_options)
 
 
@@ -137,13 +142,15 @@ def _choose_from(options: ArgumentParser, functions: Mapping[str, Callable]) ->
 def _source_options(options: ArgumentParser) -> None:
     options.add_argument("--log-root", help="folder under which copies of the four system logs land")
     options.add_argument("--source", type=_pair, action="append", default=[], metavar="TAG=FOLDER")
-    options.add_argument("--max-age", default=ANY_AGE, help="skip segments this much older than the newest, as in 30d")
+    options.add_argument("--max-age", default=ANY_AGE, help="never ship segments this much older than the newest")
 
 
 def _topic_options(options: ArgumentParser) -> None:
     options.add_argument("--topic", help="folder of the topic")
     options.add_argument("--topic-format", default="text", help="text, parquet or the name of a Spark connector")
     options.add_argument("--topic-option", type=_pair, action="append", default=[], metavar="KEY=VALUE")
+    field_help = "where a broker's records have their payload, id or time, or what their schema is"
+    options.add_argument("--topic-field", type=_pair, action="append", default=[], metavar="WHAT=SQL", help=field_help)
 
 
 def _stream_options(options: ArgumentParser) -> None:
@@ -175,6 +182,7 @@ def _layout_options(options: ArgumentParser) -> None:
 
 def _range_options(options: ArgumentParser, required: bool = False) -> None:
     _layout_options(options)
+    options.add_argument("--suffix", default=DAILY_SUFFIX, help="date pattern that names the shards")
     options.add_argument("--first", required=required, metavar="SHARD", help="first shard to read")
     options.add_argument("--last", required=required, metavar="SHARD", help="last shard to read")
 

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The log files that every machine ships, with their tags.
 SYSTEM_LOGS = {
@@ -15,10 +14,9 @@ SYSTEM_LOGS = {
 }
 SYSTEM_TAGS = AUTH_TAG, BAN_TAG, KERNEL_TAG, SYSLOG_TAG = tuple(SYSTEM_LOGS.values())
 
-_WILDCARDS = {"**": ".*", "*": "[^.]*"}
-
 
-def tag_matches(tag: Column, pattern: str) -> Column:
+def tag_matches(tag: Column, pattern: Column) -> Column:
     """Whether the whole tag fits `pattern`, in which `**` is any text and `*` any text without a dot."""
-    pieces = re.split(r"(\*\*?)", pattern)
-    return tag.rlike(r"(?s)\A" + "".join(_WILDCARDS.get(piece, re.escape(piece)) for piece in pieces) + r"\z")
+    literal = F.regexp_replace(pattern, r"[\p{Punct}&&[^*]]", r"\\$0")
+    regex = F.replace(F.replace(literal, F.lit("**"), F.lit(".{0,}")), F.lit("*"), F.lit("[^.]*"))
+    return F.regexp_like(tag, F.concat(F.lit(r"(?s)\A"), regex, F.lit(r"\z")))

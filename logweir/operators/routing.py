@@ -1,45 +1,26 @@
-"""Routing lines by their tags. Rules are tried in order, and the first that fits wins.
+"""Routing lines by their tags. Of the rules whose pattern fits, the one with the lowest id wins.
 
-Rules are configuration, so they are compiled into one `CASE` expression: no join and no shuffle.
+Rules are a table of `rule_id, rule_set, tag_pattern, route`, of any size. They are matched against the distinct
+tags only, and the lines then look their tag up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.tags import tag_matches
+from logweir.operators.joins import Lookup
+from logweir.scratch import materialize
 
-MAX_RULES = 10_000
-
-_FIT_TYPE = "struct<rule_id: bigint, route: string>"
-
-
-class Rule(NamedTuple):
-    """Tags that fit the pattern go to the route, unless a rule with a lower id takes them."""
-
-    rule_id: int
-    tag_pattern: str
-    route: str
-
-
-# The shipper's own steps as tag rules, and the tag that each step hands on.
+# The shipper's own steps as tag patterns with their actions, in order, and the tag that each step hands on.
 ENRICH_PREFIX, SHIP_TAG = "enrich", "ship"
-SHIPPER_RULES = (Rule(1, "enrich**", "enrich"), Rule(2, "ship", "publish"), Rule(3, "**", "parse_time"))
-
+SHIPPER_RULES = {"enrich**": "enrich", "ship": "publish", "**": "parse_time"}
 
-def load_rule_sets(rules: DataFrame) -> dict[str, list[Rule]]:
-    """Read a table of `rule_id, rule_set, tag_pattern, route`, refusing one too large to be configuration."""
-    listed = rules.select("rule_set", *Rule._fields).take(MAX_RULES + 1)
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} routing rules")
-    rule_sets: dict[str, list[Rule]] = {}
-    for rule_set, *rule in sorted(listed):
-        rule_sets.setdefault(rule_set, []).append(Rule(*rule))
-    return rule_sets
+# A rule is filed under so many characters, at most, of the text that its pattern fixes at one end.
+_KEY_LENGTH = 64
 
 
 def retag(rows: DataFrame, prefix: str | None = None, tag: str | None = None, only: Column | None = None) -> DataFrame:
@@ -50,16 +31,33 @@ def retag(rows: DataFrame, prefix: str | None = None, tag: str | None = None, on
     return rows.withColumn("tag", changed if only is None else F.when(only, changed).otherwise(F.col("tag")))
 
 
-def route_by_tag(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def route_by_tag(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Add the `rule_id` and `route` of the fitting rule with the lowest id; both are null if none fits."""
-    return rows.withColumn("_fit", _first_fit(rules)).select("*", "_fit.*").drop("_fit")
+    return _winners(rows, rules, ["tag"]).join(rows, ["tag"]).select(*rows.columns, "rule_id", "route")
 
 
-def route_by_rule_sets(rows: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
+def route_by_rule_sets(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """`route_by_tag` under every rule set in one pass: one row per input row and `rule_set`."""
-    fits = F.array(*(F.struct(F.lit(name), _first_fit(rules)) for name, rules in rule_sets.items()))
-    named = fits.cast(f"array<struct<rule_set: string, _fit: {_FIT_TYPE}>>")
-    return rows.select("*", F.inline(named)).select("*", "_fit.*").drop("_fit")
+    keys = ["tag", "rule_set"]
+    per_set = rows.withColumn("rule_set", materialize(rules.agg(F.collect_set("rule_set").alias("names"))).scalar())
+    routed = _winners(rows, rules, keys).join(per_set.withColumn("rule_set", F.explode("rule_set")), keys)
+    return routed.select(*rows.columns, "rule_set", "rule_id", "route")
+
+
+def fitting_rules(tags: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each row of `tags` with each rule that fits its `tag`.
+
+    A pattern fixes how a tag begins and how it ends. An equi-join on the longer of the two finds the rules that
+    are worth trying, so the cost hardly depends on the others.
+    """
+    opening, ending = (F.substring_index("tag_pattern", "*", side) for side in (1, -1))
+    by_opening = F.length(opening) >= F.length(ending)
+    fixed = F.when(by_opening, opening).otherwise(ending)
+    filed = rules.withColumn("_key", _key(by_opening, fixed, F.lit(_KEY_LENGTH)))
+    probes = tags.withColumn("_length", F.explode(F.sequence(F.lit(0), F.length(F.left("tag", F.lit(_KEY_LENGTH))))))
+    keys = (_key(F.lit(at_start), F.col("tag"), F.col("_length")) for at_start in (True, False))
+    tried = probes.withColumn("_key", F.explode(F.array(*keys))).join(filed, "_key")
+    return tried.where(tag_matches(F.col("tag"), F.col("tag_pattern"))).drop("_key", "_length")
 
 
 def trace_shipper_passes(tags: DataFrame) -> DataFrame:
@@ -78,15 +76,18 @@ def trace_shipper_passes(tags: DataFrame) -> DataFrame:
 
 def _shipper_pass(rows: DataFrame) -> DataFrame:
     """Add `tag_in` and its `action`, and set `tag` to what that hands on: nothing, once it is published."""
-    action = F.col("action")
-    rows = route_by_tag(rows.withColumn("tag_in", F.col("tag")), SHIPPER_RULES).withColumnRenamed("route", "action")
+    fits = (F.when(tag_matches(F.col("tag"), F.lit(pattern)), name) for pattern, name in SHIPPER_RULES.items())
+    rows, action = rows.withColumns({"tag_in": F.col("tag"), "action": F.coalesce(*fits)}), F.col("action")
     rows = retag(rows, prefix=ENRICH_PREFIX, only=action == "parse_time")
     rows = retag(rows, tag=SHIP_TAG, only=action == "enrich")
-    return rows.withColumn("tag", F.when(action != "publish", F.col("tag"))).drop("rule_id")
+    return rows.withColumn("tag", F.when(action != "publish", F.col("tag")))
+
+
+def _key(at_start: Column, text: Column, length: Column) -> Column:
+    end = F.when(at_start, F.left(text, length)).otherwise(F.right(text, length))
+    return F.struct(at_start.alias("at_start"), end.alias("text"))
 
 
-def _first_fit(rules: Sequence[Rule]) -> Column:
-    fit = F.when(F.col("tag").isNull(), None)
-    for rule in sorted(rules):
-        fit = fit.when(tag_matches(F.col("tag"), rule.tag_pattern), F.struct(F.lit(rule.rule_id), F.lit(rule.route)))
-    return fit.cast(_FIT_TYPE)
+def _winners(rows: DataFrame, rules: DataFrame, keys: Sequence[str]) -> Lookup:
+    contests = fitting_rules(rows.select("tag").distinct(), rules).groupBy(*keys)
+    return Lookup.store(contests.agg(F.min(F.struct("rule_id", "route")).alias("rule")).select(*keys, "rule.*"))

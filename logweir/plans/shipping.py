@@ -12,7 +12,6 @@ from logweir.plans.workspace import Workspace
 from logweir.schemas import MACHINE_FIELDS, MESSAGE_KEYS
 from logweir.sinks import topic as topic_sink
 from logweir.sinks.control import supervise
-from logweir.sources import log_files
 from logweir.sources.tables import read_table, stream_table
 from logweir.sources.topic import Topic, read_messages
 from logweir.streaming import shipper
@@ -66,9 +65,12 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of the four system logs as one flow, repeats included."""
+    """The lines of the four system logs as one flow, repeats included.
+
+    Collected lines share a table, so one scan does what `sources.log_files.merge_sources` does for folders.
+    """
     lines = read_table(spark, data_dir, "log_lines").select("source_host", "tag", "line")
-    return log_files.merge_sources(*(lines.where(F.col("tag") == tag) for tag in SYSTEM_TAGS))
+    return lines.where(F.col("tag").isin(*SYSTEM_TAGS))
 
 
 MERGED_SOURCES_SQL = f"SELECT source_host, tag, line FROM ({SYSTEM_LINES_SQL})"
@@ -165,8 +167,7 @@ SELECT * FROM passes WHERE pass_no > 0
 
 def route_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's route under every rule set."""
-    rule_sets = routing.load_rule_sets(read_table(spark, data_dir, "route_rules"))
-    routed = routing.route_by_rule_sets(read_table(spark, data_dir, "log_lines"), rule_sets)
+    routed = routing.route_by_rule_sets(*(read_table(spark, data_dir, name) for name in ("log_lines", "route_rules")))
     return routed.select("line_id", "rule_set", "rule_id", "route")
 
 
@@ -187,7 +188,7 @@ FROM log_lines JOIN fits USING (tag) LEFT JOIN route_rules USING (rule_id)
 def stream_route_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lines into one folder per team, and read them all back."""
     space = Workspace(spark)
-    rules = routing.load_rule_sets(read_table(spark, data_dir, "route_rules")).get("teams", [])
+    rules = read_table(spark, data_dir, "route_rules").where(F.col("rule_set") == "teams")
     lines = stream_table(spark, data_dir, "log_lines")
     supervise(shipper.fan_out(lines, rules, space.path("routes"), space.checkpoint("fan_out"), interval=None))
     stored = shipper.read_destinations(spark, space.path("routes"), "line_id BIGINT, tag STRING, line STRING")

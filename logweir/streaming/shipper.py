@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.folders import SharedPath
 from logweir.operators.enrichment import Machines, enrich, parse_and_time
 from logweir.operators.records import drop_unmatched, encode_json
-from logweir.operators.routing import Rule, route_by_tag
-from logweir.sinks.control import FLUSH_INTERVAL
-from logweir.sinks.files import write_output
+from logweir.operators.routing import route_by_tag
+from logweir.scratch import temporary_space
+from logweir.sinks.control import FLUSH_INTERVAL, each_batch, start
+from logweir.sinks.staging import append_files
 from logweir.sinks.topic import publish_topic
 from logweir.sources.log_files import ANY_AGE, read_sources
 from logweir.sources.topic import Topic
@@ -49,12 +50,18 @@ def ship_logs(
 
 
 def fan_out(
-    lines: DataFrame, rules: Sequence[Rule], folder: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL
+    lines: DataFrame, rules: DataFrame, folder: str, checkpoint: str, interval: str | None = FLUSH_INTERVAL
 ) -> StreamingQuery:
     """Write each line, unchanged, under `<folder>/destination=route-<route>` or `destination=unrouted`."""
     destination = F.coalesce(F.concat(F.lit(_ROUTED), F.url_encode("route")), F.lit(_UNROUTED)).alias("destination")
-    routed = route_by_tag(lines, rules).select(*lines.columns, destination)
-    return write_output(routed, "parquet", folder, checkpoint, interval, ["destination"])
+    root = SharedPath.of(lines.sparkSession, folder).make_folder()
+
+    def write(batch: DataFrame, write_id: str) -> SharedPath:
+        with temporary_space(batch.sparkSession):
+            routed = route_by_tag(batch, rules).select(*lines.columns, destination)
+            return append_files(routed, root, write_id, "destination")
+
+    return start(each_batch(lines, write), checkpoint, interval)
 
 
 def read_destinations(spark: SparkSession, folder: str, schema: str) -> DataFrame:

@@ -83,11 +83,20 @@ def test_every_monitor_runs_on_a_plain_text_topic(spark, space, tmp_path, comman
 def test_log_rows_can_be_exported_in_other_formats(spark, tmp_path, command, sink_format):
     payloads = ['{"message":"a/b","parsed_time":"2024-01-01"}', "bad"]
     write(tmp_path / "topic/1", "\n".join(payloads).encode())
-    command(f"export --topic ~/topic --format {sink_format} --output ~/out --checkpoint ~/c --once")
-    exported = spark.read.load(str(tmp_path / "out"), sink_format, LOG_ROW)
+    command(f"export --topic ~/topic --format {sink_format} --output ~/out --no-split --checkpoint ~/c --once")
+    exported = spark.read.load(str(tmp_path / "out/daily"), sink_format, LOG_ROW)
     assert_rows(exported, (by_hand.log_row(payload)[1:] for payload in payloads))
 
 
+def test_a_broker_s_records_are_loaded_and_daily_tables_migrated(spark, space, tmp_path, command):
+    write(tmp_path / "topic/1", b'{"message":"again"}\n' * 2)
+    command("load-records --topic ~/topic --topic-field id=length(value) --table DB.once --checkpoint ~/c1 --once")
+    assert_rows(spark.table(space.table_name("once")).select("broker_id", "message"), [("19", "again")])
+    command("load --topic ~/topic --database DB --layout tables --checkpoint ~/c2 --once")
+    command("migrate --database DB")
+    assert_rows(space.shards().read().select("message"), [("again",)] * 2)
+
+
 def test_a_clean_load_sets_bad_payloads_aside(spark, space, tmp_path, command):
     write(tmp_path / "topic/1", b'{"message":"a/b"}\nbad\n')
     command("load-clean --topic ~/topic --table DB.good --quarantine DB.bad --checkpoint ~/c --once")

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.operators import enrichment, records, routing
-from logweir.operators.routing import Rule
 from logweir.operators.rows import format_rows
 from logweir.plans import shipping
 from logweir.schemas import INPUT_TABLES, MESSAGE_KEYS
@@ -135,20 +134,27 @@ def test_messages_are_single_lines_without_null_fields(spark, data_dir):
 
 
 def test_the_lowest_fitting_rule_wins(spark):
-    rules = [Rule(3, "a.*", "one part"), Rule(1, "a.b+", "literal"), Rule(4, "a**z", "any"), Rule(2, "\\E[", "odd")]
+    listed = [(3, "a.*", "one part"), (1, "a.b+", "literal"), (4, "a**z", "any"), (2, "\\E[", "odd")]
+    listed += [(5, "*.é😀", "ending"), (6, "***m*", "middle"), (7, "x" * 70 + "*", "long"), (8, "", "empty")]
+    rules = spark.createDataFrame(listed, "rule_id BIGINT, tag_pattern STRING, route STRING")
     cases = [
         ("a.b+", 1, "literal"),
         ("a.bb", 3, "one part"),
         ("a.", 3, "one part"),
         ("a.b.\nz", 4, "any"),
         ("\\E[", 2, "odd"),
+        ("b.é😀", 5, "ending"),
+        ("b.c.me", 6, "middle"),
+        ("x" * 71, 7, "long"),
+        ("x" * 69, None, None),
+        ("", 8, "empty"),
         ("A.b", None, None),
         ("az\n", None, None),
         (None, None, None),
     ]
     tags = spark.createDataFrame([case[:1] for case in cases], "tag STRING")
     assert_rows(routing.route_by_tag(tags, rules), cases)
-    assert_rows(routing.route_by_tag(tags, []), ((tag, None, None) for tag, _, _ in cases))
+    assert_rows(routing.route_by_tag(tags, rules.limit(0)), ((tag, None, None) for tag, _, _ in cases))
 
 
 def test_tags_are_prefixed_or_replaced(spark):

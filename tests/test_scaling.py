@@ -12,6 +12,7 @@ from logweir.maintenance.shards import shard_files
 from logweir.operators.joins import lookup_join
 from logweir.plans import health, learning, maintenance, payloads, security, segments, shipping, volume
 from logweir.session import default_settings
+from logweir.sources.tables import read_table
 from tests.compare import assert_matches_sql, rows_of
 
 
@@ -33,6 +34,31 @@ def test_shipping_and_loading_need_neither_a_shuffle_nor_python(spark, sample_di
     assert not re.search(r"\bExchange|Python|InArrow", plan_of(run(spark, sample_dir)))
 
 
+@pytest.mark.parametrize(
+    "run, sql",
+    [
+        (shipping.route_by_tag, shipping.ROUTES_SQL),
+        (shipping.stream_route_fanout, shipping.TEAM_ROUTES_SQL),
+        (segments.route_rule_usage, segments.RULE_USAGE_SQL),
+    ],
+    ids=["route_by_tag", "stream_route_fanout", "route_rule_usage"],
+)
+def test_twenty_thousand_rules_that_fit_nothing_change_no_route(spark, awkward_dir, tmp_path, run, sql):
+    pattern = "if(id % 2 = 0, concat('team', id, '.**'), concat('*.service', id))"
+    idle = spark.range(-30_000, -10_000).selectExpr("id", "'teams'", pattern, "'idle'")
+    read_table(spark, awkward_dir, "route_rules").union(idle).write.parquet(str(tmp_path / "route_rules.parquet"))
+    (tmp_path / "log_lines.parquet").symlink_to(f"{awkward_dir}/log_lines.parquet")
+    result = run(spark, str(tmp_path))
+    if run is segments.route_rule_usage:
+        result = result.where("route != 'idle' OR fitting_lines > 0")
+    assert_matches_sql(result, sql, awkward_dir)
+
+
+def test_lines_meet_no_pattern_and_sources_of_one_table_are_merged_in_one_scan(spark, sample_dir, plan_of):
+    assert "regexp" not in plan_of(shipping.route_by_tag(spark, sample_dir)).lower().replace("rlike", "regexp")
+    assert plan_of(shipping.merge_sources(spark, sample_dir)).count("FileScan") == 1
+
+
 def test_filters_on_log_rows_do_not_repeat_the_parse(spark, sample_dir, plan_of):
     rows = payloads.format_rows(spark, sample_dir)
     filtered = rows.where("status = 'ok' AND host = 'a' AND time_stamp IS NOT NULL")
