@@ -11,8 +11,8 @@ from logweir.functions.aggregates import sketch_lane
 from logweir.functions.json_values import json_type, parse_value
 from logweir.functions.times import DAY, HOUR, floor_div, seconds_between, shard_date, shifted, time_slot
 from logweir.operators.filters import where_computed
-from logweir.operators.joins import lookup_join
 from logweir.operators.ordered import running
+from logweir.operators.percentiles import nearest_rank_percentiles
 from logweir.operators.rows import OK, decode_json, format_rows, loadable_rows
 from logweir.operators.sharding import shard_name
 from logweir.schemas import LOADED_KEYS
@@ -22,7 +22,6 @@ PERCENTILES = (50, 95, 99)
 # About 100 kB per sketch, and an error in rank below 0.1% with 99% confidence.
 QUANTILE_SKETCH_SIZE = 4096
 
-_LAG_BLOCK_MS = 1 << 18
 _NAMED_HOST = r"""["']host["'] *: *["']([^"']*)["']"""
 
 
@@ -60,24 +59,11 @@ def payload_key_profile(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_lag(deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per host, the exact nearest-rank percentiles and the extremes of the delay from event to loader.
-
-    Spark's exact percentile holds a group's values in memory. This ranks a histogram of the delays by a
-    running sum instead, so the busiest host needs no more than any other.
-    """
+    """Per host, the exact nearest-rank percentiles and the extremes of the delay from event to loader."""
     # As a struct the key is never null, so the null host joins like any other.
-    histogram = _lags(deliveries).groupBy(F.struct("host").alias("key"), "lag_ms").agg(F.count("*").alias("rows"))
-    histogram = materialize(histogram)
-    lag = F.col("lag_ms")
-    ranked = running(histogram, ["key"], lag, floor_div(lag, _LAG_BLOCK_MS), "rows", F.sum, "rank")
-    sizes = histogram.groupBy("key").agg(F.sum("rows").alias("deliveries"))
-    percent_rank = 100 * F.col("rank")
-    quantiles = (F.min(F.when(percent_rank >= p * F.col("deliveries"), lag)).alias(f"p{p}_ms") for p in percentiles)
-    return (
-        lookup_join(ranked, sizes, ["key"], "inner")
-        .groupBy(F.col("key.host").alias("host"), "deliveries")
-        .agg(F.min(lag).alias("min_ms"), *quantiles, F.max(lag).alias("max_ms"))
-    )
+    lags = _lags(deliveries).withColumn("key", F.struct("host"))
+    wanted = {"min_ms": 0, **{f"p{p}_ms": p for p in percentiles}, "max_ms": 100}
+    return nearest_rank_percentiles(lags, "key", "lag_ms", wanted).selectExpr("key.host", "rows AS deliveries", *wanted)
 
 
 def approx_lag_quantiles(deliveries: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:

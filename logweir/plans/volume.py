@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.analysis import volume
+from logweir.analysis import volume, web
 from logweir.plans.loading import HISTORY_SQL
-from logweir.plans.maintenance import IS_ERROR_ROW_SQL
+from logweir.plans.maintenance import IS_ERROR_ROW_SQL, unescaped_sql
 from logweir.plans.workspace import Workspace
 from logweir.schemas import LOG_COLUMNS
 from logweir.sources.tables import read_table
@@ -103,3 +103,25 @@ WITH counts AS (
 )
 SELECT * FROM counts QUALIFY 1000 * estimated_rows >= sum(estimated_rows) OVER ()
 """
+
+
+def web_request_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the web servers' requests as a typed table, and report daily traffic and latency per site section."""
+    table = Workspace(spark).table("requests", web.REQUEST_ROW, "shard")
+    table.replace(web.web_requests(_history(spark, data_dir)).hint("rebalance", "shard"))
+    return web.traffic_by_section(table.read())
+
+
+TRAFFIC_BY_SECTION_SQL = f"""
+WITH split AS (
+    SELECT time_stamp::DATE AS request_day, environment, unnest(regexp_extract({unescaped_sql("message")},
+        '^([^ ]+) "[A-Z]+ /([^ /?]*)[^ ]* HTTP/[0-9.]+" ([0-9]{{3}}) ([0-9]{{1,10}}) ([0-9]{{1,10}})ms',
+        ['client', 'section', 'status', 'bytes', 'duration']))
+    FROM ({HISTORY_SQL}) WHERE ident = 'webd'
+)
+SELECT request_day, environment, section, count(*) AS requests, count(DISTINCT client) AS client_count,
+       count(*) FILTER (status LIKE '4%') AS client_errors, count(*) FILTER (status LIKE '5%') AS server_errors,
+       sum(bytes::BIGINT)::BIGINT AS bytes_sent, list_sort(list(duration::BIGINT))[(requests + 1) // 2] AS p50_ms,
+       list_sort(list(duration::BIGINT))[(99 * requests + 99) // 100] AS p99_ms
+FROM split WHERE client <> '' GROUP BY request_day, environment, section
+"""

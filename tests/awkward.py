@@ -292,4 +292,15 @@ def _log_history(dice: random.Random) -> list[tuple]:
     for action in ["Failed password"] * 60 + ["Accepted password"] * 30:
         message = f"{action} for root from 192.0.2.9 port 22 ssh2"
         rows.append((dice.choice(shards), _moment(dice), None, "c", "sshd", "live", "web", message))
-    return rows + dice.choices(rows, k=200)
+    rows += dice.choices(rows, k=200)
+    for _ in range(400):
+        at, environment = dice.choice([_moment(dice)] * 3 + [None]), dice.choice([None, "live"])
+        rows.append((dice.choice(shards), at, None, "hub", "webd", environment, "web", by_hand.escape(_request(dice))))
+    return rows
+
+
+def _request(dice: random.Random) -> str:
+    pick = dice.choice
+    path = pick(["/", "/?q=a/b", "/shop", "/shop/cart?x", "/shop?y", "/é\t\\", "//", "shop"])
+    numbers = f"{pick([200, 399, 400, 499, 500, 599, 600, 42])} {pick([0, '007', 9_999_999_999, 10_000_000_000])}"
+    return f'{pick(SOURCES)} "{pick(["GET", "GET", "get"])} {path} HTTP/1.1" {numbers} {pick(range(300))}ms more'
