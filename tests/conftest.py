@@ -25,16 +25,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         # The tests run thousands of tiny jobs, whose code is not worth the JVM's optimizing compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
+        # Even without its web page, Spark keeps the plans and tasks of the last thousand jobs in memory.
+        **{f"spark.ui.retained{kind}": "50" for kind in ("Jobs", "Stages", "Tasks")},
+        "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
     # As on a cluster, a task that fails is tried again.
-    return build_session("local[*,2]", settings)
+    return build_session("local[4,2]", settings)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def released_streams() -> Iterator[None]:
+    """Stop each module's streams and close their state stores, which hold memory outside the heap."""
+    yield
+    if session := SparkSession.getActiveSession():
+        for query in session.streams.active:
+            query.stop()
+        session.streams.resetTerminated()
+        session._jvm.org.apache.spark.sql.execution.streaming.state.StateStore.stop()
 
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

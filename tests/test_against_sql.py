@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from queue import SimpleQueue
 
 import pytest
 
@@ -20,6 +21,7 @@ from logweir.plans import (
 )
 from tests.compare import assert_matches_sql, duck
 
+PARALLEL_RUNS = 4
 RUNS = [
     (shipping.ship_logs, shipping.SHIPPED_MESSAGES_SQL),
     (shipping.merge_sources, shipping.MERGED_SOURCES_SQL),
@@ -94,6 +96,7 @@ RUNS = [
     (volume.message_templates, volume.MESSAGE_TEMPLATES_SQL),
     (volume.volume_spikes, volume.VOLUME_SPIKES_SQL),
     (volume.approx_frequent_messages, volume.FREQUENT_MESSAGES_SQL),
+    (volume.web_request_report, volume.TRAFFIC_BY_SECTION_SQL),
     (security.failed_logins_by_source, security.FAILED_LOGINS_BY_SOURCE_SQL),
     (security.logins_after_failures, security.SUSPICIOUS_LOGINS_SQL),
     (security.ban_intervals, security.BAN_INTERVALS_SQL),
@@ -115,20 +118,29 @@ RUNS = [
 each_run = pytest.mark.parametrize("run, sql", RUNS, ids=[run.__name__ for run, _ in RUNS])
 
 
-def compare_in_own_session(spark, run, sql, data_dir):
-    """A run must not rely on what earlier ones left in the session, nor on the time zone that it comes with."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert_matches_sql(run(session, data_dir), sql, data_dir)
+def compare_in_reset_session(sessions, run, sql, data_dir):
+    """A run must not rely on what earlier ones set in the session, nor on the time zone that it comes with."""
+    session = sessions.get()
+    try:
+        session.sql("RESET")
+        session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
+        assert_matches_sql(run(session, data_dir), sql, data_dir)
+    finally:
+        sessions.put(session)
 
 
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
-    """Make the selected comparisons several at a time, since a run over small tables leaves most cores idle."""
+    """Make the selected comparisons several at a time, since a run over small tables leaves most cores idle.
+
+    They share a few sessions, because Spark never lets go of one that has run a stream.
+    """
     selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     cases = [(case["run"], case["sql"], request.getfixturevalue(f"{case['data_dir']}_dir")) for case in selected]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {case: pool.submit(compare_in_own_session, spark, *case) for case in cases}
+    pool, sessions = ThreadPoolExecutor(PARALLEL_RUNS), SimpleQueue()
+    for _ in range(PARALLEL_RUNS):
+        sessions.put(spark.newSession())
+    yield {case: pool.submit(compare_in_reset_session, sessions, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
