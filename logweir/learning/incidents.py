@@ -4,8 +4,9 @@
    predicts. A service's activity is the square root of its rows, so many hosts weigh more than one chatty host.
 2. Neighbouring unusual slots form an episode, which is a burst if it is very unlikely and spans several hosts.
 3. Episodes are paired with the strongest burst of their time, never with each other. Over the whole history,
-   these pairs show which templates belong together and which merely coincided.
-4. Episodes that belong together form an incident, whose earliest message is its likely first cause.
+   these pairs show which templates belong together, as one fault, and which merely coincided.
+4. A fault's neighbouring episodes form an incident, whose earliest message is its likely first cause. So faults that
+   strike at once stay apart.
 """
 
 from __future__ import annotations
@@ -30,24 +31,31 @@ MIN_BURST_HOSTS = 2
 _CELL = ["template_id", "slot"]
 
 
-def group_incidents(history: DataFrame) -> DataFrame:
+def group_incidents(history: DataFrame, by_service: bool = False) -> DataFrame:
     """One row per incident and episode in it, with `is_first_cause` set on the incident's earliest.
 
     An episode has its `template`, the time, host and ident of its first message, its rows, hosts and services,
-    and the `surprise` of its least likely slot.
+    and the `surprise` of its least likely slot. With `by_service`, each service's use of a template counts as a
+    template of its own, which suits services that share their wordings but fail for different reasons.
     """
-    sightings = materialize(_sightings(mine_templates(with_values(history, "time_stamp", "host", "message"))))
+    rows = mine_templates(with_values(history, "time_stamp", "host", "message"))
+    if by_service:
+        rows = rows.withColumn("template_id", F.xxhash64("template_id", "ident"))
+    sightings = materialize(_sightings(rows))
     slots = materialize(_unusual_slots(sightings))
     episodes = materialize(_episodes(sightings.join(slots, _CELL)))
-    links = _learned_links(slots.join(episodes.select("episode", "is_burst"), "episode"))
-    incidents = connected_components(links).select("node", "component").toDF("episode", "incident_id")
-    members = episodes.join(incidents, "episode")
+    links = _learned_links(slots.join(episodes.select("episode", "kind", "is_burst"), "episode"))
+    faults = connected_components(links).select("node", "component").toDF("kind", "fault")
+    timed = episodes.join(faults, "kind").withColumn("start", F.col("first.time_stamp"))
+    chained = chain_slots(timed, ["fault"], "start", "last_seen", GAP_SECONDS)
+    members = materialize(chained.withColumn("incident_id", F.xxhash64("fault", "session_start")))
     extents = members.groupBy("incident_id").agg(
         F.min("first.time_stamp").alias("started_at"),
         F.max("last_seen").alias("ended_at"),
         F.min(F.struct("first", "episode"))["episode"].alias("cause"),
+        F.max("is_burst").alias("has_burst"),
     )
-    return members.join(extents, "incident_id").select(
+    return members.join(extents.where("has_burst"), "incident_id").select(
         "incident_id",
         "started_at",
         "ended_at",
@@ -87,7 +95,7 @@ def _unusual_slots(sightings: DataFrame) -> DataFrame:
 
 
 def _episodes(sightings: DataFrame) -> DataFrame:
-    episodes = sightings.groupBy("episode", "template").agg(
+    episodes = sightings.groupBy("episode", "template_id", "template").agg(
         F.min(F.struct("time_stamp", "host", "ident")).alias("first"),
         F.max("last_seen").alias("last_seen"),
         F.sum("rows").alias("row_count"),
@@ -95,26 +103,26 @@ def _episodes(sightings: DataFrame) -> DataFrame:
         F.count_distinct("ident").alias("service_count"),
         F.max("surprise").alias("surprise"),
     )
-    return episodes.withColumn("is_burst", (F.col("surprise") >= BURST) & (F.col("host_count") >= MIN_BURST_HOSTS))
+    is_burst = (F.col("surprise") >= BURST) & (F.col("host_count") >= MIN_BURST_HOSTS)
+    return episodes.withColumns({"is_burst": is_burst, "kind": F.xxhash64("template_id", is_burst)})
 
 
 def _learned_links(slots: DataFrame) -> DataFrame:
-    """`src, dst`: each burst with itself, and each episode with the bursts that it belongs to.
+    """`src, dst`: each `kind` of burst with itself, and each kind of episode with the kinds of burst it belongs to.
 
-    A burst belongs to another if at least half of its template's bursts come with that template. The same goes
-    for a lesser episode, but then this must also have happened more than once.
+    A template's bursts belong to another's if at least half of them come with those. The same goes for its lesser
+    episodes, but then this must also have happened more than once.
     """
-    # A cause comes before its effects, so a burst also leads the slots just before it.
-    led_slots = F.explode(F.sequence(F.col("slot") - GAP_SECONDS // SLOT_SECONDS, F.col("slot")))
+    # Its cause comes earlier and other effects may come later, so a burst also leads the slots around it.
+    reach = GAP_SECONDS // SLOT_SECONDS
+    led_slots = F.explode(F.sequence(F.col("slot") - reach, F.col("slot") + reach))
     # Strength is judged over the whole history, so that a recurring incident has the same leader every time.
     bursts = slots.where("is_burst").withColumn("strength", F.avg("surprise").over(Window.partitionBy("template_id")))
-    strongest = F.max(F.struct("strength", F.col("episode").alias("dst"), F.col("template_id").alias("partner")))
-    leaders = bursts.withColumn("slot", led_slots).groupBy("slot").agg(strongest.alias("leader"))
-    kind = ["template_id", "is_burst"]
-    pairs = slots.join(leaders, "slot").select(F.col("episode").alias("src"), *kind, "leader.dst", "leader.partner")
+    strongest = F.max(F.struct("strength", "kind"))["kind"].alias("partner")
+    pairs = slots.join(bursts.withColumn("slot", led_slots).groupBy("slot").agg(strongest), "slot")
 
-    together = pairs.groupBy(*kind, "partner").agg(F.count_distinct("src").alias("together"))
-    overall = slots.groupBy(kind).agg(F.count_distinct("episode").alias("overall"))
+    together = pairs.groupBy("kind", "is_burst", "partner").agg(F.count_distinct("episode").alias("together"))
+    overall = slots.groupBy("kind").agg(F.count_distinct("episode").alias("overall"))
     belongs = (2 * F.col("together") >= F.col("overall")) & (F.col("is_burst") | (F.col("together") > 1))
-    links = pairs.join(together, [*kind, "partner"]).join(overall, kind).where(belongs)
-    return links.select("src", "dst").union(bursts.select("episode", "episode"))
+    links = together.join(overall, "kind").where(belongs).select("kind", "partner")
+    return links.union(bursts.select("kind", "kind")).toDF("src", "dst")

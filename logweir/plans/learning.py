@@ -62,3 +62,8 @@ def mine_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The incidents in the history: unusual messages that came together, and the likely first cause."""
     return incidents.group_incidents(_history(spark, data_dir))
+
+
+def trace_service_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outages of the in-house services, each with the services it spread to and the message it began with."""
+    return incidents.group_incidents(read_table(spark, data_dir, "service_history"), by_service=True)

@@ -42,4 +42,5 @@ INPUT_TABLES = {
         "delivery_id BIGINT, message_id BIGINT, published_at TIMESTAMP, received_at TIMESTAMP, payload STRING"
     ),
     "log_history": f"shard STRING, {LOG_ROW}",
+    "service_history": f"shard STRING, {LOG_ROW}",
 }

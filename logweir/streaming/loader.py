@@ -104,7 +104,7 @@ def export_logs(
     Without a folder, the format names a connector, and `{name}` in its `options` stands for the destination, as in
     `dbtable=logs.{name}`. A connector may get the rows of an interrupted batch twice.
 
-    ORC cannot tell the last second of 1969 from the first of 1970, and reads a time within it a second late.
+    ORC cannot store times within the last second of 1969 or from 5 to 14 October 1582, and moves them forward.
     """
     rows = observe_errors(format_rows(stamp_arrival(deliveries, clock), escape, keep=["received_at"]))
     name = F.col("table_name") if split else F.lit(prefix).alias("table_name")

@@ -301,9 +301,10 @@ def test_a_loader_warns_of_bad_payloads_though_its_caller_only_waits(spark, spac
     assert "parse_errors=1, type_errors=1" in warning.message
 
 
-def test_exports_hold_the_loader_s_rows_but_for_the_one_second_that_orc_cannot_store(spark, data_dir):
-    is_moved = "format = 'orc' AND time_stamp BETWEEN '1969-12-31 23:59:59.001' AND '1969-12-31 23:59:59.999999'"
-    stored_time = f"if({is_moved}, time_stamp + INTERVAL 1 SECOND, time_stamp)"
+def test_exports_hold_the_loader_s_rows_but_for_the_instants_that_orc_cannot_store(spark, data_dir):
+    stored_time = """time_stamp + CASE WHEN format = 'json' THEN INTERVAL 0 DAY
+        WHEN time_stamp BETWEEN '1969-12-31 23:59:59.001' AND '1969-12-31 23:59:59.999999' THEN INTERVAL 1 SECOND
+        WHEN time_stamp = '1582-10-10' THEN INTERVAL 5 DAY ELSE INTERVAL 0 DAY END"""
     expected = f"SELECT * REPLACE ({stored_time} AS time_stamp) FROM ({loading.EXPORTED_ROWS_SQL})"
     assert_matches_sql(loading.export_sharded(spark, data_dir), expected, data_dir)
 

@@ -156,7 +156,7 @@ def test_a_thousand_equally_common_templates_of_one_length_and_ident_are_recover
 
 
 def test_the_wordings_of_the_largest_sample_service_keep_their_five_fixed_words(spark, sample_dir):
-    history = spark.read.parquet(f"{sample_dir}/service_history.parquet")
+    history = read_table(spark, sample_dir, "service_history")
     mined = templates.mine_templates(history).dropna(subset="message").toPandas()
     wildcards = mined[mined.ident == mined.ident.mode()[0]].template.str.count(r"<\*>")
     assert (wildcards == 1).mean() >= 0.9 and (wildcards <= 1).mean() >= 0.97
@@ -215,3 +215,16 @@ def test_the_outages_in_the_sample_history_are_found_among_few_incidents(spark,
     outage_rows = history.where(F.col("message").startswith("ERROR cannot reach")).count()
     assert found[found.template.str.startswith("ERROR cannot reach")].row_count.sum() >= 0.8 * outage_rows > 0
     assert found.row_count.sum() <= 0.05 * history.count()
+
+
+def test_two_faults_that_share_their_wordings_stay_apart_even_when_they_strike_at_once(spark):
+    dice, strikes = random.Random(9), {"db": (20_000, 90_000, 200_000), "dns": (50_000, 140_000, 200_030)}
+    events = [(dice.randrange(250_000), dice.choice(NAMES), "app", f"served page {n} quickly") for n in range(9000)]
+    for fault, starts in strikes.items():
+        for start in starts:
+            events += [(start + 10 * n, "vault", fault, "lost the quorum") for n in range(4)]
+            events += [(start + dice.randint(60, 400), host, f"{fault}-user", "call timed out") for host in NAMES[:9]]
+    found = incidents.group_incidents(history_of(spark, events), by_service=True)
+    idents = F.concat_ws(" ", F.sort_array(F.collect_list(F.struct("first_seen", "first_ident")))["first_ident"])
+    expected = ((START + timedelta(seconds=at), f"{fault} {fault}-user") for fault in strikes for at in strikes[fault])
+    assert_rows(found.groupBy("incident_id", "started_at").agg(idents).drop("incident_id"), expected)
