@@ -63,13 +63,15 @@ def _step(messages: DataFrame) -> DataFrame:
     is_majority = (2 * size > F.col("above")[0]) & (size > F.col("weight"))
     step = F.array(F.struct("node", F.size("fixed") > 0, _is_phrase(), is_majority)).cast(_PATH)
 
+    is_settled = (2 * F.size("fixed") > length) | (size == F.col("weight"))
     numbered = F.transform("places", lambda place, at: F.struct(place["holders"].alias("holders"), at, place["word"]))
-    varying = F.filter(numbered, lambda place: place["holders"] < size)
-    majorities = F.filter(varying, lambda place: 2 * place["holders"] > size)
-    chosen = F.when(F.size(majorities) > 0, majorities).otherwise(F.array(F.array_max(varying)))
+    varying = F.when(~is_settled, F.filter(numbered, lambda place: place["holders"] < size))
+    majorities = F.filter("varying", lambda place: 2 * place["holders"] > size)
+    commonest = F.array_max("varying")
+    chosen = F.when(2 * commonest["holders"] > size, majorities).otherwise(F.array(commonest))
     moved = {"path": F.concat("path", step), "node": F.xxhash64("node", chosen), "above": F.col("holders")}
-    is_settled = (2 * F.size("fixed") > length) | (size == F.col("weight"))
-    return described.withColumns({**moved, "is_settled": is_settled}).drop("holders", "places", "fixed", "news")
+    stepped = described.withColumn("varying", varying).withColumns({**moved, "is_settled": is_settled})
+    return stepped.drop("holders", "places", "fixed", "news", "varying")
 
 
 def _is_phrase() -> Column:
