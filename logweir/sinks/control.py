@@ -68,7 +68,8 @@ def each_batch(rows: DataFrame, write: BatchWriter) -> DataStreamWriter:
         if receipt is not None and is_retry(receipt):
             # An earlier attempt wrote the rows. The batch must still run, to save its state and report its counts.
             batch.write.format("noop").mode("append").save()
-        if seen:
+        # Spark drops an observation along with a shuffle that turns out to be empty.
+        if seen and seen._jo.getRow().length():
             log_counts(f"batch {batch_id} of {query_id}", seen.get)
 
     return rows.writeStream.foreachBatch(write_batch)
