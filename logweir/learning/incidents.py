@@ -80,7 +80,7 @@ def _sightings(rows: DataFrame) -> DataFrame:
 
 
 def _unusual_slots(sightings: DataFrame) -> DataFrame:
-    """The slots in which a template is unusual, with their `surprise` and `episode`."""
+    """The slots in which a template is unusual, with their `surprise`, `episode` and its number of `usual_slots`."""
     cells = sightings.groupBy(_CELL).agg(
         F.sum(F.sqrt("rows")).alias("activity"), F.min("time_stamp").alias("start"), F.max("last_seen").alias("end")
     )
@@ -90,8 +90,11 @@ def _unusual_slots(sightings: DataFrame) -> DataFrame:
     seen, expected = F.col("activity"), F.col("template_total") / F.lit(total) * F.col("slot_total")
     surprise = F.when(seen > expected, seen * F.log(seen / expected) - (seen - expected))
     scored = cells.join(by_template, "template_id").join(by_slot, "slot").withColumn("surprise", surprise)
-    chained = chain_slots(scored.where(F.col("surprise") >= UNUSUAL), ["template_id"], "start", "end", GAP_SECONDS)
-    return chained.select(*_CELL, "surprise", F.xxhash64("template_id", "session_start").alias("episode"))
+    is_unusual = (F.col("surprise") >= UNUSUAL).eqNullSafe(True)
+    scored = scored.withColumn("usual_slots", F.count_if(~is_unusual).over(Window.partitionBy("template_id")))
+    chained = chain_slots(scored.where(is_unusual), ["template_id"], "start", "end", GAP_SECONDS)
+    episode = F.xxhash64("template_id", "session_start").alias("episode")
+    return chained.select(*_CELL, "surprise", "usual_slots", episode)
 
 
 def _episodes(sightings: DataFrame) -> DataFrame:
@@ -111,7 +114,7 @@ def _learned_links(slots: DataFrame) -> DataFrame:
     """`src, dst`: each `kind` of burst with itself, and each kind of episode with the kinds of burst it belongs to.
 
     A template's bursts belong to another's if at least half of them come with those. The same goes for its lesser
-    episodes, but then this must also have happened more than once.
+    episodes, but then this must have happened more than once, and its everyday uses count against it.
     """
     # Its cause comes earlier and other effects may come later, so a burst also leads the slots around it.
     reach = GAP_SECONDS // SLOT_SECONDS
@@ -122,7 +125,8 @@ def _learned_links(slots: DataFrame) -> DataFrame:
     pairs = slots.join(bursts.withColumn("slot", led_slots).groupBy("slot").agg(strongest), "slot")
 
     together = pairs.groupBy("kind", "is_burst", "partner").agg(F.count_distinct("episode").alias("together"))
-    overall = slots.groupBy("kind").agg(F.count_distinct("episode").alias("overall"))
+    everyday_uses = F.max(F.when(F.col("is_burst"), 0).otherwise(F.col("usual_slots")))
+    overall = slots.groupBy("kind").agg((F.count_distinct("episode") + everyday_uses).alias("overall"))
     belongs = (2 * F.col("together") >= F.col("overall")) & (F.col("is_burst") | (F.col("together") > 1))
     links = together.join(overall, "kind").where(belongs).select("kind", "partner")
     return links.union(bursts.select("kind", "kind")).toDF("src", "dst")
