@@ -7,12 +7,13 @@
    which it collides, so it is counted exactly once without ever becoming a row. Where an anchor has too many
    texts for one task, they are dealt into blocks, and each two blocks are a task of their own.
 4. Tasks return each text's number of links and a spanning forest, whose components are the classes.
+
+Counting the links within a crowd of near copies needs all of its tiles, but finding its class does not. Tiles of
+adjacent blocks connect most of the crowd, and only the texts that they leave outside are compared with all others.
 """
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,6 +39,7 @@ def jaccard_classes(
     recall: float = 0.9999,
     max_hashes: int = 128,
     block_texts: int = 768,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: `doc_id`, `class_id` and `n_links`.
 
@@ -45,7 +47,8 @@ def jaccard_classes(
     Words are separated by ASCII white space, case is ignored, and n-grams are compared by 64-bit hashes. A class
     is what links connect, and is named by its least id. No link is false; one right at the threshold is found
     with the probability `recall`, and closer ones more surely, using up to `max_hashes` minimum hashes.
-    `block_texts` bounds the work of a task and does not change the result.
+    `block_texts` bounds the work of a task and does not change the result. Without `count_links` there is no
+    `n_links`, and the same classes are found without comparing the texts that are connected already.
 
     A text of fewer than `n` words is a single n-gram, so null and blank texts are all linked to each other. Rows
     with the same `doc_id` are one document, with the text whose digest is least, and rows without one are left
@@ -57,18 +60,24 @@ def jaccard_classes(
     by_text = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "bands")).alias("first"), F.count("*"))
     originals = materialize(by_text.toDF("digest", "first", "copies").select("digest", "copies", "first.*"))
 
-    tiles = _tiles(texts, _candidates(originals, banding.bands), banding.bands, block_texts)
-    verify = partial(_verify, n=n, threshold=threshold)
-    grouped = tiles.groupBy("anchor", "low", "high")
-    links = materialize(grouped.applyInArrow(lambda tile: verify(tile), "doc_id LONG, n_links LONG, leader LONG"))
-    classes = connected_components(links.selectExpr("doc_id AS src", "leader AS dst").where("src != dst"))
+    def links_within(tiles: DataFrame) -> DataFrame:
+        grouped, schema = tiles.groupBy("anchor", "low", "high"), "doc_id LONG, n_links LONG, leader LONG"
+        return materialize(grouped.applyInArrow(lambda tile: _verify(tile, n, threshold), schema))
+
+    tiling = _Tiling(texts, _candidates(originals, banding.bands), banding.bands, block_texts)
+    links = links_within(tiling.all_tiles() if count_links else tiling.adjacent_tiles())
+    classes = _components(links)
+    if not count_links and (stray_tiles := tiling.stray_tiles(classes)) is not None:
+        links = links.union(links_within(stray_tiles))
+        classes = _components(links)
 
     copied = originals.selectExpr("digest", "doc_id AS node", "copies - 1 AS n_copies")
     linked = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_near")).join(classes, "node")
     verdicts = copied.join(linked, "node", "left").where("n_copies > 0 OR n_near > 0")
     n_links = (F.zeroifnull("n_copies") + F.zeroifnull("n_near")).alias("n_links")
     judged = signed.select("doc_id", "digest").join(verdicts, "digest", "left")
-    return judged.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"), n_links)
+    classified = judged.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"), n_links)
+    return classified if count_links else classified.drop("n_links")
 
 
 def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
@@ -76,7 +85,8 @@ def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
 
     All columns are kept. Of rows with the same `doc_id` one stays, and rows without one all do.
     """
-    copies = jaccard_classes(documents, **options).where("doc_id != class_id").selectExpr("doc_id", "false AS stays")
+    classes = jaccard_classes(documents, count_links=False, **options)
+    copies = classes.where("doc_id != class_id").selectExpr("doc_id", "false AS stays")
     repeated = documents.groupBy("doc_id").count().where("count > 1").dropna().selectExpr("doc_id", "true AS stays")
     special, count = materialize_counting(copies.union(repeated).groupBy("doc_id").agg(F.min("stays").alias("stays")))
     special = special.withColumnRenamed("doc_id", "id")
@@ -120,22 +130,76 @@ def _candidates(originals: DataFrame, n_bands: int) -> DataFrame:
     return by_band.select("doc_id", anchors.alias("anchors")).join(originals.drop("bands"), "doc_id")
 
 
-def _tiles(texts: DataFrame, candidates: DataFrame, n_bands: int, block_texts: int) -> DataFrame:
-    """Each candidate with its text, once for every tile `anchor, low, high` in which its `block` is one of the two."""
-    candidates, count = materialize_counting(candidates)
-    anchor = F.explode(F.array_distinct(F.array_compact("anchors"))).alias("anchor")
-    load = F.greatest(F.count("*") / block_texts, F.sum("size") / _BYTES_PER_BLOCK)
-    sizes = candidates.select(anchor, "size").groupBy("anchor").agg(F.least(F.ceil(load), F.count("*")).alias("blocks"))
-    crowded, n_crowded = materialize_counting(sizes.where("blocks > 1"))
-
-    is_signed_text = _digest(F.col("text")) == F.col("digest")
-    fetched = texts.join(_hinted(candidates, (n_bands + 5) * count), "doc_id").where(is_signed_text)
-    members = fetched.dropDuplicates(["doc_id"]).select("doc_id", "copies", "anchors", "text", anchor)
-    members = members.join(_hinted(crowded, 2 * n_crowded), "anchor", "left").fillna({"blocks": 1})
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    paired = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiled = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return tiled.drop("blocks", "other")
+class _Tiling:
+    """Ways to deal each anchor's texts into blocks, and to pair those blocks into tiles.
+
+    A table of tiles has a candidate with its text once for every tile `anchor, low, high` that its `block` is in.
+    """
+
+    def __init__(self, texts: DataFrame, candidates: DataFrame, n_bands: int, block_texts: int) -> None:
+        candidates, count = materialize_counting(candidates)
+        anchor = F.explode(F.array_distinct(F.array_compact("anchors"))).alias("anchor")
+        load = F.greatest(F.count("*") / block_texts, F.sum("size") / _BYTES_PER_BLOCK)
+        self._blocks_needed = F.least(F.ceil(load), F.count("*"))
+        self._seats = candidates.select("doc_id", "size", anchor)
+        sizes = self._seats.groupBy("anchor").agg(self._blocks_needed.alias("blocks"))
+        self._crowds, self._n_crowds = materialize_counting(sizes.where("blocks > 1"))
+
+        is_signed_text = _digest(F.col("text")) == F.col("digest")
+        fetched = texts.join(_hinted(candidates, (n_bands + 5) * count), "doc_id").where(is_signed_text)
+        members = fetched.dropDuplicates(["doc_id"]).select("doc_id", "copies", "anchors", "text", anchor)
+        members = members.join(_hinted(self._crowds, 2 * self._n_crowds), "anchor", "left").fillna({"blocks": 1})
+        self._members = members.withColumn("block", _dealt("blocks"))
+
+    def all_tiles(self) -> DataFrame:
+        """Every block with every block."""
+        return _paired(self._members, F.lit(0), F.col("blocks") - 1)
+
+    def adjacent_tiles(self) -> DataFrame:
+        """Every block with itself and the next one, so a text is in at most three tiles of an anchor."""
+        block = F.col("block")
+        return _paired(self._members, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
+
+    def stray_tiles(self, classes: DataFrame) -> DataFrame | None:
+        """The tiles that may still merge the `classes` found in `adjacent_tiles`, or None if there are none.
+
+        A crowd's *strays* are its texts outside its largest class. They get the first blocks, which meet all blocks.
+        """
+        crowds = self._crowds.where("blocks > 2").select("anchor")
+        if crowds.isEmpty():
+            return None
+        seats = self._seats.join(_hinted(crowds, self._n_crowds), "anchor", "semi")
+        seats = seats.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        seats = materialize(seats.select("anchor", "doc_id", "size", F.coalesce("component", "doc_id").alias("class")))
+        shares = seats.groupBy("anchor", "class").count()
+        largest = shares.groupBy("anchor").agg(F.max(F.struct("count", "class"))["class"].alias("class"))
+        outside = seats.join(_hinted(largest, 2 * self._n_crowds), ["anchor", "class"], "anti")
+        strays, n_strays = materialize_counting(outside.drop("class"))
+        if not n_strays:
+            return None
+
+        sizes = strays.groupBy("anchor").agg(self._blocks_needed.alias("stray_blocks"))
+        marks = strays.select("anchor", "doc_id", F.lit(True).alias("is_stray"))
+        members = self._members.join(_hinted(sizes, 2 * self._n_crowds), "anchor")
+        members = members.join(_hinted(marks, 3 * n_strays), ["anchor", "doc_id"], "left")
+        block = F.when(F.col("is_stray"), _dealt("stray_blocks")).otherwise(F.col("stray_blocks") + F.col("block"))
+        partners = F.col("stray_blocks") + F.when(F.col("is_stray"), F.col("blocks")).otherwise(0)
+        return _paired(members.withColumn("block", block), F.lit(0), partners - 1)
+
+
+def _dealt(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), blocks)
+
+
+def _paired(members: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Put each member into the tiles of its own block with the blocks from `first` to `last`."""
+    paired = members.withColumn("other", F.explode(F.sequence(first, last)))
+    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return paired.select("anchor", *ends, "block", "doc_id", "copies", "anchors", "text")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.selectExpr("doc_id AS src", "leader AS dst").where("src != dst"))
 
 
 def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:

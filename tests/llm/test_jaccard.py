@@ -90,6 +90,26 @@ def test_small_tiles_and_shuffled_joins_give_the_same_result(spark, rows, monkey
     assert_rows(jaccard.jaccard_classes(documents(spark, rows), block_texts=16), classes_by_hand(rows))
 
 
+def test_the_classes_are_the_same_when_links_are_not_counted(spark, rows):
+    classes = jaccard.jaccard_classes(documents(spark, rows), block_texts=3, count_links=False)
+    assert_rows(classes, (row[:2] for row in classes_by_hand(rows)))
+
+
+def test_the_class_of_a_crowd_is_found_in_a_few_tiles_per_text(spark, monkeypatch):
+    dice, tables, paired = random.Random(4), [], jaccard._paired
+    original = prose(dice, 200)
+    crowd = documents(spark, ((number, edited(dice, original, [f"edit{number}"])) for number in range(800)))
+
+    def counted(*arguments):
+        tiles = paired(*arguments)
+        tables.append(tiles.groupBy("anchor", "doc_id").count().agg({"count": "max"}).first()[0])
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_paired", counted)
+    assert_rows(jaccard.drop_near_copies(crowd, block_texts=20).select("doc_id"), [(0,)])
+    assert tables == [3]
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = random.Random(3).sample(WORDS, 208)
     at, below = words[:104], words[104:]
