@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.aggregates import sketch_lane
-from logweir.functions.json_values import json_type, parse_value
+from logweir.functions.json_values import json_type, outline, parse_value
 from logweir.functions.times import DAY, HOUR, floor_div, seconds_between, shard_date, shifted, time_slot
 from logweir.operators.filters import where_computed
 from logweir.operators.ordered import running
@@ -48,7 +48,7 @@ def bad_payloads_by_host(deliveries: DataFrame) -> DataFrame:
 def payload_key_profile(deliveries: DataFrame) -> DataFrame:
     """Schema drift: the top-level keys and JSON types that are sent, since when, and whether they are `loaded`."""
     parsed = deliveries.withColumn("doc", parse_value(F.col("payload")))
-    entries = F.try_variant_get("doc", "$", "map<string, variant>")
+    entries = F.coalesce(F.try_variant_get("doc", "$", "map<string, variant>"), outline(F.col("payload")))
     keys = parsed.select("received_at", F.explode(entries).alias("key_name", "value"))
     profile = keys.groupBy("key_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("deliveries"),

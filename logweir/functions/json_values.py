@@ -27,6 +27,8 @@ _STRICT = {
 }
 # The two limits that no option lifts: on the length of a key, and on the depth of a value that is read as text.
 _LONGEST_KEY, _DEEPEST_VALUE = 50_000, 1_000
+# The variant parser takes no options, and this limit on digits is the one that the shortest texts can reach.
+_LONGEST_NUMBER = 1_000
 
 # How Spark writes a boolean, a number, an array or an object that it was asked to read as a string.
 _WRITTEN_VALUE = r'(?s)\A(?:true|false|-?[0-9][-+.0-9eE]*|"?-?Infinity"?|\[.*\]|\{.*\})\z'
@@ -34,6 +36,9 @@ _WRITTEN_VALUE = r'(?s)\A(?:true|false|-?[0-9][-+.0-9eE]*|"?-?Infinity"?|\[.*\]|
 _REST_OF_STRING = r'(?:[^"\\]++|\\(?s:.))*+"?'
 _VALID_CHARACTER = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
 _STRING = f'"{_REST_OF_STRING}'
+# A key and the first character of its value, which tells the type: that of one of the examples, or else a number.
+_MEMBER = rf"({_STRING})\s*+:\s*+(?=(.))(?:{_STRING}|.)"
+_EXAMPLES = ('""', "true", "false", "null", "[]", "{}")
 
 
 def parse_value(text: Column) -> Column:
@@ -92,17 +97,30 @@ def may_exceed_limits(text: Column) -> Column:
 
 def within_limits(text: Column) -> Column:
     """Valid JSON without its very long keys and with its inner arrays and objects emptied; anything else is null."""
-    long_key = rf'(")(?>{_VALID_CHARACTER}{{{_LONGEST_KEY // 2},}}+)(")(?=[ \t\n\r]*+:)'
-    shortened = F.regexp_replace(text, f"{long_key}|({_STRING})", "$1$2$3")
-    tokens = F.regexp_extract_all(shortened, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|[\[\]{{}}]'), 0)
+    shortened = _without_long_keys(text)
+    return F.when(is_value(shortened), _hollowed(shortened))
 
-    def read(state: Column, token: Column) -> Column:
-        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
-        kept = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["kept"], token)).otherwise(state["kept"])
-        return F.struct(depth.alias("depth"), kept.alias("kept"))
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
-    return F.when(is_value(shortened), F.aggregate(tokens, start, read)["kept"])
+def outline(text: Column) -> Column:
+    """A map from the keys of a JSON object that may be too much for `parse_value` to variants of their values' types.
+
+    The last of repeated keys counts. Anything else, and any text too short to reach a limit, gives null.
+    """
+
+    def read(member: Column, place: Column) -> Column:
+        quoted, first = (F.regexp_extract(member, _MEMBER, group) for group in (1, 2))
+        key = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", _STRICT)[0]
+        example = F.coalesce(*(F.when(first == value[0], value) for value in _EXAMPLES), F.lit("0"))
+        return F.struct(key.alias("key"), place.alias("place"), example.alias("example"))
+
+    def unless_repeated(member: Column, following: Column) -> Column:
+        entry = F.struct(member["key"], F.parse_json(member["example"]))
+        return F.when(~member["key"].eqNullSafe(following["key"]), entry)
+
+    members = F.sort_array(F.transform(F.regexp_extract_all(_hollowed(text), F.lit(_MEMBER), 0), read))
+    entries = F.array_compact(F.zip_with(members, F.slice(members, 2, F.length(text)), unless_repeated))
+    is_long_object = (F.octet_length(text) > _LONGEST_NUMBER) & text.rlike(r"\A\s*+\{")
+    return F.when(is_long_object & is_value(_without_long_keys(text)), F.map_from_entries(entries))
 
 
 def may_mention(text: Column, phrases: Sequence[str]) -> Column:
@@ -124,3 +142,21 @@ def json_type(value: Column) -> Column:
         .when(kind != "VOI", "number")
         .otherwise("null")
     )
+
+
+def _without_long_keys(text: Column) -> Column:
+    long_key = rf'(")(?>{_VALID_CHARACTER}{{{_LONGEST_KEY // 2},}}+)(")(?=[ \t\n\r]*+:)'
+    return F.regexp_replace(text, f"{long_key}|({_STRING})", "$1$2$3")
+
+
+def _hollowed(text: Column) -> Column:
+    """Valid JSON with its inner arrays and objects emptied."""
+    tokens = F.regexp_extract_all(text, F.lit(rf'(?:{_STRING}|[^"\[\]{{}}]++)++|[\[\]{{}}]'), 0)
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        kept = F.when(F.least(depth, state["depth"]) <= 1, F.concat(state["kept"], token)).otherwise(state["kept"])
+        return F.struct(depth.alias("depth"), kept.alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(tokens, start, read)["kept"]
