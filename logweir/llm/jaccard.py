@@ -3,33 +3,23 @@
 1. Equal texts are reduced to one, which stands for its copies from then on.
 2. Texts are shuffled, as ids only, on their band hashes. A bucket with several texts is named by its least id,
    its *anchor*. Near copies share many buckets but few anchors, so a text is sent once per anchor, not per band.
-3. An anchor's texts are compared on their whole n-gram sets. A pair belongs to the anchor of the first band in
-   which it collides, so it is counted exactly once without ever becoming a row. Where an anchor has too many
-   texts for one task, they are dealt into blocks, and each two blocks are a task of their own.
+3. An anchor's texts are compared on their whole n-gram sets, in tasks of bounded size; see `tiles`.
 4. Tasks return each text's number of links and a spanning forest, whose components are the classes.
-
-Counting the links within a crowd of near copies needs all of its tiles, but finding its class does not. Tiles of
-adjacent blocks connect most of the crowd, and only the texts that they leave outside are compared with all others.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import add_text_columns, list_array, whole_text
-from logweir.llm.minhash import Banding, jaccard_matrix, least_connected
+from logweir.llm.minhash import Banding
+from logweir.llm.tiles import Tiling, digest, hinted
 from logweir.llm.words import Words
-from logweir.operators.graphs import connected_components
 from logweir.scratch import keeps_only_its_result, materialize, materialize_counting
 
-# A counted table of ids and hashes is broadcast up to this many 64-bit values, and shuffled beyond.
-BROADCAST_VALUES = 2 << 20
-_BYTES_PER_BLOCK = 2 << 20
-
 
 @keeps_only_its_result
 def jaccard_classes(
@@ -60,24 +50,14 @@ def jaccard_classes(
     by_text = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "bands")).alias("first"), F.count("*"))
     originals = materialize(by_text.toDF("digest", "first", "copies").select("digest", "copies", "first.*"))
 
-    def links_within(tiles: DataFrame) -> DataFrame:
-        grouped, schema = tiles.groupBy("anchor", "low", "high"), "doc_id LONG, n_links LONG, leader LONG"
-        return materialize(grouped.applyInArrow(lambda tile: _verify(tile, n, threshold), schema))
-
-    tiling = _Tiling(texts, _candidates(originals, banding.bands), banding.bands, block_texts)
-    links = links_within(tiling.all_tiles() if count_links else tiling.adjacent_tiles())
-    classes = _components(links)
-    if not count_links and (stray_tiles := tiling.stray_tiles(classes)) is not None:
-        links = links.union(links_within(stray_tiles))
-        classes = _components(links)
+    tiling = Tiling(texts, _candidates(originals, banding.bands), banding.bands, n, threshold, block_texts)
+    linked = tiling.classes_with_counts() if count_links else tiling.classes()
 
     copied = originals.selectExpr("digest", "doc_id AS node", "copies - 1 AS n_copies")
-    linked = links.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_near")).join(classes, "node")
-    verdicts = copied.join(linked, "node", "left").where("n_copies > 0 OR n_near > 0")
-    n_links = (F.zeroifnull("n_copies") + F.zeroifnull("n_near")).alias("n_links")
+    verdicts = copied.join(linked, "node", "left").where("n_copies > 0 OR component IS NOT NULL")
+    n_links = [(F.zeroifnull("n_copies") + F.zeroifnull("n_near")).alias("n_links")] if count_links else []
     judged = signed.select("doc_id", "digest").join(verdicts, "digest", "left")
-    classified = judged.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"), n_links)
-    return classified if count_links else classified.drop("n_links")
+    return judged.select("doc_id", F.coalesce("component", "node", "doc_id").alias("class_id"), *n_links)
 
 
 def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
@@ -91,22 +71,14 @@ def drop_near_copies(documents: DataFrame, **options: float) -> DataFrame:
     special, count = materialize_counting(copies.union(repeated).groupBy("doc_id").agg(F.min("stays").alias("stays")))
     special = special.withColumnRenamed("doc_id", "id")
     is_special = documents["doc_id"] == special["id"]
-    kept = documents.join(_hinted(special, count), is_special, "anti")
+    kept = documents.join(hinted(special, count), is_special, "anti")
     if special.where("stays").isEmpty():
         return kept
-    rows = documents.join(_hinted(special.where("stays"), count), is_special, "semi")
-    keyed = rows.select("doc_id", _digest(whole_text()), F.struct("*").alias("row"))
+    rows = documents.join(hinted(special.where("stays"), count), is_special, "semi")
+    keyed = rows.select("doc_id", digest(whole_text()), F.struct("*").alias("row"))
     return kept.union(keyed.groupBy("doc_id").agg(F.min_by("row", "digest").alias("row")).select("row.*"))
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
-
-
-def _hinted(rows: DataFrame, values: int) -> DataFrame:
-    return F.broadcast(rows) if values <= BROADCAST_VALUES else rows
-
-
 def _signed(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
     """`doc_id, digest, size, bands`, once per id."""
 
@@ -114,7 +86,7 @@ def _signed(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
         hashes = banding.hashes(*Words.of(some).ngram_hashes(n))
         return {"bands": list_array(np.arange(len(some) + 1) * banding.bands, hashes.ravel())}
 
-    signature = F.struct(_digest(F.col("text")), F.octet_length("text").alias("size"), "bands").alias("signature")
+    signature = F.struct(digest(F.col("text")), F.octet_length("text").alias("size"), "bands").alias("signature")
     signed = add_text_columns(texts, "bands ARRAY<BIGINT>", band_hashes).select("doc_id", signature)
     return signed.groupBy("doc_id").agg(F.min("signature").alias("signature")).select("doc_id", "signature.*")
 
@@ -124,110 +96,7 @@ def _candidates(originals: DataFrame, n_bands: int) -> DataFrame:
     entries = originals.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("band", "bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("texts"))
     shared, count = materialize_counting(buckets.where("texts > 1").drop("texts"))
-    members = entries.join(_hinted(shared, 3 * count), ["band", "bucket"]).groupBy("doc_id")
+    members = entries.join(hinted(shared, 3 * count), ["band", "bucket"]).groupBy("doc_id")
     by_band = members.agg(F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("by_band"))
     anchors = F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda band: F.col("by_band")[band])
     return by_band.select("doc_id", anchors.alias("anchors")).join(originals.drop("bands"), "doc_id")
-
-
-class _Tiling:
-    """Ways to deal each anchor's texts into blocks, and to pair those blocks into tiles.
-
-    A table of tiles has a candidate with its text once for every tile `anchor, low, high` that its `block` is in.
-    """
-
-    def __init__(self, texts: DataFrame, candidates: DataFrame, n_bands: int, block_texts: int) -> None:
-        candidates, count = materialize_counting(candidates)
-        anchor = F.explode(F.array_distinct(F.array_compact("anchors"))).alias("anchor")
-        load = F.greatest(F.count("*") / block_texts, F.sum("size") / _BYTES_PER_BLOCK)
-        self._blocks_needed = F.least(F.ceil(load), F.count("*"))
-        self._seats = candidates.select("doc_id", "size", anchor)
-        sizes = self._seats.groupBy("anchor").agg(self._blocks_needed.alias("blocks"))
-        self._crowds, self._n_crowds = materialize_counting(sizes.where("blocks > 1"))
-
-        is_signed_text = _digest(F.col("text")) == F.col("digest")
-        fetched = texts.join(_hinted(candidates, (n_bands + 5) * count), "doc_id").where(is_signed_text)
-        members = fetched.dropDuplicates(["doc_id"]).select("doc_id", "copies", "anchors", "text", anchor)
-        members = members.join(_hinted(self._crowds, 2 * self._n_crowds), "anchor", "left").fillna({"blocks": 1})
-        self._members = members.withColumn("block", _dealt("blocks"))
-
-    def all_tiles(self) -> DataFrame:
-        """Every block with every block."""
-        return _paired(self._members, F.lit(0), F.col("blocks") - 1)
-
-    def adjacent_tiles(self) -> DataFrame:
-        """Every block with itself and the next one, so a text is in at most three tiles of an anchor."""
-        block = F.col("block")
-        return _paired(self._members, F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
-
-    def stray_tiles(self, classes: DataFrame) -> DataFrame | None:
-        """The tiles that may still merge the `classes` found in `adjacent_tiles`, or None if there are none.
-
-        A crowd's *strays* are its texts outside its largest class. They get the first blocks, which meet all blocks.
-        """
-        crowds = self._crowds.where("blocks > 2").select("anchor")
-        if crowds.isEmpty():
-            return None
-        seats = self._seats.join(_hinted(crowds, self._n_crowds), "anchor", "semi")
-        seats = seats.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        seats = materialize(seats.select("anchor", "doc_id", "size", F.coalesce("component", "doc_id").alias("class")))
-        shares = seats.groupBy("anchor", "class").count()
-        largest = shares.groupBy("anchor").agg(F.max(F.struct("count", "class"))["class"].alias("class"))
-        outside = seats.join(_hinted(largest, 2 * self._n_crowds), ["anchor", "class"], "anti")
-        strays, n_strays = materialize_counting(outside.drop("class"))
-        if not n_strays:
-            return None
-
-        sizes = strays.groupBy("anchor").agg(self._blocks_needed.alias("stray_blocks"))
-        marks = strays.select("anchor", "doc_id", F.lit(True).alias("is_stray"))
-        members = self._members.join(_hinted(sizes, 2 * self._n_crowds), "anchor")
-        members = members.join(_hinted(marks, 3 * n_strays), ["anchor", "doc_id"], "left")
-        block = F.when(F.col("is_stray"), _dealt("stray_blocks")).otherwise(F.col("stray_blocks") + F.col("block"))
-        partners = F.col("stray_blocks") + F.when(F.col("is_stray"), F.col("blocks")).otherwise(0)
-        return _paired(members.withColumn("block", block), F.lit(0), partners - 1)
-
-
-def _dealt(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), blocks)
-
-
-def _paired(members: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Put each member into the tiles of its own block with the blocks from `first` to `last`."""
-    paired = members.withColumn("other", F.explode(F.sequence(first, last)))
-    ends = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return paired.select("anchor", *ends, "block", "doc_id", "copies", "anchors", "text")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links.selectExpr("doc_id AS src", "leader AS dst").where("src != dst"))
-
-
-def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """`doc_id, n_links, leader` for the texts that the tile's own pairs link, each link weighing its copies."""
-    tile = tile.sort_by("doc_id")
-    is_own = _own_pairs(tile)
-    involved = np.flatnonzero(is_own.any(axis=1))
-    tile, is_linked = tile.take(involved), is_own[np.ix_(involved, involved)]
-    if len(tile):
-        is_linked &= jaccard_matrix(*Words.of(tile["text"].combine_chunks()).ngram_hashes(n)) >= threshold
-    doc_ids, n_links = tile["doc_id"].to_numpy(), is_linked @ tile["copies"].to_numpy()
-    columns = {"doc_id": doc_ids, "n_links": n_links, "leader": doc_ids[least_connected(is_linked)]}
-    return pa.table({name: values[n_links > 0] for name, values in columns.items()})
-
-
-def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """Which pairs join the tile's two blocks and first collide in a bucket of its anchor."""
-    anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
-    anchors = pc.list_flatten(tile["anchors"])
-    # A text that is alone in a bucket is its own anchor there, which no other text can share.
-    alone = np.repeat(tile["doc_id"].to_numpy(), len(anchors) // len(tile))
-    by_band = pc.coalesce(anchors, alone).to_numpy().reshape(len(tile), -1).T
-    sides = tile["block" if low != high else "doc_id"].to_numpy()
-    is_open, is_own = sides[:, None] != sides, np.zeros((len(tile), len(tile)), bool)
-    for band in by_band:
-        collides = band[:, None] == band
-        is_own |= is_open & collides & (band == anchor)
-        is_open &= ~collides
-        if not is_open.any():
-            break
-    return is_own

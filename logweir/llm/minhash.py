@@ -14,6 +14,7 @@ _HASHES_PER_STEP = 1 << 16
 # An n-gram in more texts than this goes through a matrix product, rather than being counted pair by pair.
 _FEW_HOLDERS = 8
 _CELLS_PER_PRODUCT = 1 << 22
+_ROUNDING_MARGIN = 1e-6
 
 
 class Banding(NamedTuple):
@@ -52,8 +53,7 @@ class Banding(NamedTuple):
 def jaccard_matrix(offsets: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of every two texts' whole sets of n-grams. Its diagonal means nothing."""
     n_texts = len(offsets) - 1
-    distinct, codes = np.unique(ngrams, return_inverse=True)
-    holder_offsets, holders, _ = count_pairs(codes, np.repeat(np.arange(n_texts), np.diff(offsets)), len(distinct))
+    _, holder_offsets, holders = _holders(offsets, ngrams)
     starts, counts = holder_offsets[:-1], np.diff(holder_offsets)
     few = _FEW_HOLDERS if n_texts > 8 * _FEW_HOLDERS else 1
 
@@ -73,6 +73,24 @@ def jaccard_matrix(offsets: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
     return np.divide(shared, np.add.outer(sizes, sizes) - shared, out=shared)
 
 
+def consensus(offsets: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+    """The n-grams that more than half of the texts hold."""
+    distinct, holder_offsets, _ = _holders(offsets, ngrams)
+    return distinct[2 * np.diff(holder_offsets) > len(offsets) - 1]
+
+
+def surely_linked(offsets: np.ndarray, ngrams: np.ndarray, centre: np.ndarray, threshold: float) -> np.ndarray:
+    """Which texts are so close to the set `centre` that any two such texts have a similarity above `threshold`.
+
+    Two texts that lack m and m' of its c n-grams, and have e and e' others, share at least c - m - m' out of at most
+    c + e + e'. That is enough if each keeps m + threshold * e below half of (1 - threshold) * c.
+    """
+    distinct, holder_offsets, holders = _holders(offsets, ngrams)
+    held = np.bincount(holders, np.repeat(np.isin(distinct, centre), np.diff(holder_offsets)))
+    missing, extra = len(centre) - held, np.bincount(holders) - held
+    return missing + threshold * extra + _ROUNDING_MARGIN < (1 - threshold) * len(centre) / 2
+
+
 def least_connected(is_linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row of its connected component."""
     leaders = np.arange(len(is_linked))
@@ -84,3 +102,10 @@ def least_connected(is_linked: np.ndarray) -> np.ndarray:
             leaders[reached], waiting[reached] = leader, False
             reached = np.flatnonzero(waiting & is_linked[reached].any(axis=0))
     return leaders
+
+
+def _holders(offsets: np.ndarray, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams, and the offsets and numbers of the texts that hold each."""
+    distinct, codes = np.unique(ngrams, return_inverse=True)
+    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    return distinct, *count_pairs(codes, owners, len(distinct))[:2]

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from logweir.llm import jaccard, plans
-from logweir.llm.minhash import Banding, jaccard_matrix
+from logweir.llm import jaccard, plans, tiles
+from logweir.llm.minhash import Banding, consensus, jaccard_matrix, surely_linked
 from logweir.llm.words import Words
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, WORDS, documents, edited, prose, with_clashing
@@ -86,7 +86,7 @@ def test_links_and_classes_are_those_of_all_pairs(spark, rows):
 
 @pytest.mark.usefixtures("no_broadcasts")
 def test_small_tiles_and_shuffled_joins_give_the_same_result(spark, rows, monkeypatch):
-    monkeypatch.setattr(jaccard, "BROADCAST_VALUES", -1)
+    monkeypatch.setattr(tiles, "BROADCAST_VALUES", -1)
     assert_rows(jaccard.jaccard_classes(documents(spark, rows), block_texts=16), classes_by_hand(rows))
 
 
@@ -95,19 +95,33 @@ def test_the_classes_are_the_same_when_links_are_not_counted(spark, rows):
     assert_rows(classes, (row[:2] for row in classes_by_hand(rows)))
 
 
-def test_the_class_of_a_crowd_is_found_in_a_few_tiles_per_text(spark, monkeypatch):
-    dice, tables, paired = random.Random(4), [], jaccard._paired
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_texts_close_to_their_consensus_are_all_linked(threshold):
+    dice = random.Random(5)
+    original = prose(dice, 300)
+    texts = [edited(dice, original, dice.choices(WORDS, k=dice.randrange(16))) for _ in range(300)]
+    ngrams = Words.of(pa.array(texts)).ngram_hashes(5)
+    close, similarities = surely_linked(*ngrams, consensus(*ngrams), threshold), jaccard_matrix(*ngrams)
+    np.fill_diagonal(similarities, 1)
+    assert 20 < close.sum() < len(texts) and similarities[np.ix_(close, close)].min() >= threshold
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_tight_crowd_of_forty_blocks_takes_a_few_tiles_per_text(spark, monkeypatch, count_links):
+    dice, tiles_per_text, paired = random.Random(4), [], tiles._paired
     original = prose(dice, 200)
-    crowd = documents(spark, ((number, edited(dice, original, [f"edit{number}"])) for number in range(800)))
+    texts = [edited(dice, original, [f"edit{number}"] * (1 if number % 100 else 5)) for number in range(800)]
+    crowd = list(enumerate(texts + texts[:3]))
 
     def counted(*arguments):
-        tiles = paired(*arguments)
-        tables.append(tiles.groupBy("anchor", "doc_id").count().agg({"count": "max"}).first()[0])
-        return tiles
-
-    monkeypatch.setattr(jaccard, "_paired", counted)
-    assert_rows(jaccard.drop_near_copies(crowd, block_texts=20).select("doc_id"), [(0,)])
-    assert tables == [3]
+        seats = paired(*arguments)
+        tiles_per_text.append(seats.groupBy("anchor", "doc_id").count().agg({"count": "avg"}).first()[0] or 0)
+        return seats
+
+    monkeypatch.setattr(tiles, "_paired", counted)
+    classes = jaccard.jaccard_classes(documents(spark, crowd), block_texts=20, count_links=count_links)
+    assert_rows(classes, (row[: len(classes.columns)] for row in classes_by_hand(crowd)))
+    assert 0 < max(tiles_per_text) <= 3
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
