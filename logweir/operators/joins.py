@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from logweir.scratch import materialize_summing
 
 SALTS = 16
+# Up to this size, copying a whole lookup for each salt is cheaper than a pass over the rows to find their hot keys.
+COPIED_BYTES = 1 << 30
+# A key is hot if it has one in so many rows, and then gets as many salts.
+HOT_ONE_IN = 1000
 # Applies where the session sets no broadcast threshold. A measured size allows more than Spark's estimates do.
 BROADCAST_LIMIT = "64m"
 
@@ -40,12 +44,14 @@ class Lookup:
 
         Within the session's broadcast threshold the lookup is broadcast, and `rows` are not shuffled at all.
         Beyond it the join is salted, so that a hot key is spread over `SALTS` partitions, which adaptive
-        execution can split further.
+        execution can split further. A lookup of over `COPIED_BYTES` is not copied whole for a batch: only its
+        hot keys are, and those are spread much wider.
         """
         if self.size <= self._broadcast_threshold():
             return rows.join(F.broadcast(self.table), list(keys), how)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salts = F.lit(SALTS) if rows.isStreaming or self.size <= COPIED_BYTES else salts_by_key(rows, keys)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
     def _broadcast_threshold(self) -> int:
@@ -59,6 +65,17 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return Lookup.measure(lookup).join(rows, keys, how)
 
 
+def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """For either side of a join, a key's number of salts: `HOT_ONE_IN` if it may be hot in `rows`, and otherwise 1.
+
+    One pass finds at most that many suspects, among which are all hot keys.
+    """
+    # Equal values hash alike only if they have the same type.
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    suspects = rows.select(hashed.alias("key")).freqItems(["key"], 1 / HOT_ONE_IN).first()[0]
+    return F.when(hashed.isin(suspects), HOT_ONE_IN).otherwise(1)
+
+
 def row_bytes(table: DataFrame) -> Column:
     """About how much memory a row of `table` takes."""
     text_bytes = F.octet_length(F.struct(*table.columns).cast("string"))

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from logweir import Topic, load_logs, supervise
 from logweir.maintenance.shards import shard_files
+from logweir.operators import joins
 from logweir.operators.joins import lookup_join
 from logweir.plans import health, learning, maintenance, payloads, security, segments, shipping, volume
 from logweir.session import default_settings
 from logweir.sources.tables import read_table
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.fixture
@@ -100,6 +101,21 @@ def test_a_large_lookup_is_salted_so_that_a_hot_key_spreads_out(spark, plan_of,
     assert sum(sizes) == 16_000 and max(sizes) <= 6_000
 
 
+def test_of_a_very_large_lookup_only_the_hot_keys_are_copied(spark):
+    rows = spark.range(0, 300_000, 1, 8).select(F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).alias("key"))
+    keys = spark.range(300_000).select(F.col("id").cast("int").alias("key"))
+    copied = rows_of(keys.withColumn("salts", joins.salts_by_key(rows, ["key"])).where("salts > 1"))
+    assert (0, joins.HOT_ONE_IN) in copied and len(copied) <= joins.HOT_ONE_IN
+
+
+@pytest.mark.parametrize("how, size", [("left", 6000), ("inner", 6000), ("semi", 6000), ("anti", 6000), ("left", 0)])
+def test_salting_only_hot_keys_changes_no_row_of_a_join(spark, no_broadcasts, monkeypatch, how, size):
+    monkeypatch.setattr(joins, "COPIED_BYTES", 0)
+    rows = spark.range(0, size, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(400).selectExpr("INT(nullif(id div 2, 1)) AS key", "id AS value")
+    assert_rows(lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+
+
 def test_records_of_machines_that_rarely_change_are_not_shuffled(spark, awkward_dir, plan_of):
     plan = plan_of(shipping.enrich_as_of(spark, awkward_dir))
     above_the_lines = plan.partition("FileScan parquet [line_id")[0]
