@@ -3,6 +3,7 @@
 1. Equal texts are reduced to one, which stands for its copies from then on.
 2. Texts are shuffled, as ids only, on their band hashes. A bucket with several texts is named by its least id,
    its *anchor*. Near copies share many buckets but few anchors, so a text is sent once per anchor, not per band.
+   An overfull bucket, such as boilerplate makes, is first divided where no link can cross; see `circles`.
 3. An anchor's texts are compared on their whole n-gram sets, in tasks of bounded size; see `tiles`.
 4. Tasks return each text's number of links and a spanning forest, whose components are the classes.
 """
@@ -15,11 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import add_text_columns, list_array, whole_text
+from logweir.llm.circles import circles
 from logweir.llm.minhash import Banding
-from logweir.llm.tiles import Tiling, digest, hinted
+from logweir.llm.tiles import Tiling, blocks_needed, digest, hinted, with_texts
 from logweir.llm.words import Words
 from logweir.scratch import keeps_only_its_result, materialize, materialize_counting
 
+# Tiles may shuffle a text once per block of its bucket. Ranking its n-grams costs about as much as this many blocks.
+OVERFULL_BLOCKS = 8
+
+_BUCKET = ["band", "bucket"]
+
 
 @keeps_only_its_result
 def jaccard_classes(
@@ -50,7 +57,8 @@ def jaccard_classes(
     by_text = signed.groupBy("digest").agg(F.min(F.struct("doc_id", "size", "bands")).alias("first"), F.count("*"))
     originals = materialize(by_text.toDF("digest", "first", "copies").select("digest", "copies", "first.*"))
 
-    tiling = Tiling(texts, _candidates(originals, banding.bands), banding.bands, n, threshold, block_texts)
+    seats = _seats(texts, originals, n, threshold, block_texts)
+    tiling = Tiling(texts, _candidates(seats, originals, banding.bands), banding.bands, n, threshold, block_texts)
     linked = tiling.classes_with_counts() if count_links else tiling.classes()
 
     copied = originals.selectExpr("digest", "doc_id AS node", "copies - 1 AS n_copies")
@@ -91,12 +99,38 @@ def _signed(texts: DataFrame, n: int, banding: Banding) -> DataFrame:
     return signed.groupBy("doc_id").agg(F.min("signature").alias("signature")).select("doc_id", "signature.*")
 
 
-def _candidates(originals: DataFrame, n_bands: int) -> DataFrame:
+def _seats(texts: DataFrame, originals: DataFrame, n: int, threshold: float, block_texts: int) -> DataFrame:
+    """`doc_id, band, anchor` for each bucket that a text shares, overfull ones being divided by circle."""
+    entries = originals.select("doc_id", "size", F.posexplode("bands").alias(*_BUCKET))
+    shared, n_shared = _shared_buckets(entries, block_texts)
+    overfull = shared.where(F.col("blocks") > OVERFULL_BLOCKS).select(_BUCKET)
+    if not (n_overfull := overfull.count()):
+        return _anchored(entries, shared, n_shared)
+
+    overfull = hinted(overfull, 2 * n_overfull)
+    crowded = materialize(entries.join(overfull, _BUCKET, "semi"))
+    members, n_members = materialize_counting(originals.select("doc_id", "digest").join(crowded, "doc_id", "semi"))
+    placed = crowded.join(circles(with_texts(members, 3 * n_members, texts), n, threshold), "doc_id")
+    divided = materialize(placed.withColumn("bucket", F.xxhash64("bucket", "circle")))
+    others = _anchored(entries.join(overfull, _BUCKET, "anti"), shared, n_shared)
+    return others.union(_anchored(divided, *_shared_buckets(divided, block_texts)))
+
+
+def _shared_buckets(entries: DataFrame, block_texts: int) -> tuple[DataFrame, int]:
+    """`band, bucket, anchor, blocks` for the buckets with several texts, and their number."""
+    buckets = entries.groupBy(_BUCKET).agg(
+        F.min("doc_id").alias("anchor"), blocks_needed(block_texts).alias("blocks"), F.count("*").alias("texts")
+    )
+    return materialize_counting(buckets.where("texts > 1").drop("texts"))
+
+
+def _anchored(entries: DataFrame, shared: DataFrame, n_shared: int) -> DataFrame:
+    return entries.join(hinted(shared.drop("blocks"), 3 * n_shared), _BUCKET).select("doc_id", "band", "anchor")
+
+
+def _candidates(seats: DataFrame, originals: DataFrame, n_bands: int) -> DataFrame:
     """The texts that share a bucket, with `anchors`: each band's anchor, or null where the text is alone."""
-    entries = originals.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
-    buckets = entries.groupBy("band", "bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("texts"))
-    shared, count = materialize_counting(buckets.where("texts > 1").drop("texts"))
-    members = entries.join(hinted(shared, 3 * count), ["band", "bucket"]).groupBy("doc_id")
+    members = seats.groupBy("doc_id")
     by_band = members.agg(F.map_from_entries(F.collect_list(F.struct("band", "anchor"))).alias("by_band"))
     anchors = F.transform(F.sequence(F.lit(0), F.lit(n_bands - 1)), lambda band: F.col("by_band")[band])
     return by_band.select("doc_id", anchors.alias("anchors")).join(originals.drop("bands"), "doc_id")

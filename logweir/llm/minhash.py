@@ -14,7 +14,8 @@ _HASHES_PER_STEP = 1 << 16
 # An n-gram in more texts than this goes through a matrix product, rather than being counted pair by pair.
 _FEW_HOLDERS = 8
 _CELLS_PER_PRODUCT = 1 << 22
-_ROUNDING_MARGIN = 1e-6
+# Keeps rounding from deciding a bound on a number of n-grams.
+ROUNDING_MARGIN = 1e-6
 
 
 class Banding(NamedTuple):
@@ -88,7 +89,7 @@ def surely_linked(offsets: np.ndarray, ngrams: np.ndarray, centre: np.ndarray, t
     distinct, holder_offsets, holders = _holders(offsets, ngrams)
     held = np.bincount(holders, np.repeat(np.isin(distinct, centre), np.diff(holder_offsets)))
     missing, extra = len(centre) - held, np.bincount(holders) - held
-    return missing + threshold * extra + _ROUNDING_MARGIN < (1 - threshold) * len(centre) / 2
+    return missing + threshold * extra + ROUNDING_MARGIN < (1 - threshold) * len(centre) / 2
 
 
 def least_connected(is_linked: np.ndarray) -> np.ndarray:

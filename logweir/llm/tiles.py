@@ -39,6 +39,18 @@ def hinted(rows: DataFrame, values: int) -> DataFrame:
     return F.broadcast(rows) if values <= BROADCAST_VALUES else rows
 
 
+def with_texts(rows: DataFrame, values: int, texts: DataFrame) -> DataFrame:
+    """Add to `rows`, which hold at most so many `values`, the one `text` that has their `doc_id` and `digest`."""
+    fetched = texts.join(hinted(rows, values), "doc_id")
+    return fetched.where(digest(F.col("text")) == F.col("digest")).dropDuplicates(["doc_id"])
+
+
+def blocks_needed(block_texts: int) -> Column:
+    """How many blocks a group of texts fills, by their number or by their `size` in bytes."""
+    load = F.greatest(F.count("*") / block_texts, F.sum("size") / _BYTES_PER_BLOCK)
+    return F.least(F.ceil(load), F.count("*"))
+
+
 class Tiling:
     """Compares the `texts` (`doc_id, text`) of `candidates` (`doc_id, digest, size, copies, anchors`).
 
@@ -51,8 +63,7 @@ class Tiling:
         self._texts, self._n, self._threshold = texts, n, threshold
         self._candidates, count = materialize_counting(candidates.withColumn("clique", F.col("doc_id")))
         self._candidate_values = (n_bands + 6) * count
-        load = F.greatest(F.count("*") / block_texts, F.sum("size") / _BYTES_PER_BLOCK)
-        self._blocks_needed = F.least(F.ceil(load), F.count("*"))
+        self._blocks_needed = blocks_needed(block_texts)
 
         seats = self._candidates.select("doc_id", "size", _each_anchor())
         sizes = seats.groupBy("anchor").agg(self._blocks_needed.alias("blocks"), F.count("*").alias("population"))
@@ -117,9 +128,8 @@ class Tiling:
 
     def _members(self, candidates: DataFrame) -> DataFrame:
         """Each candidate with its text, once per `anchor`, with its `block` among that anchor's `blocks`."""
-        fetched = self._texts.join(hinted(candidates, self._candidate_values), "doc_id")
-        once = fetched.where(digest(F.col("text")) == F.col("digest")).dropDuplicates(["doc_id"])
-        members = once.select("doc_id", "copies", "clique", "anchors", "text", _each_anchor())
+        fetched = with_texts(candidates, self._candidate_values, self._texts)
+        members = fetched.select("doc_id", "copies", "clique", "anchors", "text", _each_anchor())
         return members.join(self._split, "anchor", "left").fillna({"blocks": 1}).withColumn("block", _dealt("blocks"))
 
     def _stray_tiles(self, members: DataFrame, groups: DataFrame) -> DataFrame | None:

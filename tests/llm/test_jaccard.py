@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from logweir.llm import jaccard, plans, tiles
+from logweir.llm.circles import circles
 from logweir.llm.minhash import Banding, consensus, jaccard_matrix, surely_linked
 from logweir.llm.words import Words
 from tests.compare import assert_rows, rows_of
@@ -124,6 +125,33 @@ def test_a_tight_crowd_of_forty_blocks_takes_a_few_tiles_per_text(spark, monkeyp
     assert 0 < max(tiles_per_text) <= 3
 
 
+def test_buckets_that_a_common_passage_fills_are_divided_and_no_link_is_lost(spark, monkeypatch):
+    dice, fullest = random.Random(6), []
+    passage = prose(dice, 100)
+    texts = [f"{passage} {prose(dice, dice.randint(16, 40))}" for _ in range(500)]
+    texts += [edited(dice, text, dice.choices(WORDS, k=dice.randint(1, 3))) for text in texts[:60]]
+
+    def watched(all_texts, candidates, *settings):
+        buckets = candidates.selectExpr("posexplode(anchors)").dropna().groupBy("pos", "col").count()
+        fullest.append(buckets.agg({"count": "max"}).first()[0])
+        return tiles.Tiling(all_texts, candidates, *settings)
+
+    monkeypatch.setattr(jaccard, "Tiling", watched)
+    classes = jaccard.jaccard_classes(documents(spark, enumerate(texts)), block_texts=6)
+    assert_rows(classes, classes_by_hand(enumerate(texts)))
+    undivided = np.unique_counts(Banding(24, 5).hashes(*Words.of(pa.array(texts)).ngram_hashes(5))).counts
+    assert fullest[0] <= 6 * jaccard.OVERFULL_BLOCKS < 200 < undivided.max()
+
+
+def test_texts_right_at_the_threshold_share_a_circle_and_those_below_it_do_not(spark):
+    words = random.Random(7).sample(WORDS, 420)
+    within, short_of_it, shifted, too_far = (words[start : start + 105] for start in range(0, 420, 105))
+    linked = [within[:104], within[:84], shifted[:94], shifted[10:104]]
+    apart = [short_of_it[:104], short_of_it[:83], too_far[:94], too_far[11:], []]
+    texts = documents(spark, enumerate(map(" ".join, linked + apart)))
+    assert_rows(circles(texts, 5, 0.8), [(0, 0), (1, 0), (2, 2), (3, 2)])
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     words = random.Random(3).sample(WORDS, 208)
     at, below = words[:104], words[104:]
