@@ -23,6 +23,7 @@ from logweir.scratch import materialize, temporary_space
 SCORES = "score DOUBLE, terms ARRAY<STRING>, neighbours ARRAY<STRUCT<doc_id: BIGINT, toxic: BOOLEAN, cosine: DOUBLE>>"
 _REPORTED_TERMS = _REPORTED_NEIGHBOURS = 3
 _SHINGLE_WORDS = 5
+_SEARCHES_PER_TASK = 500
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,9 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
                 votes[example] = model.vote(neighbours[others], cosines[others])
             yield pa.record_batch({"vote": votes.round(3), "label": batch["label"]})
 
-    tallies = vectors.mapInArrow(judge, "vote DOUBLE, label BOOLEAN").groupBy("vote", "label").count().collect()
+    # The vectors are so small that Spark would read them all in one task, but each indexed one costs a search.
+    dealt = vectors.repartition(len(model.example_ids) // _SEARCHES_PER_TASK + 1)
+    tallies = dealt.mapInArrow(judge, "vote DOUBLE, label BOOLEAN").groupBy("vote", "label").count().collect()
     intercept, slope = _platt_curve(*np.array(sorted(tallies), float).reshape(-1, 3).T)
     return replace(model, intercept=intercept, slope=slope)
 
