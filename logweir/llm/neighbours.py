@@ -22,6 +22,8 @@ _RADIUS_GROWTH = 1.5
 _RADIUS_PROBES, _THRESHOLD_PROBES = 32, 2048
 _PROJECTIONS_PER_STEP = 16
 _MAX_TASKS = 100_000
+# Fewer queries than this do not repay indexing a shard once more.
+_MIN_BLOCK_ROWS = 256
 
 
 def nearest_neighbours(
@@ -31,7 +33,7 @@ def nearest_neighbours(
     recall: float = 0.95,
     n_projections: int = 128,
     shard_rows: int = 16_384,
-    block_rows: int = 1_024,
+    block_rows: int = 16_384,
 ) -> DataFrame:
     """`query_id, rank, vec_id, score`: each query's `k` nearest `vectors` by inner product, nearest first.
 
@@ -39,8 +41,9 @@ def nearest_neighbours(
     the least, whatever the data; scores are exact, in double precision, and ties go to the smaller id. A query is
     not its own neighbour, and gets all other vectors if there are fewer than `k`.
 
-    All vectors are indexed, in shards of about `shard_rows`, and every block of about `block_rows` queries is run
-    against every shard. Both are dealt by id, so many copies of one vector spread evenly.
+    All vectors are indexed, in shards of about `shard_rows`, and every block of up to about `block_rows` queries is
+    run against every shard. Both are dealt by id, so many copies of one vector spread evenly. The blocks do not
+    change the result.
 
     Rows take no part if their id is null, or their vector is null, zero or has a null or non-finite component.
     An id that is repeated counts once, with its greatest vector. Vectors of different lengths are never
@@ -49,7 +52,8 @@ def nearest_neighbours(
     if k < 1 or not 0 < recall < 1 or not 0 < n_projections < 256:
         raise ValueError("k must be positive, recall between 0 and 1, and n_projections from 1 to 255")
     (vectors, n_vectors), (queries, n_queries) = (materialize_counting(_usable(rows)) for rows in (vectors, queries))
-    n_shards, n_blocks = -(-n_vectors // shard_rows) or 1, -(-n_queries // block_rows) or 1
+    n_shards = -(-n_vectors // shard_rows) or 1
+    n_blocks = count_blocks(n_queries, block_rows, n_shards, vectors.sparkSession.sparkContext.defaultParallelism)
     n_cells = n_shards * n_blocks
     shard, block = (F.pmod(F.xxhash64("vec_id"), F.lit(count)) for count in (n_shards, n_blocks))
     in_shard = F.sequence(shard * n_blocks, shard * n_blocks + n_blocks - 1)
@@ -66,6 +70,11 @@ def nearest_neighbours(
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def count_blocks(n_queries: int, block_rows: int, n_shards: int, n_cores: int) -> int:
+    """Each block has all vectors shuffled and indexed again, so blocks are kept full unless that leaves cores idle."""
+    return max(-(-n_queries // block_rows), min(-(-2 * n_cores // n_shards), n_queries // _MIN_BLOCK_ROWS), 1)
+
+
 class CollisionIndex:
     """An index for the largest inner products among non-zero `vectors`, one per row.
 

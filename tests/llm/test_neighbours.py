@@ -57,6 +57,12 @@ def test_shards_and_blocks_are_merged_and_ties_among_copies_go_to_the_smaller_id
     lists = found.toPandas().sort_values("rank").groupby("query_id").vec_id.agg(list)
     is_exact = np.array([lists[query] == true_neighbours(matrix, query, 5).tolist() for query in range(60)])
     assert is_exact[::3].all() and is_exact.mean() >= 0.9
+    assert_rows(neighbours.nearest_neighbours(vectors, vectors.where("vec_id < 60"), 5, shard_rows=200), rows_of(found))
+
+
+@pytest.mark.parametrize("n_queries, n_shards, n_blocks", [(0, 1, 1), (100, 1, 1), (2_500, 4, 4), (150_000, 184, 10)])
+def test_blocks_are_full_unless_cores_would_be_idle(n_queries, n_shards, n_blocks):
+    assert neighbours.count_blocks(n_queries, 16_384, n_shards, n_cores=8) == n_blocks
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
