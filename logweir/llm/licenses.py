@@ -1,7 +1,8 @@
 """Finding licence notices by conditional compression, and confirming them word by word.
 
-A passage that holds a notice compresses much better with that notice as the dictionary. This ranks all templates
-cheaply, however the passage is wrapped or edited, and only the winners are aligned with it.
+A passage that holds a notice compresses much better with that notice as the dictionary. This orders the templates
+cheaply, however the passage is wrapped or edited, but rules none out: a short notice saves too few bytes for that.
+A template goes unaligned only if the passage holds too few of its words for it to qualify, or to beat a notice found.
 """
 
 from __future__ import annotations
@@ -34,8 +35,6 @@ _DECISIVE = re.compile(
 )
 # A block reaches this many characters beyond its cues.
 _MARGIN = 300
-# A template competes if it saves this share of what it saves on its own text, and so many of them are aligned.
-_MIN_SAVING, _WINNERS = 0.4, 8
 
 
 class Finding(NamedTuple):
@@ -87,7 +86,9 @@ class Scanner:
         self._stride = 2 * max((len(template.text) for template in templates), default=0) + _MARGIN
         self._unaided = _compressor(bytes(8))
         self._compressors = [_compressor(_as_bytes(words)) for words in self._wordings]
-        self._own_savings = np.array([self.savings(words)[number] for number, words in enumerate(self._wordings)])
+        self._codes = {word: code for code, word in enumerate(set().union(*self._wordings))}
+        self._lengths = np.array([len(words) for words in self._wordings])
+        self._uses = np.reshape([self._count(words) for words in self._wordings], (len(templates), len(self._codes)))
 
     def scan(self, text: str) -> list[Finding]:
         """The notices of a text, in its order."""
@@ -105,6 +106,11 @@ class Scanner:
         sizes = [len(compressor.compress(block)) for compressor in self._compressors]
         return len(self._unaided.compress(block)) - np.array(sizes)
 
+    def _count(self, words: list[str]) -> np.ndarray:
+        """How often each word of the templates occurs in `words`."""
+        codes = np.array([self._codes[word] for word in words if word in self._codes], int)
+        return np.bincount(codes, minlength=len(self._codes))
+
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The stretches around cues. Long ones overlap so far that any notice lies wholly within one."""
         stretches: list[list[int]] = []
@@ -122,17 +128,20 @@ class Scanner:
             return
         matches = list(_WORD.finditer(text, start, end))
         words = [match[0].lower() for match in matches]
-        savings = self.savings(words)
-        contenders = np.flatnonzero(savings >= _MIN_SAVING * self._own_savings)
-        ranking = contenders[np.argsort(-savings[contenders], kind="stable")].tolist()
-        for first in range(0, len(ranking), _WINNERS):
-            winners = ranking[first : first + _WINNERS]
-            aligned = [self._confirm(winner, int(savings[winner]), words, matches) for winner in winners]
-            if best := min(filter(None, aligned), default=None):
-                yield best
-                yield from self._examine(text, start, best[1].start)
-                yield from self._examine(text, best[1].end, end)
-                return
+        # No alignment agrees in more words than the block holds, which bounds both its similarity and its rank.
+        held = np.minimum(self._uses, self._count(words)).sum(axis=1)
+        contenders = np.flatnonzero((held > 0) & (held / self._lengths >= self._min_similarity))
+        if not len(contenders):
+            return
+        savings, least_ranks, best = self.savings(words), self._lengths - 2 * held, None
+        for template in contenders[np.argsort(-savings[contenders], kind="stable")].tolist():
+            if best is None or least_ranks[template] <= best[0]:
+                aligned = self._confirm(template, int(savings[template]), words, matches)
+                best = min(filter(None, (best, aligned)), default=None)
+        if best:
+            yield best
+            yield from self._examine(text, start, best[1].start)
+            yield from self._examine(text, best[1].end, end)
 
     def _confirm(
         self, template: int, saved: int, words: list[str], matches: list[re.Match]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +51,15 @@ def test_harmless_edits_are_listed_and_decisive_ones_withhold_confirmation(scan)
     assert not denied.confirmed
 
 
+def test_a_one_line_notice_is_found_however_few_bytes_its_template_saves(scan):
+    dice = random.Random(3)
+    for _ in range(100):
+        before, after = prose(dice, 60), prose(dice, 60)
+        for line, name in STATEMENTS.items():
+            text = f"{before} The seats under the roof are all reserved. {line} {after}"
+            assert [(finding.license, finding.confirmed) for finding in scan(text)] == [(name, True)]
+
+
 def test_talk_about_licences_is_no_notice(scan):
     assert scan("She lost her driving license under the old rules, and her copyright claim needed permission.") == []
 
@@ -78,3 +89,16 @@ def test_the_sample_documents_state_the_licences_that_a_plain_search_finds(spark
     expected = {doc_id: sorted(name for line, name in STATEMENTS.items() if line in text) for doc_id, text in texts}
     assert any(expected.values())
     assert dict(rows_of(plans.license_findings(spark, sample_dir).select("doc_id", "licenses"))) == expected
+
+
+def test_no_notice_is_lost_in_the_large_sample_or_at_any_place_in_its_prose(scan, large_dir):
+    def stated(text):
+        return sorted({finding.license for finding in scan(text) if finding.confirmed})
+
+    texts = pq.read_table(f"{large_dir}/documents.parquet")["text"].drop_null().to_pylist()
+    for text in texts:
+        assert stated(text) == sorted(name for line, name in STATEMENTS.items() if line in text)
+    for text in [text for text in texts if len(text) >= 800 and not re.search(CUES, text, re.I)][::50]:
+        for place in (0, text.rfind(" ", 0, len(text) // 2) + 1, len(text)):
+            for line, name in STATEMENTS.items():
+                assert stated(f"{text[:place]} {line} {text[place:]}") == [name]
