@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import count, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,6 +20,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logweir.llm.batches import SLICE_BYTES, small_batches, whole_text
+from logweir.operators.ordered import running
+from logweir.scratch import materialize
 
 FORMATTED = (
     "conv_id BIGINT, block BIGINT, part BIGINT, formatted STRING, rewrites_history BOOLEAN, turns ARRAY<STRUCT<"
@@ -42,12 +45,32 @@ class Span(NamedTuple):
     content_end: int
 
 
+class _Part(NamedTuple):
+    """The messages of one output row, whose `key` is `conv_id, block, part`."""
+
+    key: tuple
+    messages: list[Message]
+
+
 Template = Callable[[Sequence[Message]], str]
 
 
-def render_tagged(messages: Sequence[Message]) -> str:
-    """The default template. No role or text can forge a marker, since `<` is escaped in them."""
-    return "".join(f"<turn><role>{escape(role)}</role>{escape(text)}</turn>\n" for role, text in messages)
+@dataclass(frozen=True)
+class TurnByTurn:
+    """A template that renders each message by itself, so that no turn can change how another one looks."""
+
+    render: Callable[[Message], str]
+
+    def __call__(self, messages: Sequence[Message]) -> str:
+        return "".join(map(self.render, messages))
+
+
+def _tagged(message: Message) -> str:
+    return f"<turn><role>{escape(message.role)}</role>{escape(message.text)}</turn>\n"
+
+
+# The default template. No role or text can forge a marker, since `<` is escaped in them.
+render_tagged = TurnByTurn(_tagged)
 
 
 def parse_tagged(formatted: str) -> list[Message]:
@@ -76,30 +99,35 @@ def format_conversations(
     `rewrites_history`, a model would see other text when it writes a turn than this example shows it; the spans
     still refer to `formatted`.
 
-    A conversation usually is one row. Turns numbered from `max_turns` on fall in further blocks of that size,
-    which are formatted in parallel as examples of their own, and a block with more rows than that has further
-    parts. Nothing is left out, and `block, part` is their order.
+    A conversation of up to `max_turns` turns is one row, however they are numbered. A longer one is cut by position
+    into blocks of that size. Turns with the same number share a block, which has further parts if they overfill it.
+    Joined in the order of `block, part`, the rows are the template's output for the whole conversation, and
+    `rewrites_history` speaks of the whole too. If the template moves texts out of their order, it stays one row.
 
-    A null role or text is empty. Turns without a number come last, in a null block. Those with the same number
-    are all kept, ordered by role and text. Null ids form one conversation, and other columns are ignored.
+    The blocks of a `TurnByTurn` template are formatted in parallel. Any other template must see every beginning of
+    the conversation, which takes one task and time with the square of the conversation's length.
+
+    A null role or text is empty. Turns without a number come last. Those with the same number are all kept, ordered
+    by role and text. Null ids form one conversation, and other columns are ignored.
     """
     schema = to_arrow_schema(StructType.fromDDL(FORMATTED))
+    in_parallel = isinstance(template, TurnByTurn)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for key, messages in _parts(batches, max_turns):
-            formatted, spans, rewrites_history = locate_turns(template, messages)
-            located = [(role, *span, role in loss_roles) for (role, _), span in zip(messages, spans, strict=True)]
-            rows.append(dict(zip(schema.names, (*key, formatted, rewrites_history, located), strict=True)))
-            if (size := size + len(formatted)) >= SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, size = [], 0
+        for _, parts in groupby(_parts(batches, max_turns), lambda part: part.key if in_parallel else part.key[0]):
+            for row in _format_together(template, list(parts), loss_roles):
+                rows.append(dict(zip(schema.names, row, strict=True)))
+                if (size := size + len(rows[-1]["formatted"])) >= SLICE_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows, schema)
+                    rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    block = F.floor(F.col("turn") / max_turns).alias("block")
     texts = (whole_text(name).alias(name) for name in Message._fields)
-    blocks = turns.select(F.col("conv_id").cast("long"), block, "turn", *texts).repartition("conv_id", "block")
-    return blocks.sortWithinPartitions(*blocks.columns).mapInArrow(render, FORMATTED)
+    blocks = _with_blocks(turns.select(F.col("conv_id").cast("long"), "turn", *texts), max_turns)
+    dealt = blocks.repartition("conv_id", "block") if in_parallel else blocks.repartition("conv_id")
+    in_order = dealt.sortWithinPartitions("conv_id", "block", F.asc_nulls_last("turn"), *Message._fields)
+    return in_order.mapInArrow(render, FORMATTED)
 
 
 def locate_turns(template: Template, messages: Sequence[Message]) -> tuple[str, list[Span], bool]:
@@ -149,9 +177,33 @@ def _common_start(one: str, other: str) -> int:
     return low
 
 
-def _parts(batches: Iterator[pa.RecordBatch], max_turns: int) -> Iterator[tuple[tuple, list[Message]]]:
+def _with_blocks(turns: DataFrame, max_turns: int) -> DataFrame:
+    """Add `block`, from how many turns of the conversation have a lower number. Counting them shuffles no text."""
+    is_last, place = F.isnull("turn").alias("is_last"), F.struct("conv_id", "turn").alias("place")
+    order, stretch = F.struct(is_last, "turn"), F.struct(is_last, F.floor(F.col("turn") / max_turns).alias("stretch"))
+    counted = running(turns.groupBy("conv_id", "turn").count(), ["conv_id"], order, stretch, "count", F.sum, "so_far")
+    block = F.floor((F.col("so_far") - F.col("count")) / max_turns).alias("block")
+    later = materialize(counted.select(place, block).where("block > 0"))
+    return turns.select("*", place).join(later, "place", "left").drop("place").fillna(0, "block")
+
+
+def _format_together(template: Template, parts: list[_Part], loss_roles: Collection[str]) -> Iterator[tuple]:
+    """Render consecutive parts as one conversation, and give each its stretch of the output as a row of `FORMATTED`."""
+    messages = [message for part in parts for message in part.messages]
+    formatted, spans, rewrites_history = locate_turns(template, messages)
+    if any(span.content_start < span.start for span in spans):
+        parts = [_Part(parts[0].key, messages)]
+    remaining = zip(messages, spans, strict=True)
+    for part in parts:
+        own = list(islice(remaining, len(part.messages)))
+        start, end = own[0][1].start, own[-1][1].end
+        located = [(role, *(edge - start for edge in span), role in loss_roles) for (role, _), span in own]
+        yield *part.key, formatted[start:end], rewrites_history, located
+
+
+def _parts(batches: Iterator[pa.RecordBatch], max_turns: int) -> Iterator[_Part]:
     rows = (row for batch in small_batches(batches) for row in batch.to_pylist())
     for key, block in groupby(rows, itemgetter("conv_id", "block")):
         messages, numbers = (Message(row["role"], row["text"]) for row in block), count()
         while part := list(islice(messages, max_turns)):
-            yield (*key, next(numbers)), part
+            yield _Part((*key, next(numbers)), part)

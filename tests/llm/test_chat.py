@@ -61,6 +61,28 @@ def test_a_template_that_rewrites_history_is_detected_where_it_does(spark):
     assert "".join(long.formatted[turn.start : turn.end] for turn in long.turns) == long.formatted
 
 
+def test_long_and_sparsely_numbered_conversations_are_formatted_as_a_whole(spark):
+    numbers = {1: range(300), 2: [-1, 0, 1000, 2000, None], None: [*range(0, 12_800, 100), None]}
+    rows = [(conv_id, turn, "user", f"text {turn}") for conv_id, turns in numbers.items() for turn in turns]
+    for template in (numbered, chat.render_tagged):
+        formatted = chat.format_conversations(spark.createDataFrame(rows, TURNS), template).collect()
+        for conv_id, sizes in {1: [128, 128, 44], 2: [5], None: [128, 1]}.items():
+            own = sorted((row for row in formatted if row.conv_id == conv_id), key=lambda row: (row.block, row.part))
+            said = [f"text {turn}" for turn in numbers[conv_id]]
+            assert "".join(row.formatted for row in own) == template([Message("user", text) for text in said])
+            assert [text for row in own for text in contents(row.formatted, row.turns)] == said
+            assert [(len(row.turns), row.rewrites_history) for row in own] == [(size, False) for size in sizes]
+
+
+def test_history_that_is_rewritten_or_reordered_across_blocks_is_detected(spark):
+    turns = spark.createDataFrame([(1, 0, "assistant", "hmm|hello"), (1, 1, "user", "bye")], TURNS)
+    rows = sorted(chat.format_conversations(turns, forgetful, max_turns=1).collect())
+    assert [contents(row.formatted, row.turns) for row in rows] == [["hello"], ["bye"]]
+    assert all(row.rewrites_history for row in rows)
+    (row,) = chat.format_conversations(turns, lambda said: chat.render_tagged(said[::-1]), max_turns=1).collect()
+    assert row.rewrites_history and contents(row.formatted, row.turns) == ["hmm|hello", "bye"]
+
+
 def test_odd_and_endless_conversations_are_read_back_whole_and_in_order(spark):
     endless = [(1, turn, ("user", "assistant")[turn % 2], f"<{turn}>") for turn in range(-5, 700)]
     tied = [(2, 0, "assistant", "again")] * 300 + [(2, 0, "user", "a"), (2, 0, "user", "b")]
