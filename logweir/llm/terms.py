@@ -57,11 +57,12 @@ class TermCounts(NamedTuple):
         return weights / np.repeat(np.where(lengths > 0, lengths, 1), np.diff(self.offsets))
 
 
-def telling_terms(examples: DataFrame, n_marked: int, n_others: int, max_terms: int, min_lift: float) -> pa.Array:
-    """The terms most typical of the `examples` whose `label` is true, strongest first.
+def telling_terms(examples: DataFrame, n_marked: int, n_others: int, min_lift: float) -> pa.Array:
+    """All terms that are typical of the `examples` whose `label` is true, strongest first.
 
     Those must hold a term `min_lift` times as often as the others, and beyond chance by the G-test. More examples
-    bring more terms to test, so the level demanded rises with them: p is about 1 / (40 * examples).
+    bring more terms to test, so the level demanded rises with them: p is about 1 / (40 * examples). A term is left out
+    only if a stronger stem takes all its words, so that it would never be counted.
     """
     holders, total = _holders_by_label(examples), n_marked + n_others
     marked, others = F.least("marked", F.lit(n_marked)), F.least("others", F.lit(n_others))
@@ -69,8 +70,9 @@ def telling_terms(examples: DataFrame, n_marked: int, n_others: int, max_terms:
     margins = _sum_n_log_n(marked + others, total - marked - others, F.lit(n_marked), F.lit(n_others))
     typical = holders.where(marked * n_others >= min_lift * others * n_marked)
     telling = typical.withColumn("g", F.round(2 * (cells - margins), 6)).where(F.col("g") >= 2 * math.log1p(total) + 4)
-    strongest = telling.orderBy(F.desc("g"), F.length("term").desc(), "term").limit(max_terms)
-    return pa.array([row.term for row in strongest.collect()], pa.string())
+    terms = telling.select("g", F.length("term").alias("length"), "term").toArrow()
+    ranked = terms.sort_by([("g", "descending"), ("length", "descending"), ("term", "ascending")])
+    return _unshadowed(ranked["term"].combine_chunks())
 
 
 def inverse_document_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
@@ -101,6 +103,13 @@ def _forms(words: pa.Array) -> Iterator[pa.Array]:
         yield pc.binary_join_element_wise(pc.utf8_slice_codeunits(long_enough, 0, length), "*", "")
 
 
+def _unshadowed(terms: pa.Array) -> pa.Array:
+    """The terms that do not begin with an earlier stem, in their order."""
+    _, *stems = _forms(pc.utf8_rtrim(terms, "*"))
+    first_stems = pc.min_element_wise(*(pc.index_in(stem, value_set=terms) for stem in stems))
+    return terms.filter(first_stems.fill_null(len(terms)).to_numpy() >= np.arange(len(terms)))
+
+
 def _holders_by_label(examples: DataFrame) -> DataFrame:
     """`term, marked, others`: how many examples with a true and with a false label hold a word or stem."""
 

@@ -78,14 +78,13 @@ def fit_toxicity(
     label: str = "toxic",
     k: int = 15,
     max_examples: int = 50_000,
-    max_terms: int = 2_000,
     min_lift: float = 4.0,
 ) -> ToxicityModel:
     """Fit a model in which the `k` nearest examples vote; `labels` has `doc_id` and the column `label`.
 
     The examples are drawn from at most `max_examples` labelled ids, and copies and most near copies among them
-    count once for each label. `max_terms` and `min_lift` are those of `telling_terms`; with the bound on examples,
-    they fix the model's size. Document frequencies are counted over all `documents`. Votes are calibrated by
+    count once for each label. `min_lift` is that of `telling_terms`; the terms come from the examples, which so
+    bound the model's size. Document frequencies are counted over all `documents`. Votes are calibrated by
     Platt scaling, each example being judged by the others.
 
     Null ids and labels are ignored, and a repeated id is one example. If no term qualifies, as with no labels or
@@ -93,7 +92,7 @@ def fit_toxicity(
     """
     with temporary_space(documents.sparkSession):
         examples, n_toxic, n_clean = _distinct_examples(labelled_texts(documents, labels, label, max_examples))
-        vocabulary = telling_terms(examples, n_toxic, n_clean, max_terms, min_lift)
+        vocabulary = telling_terms(examples, n_toxic, n_clean, min_lift)
         idf = inverse_document_frequencies(documents, vocabulary)
         vectors = materialize(_vectors(examples, vocabulary, idf))
         return _calibrated(_indexed(vectors, vocabulary, idf, k), vectors)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +77,23 @@ def test_only_telling_terms_are_used_and_their_frequencies_cover_all_documents(m
     assert len(set(model.example_ids)) == len(model.example_ids) == 61
 
 
+def test_a_rare_insult_is_learned_behind_thousands_of_stronger_terms(spark):
+    dice = random.Random(4)
+    common = sorted({"".join(dice.choices("cfhjqwy", k=8)) for _ in range(2_100)})
+    toxic = [" ".join(dice.sample(common, len(common))) for _ in range(30)]
+    toxic += [f"{prose(dice, 60)} snarf" for _ in range(15)]
+    rows = list(enumerate([*toxic, *(prose(dice, 60) for _ in range(60))]))
+    labels = spark.createDataFrame([(number, int(number < len(toxic))) for number, _ in rows], LABELS)
+    model = toxicity.fit_toxicity(documents(spark, rows), labels)
+    scored = model.score_texts(pa.array(["What a snarf", *common]))
+    assert scored["score"][0] > 0.9 and all(scored["terms"])
+
+
+def test_no_term_is_kept_whose_words_a_stronger_stem_takes(model):
+    for stronger, weaker in combinations(model.vocabulary.to_pylist(), 2):
+        assert not (stronger.endswith("*") and weaker.startswith(stronger[:-1]))
+
+
 def test_unlabelled_texts_are_judged_right_with_evidence(spark, model, texts):
     for row in toxicity.score_toxicity(documents(spark, enumerate(texts[:100])), model).collect():
         if row.doc_id % 5:
