@@ -18,8 +18,9 @@ from logweir.functions.times import MINUTE, time_slot
 from logweir.learning.templates import mine_templates
 from logweir.operators.filters import with_values
 from logweir.operators.graphs import connected_components
+from logweir.operators.joins import Lookup
 from logweir.operators.ordered import chain_slots
-from logweir.scratch import materialize, materialize_summing
+from logweir.scratch import materialize, materialize_summing, tight_compression
 
 SLOT_SECONDS = 5 * MINUTE
 # The longest pause within an episode, and the longest that a cause can precede a burst.
@@ -31,6 +32,7 @@ MIN_BURST_HOSTS = 2
 _CELL = ["template_id", "slot"]
 
 
+@tight_compression()
 def group_incidents(history: DataFrame, by_service: bool = False) -> DataFrame:
     """One row per incident and episode in it, with `is_first_cause` set on the incident's earliest.
 
@@ -42,11 +44,11 @@ def group_incidents(history: DataFrame, by_service: bool = False) -> DataFrame:
     if by_service:
         rows = rows.withColumn("template_id", F.xxhash64("template_id", "ident"))
     sightings = materialize(_sightings(rows))
-    slots = materialize(_unusual_slots(sightings))
-    episodes = materialize(_episodes(sightings.join(slots, _CELL)))
-    links = _learned_links(slots.join(episodes.select("episode", "kind", "is_burst"), "episode"))
-    faults = connected_components(links).select("node", "component").toDF("kind", "fault")
-    timed = episodes.join(faults, "kind").withColumn("start", F.col("first.time_stamp"))
+    slots = _with_kinds(materialize(_unusual_slots(sightings)), sightings)
+    faults = connected_components(_learned_links(slots)).select("node", "component").toDF("kind", "fault")
+    # Most episodes belong to no fault, so only the others are described.
+    faulty = slots.join(faults, "kind").select(*_CELL, "episode", "fault", "is_burst", "surprise")
+    timed = _episodes(_sightings_in(faulty, sightings)).withColumn("start", F.col("first.time_stamp"))
     chained = chain_slots(timed, ["fault"], "start", "last_seen", GAP_SECONDS)
     members = materialize(chained.withColumn("incident_id", F.xxhash64("fault", "session_start")))
     extents = members.groupBy("incident_id").agg(
@@ -80,7 +82,10 @@ def _sightings(rows: DataFrame) -> DataFrame:
 
 
 def _unusual_slots(sightings: DataFrame) -> DataFrame:
-    """The slots in which a template is unusual, with their `surprise`, `episode` and its number of `usual_slots`."""
+    """The slots in which a template is unusual, with their `surprise`, `episode` and its number of `usual_slots`.
+
+    An episode `is_strong` if it is unlikely enough for a burst.
+    """
     cells = sightings.groupBy(_CELL).agg(
         F.sum(F.sqrt("rows")).alias("activity"), F.min("time_stamp").alias("start"), F.max("last_seen").alias("end")
     )
@@ -94,11 +99,25 @@ def _unusual_slots(sightings: DataFrame) -> DataFrame:
     scored = scored.withColumn("usual_slots", F.count_if(~is_unusual).over(Window.partitionBy("template_id")))
     chained = chain_slots(scored.where(is_unusual), ["template_id"], "start", "end", GAP_SECONDS)
     episode = F.xxhash64("template_id", "session_start").alias("episode")
-    return chained.select(*_CELL, "surprise", "usual_slots", episode)
+    peak = F.max("surprise").over(Window.partitionBy("template_id", "session_start"))
+    return chained.select(*_CELL, "surprise", "usual_slots", episode, (peak >= BURST).alias("is_strong"))
+
+
+def _sightings_in(slots: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The `sightings` in the given slots of their templates, with the columns of both."""
+    return Lookup.store(slots).join_stored(sightings, _CELL, "inner")
+
+
+def _with_kinds(slots: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Add whether a slot's episode `is_burst`, and its `kind`. Only the hosts of strong episodes need counting."""
+    strong = _sightings_in(slots.where("is_strong").select(*_CELL, "episode"), sightings)
+    spread = strong.groupBy("episode").agg((F.count_distinct("host") >= MIN_BURST_HOSTS).alias("is_burst"))
+    marked = Lookup.store(spread.where("is_burst")).join_stored(slots, ["episode"]).fillna(False, "is_burst")
+    return marked.withColumn("kind", F.xxhash64("template_id", "is_burst"))
 
 
 def _episodes(sightings: DataFrame) -> DataFrame:
-    episodes = sightings.groupBy("episode", "template_id", "template").agg(
+    return sightings.groupBy("episode", "fault", "is_burst", "template").agg(
         F.min(F.struct("time_stamp", "host", "ident")).alias("first"),
         F.max("last_seen").alias("last_seen"),
         F.sum("rows").alias("row_count"),
@@ -106,8 +125,6 @@ def _episodes(sightings: DataFrame) -> DataFrame:
         F.count_distinct("ident").alias("service_count"),
         F.max("surprise").alias("surprise"),
     )
-    is_burst = (F.col("surprise") >= BURST) & (F.col("host_count") >= MIN_BURST_HOSTS)
-    return episodes.withColumns({"is_burst": is_burst, "kind": F.xxhash64("template_id", is_burst)})
 
 
 def _learned_links(slots: DataFrame) -> DataFrame:

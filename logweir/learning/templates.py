@@ -12,15 +12,15 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.text import WILDCARD
-from logweir.learning.wordings import group_by_wording
+from logweir.learning.wordings import group_by_wording, words_of_text
 from logweir.operators.filters import with_values
 from logweir.operators.joins import Lookup
 from logweir.operators.rows import is_error_row
-from logweir.scratch import keeps_only_its_result, materialize
+from logweir.scratch import keeps_only_its_result, materialize, tight_compression
 
 REJECTED_PAYLOAD, NO_MESSAGE = "<rejected payload>", "<no message>"
 # Stands for one or more closing words, where the wildcard stands for exactly one.
@@ -56,20 +56,28 @@ class Templates:
 
         Only distinct messages are matched, and the rows then look theirs up by its hash.
         """
-        messages = _with_words(_by_opening(history.select("message").distinct()), self._lookup("_length", "_opening"))
-        offered = self._lookup("_pattern", "_item").join(_with_items(messages, "_words"), ["_item"], "inner")
-        agreeing = F.zip_with("_pattern", "_words", lambda fixed, word: fixed.isNull() | (fixed == word))
-        spelled = F.array_join("_pattern", " ", WILDCARD)
-        open_ended = F.when(F.col("_length").isNotNull(), F.regexp_replace(spelled, _CLOSING_WILDCARDS, f" {REST}"))
-        ranked = F.struct(F.size(F.array_compact("_pattern")), F.coalesce(open_ended, spelled).alias("template"))
-        fits = offered.where(F.array_min(agreeing)).groupBy(F.xxhash64("message").alias("_message"))
-        best = Lookup.store(fits.agg(F.max(ranked)["template"].alias("template")))
-
-        rows = best.join(history.withColumn("_message", F.xxhash64("message")), ["_message"])
-        learned = F.coalesce("template", "message", F.lit(NO_MESSAGE))
+        best = Lookup.store(self._best_fits(with_values(history, "message").select("message").distinct()))
+        rows = best.join_stored(history.withColumn("_message", F.xxhash64("message")), ["_message"])
+        learned = F.coalesce("template", F.lit(NO_MESSAGE))
         named = rows.withColumn("template", F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned))
         return named.select(*history.columns, F.xxhash64("template").alias("template_id"), "template")
 
+    def _best_fits(self, messages: DataFrame) -> DataFrame:
+        """The `template` of each distinct message, by its hash `_message`."""
+        texts = _with_length(messages.withColumn("text", _single_spaced()), self._lookup("_length", "_opening"))
+        # The null item meets no pattern, and keeps a message that fits none.
+        items = F.explode(F.array_append(_items(words_of_text()), F.lit(None).cast("bigint"))).alias("_item")
+        offered = self._lookup("_pattern", "_item").join_stored(texts.select("*", items).drop("text"), ["_item"])
+        offered = offered.withColumn("text", _single_spaced())
+        agreeing = F.zip_with("_pattern", words_of_text(), lambda fixed, word: fixed.isNull() | (fixed == word))
+        fits = offered.where(F.when(F.isnull("_pattern"), F.isnull("_item")).otherwise(F.array_min(agreeing)))
+        spelled = F.array_join("_pattern", " ", WILDCARD)
+        open_ended = F.when(F.col("_length").isNotNull(), F.regexp_replace(spelled, _CLOSING_WILDCARDS, f" {REST}"))
+        template = F.coalesce(open_ended, spelled, "message").alias("template")
+        ranked = F.struct(F.array_size(F.array_compact("_pattern")), template)
+        best = fits.select("message", ranked.alias("ranked")).groupBy("message").agg(F.max("ranked").alias("ranked"))
+        return best.select(F.xxhash64("message").alias("_message"), "ranked.template")
+
     def _lookup(self, kind: str, key: str) -> Lookup:
         return Lookup.measure(with_values(self.rules, kind).select(key, kind))
 
@@ -80,53 +88,59 @@ def mine_templates(history: DataFrame) -> DataFrame:
 
 
 @keeps_only_its_result
+@tight_compression()
 def _learned_rules(rows: DataFrame) -> DataFrame:
-    messages = _by_opening(materialize(rows.groupBy("message").agg(F.count("*").alias("rows"))))
-    lengths = Lookup.store(_usual_lengths(messages))
-    distinct = _with_words(messages, lengths).groupBy(F.col("_words").alias("words")).agg(F.sum("rows").alias("rows"))
-    patterns = materialize(_patterns(materialize(group_by_wording(materialize(distinct)))))
-    items = _with_items(patterns, "_pattern")
-    shared = Lookup.store(items.groupBy("_item").count()).join(items, ["_item"])
+    texts = rows.groupBy(_single_spaced().alias("text")).agg(F.count("*").alias("rows"))
+    # In this order similar texts lie together, so they compress well whenever they are stored again.
+    texts = materialize(texts.sortWithinPartitions("text"))
+    lengths = Lookup.store(_usual_lengths(_by_opening(texts)))
+    worded = group_by_wording(_with_length(texts, lengths).select("text", "length", "rows"))
+    patterns = materialize(_patterns(materialize(worded))).withColumn("length", F.size("_pattern"))
+    items = patterns.select("_pattern", F.explode(_items(F.col("_pattern"))).alias("_item"))
+    shared = Lookup.store(items.groupBy("_item").count()).join_stored(items, ["_item"])
     filed = shared.groupBy("_pattern").agg(F.min(F.struct("count", "_item"))["_item"].alias("_item"))
     return filed.unionByName(lengths.table, allowMissingColumns=True)
 
 
-def _by_opening(rows: DataFrame) -> DataFrame:
-    """Add `_words`, and a number for their `_opening`."""
-    split = rows.withColumn("_words", F.array_remove(F.split("message", " "), ""))
-    return split.withColumn("_opening", F.xxhash64(F.slice("_words", 1, OPENING_WORDS)))
+def _single_spaced() -> Column:
+    """The words of a `message`, with one space between them."""
+    return F.array_join(F.array_remove(F.split("message", " "), ""), " ")
+
+
+def _by_opening(texts: DataFrame) -> DataFrame:
+    """Add the `length` of each `text` in words, and a number for its `_opening`."""
+    words = F.array_remove(F.split("text", " "), "")
+    return texts.withColumns({"length": F.size(words), "_opening": F.xxhash64(F.slice(words, 1, OPENING_WORDS))})
 
 
 def _usual_lengths(messages: DataFrame) -> DataFrame:
     """Each open-ended `_opening`, with its greatest usual word count as `_length`."""
-    lengths = messages.groupBy("_opening", F.size("_words").alias("length")).agg(F.sum("rows").alias("rows"))
+    lengths = messages.groupBy("_opening", "length").agg(F.sum("rows").alias("rows"))
     is_usual = USUAL_LENGTH_ONE_IN * F.col("rows") >= F.max("rows").over(Window.partitionBy("_opening"))
     openings = lengths.withColumn("usual", F.when(is_usual, F.col("length"))).groupBy("_opening")
     measured = openings.agg(F.count("*").alias("lengths"), F.max("usual").alias("_length"))
     return measured.where(F.col("lengths") >= OPEN_ENDED_LENGTHS).drop("lengths")
 
 
-def _with_words(rows: DataFrame, lengths: Lookup) -> DataFrame:
-    """Join the `_words` from their opening's `_length` on into one."""
-    length, count = F.col("_length"), F.array_size("_words")
-    rest = F.array_join(F.slice("_words", length, count), " ")
-    words = F.when(count > length, F.array_append(F.slice("_words", 1, length - 1), rest)).otherwise(F.col("_words"))
-    return lengths.join(rows, ["_opening"]).withColumn("_words", words)
+def _with_length(texts: DataFrame, lengths: Lookup) -> DataFrame:
+    """Add the `length` of each `text`, in which the words from its opening's `_length` on count as one."""
+    return lengths.join_stored(_by_opening(texts), ["_opening"]).withColumn("length", F.least("length", "_length"))
 
 
-def _with_items(rows: DataFrame, words: str) -> DataFrame:
-    """One row for each of the `words` that is not null, with a hash of it, its position and their count as `_item`."""
-    items = F.transform(words, lambda word, at: F.when(word.isNotNull(), F.xxhash64(F.size(words), at, word)))
-    return rows.withColumn("_item", F.explode(F.array_compact(items)))
+def _items(words: Column) -> Column:
+    """For each of the `words` that is not null, a hash of it, its position and their count, `length`."""
+    items = F.transform(words, lambda word, at: F.when(word.isNotNull(), F.xxhash64("length", at, word)))
+    return F.array_compact(items)
 
 
 def _patterns(messages: DataFrame) -> DataFrame:
     """The distinct `_pattern`s of messages that have a `wording`, apart from those that stand for a single row."""
-    placed = messages.select("wording", "rows", F.posexplode("words").alias("position", "word"))
+    placed = messages.select("wording", "rows", F.posexplode(words_of_text()).alias("position", "word"))
     values = placed.groupBy("wording", "position", "word").agg(F.sum("rows").alias("rows"))
     is_fixed = (F.count("*") == 1) | ((F.count("*") <= MAX_ALTERNATIVES) & (F.min("rows") >= MIN_ROWS))
     positions = values.groupBy("wording", "position").agg(is_fixed.alias("is_fixed"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "is_fixed")))["is_fixed"]
-    masked = Lookup.store(positions.groupBy("wording").agg(in_order.alias("mask"))).join(messages, ["wording"], "inner")
-    pattern = F.zip_with("words", "mask", lambda word, is_kept: F.when(is_kept, word)).alias("_pattern")
+    masks = Lookup.store(positions.groupBy("wording").agg(in_order.alias("mask")))
+    masked = masks.join_stored(messages, ["wording"], "inner")
+    pattern = F.zip_with(words_of_text(), "mask", lambda word, is_kept: F.when(is_kept, word)).alias("_pattern")
     return masked.groupBy(pattern).agg(F.sum("rows").alias("rows")).where("rows > 1").drop("rows")

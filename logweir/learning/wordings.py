@@ -8,6 +8,9 @@ has a fixed word and is no mixture, unless the next split sets a phrase or a maj
 
 Every word of a group can head a subgroup in the same pass, so neither the number of wordings nor their rarity
 matters. Two passes at least halve a group, which bounds their number.
+
+What a split shows is worked out once for each group. A message only carries the `trail` of its groups, and picks the
+next from a short list of its group's commonest words, so the messages of a large group are never shuffled by word.
 """
 
 from __future__ import annotations
@@ -15,68 +18,146 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import Lookup
-from logweir.scratch import materialize_counting
+from logweir.scratch import materialize, materialize_counting
 
 # A phrase is this much less likely by chance, as a natural logarithm, than once in the whole group that was split.
 PHRASE_EVIDENCE = 3.0
+# A group lists up to so many words for each position. Messages without any of those look their words up one by one.
+LISTED_WORDS = 64
 
-_PATH = "array<struct<node: bigint, has_words: boolean, is_phrase: boolean, is_majority: boolean>>"
+_PLACE = ["node", "position", "word"]
 
 
 def group_by_wording(messages: DataFrame) -> DataFrame:
-    """Add a `wording` number to distinct messages, given as their `words` and their number of `rows`."""
-    # Repeats show that a message's words belong together, but a flood must not outweigh its whole group.
-    weight = F.floor(F.log2("rows")) + 1
-    start = {"weight": weight, "node": F.size("words").cast("bigint"), "path": F.array().cast(_PATH)}
-    open_rows = messages.withColumns({**start, "id": F.xxhash64("words"), "above": F.lit(None).cast("array<bigint>")})
-    settled, open_count = [], 1
-    while open_count:
-        stepped, open_count = materialize_counting(_step(_with_holders(open_rows)), ~F.col("is_settled"))
+    """Add a `wording` number to distinct messages, given as their `text`, `length` in words and number of `rows`."""
+    open_rows = messages.withColumns({"trail": F.array().cast("array<bigint>"), "node": F.col("length").cast("bigint")})
+    counts, groups, settled = [], [], []
+    while True:
+        counts.append(Lookup.store(_count_words(open_rows)))
+        groups.append(materialize(_describe_groups(open_rows, counts[-1].table)))
+        stepped, open_count = materialize_counting(_step(open_rows, groups[-1]), ~F.col("is_settled"))
         settled.append(stepped.where("is_settled"))
-        open_rows = stepped.where("NOT is_settled").select(open_rows.columns)
-    return _choose_groups(reduce(DataFrame.union, settled)).select(*messages.columns, "wording")
-
-
-def _with_holders(messages: DataFrame) -> DataFrame:
-    """Add `holders`: the weight of the message's group, and then of its members that have each of the same words."""
-    # All messages share the empty word that is put first, which so counts the group itself.
-    placed = F.posexplode(F.array_prepend("words", "")).alias("position", "word")
-    items = messages.select("id", "node", "weight", placed)
-    items = items.select("id", "weight", "position", F.xxhash64("node", "position", "word").alias("item"))
-    counted = items.groupBy("item").agg(F.sum("weight").alias("shared"), F.count("*").alias("members"))
-    looked_up = Lookup.store(counted.where("members > 1").drop("members")).join(items, ["item"])
-    holders = F.sort_array(F.collect_list(F.struct("position", F.coalesce("shared", "weight").alias("n"))))["n"]
-    return messages.join(looked_up.groupBy("id").agg(holders.alias("holders")), "id")
-
-
-def _step(messages: DataFrame) -> DataFrame:
-    """Note on each message's `path` what its last split has shown, and choose its next group."""
-    size, length = F.col("holders")[0], F.size("words")
-    places = F.slice(F.arrays_zip(F.array_prepend("words", "").alias("word"), "holders", "above"), 2, length)
-    described = messages.withColumn("above", F.coalesce("above", "holders")).withColumn("places", places)
-    described = described.withColumn("fixed", F.filter("places", lambda place: place["holders"] == size))
-    described = described.withColumn("news", F.filter("fixed", lambda place: place["above"] < F.col("above")[0]))
-    is_majority = (2 * size > F.col("above")[0]) & (size > F.col("weight"))
-    step = F.array(F.struct("node", F.size("fixed") > 0, _is_phrase(), is_majority)).cast(_PATH)
-
-    is_settled = (2 * F.size("fixed") > length) | (size == F.col("weight"))
-    numbered = F.transform("places", lambda place, at: F.struct(place["holders"].alias("holders"), at, place["word"]))
-    varying = F.when(~is_settled, F.filter(numbered, lambda place: place["holders"] < size))
-    majorities = F.filter("varying", lambda place: 2 * place["holders"] > size)
-    commonest = F.array_max("varying")
-    chosen = F.when(2 * commonest["holders"] > size, majorities).otherwise(F.array(commonest))
-    moved = {"path": F.concat("path", step), "node": F.xxhash64("node", chosen), "above": F.col("holders")}
-    stepped = described.withColumn("varying", varying).withColumns({**moved, "is_settled": is_settled})
-    return stepped.drop("holders", "places", "fixed", "news", "varying")
+        if not open_count:
+            break
+        open_rows = _place_strays(stepped.where("NOT is_settled"), counts[-1]).select(open_rows.columns)
+    # A group is compared with the one that it was split from, and a first group with itself.
+    parents = counts[:-1] or counts
+    above = Lookup(reduce(DataFrame.union, (one.table for one in parents)), sum(one.size for one in parents))
+    wordings = _choose_groups(materialize(_paths(reduce(DataFrame.union, groups), above)))
+    worded = Lookup.store(wordings).join_stored(reduce(DataFrame.union, settled), ["node"], "inner")
+    return worded.select(*messages.columns, "wording")
+
+
+def words_of_text() -> Column:
+    """The `length` words of a `text` that has single spaces between them. The last takes all that is left."""
+    return F.slice(F.split("text", " ", F.col("length")), 1, F.col("length"))
+
+
+def _weight() -> Column:
+    """Repeats show that a message's words belong together, but a flood must not outweigh its whole group."""
+    return F.floor(F.log2("rows")) + 1
+
+
+def _places() -> Column:
+    """A message's words behind an empty one. All messages share that, which so counts the group itself."""
+    return F.concat(F.array(F.lit("")), words_of_text())
+
+
+def _count_words(messages: DataFrame) -> DataFrame:
+    """For each group, position and word, its `holders`: the weight of the members that have it, unless that is 1."""
+    items = messages.select("node", "rows", F.posexplode(_places()).alias("position", "word"))
+    return items.groupBy(_PLACE).agg(F.sum(_weight()).alias("holders")).where("holders > 1")
+
+
+def _describe_groups(messages: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each group's `size` and `fixed` words and, unless it `is_settled`, the `choices` of words to split it by.
+
+    Choices are hashed and come commonest first, so they start with the `majorities`. They are all the varying words
+    with more holders than `unlisted`.
+    """
+    rank = F.row_number().over(Window.partitionBy("node", "position").orderBy(F.desc("holders")))
+    commonest = counts.withColumn("rank", rank).where(F.col("rank") <= LISTED_WORDS + 1)
+    lists = commonest.groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "position", "word")), asc=False).alias("places"),
+        F.max(F.when(F.col("rank") > LISTED_WORDS, F.col("holders")).otherwise(0)).alias("unlisted"),
+    )
+    groups = messages.groupBy("node", "trail", "length").agg(F.sum(_weight()).alias("size")).join(lists, "node", "left")
+    size, length = F.col("size"), F.col("length")
+    groups = groups.withColumn("fixed", F.filter("places", lambda place: place["holders"] == size))
+    groups = groups.withColumn("is_settled", (size == 1) | (length == 0) | (2 * (F.size("fixed") - 1) > length))
+
+    def varying(above: Column) -> Column:
+        places = F.filter("places", lambda place: (place["holders"] > above) & (place["holders"] < size))
+        hashed = F.transform(places, lambda place: F.xxhash64(place["position"], place["word"]))
+        return F.when(~F.col("is_settled"), hashed)
+
+    return groups.withColumns({"majorities": varying(size / 2), "choices": varying(F.col("unlisted"))}).drop("places")
+
+
+def _step(messages: DataFrame, groups: DataFrame) -> DataFrame:
+    """Move each message of an open group to the `node` of its majority words, or else of its commonest word.
+
+    A *stray* has no listed word but may share an unlisted one. It gets no node yet, but the `size` of its last group.
+    """
+    open_groups = groups.where("NOT is_settled").select("node", "size", "majorities", "choices", "unlisted")
+    rows = Lookup.measure(open_groups).join_stored(messages, ["node"]).withColumn("is_settled", F.isnull("size"))
+    is_open = ~F.col("is_settled")
+    rows = rows.withColumn("items", F.when(is_open, F.transform(_places(), lambda word, at: F.xxhash64(at, word))))
+    ranks = F.transform("items", lambda item: F.array_position("choices", item))
+    majorities = F.sort_array(F.array_intersect("majorities", "items"))
+    rows = rows.withColumns({"majorities": majorities, "rank": F.array_min(F.array_remove(ranks, 0))})
+    node = (
+        F.when(~is_open, F.col("node"))
+        .when(F.size("majorities") > 0, F.xxhash64("node", "majorities"))
+        .when(F.col("rank").isNotNull(), F.xxhash64("node", "rank"))
+        .when(F.col("unlisted") == 0, F.xxhash64("node", "text"))
+    )
+    trail = F.when(is_open, F.array_append("trail", F.col("node"))).otherwise(F.col("trail"))
+    moved = rows.withColumns({"trail": trail, "node": node})
+    return moved.select(*messages.columns, "is_settled", F.when(F.isnull("node"), F.col("size")).alias("size"))
+
+
+def _place_strays(messages: DataFrame, counts: Lookup) -> DataFrame:
+    """Give the messages without a `node` that of their commonest varying word, from the counts of all words."""
+    strays = messages.where("node IS NULL").withColumn("id", F.xxhash64("text")).drop("node")
+    if strays.isEmpty():
+        return messages
+    placed = F.posexplode(_places()).alias("position", "word")
+    items = strays.select("id", "size", F.element_at("trail", -1).alias("node"), placed)
+    shared = counts.join_stored(items, _PLACE, "inner").where("holders < size")
+    chosen = shared.groupBy("id").agg(F.max_by(F.xxhash64(*_PLACE), F.struct("holders", "position")).alias("node"))
+    moved = strays.join(chosen, "id", "left").withColumn("node", F.coalesce("node", "id")).drop("id")
+    return messages.where("node IS NOT NULL").unionByName(materialize(moved))
+
+
+def _paths(groups: DataFrame, counts: Lookup) -> DataFrame:
+    """Each settled group's `id` and `weight`, and as its `path` what the splits that led to it have shown."""
+    parent = F.coalesce(F.try_element_at("trail", F.lit(-1)), "node").alias("node")
+    fixed = groups.select(F.col("node").alias("id"), parent, "size", "length", F.inline("fixed")).drop("holders")
+    places = F.sort_array(F.collect_list(F.struct("position", "word", F.col("holders").alias("above"))))
+    splits = counts.join_stored(fixed, _PLACE, "inner").groupBy("id", "size", "length").agg(places.alias("fixed"))
+    splits = splits.withColumn("size_above", F.col("fixed")[0]["above"])
+    splits = splits.withColumn("news", F.filter("fixed", lambda place: place["above"] < F.col("size_above")))
+    fixed_words = F.size("fixed") - 1
+    is_majority = (2 * F.col("size") > F.col("size_above")) & (fixed_words < F.col("length"))
+    shown = {"has_words": fixed_words > 0, "is_phrase": _is_phrase(), "is_majority": is_majority}
+    findings = Lookup.store(splits.withColumns(shown).select(F.col("id").alias("node"), *shown))
+
+    way = F.posexplode(F.array_append("trail", F.col("node"))).alias("depth", "node")
+    steps = groups.where("is_settled").select(F.col("node").alias("id"), F.col("size").alias("weight"), way)
+    # A group of weight 1 has no counted words, and is neither a phrase nor a majority.
+    steps = findings.join_stored(steps, ["node"]).fillna(False, list(shown))
+    path = F.sort_array(F.collect_list(F.struct("depth", "node", *shown)))
+    return steps.groupBy("id", "weight").agg(path.alias("path"))
 
 
 def _is_phrase() -> Column:
     """Whether the `news`, the words that became fixed, are more than the one split by and some luck."""
-    size, size_above = F.col("holders")[0], F.col("above")[0]
+    size, size_above = F.col("size"), F.col("size_above")
 
     def surprise(place: Column) -> Column:
         """Minus the logarithm of the chance that the group's other members, drawn at random, all have the word."""
@@ -100,13 +181,13 @@ def _log_factorial(n: Column) -> Column:
     return (n + 0.5) * F.log1p(n) - (n + 1) + math.log(2 * math.pi) / 2 + 1 / (12 * (n + 1))
 
 
-def _choose_groups(messages: DataFrame) -> DataFrame:
+def _choose_groups(paths: DataFrame) -> DataFrame:
+    """For the `node` of each settled group, the `wording`: the group on its path in which its messages stay."""
     last_phrase = F.array_max(F.transform("path", lambda step, depth: F.when(step["is_phrase"], depth).otherwise(0)))
-    paths = messages.select("id", "weight", "path", last_phrase.alias("last"))
-    steps = paths.select("*", F.posexplode("path").alias("depth", "at")).withColumn("node", F.col("at.node"))
+    steps = paths.withColumn("last", last_phrase).select("*", F.inline("path"))
     balance = F.sum(F.when(F.col("depth") < F.col("last"), F.col("weight")).otherwise(-F.col("weight")))
     mixtures = Lookup.store(steps.groupBy("node").agg(balance.alias("balance")).where("balance >= 0").drop("balance"))
     following = F.get("path", F.col("depth") + 1)
-    stays = following.isNull() | (F.col("at.has_words") & ~following["is_phrase"] & ~following["is_majority"])
-    stops = mixtures.join(steps.where(stays), ["node"], "anti").groupBy("id")
-    return messages.join(stops.agg(F.min_by("node", "depth").alias("wording")), "id")
+    stays = following.isNull() | (F.col("has_words") & ~following["is_phrase"] & ~following["is_majority"])
+    stops = mixtures.join_stored(steps.where(stays), ["node"], "anti").groupBy("id")
+    return stops.agg(F.min_by("node", "depth")).toDF("node", "wording")

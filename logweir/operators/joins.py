@@ -54,6 +54,18 @@ class Lookup:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
+    def join_stored(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """`join` for a lookup that grows with the `rows`, which must be a batch that is cheap to read three times.
+
+        Of a lookup too large to broadcast, the hot keys become a small lookup of their own. All other keys meet in
+        an ordinary join, so that their entries are shuffled once rather than once for each salt.
+        """
+        if self.size <= self._broadcast_threshold():
+            return self.join(rows, keys, how)
+        is_hot = _may_be_hot(rows, keys)
+        hot = lookup_join(rows.where(is_hot), self.table.where(is_hot), keys, how)
+        return hot.unionByName(rows.where(~is_hot).join(self.table.hint("merge"), list(keys), how))
+
     def _broadcast_threshold(self) -> int:
         setting = self.table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", None) or BROADCAST_LIMIT
         number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
@@ -66,14 +78,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """For either side of a join, a key's number of salts: `HOT_ONE_IN` if it may be hot in `rows`, and otherwise 1.
+    """For either side of a join, a key's number of salts: `HOT_ONE_IN` if it may be hot in `rows`, and otherwise 1."""
+    return F.when(_may_be_hot(rows, keys), HOT_ONE_IN).otherwise(1)
+
 
-    One pass finds at most that many suspects, among which are all hot keys.
-    """
+def _may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is a suspect. One pass finds at most `HOT_ONE_IN` of them, among which are all hot keys."""
     # Equal values hash alike only if they have the same type.
-    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema.toNullable()[key].dataType) for key in keys))
     suspects = rows.select(hashed.alias("key")).freqItems(["key"], 1 / HOT_ONE_IN).first()[0]
-    return F.when(hashed.isin(suspects), HOT_ONE_IN).otherwise(1)
+    return hashed.isin(suspects)
 
 
 def row_bytes(table: DataFrame) -> Column:

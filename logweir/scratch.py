@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from logweir.folders import SharedPath
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+_codec: ContextVar[str | None] = ContextVar("codec", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,6 +51,16 @@ def temporary_space(spark: SparkSession) -> Iterator[None]:
         folder.discard()
 
 
+@contextmanager
+def tight_compression() -> Iterator[None]:
+    """Compress what the block materializes with Zstandard, which pays where much text is stored again and again."""
+    token = _codec.set("zstd")
+    try:
+        yield
+    finally:
+        _codec.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them back, in their own session or in `spark`.
 
@@ -85,5 +96,5 @@ def keeps_only_its_result(algorithm: Callable[..., DataFrame]) -> Callable[...,
 
 
 def _write_and_read(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=_codec.get())
     return spark.read.schema(rows.schema).parquet(path)

@@ -155,6 +155,15 @@ def test_a_thousand_equally_common_templates_of_one_length_and_ident_are_recover
     assert_rows(mined.select("message", "template"), planted)
 
 
+def test_words_beyond_the_list_of_their_group_split_it_just_as_listed_ones_do(spark, monkeypatch):
+    dice = random.Random(14)
+    events = [(0, "a", "app", wordings.filled(dice, wording)) for wording in wordings.made_up(dice, 100) * 12]
+    history = history_of(spark, events + dice.choices(events, k=300))
+    listed = rows_of(templates.mine_templates(history))
+    monkeypatch.setattr("logweir.learning.wordings.LISTED_WORDS", 1)
+    assert_rows(templates.mine_templates(history), listed)
+
+
 def test_the_wordings_of_the_largest_sample_service_keep_their_five_fixed_words(spark, sample_dir):
     history = read_table(spark, sample_dir, "service_history")
     mined = templates.mine_templates(history).dropna(subset="message").toPandas()

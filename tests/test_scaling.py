@@ -116,6 +116,13 @@ def test_salting_only_hot_keys_changes_no_row_of_a_join(spark, no_broadcasts, mo
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
+@pytest.mark.parametrize("how, size", [("left", 6000), ("inner", 6000), ("semi", 6000), ("anti", 6000), ("left", 0)])
+def test_joining_hot_keys_apart_changes_no_row_of_a_join(spark, no_broadcasts, how, size):
+    rows = spark.range(0, size, 1, 8).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    lookup = spark.range(4000).selectExpr("INT(nullif(id div 2, 1)) AS key", "id AS value")
+    assert_rows(joins.Lookup.measure(lookup).join_stored(rows, ["key"], how), rows_of(rows.join(lookup, "key", how)))
+
+
 def test_records_of_machines_that_rarely_change_are_not_shuffled(spark, awkward_dir, plan_of):
     plan = plan_of(shipping.enrich_as_of(spark, awkward_dir))
     above_the_lines = plan.partition("FileScan parquet [line_id")[0]
