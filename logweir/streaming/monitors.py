@@ -115,7 +115,7 @@ def watch_new_templates(
         return totals.withColumn("bucket", hash_bucket("template"))
 
     def update(batch: DataFrame, write_id: str) -> None:
-        unseen = known.join(templates.assign(batch).withColumn("kind", kind), ["kind"], "anti")
+        unseen = known.join_stored(templates.assign(batch).withColumn("kind", kind), ["kind"], "anti")
         times = dict.fromkeys(("first_received", "last_received"), F.col("received_at"))
         sighting = {"template": mask_numbers(F.col("message")), "row_count": F.lit(1), "first_host": F.col("host")}
         fold_in(stored, combine, materialize(combine(unseen.withColumns(sighting | times))), write_id)

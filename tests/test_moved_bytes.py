@@ -10,7 +10,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.plans import learning
+from logweir.plans import learning, monitoring
 from logweir.session import default_settings
 from logweir.sources.tables import table_path
 from tests.compare import assert_rows
@@ -79,3 +79,9 @@ def test_tracing_outages_moves_few_bytes_per_row(measured):
     found, bytes_per_row = measured(learning.trace_service_outages)
     assert_rows(found.select("template", "first_ident", "row_count"), [(OUTAGE, "db", OUTAGE_ROWS)])
     assert 0 < bytes_per_row < 550
+
+
+def test_watching_for_new_kinds_among_thousands_of_known_ones_moves_few_bytes_per_row(measured):
+    flagged, bytes_per_row = measured(monitoring.stream_new_templates)
+    assert_rows(flagged.select("ident", "template", "row_count"), [("web", OUTAGE, 1)])
+    assert 0 < bytes_per_row < 400
