@@ -85,3 +85,9 @@ def test_watching_for_new_kinds_among_thousands_of_known_ones_moves_few_bytes_pe
     flagged, bytes_per_row = measured(monitoring.stream_new_templates)
     assert_rows(flagged.select("ident", "template", "row_count"), [("web", OUTAGE, 1)])
     assert 0 < bytes_per_row < 400
+
+
+def test_grouping_incidents_moves_few_bytes_per_row(measured):
+    found, bytes_per_row = measured(learning.group_incidents)
+    assert_rows(found.select("template", "is_first_cause", "row_count"), [(OUTAGE, True, OUTAGE_ROWS)])
+    assert 0 < bytes_per_row < 400
