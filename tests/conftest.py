@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 import time
+import zoneinfo
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,6 +13,9 @@ from logweir import build_session
 from logweir.plans.workspace import Workspace
 from tests import awkward
 
+# Take zones from the `tzdata` package, since the system's database can be older than the JVM's.
+zoneinfo.reset_tzpath([])
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
