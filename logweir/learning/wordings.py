@@ -21,8 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import Lookup
-from logweir.scratch import materialize, materialize_counting
+from logweir.operators.joins import Lookup, row_bytes
+from logweir.scratch import materialize, materialize_counting, materialize_summing
 
 # A phrase is this much less likely by chance, as a natural logarithm, than once in the whole group that was split.
 PHRASE_EVIDENCE = 3.0
@@ -30,20 +30,26 @@ PHRASE_EVIDENCE = 3.0
 LISTED_WORDS = 64
 
 _PLACE = ["node", "position", "word"]
+_OFFER = ["node", "size", "majorities", "choices", "unlisted"]
 
 
 def group_by_wording(messages: DataFrame) -> DataFrame:
     """Add a `wording` number to distinct messages, given as their `text`, `length` in words and number of `rows`."""
     open_rows = messages.withColumns({"trail": F.array().cast("array<bigint>"), "node": F.col("length").cast("bigint")})
-    counts, groups, settled = [], [], []
+    counts, groups, settled, is_open = [], [], [], ~F.col("is_settled")
     while True:
         counts.append(Lookup.store(_count_words(open_rows)))
-        groups.append(materialize(_describe_groups(open_rows, counts[-1].table)))
-        stepped, open_count = materialize_counting(_step(open_rows, groups[-1]), ~F.col("is_settled"))
-        settled.append(stepped.where("is_settled"))
-        if not open_count:
+        described = _describe_groups(open_rows, counts[-1].table)
+        described, open_bytes = materialize_summing(described, F.when(is_open, row_bytes(described.select(_OFFER))))
+        groups.append(described)
+        if not open_bytes:
+            settled.append(open_rows)
             break
-        open_rows = _place_strays(stepped.where("NOT is_settled"), counts[-1]).select(open_rows.columns)
+        offers = Lookup(described.where(is_open).select(_OFFER), open_bytes)
+        stepped, strays = materialize_counting(_step(open_rows, offers), F.isnull("node"))
+        settled.append(stepped.where(~is_open).select(open_rows.columns))
+        moved = stepped.where(is_open)
+        open_rows = (_place_strays(moved, counts[-1]) if strays else moved).select(open_rows.columns)
     # A group is compared with the one that it was split from, and a first group with itself.
     parents = counts[:-1] or counts
     above = Lookup(reduce(DataFrame.union, (one.table for one in parents)), sum(one.size for one in parents))
@@ -98,13 +104,12 @@ def _describe_groups(messages: DataFrame, counts: DataFrame) -> DataFrame:
     return groups.withColumns({"majorities": varying(size / 2), "choices": varying(F.col("unlisted"))}).drop("places")
 
 
-def _step(messages: DataFrame, groups: DataFrame) -> DataFrame:
+def _step(messages: DataFrame, offers: Lookup) -> DataFrame:
     """Move each message of an open group to the `node` of its majority words, or else of its commonest word.
 
     A *stray* has no listed word but may share an unlisted one. It gets no node yet, but the `size` of its last group.
     """
-    open_groups = groups.where("NOT is_settled").select("node", "size", "majorities", "choices", "unlisted")
-    rows = Lookup.measure(open_groups).join_stored(messages, ["node"]).withColumn("is_settled", F.isnull("size"))
+    rows = offers.join_stored(messages, ["node"]).withColumn("is_settled", F.isnull("size"))
     is_open = ~F.col("is_settled")
     rows = rows.withColumn("items", F.when(is_open, F.transform(_places(), lambda word, at: F.xxhash64(at, word))))
     ranks = F.transform("items", lambda item: F.array_position("choices", item))
@@ -124,8 +129,6 @@ def _step(messages: DataFrame, groups: DataFrame) -> DataFrame:
 def _place_strays(messages: DataFrame, counts: Lookup) -> DataFrame:
     """Give the messages without a `node` that of their commonest varying word, from the counts of all words."""
     strays = messages.where("node IS NULL").withColumn("id", F.xxhash64("text")).drop("node")
-    if strays.isEmpty():
-        return messages
     placed = F.posexplode(_places()).alias("position", "word")
     items = strays.select("id", "size", F.element_at("trail", -1).alias("node"), placed)
     shared = counts.join_stored(items, _PLACE, "inner").where("holders < size")

@@ -91,3 +91,9 @@ def test_grouping_incidents_moves_few_bytes_per_row(measured):
     found, bytes_per_row = measured(learning.group_incidents)
     assert_rows(found.select("template", "is_first_cause", "row_count"), [(OUTAGE, True, OUTAGE_ROWS)])
     assert 0 < bytes_per_row < 400
+
+
+def test_mining_templates_moves_few_bytes_per_row(measured):
+    mined, bytes_per_row = measured(learning.mine_templates)
+    assert_rows(mined.groupBy("template").count(), [(ROUTINE, ROWS - OUTAGE_ROWS), (OUTAGE, OUTAGE_ROWS)])
+    assert 0 < bytes_per_row < 400
