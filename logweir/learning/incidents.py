@@ -43,7 +43,7 @@ def group_incidents(history: DataFrame, by_service: bool = False) -> DataFrame:
     rows = mine_templates(with_values(history, "time_stamp", "host", "message"))
     if by_service:
         rows = rows.withColumn("template_id", F.xxhash64("template_id", "ident"))
-    sightings = materialize(_sightings(rows))
+    sightings = _sightings(rows)
     slots = _with_kinds(materialize(_unusual_slots(sightings)), sightings)
     faults = connected_components(_learned_links(slots)).select("node", "component").toDF("kind", "fault")
     # Most episodes belong to no fault, so only the others are described.
@@ -74,11 +74,18 @@ def group_incidents(history: DataFrame, by_service: bool = False) -> DataFrame:
 
 
 def _sightings(rows: DataFrame) -> DataFrame:
-    """One row per template, slot, host and ident."""
-    slotted = rows.withColumn("slot", time_slot("time_stamp", SLOT_SECONDS))
-    return slotted.groupBy(*_CELL, "template", "host", "ident").agg(
-        F.count("*").alias("rows"), F.min("time_stamp").alias("time_stamp"), F.max("time_stamp").alias("last_seen")
-    )
+    """Each row's template, time, host, ident and `slot`, stored ungrouped: grouping would merge too few to pay."""
+    stored = materialize(rows.select("template_id", "template", "time_stamp", "host", "ident"))
+    return stored.withColumn("slot", time_slot("time_stamp", SLOT_SECONDS))
+
+
+def _cells(sightings: DataFrame) -> DataFrame:
+    """Each template's `activity` in each slot, and the times of its first and last row there, `start` and `end`."""
+    # Most rows are the only one of their service in their cell, so this shuffle takes neither names nor times along.
+    services = sightings.groupBy(*_CELL, F.xxhash64("host", "ident")).count()
+    activity = services.groupBy(_CELL).agg(F.sum(F.sqrt("count")).alias("activity"))
+    spans = sightings.groupBy(_CELL).agg(F.min("time_stamp").alias("start"), F.max("time_stamp").alias("end"))
+    return activity.join(spans, _CELL)
 
 
 def _unusual_slots(sightings: DataFrame) -> DataFrame:
@@ -86,10 +93,7 @@ def _unusual_slots(sightings: DataFrame) -> DataFrame:
 
     An episode `is_strong` if it is unlikely enough for a burst.
     """
-    cells = sightings.groupBy(_CELL).agg(
-        F.sum(F.sqrt("rows")).alias("activity"), F.min("time_stamp").alias("start"), F.max("last_seen").alias("end")
-    )
-    cells, total = materialize_summing(cells, F.col("activity"))
+    cells, total = materialize_summing(_cells(sightings), F.col("activity"))
     by_template = cells.groupBy("template_id").agg(F.sum("activity").alias("template_total"))
     by_slot = cells.groupBy("slot").agg(F.sum("activity").alias("slot_total"))
     seen, expected = F.col("activity"), F.col("template_total") / F.lit(total) * F.col("slot_total")
@@ -119,8 +123,8 @@ def _with_kinds(slots: DataFrame, sightings: DataFrame) -> DataFrame:
 def _episodes(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy("episode", "fault", "is_burst", "template").agg(
         F.min(F.struct("time_stamp", "host", "ident")).alias("first"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("rows").alias("row_count"),
+        F.max("time_stamp").alias("last_seen"),
+        F.count("*").alias("row_count"),
         F.count_distinct("host").alias("host_count"),
         F.count_distinct("ident").alias("service_count"),
         F.max("surprise").alias("surprise"),

@@ -32,7 +32,10 @@ MAX_ALTERNATIVES, MIN_ROWS = 2, 3
 OPENING_WORDS, OPEN_ENDED_LENGTHS = 2, 12
 # Its usual counts are those with at least one row for so many of the commonest count.
 USUAL_LENGTH_ONE_IN = 4
+# Where the patterns have more words than this at one position, outlines keep any word there. No result depends on it.
+OUTLINE_WORDS = 256
 
+_OUTLINE = ["text", "length", "is_open_ended"]
 _CLOSING_WILDCARDS = rf"(?: {re.escape(WILDCARD)})++\z"
 
 
@@ -54,29 +57,50 @@ class Templates:
     def assign(self, history: DataFrame) -> DataFrame:
         """Add `template_id` and `template` to every row. A message that fits no template is its own.
 
-        Only distinct messages are matched, and the rows then look theirs up by its hash.
+        Words that no pattern has in their position cannot decide a fit, so they are blanked. Only the distinct
+        *outlines* that remain are matched, and the rows then look theirs up by its hash.
         """
-        best = Lookup.store(self._best_fits(with_values(history, "message").select("message").distinct()))
-        rows = best.join_stored(history.withColumn("_message", F.xxhash64("message")), ["_message"])
-        learned = F.coalesce("template", F.lit(NO_MESSAGE))
+        outlined = self._with_outlines(history.select(F.struct(*history.columns).alias("_row"), "message"))
+        best = Lookup.store(self._best_fits(outlined.select(_OUTLINE).distinct()))
+        hashed = outlined.select("_row", F.xxhash64(*_OUTLINE).alias("_outline"))
+        rows = best.join_stored(hashed, ["_outline"]).select("_row.*", "_template")
+        learned = F.coalesce("_template", "message", F.lit(NO_MESSAGE))
         named = rows.withColumn("template", F.when(is_error_row(), REJECTED_PAYLOAD).otherwise(learned))
         return named.select(*history.columns, F.xxhash64("template").alias("template_id"), "template")
 
-    def _best_fits(self, messages: DataFrame) -> DataFrame:
-        """The `template` of each distinct message, by its hash `_message`."""
-        texts = _with_length(messages.withColumn("text", _single_spaced()), self._lookup("_length", "_opening"))
-        # The null item meets no pattern, and keeps a message that fits none.
-        items = F.explode(F.array_append(_items(words_of_text()), F.lit(None).cast("bigint"))).alias("_item")
-        offered = self._lookup("_pattern", "_item").join_stored(texts.select("*", items).drop("text"), ["_item"])
-        offered = offered.withColumn("text", _single_spaced())
+    def _with_outlines(self, rows: DataFrame) -> DataFrame:
+        """Each `_row` with its outline: a `text` whose blanked words are empty, its `length` and `is_open_ended`."""
+        texts = _with_length(rows.withColumn("text", _single_spaced()), self._lookup("_length", "_opening"))
+
+        def unless_blanked(word: Column, fixed: Column) -> Column:
+            return F.when(fixed.isNull() | F.array_contains(fixed, F.hash(word)), word)
+
+        listed = Lookup.store(self._fixed_words()).join_stored(texts, ["length"])
+        text = F.array_join(F.zip_with(words_of_text(), "fixed", unless_blanked), " ", "").alias("text")
+        return listed.select("_row", text, "length", F.col("_length").isNotNull().alias("is_open_ended"))
+
+    def _fixed_words(self) -> DataFrame:
+        """For each `length` of pattern, the hashes of the words `fixed` at each position, or null if they are many."""
+        placed = F.posexplode("_pattern").alias("position", "word")
+        words = self.rules.select(F.size("_pattern").alias("length"), placed).distinct()
+        rank = F.row_number().over(Window.partitionBy("length", "position").orderBy("word"))
+        first = words.withColumn("rank", rank).where(F.col("rank") <= OUTLINE_WORDS + 1)
+        hashes = F.when(F.count("*") <= OUTLINE_WORDS, F.collect_list(F.hash("word"))).alias("hashes")
+        in_order = F.sort_array(F.collect_list(F.struct("position", "hashes")))["hashes"]
+        return first.groupBy("length", "position").agg(hashes).groupBy("length").agg(in_order.alias("fixed"))
+
+    def _best_fits(self, outlines: DataFrame) -> DataFrame:
+        """The `_template` of each distinct outline that fits a pattern, by its hash `_outline`."""
+        kept = F.transform(words_of_text(), lambda word: F.when(word != "", word))
+        items = outlines.withColumn("_item", F.explode(_items(kept)))
+        offered = self._lookup("_pattern", "_item").join_stored(items, ["_item"], "inner")
         agreeing = F.zip_with("_pattern", words_of_text(), lambda fixed, word: fixed.isNull() | (fixed == word))
-        fits = offered.where(F.when(F.isnull("_pattern"), F.isnull("_item")).otherwise(F.array_min(agreeing)))
         spelled = F.array_join("_pattern", " ", WILDCARD)
-        open_ended = F.when(F.col("_length").isNotNull(), F.regexp_replace(spelled, _CLOSING_WILDCARDS, f" {REST}"))
-        template = F.coalesce(open_ended, spelled, "message").alias("template")
-        ranked = F.struct(F.array_size(F.array_compact("_pattern")), template)
-        best = fits.select("message", ranked.alias("ranked")).groupBy("message").agg(F.max("ranked").alias("ranked"))
-        return best.select(F.xxhash64("message").alias("_message"), "ranked.template")
+        open_ended = F.when(F.col("is_open_ended"), F.regexp_replace(spelled, _CLOSING_WILDCARDS, f" {REST}"))
+        ranked = F.struct(F.array_size(F.array_compact("_pattern")), F.coalesce(open_ended, spelled).alias("_template"))
+        fits = offered.where(F.array_min(agreeing)).select(*_OUTLINE, ranked.alias("ranked"))
+        best = fits.groupBy(_OUTLINE).agg(F.max("ranked").alias("ranked"))
+        return best.select(F.xxhash64(*_OUTLINE).alias("_outline"), "ranked._template")
 
     def _lookup(self, kind: str, key: str) -> Lookup:
         return Lookup.measure(with_values(self.rules, kind).select(key, kind))

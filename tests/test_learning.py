@@ -185,6 +185,29 @@ def test_stored_rules_give_lists_of_any_length_one_template(spark, space):
     assert_rows(assigned.groupBy("template").count(), [("evicted keys <...>", 5), ("queue <*> drained by <*>", 5)])
 
 
+@pytest.mark.parametrize("outline_words", [templates.OUTLINE_WORDS, 1])
+def test_blanking_the_words_that_no_pattern_has_changes_no_fit(spark, no_broadcasts, monkeypatch, outline_words):
+    monkeypatch.setattr(templates, "OUTLINE_WORDS", outline_words)
+    patterns = [(["disk", None, None],), (["disk", None, "full"],), (["disk", "full", None],), (["fan", "is", None],)]
+    filed = {"_item": F.xxhash64(F.size("_pattern"), F.lit(0), F.col("_pattern")[0])}
+    lengths = spark.range(1).selectExpr("xxhash64(array('disk', 'list')) AS _opening", "3 AS _length")
+    rules = spark.createDataFrame(patterns, "_pattern array<string>").withColumns(filed)
+    expected = [
+        ("disk sda full", "disk <*> full"),
+        (" disk  sdb full", "disk <*> full"),
+        ("disk full sda", "disk full <*>"),
+        ("disk is slow", "disk <*> <*>"),
+        ("disk sda slow", "disk <*> <*>"),
+        ("disk list sda sdb", "disk <...>"),
+        ("fan is slow", "fan is <*>"),
+        *((unfit, unfit) for unfit in ("fan was slow", "fan  got loud", "disk sda is full", "", " ")),
+        (None, templates.NO_MESSAGE),
+    ] * 2
+    history = history_of(spark, [(0, "a", "app", message) for message, _ in expected]).withColumn("length", F.lit(7))
+    assigned = templates.Templates(rules.unionByName(lengths, allowMissingColumns=True)).assign(history)
+    assert_rows(assigned.select("message", "template", "length"), ((*pair, 7) for pair in expected))
+
+
 def test_every_row_gets_a_template_that_fits_it(spark, awkward_dir):
     mined = learning.mine_templates(spark, awkward_dir)
     source = read_table(spark, awkward_dir, "log_history").select(mined.columns[:-2])

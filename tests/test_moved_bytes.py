@@ -10,9 +10,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from logweir.learning import incidents
+from logweir.learning.templates import Templates
 from logweir.plans import learning, monitoring
 from logweir.session import default_settings
-from logweir.sources.tables import table_path
+from logweir.sources.tables import read_table, table_path
 from tests.compare import assert_rows
 
 ROWS, OUTAGE_ROWS = 20_000, 40
@@ -97,3 +99,12 @@ def test_mining_templates_moves_few_bytes_per_row(measured):
     mined, bytes_per_row = measured(learning.mine_templates)
     assert_rows(mined.groupBy("template").count(), [(ROUTINE, ROWS - OUTAGE_ROWS), (OUTAGE, OUTAGE_ROWS)])
     assert 0 < bytes_per_row < 400
+
+
+def test_grouping_incidents_shuffles_no_messages_once_their_templates_are_learned(spark, space, measured, monkeypatch):
+    folder = space.path("fleet")
+    write_busy_fleet(spark, folder)
+    monkeypatch.setattr(incidents, "mine_templates", Templates.learn(read_table(spark, folder, "log_history")).assign)
+    found, bytes_per_row = measured(learning.group_incidents)
+    assert_rows(found.select("template", "is_first_cause", "row_count"), [(OUTAGE, True, OUTAGE_ROWS)])
+    assert 0 < bytes_per_row < 60
