ship_logs_restart: check the machine lookup once for all restarts

Symptom: Every start of the shipper in ship_logs_restart, the idle one too, scanned and shuffled the same machine table to reject repeated hosts and measure it.
Evidence: On the large input, that check ran three times and made up 9 of the query's 19 stages and 6 of its 11 exchanges.
Fix: Add check_machines, whose result enrich and ship_logs accept in place of the table, and call it once before anything is published. A plain table is still checked on every call.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 318 -> 301 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.85 -> 2.44 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1049 -> 795 s, shuffle 0.13 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 29.25 -> 14.72 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 337 -> 276 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 2.45 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,24 +14,40 @@ from logweir.operators.ordered import running, time_block
 from logweir.operators.records import accept_dated_lines, add_parsed_time, parse_syslog
 from logweir.schemas import MACHINE_FIELDS
 
-# A fleet's lookup table, keyed by `source_host`, or the constants of a single machine.
-Machines = DataFrame | Mapping[str, str | None]
-
 # Up to this many changes of a machine are listed in one row of a lookup.
 LISTED_CHANGES = 32
 
 
-def join_machines(rows: DataFrame, machines: DataFrame, key: Column, values: Column) -> DataFrame:
+@dataclass(frozen=True)
+class CheckedMachines:
+    """A machine lookup that `check_machines` has accepted, with its measured size in bytes."""
+
+    table: DataFrame
+    size: int
+
+
+# A fleet's lookup table, keyed by `source_host` and perhaps checked already, or the constants of a single machine.
+Machines = DataFrame | CheckedMachines | Mapping[str, str | None]
+
+
+def check_machines(machines: DataFrame) -> CheckedMachines:
+    """Check and measure a lookup once, for any number of calls of `enrich` during which it does not change.
+
+    Only the values that `enrich` sets are kept, so local clocks still need the table itself.
+    """
+    table = machines.select("source_host", *MACHINE_FIELDS)
+    return CheckedMachines(table, _checked_size(_keyed(table, F.struct(*MACHINE_FIELDS))))
+
+
+def join_machines(rows: DataFrame, machines: DataFrame | CheckedMachines, key: Column, values: Column) -> DataFrame:
     """Add `machine`: `values` of the machine whose `source_host` is the row's `key`, null if it is unlisted.
 
     A lookup that lists a machine twice is rejected at once, since it would multiply that machine's rows.
     """
-    lookup = machines.select(F.col("source_host").alias("_key"), values.alias("machine"))
-    per_machine = lookup.groupBy("_key").agg(F.count("*").alias("rows"), F.sum(row_bytes(lookup)).alias("size"))
-    repeated, size = per_machine.agg(F.min(F.when(F.col("rows") > 1, F.col("_key"))), F.sum("size")).collect()[0]
-    if repeated is not None:
-        raise ValueError(f"the machine lookup lists source_host {repeated!r} more than once")
-    return Lookup(lookup, size or 0).join(rows.withColumn("_key", key), ["_key"]).drop("_key")
+    is_checked = isinstance(machines, CheckedMachines)
+    lookup = _keyed(machines.table if is_checked else machines, values)
+    size = machines.size if is_checked else _checked_size(lookup)
+    return Lookup(lookup, size).join(rows.withColumn("_key", key), ["_key"]).drop("_key")
 
 
 def enrich(records: DataFrame, machines: Machines) -> DataFrame:
@@ -39,7 +56,7 @@ def enrich(records: DataFrame, machines: Machines) -> DataFrame:
     The configured host replaces the one in the line, which stays only if none is configured. An unlisted
     machine gets a null environment and role.
     """
-    if isinstance(machines, DataFrame):
+    if isinstance(machines, DataFrame | CheckedMachines):
         return _apply_machine(join_machines(records, machines, _machine_name(records), F.struct(*MACHINE_FIELDS)))
     if unknown := machines.keys() - set(MACHINE_FIELDS):
         raise ValueError(f"unknown machine values {sorted(unknown)}; expected some of {MACHINE_FIELDS}")
@@ -125,6 +142,19 @@ def _merge_in_time_order(records: DataFrame, edits: DataFrame) -> DataFrame:
     return salted.join(in_force, keys, "left").drop("_run")
 
 
+def _keyed(machines: DataFrame, values: Column) -> DataFrame:
+    return machines.select(F.col("source_host").alias("_key"), values.alias("machine"))
+
+
+def _checked_size(lookup: DataFrame) -> int:
+    """Run a job that adds up the size of a `_keyed` lookup, and reject one that lists a machine twice."""
+    per_machine = lookup.groupBy("_key").agg(F.count("*").alias("rows"), F.sum(row_bytes(lookup)).alias("size"))
+    repeated, size = per_machine.agg(F.min(F.when(F.col("rows") > 1, F.col("_key"))), F.sum("size")).collect()[0]
+    if repeated is not None:
+        raise ValueError(f"the machine lookup lists source_host {repeated!r} more than once")
+    return size or 0
+
+
 def _machine_name(records: DataFrame) -> Column:
     """The machine that held the file, or, where the source does not say, the host that the line names."""
     return F.coalesce("source_host", "host") if "source_host" in records.columns else F.col("host")

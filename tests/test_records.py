@@ -14,6 +14,7 @@ from logweir.operators import enrichment, records, routing
 from logweir.operators.rows import format_rows
 from logweir.plans import shipping
 from logweir.schemas import INPUT_TABLES, MESSAGE_KEYS
+from logweir.session import default_settings
 from tests import awkward, by_hand
 from tests.compare import assert_rows, duck, rows_of
 
@@ -121,6 +122,26 @@ def test_a_machine_listed_twice_is_rejected(spark):
         enrichment.enrich(spark.createDataFrame([("db1",)], "host STRING"), machines)
 
 
+def test_checking_machines_in_advance_rejects_one_listed_twice(spark):
+    machines = spark.createDataFrame([("web1", "a", None, None, None)] * 2, INPUT_TABLES["machines"])
+    with pytest.raises(ValueError, match="'web1' more than once"):
+        enrichment.check_machines(machines)
+
+
+@pytest.mark.parametrize("threshold, join", [("1m", "BroadcastHashJoin"), ("10", "SortMergeJoin")])
+def test_checked_machines_are_joined_like_their_table(spark, capsys, threshold, join):
+    listed = [("web1", "a", "live", "web", None), ("db1", None, None, "db", None), *[(None, "b", None, None, None)] * 2]
+    machines = spark.createDataFrame(listed, INPUT_TABLES["machines"])
+    frame = spark.createDataFrame([("web1",), ("web1",), ("db1",), ("",), (None,)], "host STRING")
+    expected = [("a", "live", "web"), ("a", "live", "web"), ("db1", None, "db"), ("", None, None), (None, None, None)]
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        for lookup in (machines, enrichment.check_machines(machines)):
+            enriched = enrichment.enrich(frame, lookup)
+            enriched.explain()
+            assert join in capsys.readouterr().out
+            assert_rows(enriched, expected)
+
+
 def test_messages_are_single_lines_without_null_fields(spark, data_dir):
     sql = f"SELECT line_id, {', '.join(MESSAGE_KEYS)} FROM ({shipping.enriched_sql(shipping.LINES_SQL)})"
     with duck(data_dir) as connection:
